@@ -1,0 +1,111 @@
+"""Ordered windows over groups that may be too large for one task.
+
+A window sends each group to one task. That is fine for a ticker's days, but one ticker can hold
+any share of a snapshot's lines, and one month holds every ticker. These operators count the
+groups first. Ordinary groups get a plain window; crowded ones are cut into consecutive slices
+that are processed in parallel, with the same result. Inputs are read more than once, so pass
+cached or stored rows.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from closebell.operators.selection import first_per_key, so_far
+from closebell.session import materialize
+
+MAX_GROUP_ROWS_SETTING = "spark.closebell.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 200_000
+
+
+def over_trailing_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lookback: int,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+) -> DataFrame:
+    """Apply ``compute(rows, series)``, which adds columns from at most ``lookback`` earlier rows.
+
+    ``keys`` must not be null, and ``order`` must be unique within a group.
+    """
+    ordinary, sliced = _split_off_crowded(rows, keys, order)
+    result = compute(ordinary, Window.partitionBy(*keys).orderBy(*order))
+    if sliced is None:
+        return result
+    borrowed = _rows_before_each_slice(sliced, keys, order, lookback)
+    padded = sliced.withColumn("_own", F.lit(True)).unionByName(
+        borrowed.withColumn("_own", F.lit(False))
+    )
+    computed = compute(padded, Window.partitionBy(*keys, "_slice").orderBy(*order))
+    return result.unionByName(computed.where("_own").drop("_own", "_slice"))
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, counting from 0, and the ``group_size``."""
+    ordinary, sliced = _split_off_crowded(rows, keys, order)
+    group = Window.partitionBy(*keys)
+    result = ordinary.withColumns(
+        {
+            "position": F.row_number().over(group.orderBy(*order)).cast("bigint") - 1,
+            "group_size": F.count(F.lit(1)).over(group),
+        }
+    )
+    if sliced is None:
+        return result
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .count()
+        .select(
+            *keys,
+            "_slice",
+            (F.sum("count").over(so_far(group.orderBy("_slice"))) - F.col("count")).alias("_before"),
+            F.sum("count").over(group).alias("group_size"),
+        )
+    )
+    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    numbered = sliced.join(offsets, [*keys, "_slice"]).withColumn(
+        "position", F.col("_before") + in_slice - 1
+    )
+    return result.unionByName(numbered.drop("_slice", "_before"))
+
+
+def _split_off_crowded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of crowded groups, if any, with their ``_slice``."""
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    crowded_rows = crowded.agg(F.sum("count")).first()[0]
+    if not crowded_rows:
+        return rows, None
+    crowded = materialize(crowded.select(*keys), "crowded-groups")
+    slice_count = max(
+        math.ceil(crowded_rows / limit), rows.sparkSession.sparkContext.defaultParallelism
+    )
+    sliced = (
+        rows.join(crowded, list(keys), "left_semi")
+        .repartitionByRange(slice_count, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    # Range bounds are sampled, so the slices are stored before anything relies on them.
+    return rows.join(crowded, list(keys), "left_anti"), materialize(sliced, "slices")
+
+
+def _rows_before_each_slice(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int
+) -> DataFrame:
+    """Copies of the ``lookback`` rows that precede each slice of a group, labelled with it."""
+    others = [name for name in sliced.columns if name not in {*keys, *order, "_slice"}]
+    tails = (
+        first_per_key(sliced, [*keys, "_slice"], [F.desc(name) for name in order], lookback)
+        .groupBy(*keys, "_slice")
+        .agg(F.collect_list(F.struct(*order, *others)).alias("tail"))
+    )
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(-lookback, -1)
+    newest_first = F.sort_array(F.flatten(F.collect_list("tail").over(earlier_slices)), asc=False)
+    return tails.withColumn("tail", F.slice(newest_first, 1, lookback)).select(
+        *keys, "_slice", F.inline("tail")
+    )
