@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.analytics import market, risk, series, studies
+from closebell.analytics import comovement, market, peers, risk, series, studies
 from closebell.operators.queries import company_daily, sector_daily
 from closebell.sources.inputs import Inputs
 
@@ -91,3 +91,19 @@ def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_spike_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns on and after volume spikes beside those of ordinary days, per sector."""
     return studies.volume_spike_aftermath(company_daily(spark, data_dir))
+
+
+def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of a sector's tickers that move almost as one."""
+    inputs = Inputs(spark, data_dir)
+    return comovement.comovement_groups(inputs.daily_prices(), inputs.companies())
+
+
+def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's loading on the one factor that explains most of all daily moves."""
+    return comovement.market_factor(Inputs(spark, data_dir).daily_prices())
+
+
+def similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ticker, the five others whose returns are most like its own."""
+    return peers.similar_tickers(Inputs(spark, data_dir).daily_prices())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import closebell.analytics.queries
 import closebell.listings.queries
+import closebell.models.queries
 import closebell.operators.queries
 import closebell.plans.queries
 import closebell.quality.queries
@@ -21,6 +22,7 @@ QUERY_MODULES = (
     closebell.listings.queries,
     closebell.analytics.queries,
     closebell.streaming.queries,
+    closebell.models.queries,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

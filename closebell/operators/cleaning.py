@@ -18,6 +18,19 @@ def is_incomplete() -> Column:
     return any_null([*PRICES_CENTS, "volume"])
 
 
+def implausibilities() -> dict[str, Column]:
+    """By name, the ways in which a complete bar can't be true. Cleaning lets these bars pass."""
+    low, high, volume = F.col("low_cents"), F.col("high_cents"), F.col("volume")
+    within_range = F.col("open_cents").between(low, high) & F.col("close_cents").between(low, high)
+    return {
+        "price_not_positive": F.least(*PRICES_CENTS) <= 0,
+        "high_below_low": high < low,
+        "outside_range": (low <= high) & ~within_range,
+        "negative_volume": volume < 0,
+        "moved_without_volume": (volume == 0) & (high != low),
+    }
+
+
 def mapped_companies(companies: DataFrame) -> DataFrame:
     """The companies that have both a name and a sector."""
     return companies.where(~is_unmapped()).select("ticker", "company_name", "sector")

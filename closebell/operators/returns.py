@@ -18,6 +18,11 @@ def positive_closes(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("close_cents") > 0)
 
 
+def log_volume() -> Column:
+    """The logarithm of one more than the volume, taking a negative volume as none."""
+    return F.log1p(F.greatest("volume", F.lit(0)))
+
+
 def with_plausible_return(prices: DataFrame) -> DataFrame:
     """Add ``day_return``, the fractional change from the previous close; null if implausible.
 

@@ -4,24 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.exact import cents_to_rands, to_units, wide
+from closebell.operators.cleaning import implausibilities
 from closebell.operators.returns import positive_closes
 from closebell.operators.selection import so_far, ticker_series
 from closebell.operators.sessions import trading_sessions
-from closebell.schemas import BAR_KEY, PRICES_CENTS
+from closebell.schemas import BAR_KEY
 
 
 def bar_checks(prices: DataFrame) -> DataFrame:
     """One row for each bar and each rule of plausibility that it breaks."""
-    low, high, volume = F.col("low_cents"), F.col("high_cents"), F.col("volume")
-    within_range = F.col("open_cents").between(low, high) & F.col("close_cents").between(low, high)
-    rules = {
-        "price_not_positive": F.least(*PRICES_CENTS) <= 0,
-        "high_below_low": high < low,
-        "outside_range": (low <= high) & ~within_range,
-        "negative_volume": volume < 0,
-        "moved_without_volume": (volume == 0) & (high != low),
-    }
-    verdicts = F.array(*(F.when(broken, name) for name, broken in rules.items()))
+    verdicts = F.array(*(F.when(broken, name) for name, broken in implausibilities().items()))
     return prices.select(*BAR_KEY, F.explode(verdicts).alias("rule_name")).dropna(subset="rule_name")
 
 
