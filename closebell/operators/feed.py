@@ -11,7 +11,15 @@ from pyspark.sql.types import StructType
 from closebell.functions.exact import finite
 from closebell.operators.constraints import any_null
 from closebell.operators.selection import first_per_key
-from closebell.schemas import BAR_KEY, BAR_VALUES, PRICE_FEED, PRICES_CENTS, RAW_PRICES
+from closebell.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    PRICE_FEED,
+    PRICES_CENTS,
+    RAW_HEADINGS,
+    RAW_PRICES,
+    quoted,
+)
 
 HISTORY_MONTHS = 3
 
@@ -85,18 +93,18 @@ def ticker_of(panel_column: str) -> str:
 def wide_to_long(panels: DataFrame) -> DataFrame:
     """Reshape downloads with one struct column per ticker into one row per ticker and date.
 
-    Fields bind by name, so the tickers' structs may differ in order or lack some of them.
+    Fields bind by name, either as in the feed or as the provider heads them (``Close``), so the
+    tickers' structs may differ in order or lack some fields.
     """
 
-    def bar(name: str, fields: StructType) -> Column:
+    def bar(column: str, fields: StructType) -> Column:
+        def source(value: str) -> str:
+            found = [name for name in (value, RAW_HEADINGS[value]) if name in fields.names]
+            return f"{quoted(column)}.{quoted(found[0])}" if found else "NULL"
+
         # One SQL expression per ticker keeps planning quick for a download of thousands.
-        column = f"`{name.replace('`', '``')}`"
-        values = ", ".join(
-            f"CAST({f'{column}.{value}' if value in fields.names else 'NULL'} "
-            f"AS {PRICE_FEED[value]}) AS {value}"
-            for value in BAR_VALUES
-        )
-        ticker = F.lit(ticker_of(name)).alias("ticker")
+        values = ", ".join(f"CAST({source(name)} AS {PRICE_FEED[name]}) {name}" for name in BAR_VALUES)
+        ticker = F.lit(ticker_of(column)).alias("ticker")
         return F.struct(ticker, F.expr(f"struct({values})").alias("bar"))
 
     bars = [

@@ -1,11 +1,42 @@
 """The data between the jobs' steps, over a data folder's tables, with nothing stored."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebell.operators import indicators, sectors
-from closebell.schemas import BAR_KEY, BAR_VALUES
+from closebell.operators import cleaning, feed, indicators, sectors, selection
+from closebell.schemas import BAR_KEY, BAR_VALUES, INDICATORS, RAW_PRICES
 from closebell.sources.inputs import Inputs
 
+RUN_DATE = dt.date(2025, 3, 13)
+
+
+def price_history_scan(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
+) -> DataFrame:
+    """Three months of the tracked tickers' newest bars, before dead tickers are dropped."""
+    inputs = Inputs(spark, data_dir)
+    return feed.price_history(inputs.price_feed(), inputs.companies(), run_date)
+
+
+def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide downloads with one row per ticker and date, whether tracked or not."""
+    return feed.wide_to_long(Inputs(spark, data_dir).price_panels())
+
+
+def concat_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar that the provider has sent, by delivery or by download, as one long table."""
+    deliveries = feed.nan_to_null(feed.with_trade_date(Inputs(spark, data_dir).price_feed()))
+    delivered = deliveries.select(*BAR_KEY, *BAR_VALUES, "delivery_id")
+    return feed.concat_feeds(delivered, wide_to_long(spark, data_dir))
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of the snapshot that the next run would clean and load."""
+    raw = Inputs(spark, data_dir).snapshots()
+    return raw.rows(raw.newest()).select("file_name", "line_id", *BAR_KEY, *BAR_VALUES)
+
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty snapshot line as typed values, bound by its own file's header."""
@@ -13,12 +44,39 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_id", "file_id", "malformed", *BAR_KEY, *BAR_VALUES)
 
 
+def enrich_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed snapshot line with its company's name and sector, null if there is none."""
+    companies = Inputs(spark, data_dir).companies()
+    return cleaning.enrich_with_company(read_snapshots(spark, data_dir), companies)
+
+
+def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed snapshot lines that lack a price or the volume, and which they lack."""
+    lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in RAW_PRICES.required))
+    return (
+        read_snapshots(spark, data_dir)
+        .where(~F.col("malformed") & cleaning.is_incomplete())
+        .select("line_id", "file_id", *BAR_KEY, lacking.alias("missing_fields"))
+    )
+
+
+def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return and both moving averages of every raw row, of unlisted tickers too."""
+    bars = indicators.with_indicators(Inputs(spark, data_dir).daily_prices())
+    return bars.select(*BAR_KEY, *RAW_PRICES.required, *INDICATORS)
+
+
 def company_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table's rows as computed from all raw history."""
     inputs = Inputs(spark, data_dir)
     return indicators.company_rows(inputs.daily_prices(), inputs.companies())
 
 
+def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing sheet: every company's row of the latest trading day."""
+    return selection.latest_day(company_daily(spark, data_dir))
+
+
 def sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector table's rows as computed from all raw history."""
     return sectors.sector_days(company_daily(spark, data_dir))

@@ -1,8 +1,3 @@
--- The most recently modified snapshot, with its stamp.
-SELECT file_id, file_name, modified_at,
-       CASE WHEN starts_with(file_name, 'prices_') THEN file_name[8:-5]
-            ELSE 'processed' END AS stamp
-FROM snapshot_files
-WHERE ends_with(file_name, '.csv')
-ORDER BY modified_at DESC, file_name DESC
-LIMIT 1
+-- The typed rows of the most recently modified snapshot.
+SELECT file_name, line.* EXCLUDE (file_id, malformed)
+FROM $read_snapshots AS line JOIN $newest_file USING (file_id)

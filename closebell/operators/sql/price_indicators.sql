@@ -1,5 +1,5 @@
 -- Every raw row with its return and averages. Quotients are cut one place further, then rounded.
-SELECT * EXCLUDE (units),
+SELECT ticker, trade_date, open_cents, high_cents, low_cents, close_cents, volume,
        round(((units - lag(units) OVER series) * 10000000 // nullif(lag(units) OVER series, 0))
              ::DECIMAL(30, 0) * 0.00001, 4)::DECIMAL(20, 4) AS daily_return_pct,
        round((sum(units) OVER short // count(*) OVER short)::DECIMAL(30, 0) * 0.0001, 2)

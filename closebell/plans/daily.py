@@ -23,6 +23,8 @@ from closebell.sources.tables import Warehouse
 log = logging.getLogger(__name__)
 
 STAGES = ("ingest", "clean", "load", "aggregate", "report")
+RAW_FOLDER = "snapshots/raw"
+CLEAN_FOLDER = "snapshots/clean"
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ class DailyRun:
         self.run_date = run_date
         self.trend_ticker = trend_ticker
         spark = warehouse.spark
-        self.raw = SnapshotFolder(spark, warehouse.path("snapshots/raw"))
-        self.clean = SnapshotFolder(spark, warehouse.path("snapshots/clean"))
+        self.raw = SnapshotFolder(spark, warehouse.path(RAW_FOLDER))
+        self.clean = SnapshotFolder(spark, warehouse.path(CLEAN_FOLDER))
         self.reports = SnapshotFolder(spark, warehouse.path(f"reports/{run_date}"))
         self._journal = Folder(spark, warehouse.path(f"runs/{run_date}"))
 

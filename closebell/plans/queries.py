@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.indicators import company_rows
+from closebell.operators.queries import RUN_DATE
 from closebell.plans import aggregate, clean, corrections, export, ingest, layers, load, rebuild
 from closebell.plans.daily import DailyRun
 from closebell.reports.queries import TREND_TICKER
@@ -28,7 +29,6 @@ from closebell.sources.inputs import Inputs
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.tables import Warehouse
 
-RUN_DATE = dt.date(2025, 3, 13)
 CUTOFF = dt.date(2025, 2, 15)
 
 

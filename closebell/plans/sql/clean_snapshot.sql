@@ -9,4 +9,4 @@ SELECT line_id, ticker, company_name, sector, trade_date,
        sum_7 / (rows_7 * 10000) AS ma_7_day,
        sum_30 / (rows_30 * 10000) AS ma_30_day
 FROM $clean_line_sums
-WHERE file_id = (SELECT file_id FROM $latest_snapshot)
+WHERE file_id = (SELECT file_id FROM $newest_file)

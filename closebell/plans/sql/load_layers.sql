@@ -4,12 +4,12 @@ WITH raw_rows AS (
         SELECT * FROM daily_prices
         UNION ALL BY NAME
         SELECT * FROM $checked_lines
-        WHERE NOT is_bad AND file_id = (SELECT file_id FROM $latest_snapshot)
+        WHERE NOT is_bad AND file_id = (SELECT file_id FROM $newest_file)
     )
     QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY line_id NULLS FIRST) = 1
 ), company_rows AS (
     SELECT * FROM $storable_clean_lines
-    WHERE file_id = (SELECT file_id FROM $latest_snapshot)
+    WHERE file_id = (SELECT file_id FROM $newest_file)
     QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY line_id) = 1
 )
 SELECT 'raw' AS layer, ticker, trade_date,

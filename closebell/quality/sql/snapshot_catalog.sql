@@ -3,7 +3,7 @@ SELECT file_id, file_name,
        CASE WHEN NOT ends_with(file_name, '.csv') THEN NULL
             WHEN starts_with(file_name, 'prices_') THEN file_name[8:-5]
             ELSE 'processed' END AS stamp,
-       file_id IN (SELECT file_id FROM $latest_snapshot) AS is_newest,
+       file_id IN (SELECT file_id FROM $newest_file) AS is_newest,
        count(line_id) AS line_count, count(DISTINCT ticker) AS ticker_count,
        min(trade_date) AS first_date, max(trade_date) AS last_date
 FROM snapshot_files

@@ -47,20 +47,20 @@ def pooled_deviation(count: Column, total: Column, squares: Column) -> Column:
     return F.sqrt(sample_variance(count, total, squares))
 
 
-def volume_spikes(volumes: DataFrame) -> DataFrame:
-    """Keep rows whose ``current_volume`` is above the mean ``volume_total / volume_days``.
+def against_mean_volume(volumes: DataFrame) -> DataFrame:
+    """Compare ``current_volume`` with the exact mean ``volume_total / volume_days``.
 
-    Adds the mean as a whole number, and the multiple of the exact mean to 2 places, which is
-    null if the mean is zero.
+    Gives the mean as a whole number, the multiple of it to 2 places (null if the mean is zero),
+    and ``is_above_mean``.
     """
     total, days = F.col("volume_total"), F.col("volume_days")
     scaled = wide("current_volume") * days.cast("int")
-    return volumes.where(scaled > total).withColumns(
-        {
-            "avg_volume_30d": rounded_quotient(total, days),
-            "volume_spike_multiplier": from_units(rounded_quotient(scaled * 100, total), 2, 22),
-        }
-    )
+    comparison = {
+        "avg_volume_30d": rounded_quotient(total, days),
+        "volume_spike_multiplier": from_units(rounded_quotient(scaled * 100, total), 2, 22),
+        "is_above_mean": scaled > total,
+    }
+    return volumes.withColumns(comparison).drop("volume_total", "volume_days")
 
 
 def sector_performance(
@@ -95,16 +95,10 @@ def top_bottom_movers(
     )
 
 
-def volume_leaders(
-    company_days: DataFrame,
-    days: int = MONTH_DAYS,
-    places: int = LEADER_PLACES,
-    as_of: dt.date | None = None,
+def ticker_average_volume(
+    company_days: DataFrame, days: int = MONTH_DAYS, as_of: dt.date | None = None
 ) -> DataFrame:
-    """The companies whose volume on the last day is the highest multiple of their mean volume.
-
-    The mean includes that day. Equal multiples are ordered by ticker.
-    """
+    """Every company's volume on the last day against its recent mean, which includes that day."""
     on_last_day = F.col("trade_date") == F.col("anchor_date")
     volumes = (
         trailing_days(company_days, days, as_of)
@@ -115,11 +109,22 @@ def volume_leaders(
             F.sum(wide("volume")).alias("volume_total"),
             F.count("volume").alias("volume_days"),
         )
+        .withColumnRenamed("anchor_date", "trade_date")
     )
+    return against_mean_volume(volumes.where(F.isnotnull("current_volume")))
+
+
+def volume_leaders(
+    company_days: DataFrame,
+    days: int = MONTH_DAYS,
+    places: int = LEADER_PLACES,
+    as_of: dt.date | None = None,
+) -> DataFrame:
+    """The companies furthest above their mean volume. Equal multiples are ordered by ticker."""
     return (
-        volume_spikes(volumes)
-        .withColumnRenamed("anchor_date", "trade_date")
-        .drop("volume_total", "volume_days")
+        ticker_average_volume(company_days, days, as_of)
+        .where("is_above_mean")
+        .drop("is_above_mean")
         .orderBy(highest_first("volume_spike_multiplier"), "ticker")
         .limit(places)
     )

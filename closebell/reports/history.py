@@ -10,9 +10,9 @@ from closebell.reports.daily import (
     LEADER_PLACES,
     MONTH_DAYS,
     MOVER_PLACES,
+    against_mean_volume,
     pooled_deviation,
     return_moments,
-    volume_spikes,
 )
 from closebell.schemas import SECTOR_KEY
 
@@ -55,7 +55,8 @@ def volume_spike_history(
     # Spark keeps each date's leaders in every task, so a date's rows are never gathered.
     leaders = Window.partitionBy("trade_date").orderBy(F.desc("volume_spike_multiplier"), "ticker")
     return (
-        volume_spikes(volumes.where(F.col("volume_total") > 0))
+        against_mean_volume(volumes.where(F.col("volume_total") > 0))
+        .where("is_above_mean")
         .select(
             "trade_date",
             F.row_number().over(leaders).alias("spike_rank"),

@@ -24,6 +24,11 @@ def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.volume_leaders(company_daily(spark, data_dir))
 
 
+def ticker_average_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's latest volume against its 30-day mean, not only the leaders'."""
+    return daily.ticker_average_volume(company_daily(spark, data_dir))
+
+
 def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors ranked by the spread of their companies' returns over the last 30 days."""
     return daily.sector_volatility(company_daily(spark, data_dir))

@@ -5,5 +5,5 @@ SELECT trade_date,
        )::INTEGER AS spike_rank,
        ticker, current_volume, avg_volume_30d, volume_spike_multiplier
 FROM $volume_multiples
-WHERE total > 0
+WHERE total > 0 AND is_above_mean
 QUALIFY spike_rank <= 10

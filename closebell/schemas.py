@@ -58,9 +58,14 @@ RAW_HEADINGS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A name in backticks, so that dots and spaces in it mean nothing to Spark."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark schema string."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from closebell.schemas import TableSpec
 from closebell.session import is_single_process
 
 SETTINGS_PREFIX = "spark.closebell.jdbc."
+SETTING_NAMES = ("url", "user", "password")
 PAGE_ROWS = 1000
 DEFAULT_CONNECTIONS = 8
 
@@ -31,6 +32,14 @@ class Database:
         )
         self._options = {"url": url, **(login or {})}
 
+    @staticmethod
+    def from_settings(spark: SparkSession) -> "Database":
+        """The database that the session's settings name."""
+        settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in SETTING_NAMES}
+        if not (url := settings.pop("url")):
+            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to the database's JDBC address.")
+        return Database(spark, url, {name: value for name, value in settings.items() if value})
+
     def create(self, spec: TableSpec) -> None:
         """Create the table, with its types, limits and unique key, unless it exists."""
         with closing(self._connect(self._options["url"])) as connection:
@@ -104,8 +113,6 @@ class EmbeddedDatabase(Database):
     """A new Derby database in this process's memory, for trial runs and tests."""
 
     def __init__(self, spark: SparkSession):
-        if not is_single_process(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}url: executors can't see an embedded database.")
         self._address = f"jdbc:derby:memory:closebell_{uuid.uuid4().hex}"
         super().__init__(spark, self._address)
         # Derby otherwise leaves a log file in the working directory. Errors are still raised.
@@ -136,9 +143,8 @@ class EmbeddedDatabase(Database):
 @contextmanager
 def open_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the settings name, or else an embedded one that ends with the block."""
-    settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("user", "password")}
-    if url := spark.conf.get(f"{SETTINGS_PREFIX}url", None):
-        yield Database(spark, url, {name: value for name, value in settings.items() if value})
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
+        yield Database.from_settings(spark)
     else:
         with closing(EmbeddedDatabase(spark)) as database:
             yield database

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import period_start, period_start_of
-from closebell.schemas import TableSpec, ddl
+from closebell.schemas import TableSpec, ddl, quoted
 from closebell.session import scratch_folder
 from closebell.sources.folders import Folder, literal_path
 
@@ -89,11 +89,18 @@ class Table:
             if data.version > after_version and (partitions is None or data.partition in partitions)
         ]
         if not paths:
-            columns = self.spec.columns.items()
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns]
-            return self.spark.range(1).select(nulls).limit(0)
+            return self.spark.sql(self._select_nothing())
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(*paths)
 
+    def publish_view(self) -> None:
+        """Let SQL read the table as it is now, under its own name in the session's catalog."""
+        layer = self.spec.name.partition(".")[0]
+        layer_folder = self._folder.location.rpartition("/")[0]
+        folders = f"{literal_path(self._folder.location)}/{{{','.join(data.path for data in self._data)}}}"
+        select = f"SELECT * FROM parquet.{quoted(folders)}" if self._data else self._select_nothing()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION ?", [layer_folder])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.spec.name} AS {select}")
+
     def read_recent(self, days: int, as_of: dt.date | None = None) -> DataFrame:
         """Only the partitions that can hold the ``days`` days up to ``as_of`` or the last row."""
         stored = self.partitions()
@@ -116,6 +123,10 @@ class Table:
         """Put ``rows`` in the place of the whole table, or of some partitions."""
         return self._write(rows, lambda name: partitions is not None and name not in partitions, marks)
 
+    def _select_nothing(self) -> str:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+
     def _write(
         self, rows: DataFrame, keeps: Callable[[str], bool], marks: Mapping[str, Any] | None
     ) -> int:

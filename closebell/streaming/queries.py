@@ -13,7 +13,7 @@ from closebell.streaming.snapshots import SnapshotLoad
 def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshots into an empty raw table as they arrive; the first write wins."""
     inputs = Inputs(spark, data_dir)
-    job = SnapshotLoad(Warehouse.scratch(spark), lambda lines: inputs.snapshots().lines_of(lines))
+    job = SnapshotLoad(Warehouse.scratch(spark), inputs.snapshots())
     return job.catch_up(inputs.snapshot_lines_stream())
 
 
@@ -40,7 +40,7 @@ def stream_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per ticker and day whose live volume passes three times its stored mean."""
     inputs = Inputs(spark, data_dir)
-    job = VolumeAlerts(Warehouse.scratch(spark), inputs.daily_prices())
+    job = VolumeAlerts(Warehouse.scratch(spark), inputs.daily_prices)
     return job.catch_up(inputs.price_feed_stream())
 
 

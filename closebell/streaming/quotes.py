@@ -1,6 +1,7 @@
 """The live quote board, and alerts on live volume."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ class LatestQuotes(StreamJob):
 class VolumeAlerts(StreamJob):
     """One alert per ticker and day: the first delivery with over three times the usual volume.
 
-    The usual volume is the mean of the ticker's rows in ``prices`` over the 30 days before.
+    The usual volume is the mean of the ticker's stored rows over the 30 days before. ``prices``
+    reads those afresh for each batch, so a long-running job sees every night's load.
     """
 
     result = TableSpec(
@@ -90,7 +92,7 @@ class VolumeAlerts(StreamJob):
         period="week",
     )
 
-    def __init__(self, warehouse: Warehouse, prices: DataFrame):
+    def __init__(self, warehouse: Warehouse, prices: Callable[[], DataFrame]):
         super().__init__(warehouse)
         self.prices = prices
 
@@ -115,7 +117,7 @@ class VolumeAlerts(StreamJob):
         in_reach = F.col("trade_date").between(F.date_sub(F.lit(first_day), ALERT_HISTORY_DAYS), last_day)
         before = calendar_days(-ALERT_HISTORY_DAYS, -1, "ticker")
         return (
-            peaks.unionByName(self.prices.where(in_reach).select(*BAR_KEY, "volume"), allowMissingColumns=True)
+            peaks.unionByName(self.prices().where(in_reach).select(*BAR_KEY, "volume"), allowMissingColumns=True)
             .select(
                 *BAR_KEY,
                 "peak",

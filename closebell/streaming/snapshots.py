@@ -1,13 +1,11 @@
 """Loading raw snapshots into the raw table as their files arrive."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.loading import load
 from closebell.schemas import RAW_PRICES
-from closebell.sources.snapshots import ARRIVAL_ORDER, parse_lines
+from closebell.sources.snapshots import ARRIVAL_ORDER, SnapshotSource, parse_lines
 from closebell.sources.tables import Warehouse
 from closebell.streaming.base import StreamJob
 
@@ -15,21 +13,21 @@ from closebell.streaming.base import StreamJob
 class SnapshotLoad(StreamJob):
     """Append each arriving snapshot's new ticker-days and quarantine its bad rows.
 
-    ``bind`` gives the lines of a micro-batch their file and header, as the ``lines_of`` method
-    of a snapshot source does. The first file to supply a ticker-day wins, however old the date.
+    The stream carries the text of the snapshots in ``raw``. The first file to supply a
+    ticker-day wins, however old the date.
     """
 
     result = RAW_PRICES.extended(file_id="bigint", line_id="bigint")
 
-    def __init__(self, warehouse: Warehouse, bind: Callable[[DataFrame], DataFrame]):
+    def __init__(self, warehouse: Warehouse, raw: SnapshotSource):
         super().__init__(warehouse)
-        self.bind = bind
+        self.raw = raw
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # A snapshot's parts can arrive in several batches, each with its own refused rows.
         source = F.lit(f"stream batch {batch_id}")
         table = self.warehouse.table(self.result)
-        load(self.warehouse, table, parse_lines(self.bind(batch)), source, ARRIVAL_ORDER)
+        load(self.warehouse, table, parse_lines(self.raw.lines_of(batch)), source, ARRIVAL_ORDER)
 
     def read(self) -> DataFrame:
         return super().read().drop("id", "ingested_at")
