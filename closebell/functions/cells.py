@@ -39,3 +39,8 @@ def format_number(value: Column) -> Column:
     sign = F.when(value < 0, "-").otherwise("")
     expanded = F.concat(sign, F.when(exponent > 0, large).otherwise(small))
     return F.when(text.contains("E"), expanded).otherwise(text)
+
+
+def format_decimal(value: Column) -> Column:
+    """Spell a decimal with places, without an exponent or trailing zeros."""
+    return F.rtrim(F.rtrim(value.try_cast("string"), F.lit("0")), F.lit("."))

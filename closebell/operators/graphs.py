@@ -63,4 +63,4 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace each node in ``column`` that has been merged into a tree by that tree's root."""
     moves = merged.select(F.col("node").alias(column), F.col("root").alias("_moved_to"))
     moved = rows.join(moves, column, "left")
-    return moved.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")
+    return moved.withColumn(column, F.coalesce("_moved_to", column)).select(rows.columns)

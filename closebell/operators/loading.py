@@ -52,33 +52,45 @@ def quarantine_of(spec: TableSpec) -> TableSpec:
     )
 
 
+def set_aside(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    checked: DataFrame,
+    source: Column,
+    sources: Collection[str],
+) -> int:
+    """Quarantine the rows that have a ``broken_rule``, and return their number.
+
+    ``source`` says where each row came from, such as its file's name. The quarantine's earlier
+    rows from these ``sources`` are replaced, so a rerun adds no repeats.
+    """
+    quarantine = warehouse.table(quarantine_of(spec))
+    values = F.struct(*checked.drop("broken_rule").columns)
+    refused = checked.where(F.isnotnull("broken_rule")).select(
+        source.alias("source"),
+        "broken_rule",
+        F.to_json(values, {"ignoreNullFields": "false"}).alias("row_json"),
+    )
+    return quarantine.replace(refused, {quarantine.partition_of(name) for name in sources})
+
+
 @contextmanager
 def screened(
     warehouse: Warehouse, table: Table, offered: DataFrame, source: Column
 ) -> Iterator[ScreenedBatch]:
-    """Quarantine the offered rows that break the table's rules, and yield the rest.
-
-    ``source`` says where each row came from, such as its file's name. The quarantine's earlier
-    rows from the same sources are replaced, so a rerun adds no repeats.
-    """
+    """Set aside the offered rows that break the table's rules, and yield the rest."""
     is_sound = F.isnull("broken_rule")
     with cached(with_broken_rule(offered, table.spec)) as checked:
-        offered_count, set_aside, partitions, sources = checked.agg(
+        offered_count, bad_count, partitions, sources = checked.agg(
             F.count(F.lit(1)),
             F.count("broken_rule"),
             F.collect_set(F.when(is_sound, table.partition_label())),
             F.collect_set(source),
         ).first()
-        quarantine = warehouse.table(quarantine_of(table.spec))
-        replaced = {quarantine.partition_of(name) for name in sources}
-        if set_aside or replaced.intersection(quarantine.partitions()):
-            row_json = F.to_json(F.struct(*offered.columns), {"ignoreNullFields": "false"})
-            refused = checked.where(~is_sound).select(
-                source.alias("source"), "broken_rule", row_json.alias("row_json")
-            )
-            quarantine.replace(refused, replaced)
+        if bad_count or warehouse.table(quarantine_of(table.spec)).partitions():
+            set_aside(warehouse, table.spec, checked, source, sources)
         sound = checked.where(is_sound).drop("broken_rule")
-        yield ScreenedBatch(sound, partitions, offered_count, set_aside)
+        yield ScreenedBatch(sound, partitions, offered_count, bad_count)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

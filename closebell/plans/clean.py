@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.cells import format_decimal
 from closebell.operators.cleaning import classify_lines, kept_lines
 from closebell.operators.indicators import clean_rows
 from closebell.schemas import COMPANY_DAILY, INDICATORS, PRICES_RANDS
@@ -63,7 +64,8 @@ def clean_snapshot(
             .agg(F.count(F.lit(1)).alias("line_count"))
         )
         rows = clean_rows(kept_lines(classified)).select(*CLEAN_COLUMNS)
-        ordered = rows.orderBy("ticker", "trade_date", "line_id")
+        spelled = rows.withColumns({name: format_decimal(F.col(name)) for name in INDICATORS})
+        ordered = spelled.orderBy("ticker", "trade_date", "line_id")
         saved = clean.write(name, ordered, {"unmapped_tickers": unmapped})
     log.info("%s: %d rows saved; dropped %s", name, saved, dropped)
     return Cleaned(name, saved, dropped)

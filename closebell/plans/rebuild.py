@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from closebell.operators.changes import changes_between
 from closebell.operators.cleaning import mapped_companies
-from closebell.operators.constraints import storage_cast
-from closebell.operators.indicators import company_candidates, history_to_restate
-from closebell.operators.loading import LoadCounts, merge_into, screened
+from closebell.operators.constraints import storage_cast, with_broken_rule
+from closebell.operators.indicators import company_candidates, company_rows
+from closebell.operators.loading import LoadCounts, merge_into, screened, set_aside
+from closebell.operators.recent import history_to_restate
 from closebell.schemas import BAR_KEY, COMPANY_DAILY, INDICATORS, TableSpec
 from closebell.session import materialize, side_by_side
 from closebell.sources.tables import Warehouse
@@ -31,20 +32,21 @@ def rebuild_company_daily(
     Rows beyond the table's limits are quarantined, but still count as history for later rows.
     Tickers that the company list can't name are listed in ``audit.unmapped_tickers``.
     """
-
-    def replace_table() -> LoadCounts:
-        table = warehouse.table(COMPANY_DAILY)
-        candidates = company_candidates(prices, companies)
-        with screened(warehouse, table, candidates, F.lit("rebuild")) as batch:
-            return LoadCounts(batch.offered, batch.set_aside, table.replace(batch.rows))
-
-    def report_unmapped() -> int:
-        priced = prices.groupBy("ticker").agg(F.count(F.lit(1)).alias("row_count"))
-        unmapped = priced.join(mapped_companies(companies), "ticker", "left_anti")
-        return warehouse.table(UNMAPPED_TICKERS).replace(unmapped)
-
-    counts, unmapped_count = side_by_side(warehouse.spark, replace_table, report_unmapped)
-    log.info("%s: %s; %d tickers unmapped", COMPANY_DAILY.name, counts, unmapped_count)
+    table = warehouse.table(COMPANY_DAILY)
+    stored = table.replace(company_rows(prices, companies))
+    # Rather than hold all history for a second look, revisit only the tickers that lost rows.
+    short = _rows_per_ticker(prices).subtract(_rows_per_ticker(table.read()))
+    short = materialize(short, "tickers-short-of-rows")
+    candidates = company_candidates(prices.join(short, "ticker", "left_semi"), companies)
+    checked = with_broken_rule(candidates, table.spec)
+    unmapped = short.join(mapped_companies(companies), "ticker", "left_anti")
+    refused, unmapped_count = side_by_side(
+        warehouse.spark,
+        lambda: set_aside(warehouse, table.spec, checked, F.lit("rebuild"), ["rebuild"]),
+        lambda: warehouse.table(UNMAPPED_TICKERS).replace(unmapped),
+    )
+    counts = LoadCounts(stored + refused, refused, stored)
+    log.info("%s: %s; %d tickers unmapped", table.spec.name, counts, unmapped_count)
     return counts
 
 
@@ -68,3 +70,7 @@ def restate_company_daily(
         changes = materialize(changes.select("old.id", *BAR_KEY, "change_kind", "new.*"), "changes")
     merge_into(table, changes.where(F.col("change_kind") != "deleted"), changes.select(BAR_KEY))
     return changes.select(*BAR_KEY, "change_kind", *INDICATORS)
+
+
+def _rows_per_ticker(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("row_count"))

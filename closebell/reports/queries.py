@@ -1,52 +1,75 @@
 """The reports straight from a data folder's raw history, with no warehouse needed."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.operators.queries import company_daily, sector_daily
+from closebell.operators.queries import company_daily
+from closebell.operators.recent import latest_company_date, recent_company_rows
+from closebell.operators.sectors import sector_days
 from closebell.reports import daily, details, history
 from closebell.sources.inputs import Inputs
 
 TREND_TICKER = "ZRKV.XQ"
 
 
+def _latest_date(spark: SparkSession, data_dir: str) -> dt.date | None:
+    inputs = Inputs(spark, data_dir)
+    return latest_company_date(inputs.daily_prices(), inputs.companies())
+
+
+def _recent(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, dt.date | None]:
+    """The company rows of the last ``days`` days, and the latest date."""
+    inputs, latest = Inputs(spark, data_dir), _latest_date(spark, data_dir)
+    return recent_company_rows(inputs.daily_prices(), inputs.companies(), days, latest), latest
+
+
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors ranked by their mean daily return over the last week."""
-    return daily.sector_performance(sector_daily(spark, data_dir))
+    rows, latest = _recent(spark, data_dir, daily.WEEK_DAYS)
+    return daily.sector_performance(sector_days(rows), as_of=latest)
 
 
 def top_bottom_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst returns of the latest trading day, with ties."""
-    return daily.top_bottom_movers(company_daily(spark, data_dir))
+    rows, latest = _recent(spark, data_dir, 0)
+    return daily.top_bottom_movers(rows, as_of=latest)
 
 
 def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies whose latest volume is furthest above their 30-day mean."""
-    return daily.volume_leaders(company_daily(spark, data_dir))
+    rows, latest = _recent(spark, data_dir, daily.MONTH_DAYS)
+    return daily.volume_leaders(rows, as_of=latest)
 
 
 def ticker_average_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's latest volume against its 30-day mean, not only the leaders'."""
-    return daily.ticker_average_volume(company_daily(spark, data_dir))
+    rows, latest = _recent(spark, data_dir, daily.MONTH_DAYS)
+    return daily.ticker_average_volume(rows, as_of=latest)
 
 
 def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors ranked by the spread of their companies' returns over the last 30 days."""
-    return daily.sector_volatility(company_daily(spark, data_dir))
+    rows, latest = _recent(spark, data_dir, daily.MONTH_DAYS)
+    return daily.sector_volatility(rows, as_of=latest)
 
 
 def company_trend(spark: SparkSession, data_dir: str, ticker: str = TREND_TICKER) -> DataFrame:
     """One company's closes, averages, returns and volumes over the last 90 days."""
-    return daily.company_trend(company_daily(spark, data_dir), ticker)
+    latest = _latest_date(spark, data_dir)
+    return daily.company_trend(company_daily(spark, data_dir), ticker, as_of=latest)
 
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's 90-day trend in one row."""
-    return details.trend_summary(company_daily(spark, data_dir))
+    latest = _latest_date(spark, data_dir)
+    return details.trend_summary(company_daily(spark, data_dir), as_of=latest)
 
 
 def sector_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's contribution to its sector's weekly figure."""
-    return details.sector_return_drivers(company_daily(spark, data_dir))
+    rows, latest = _recent(spark, data_dir, daily.WEEK_DAYS)
+    return details.sector_return_drivers(rows, as_of=latest)
 
 
 def weekly_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column doubles the time to build a plan.
+    # A daily run or a micro-batch has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -83,6 +85,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once, so that one's last tasks don't leave the cluster idle.
 

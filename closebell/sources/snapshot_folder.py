@@ -119,10 +119,6 @@ class SnapshotFolder(SnapshotSource):
         self.folder.publish(draft, name)
         return row_count
 
-    def reports_of(self, name: str) -> "SnapshotFolder":
-        """The reports that were published with the snapshot ``name``."""
-        return SnapshotFolder(self.spark, self.folder.path(f"{name}/_reports"))
-
     def _parts(self, entry: Entry) -> list[Entry]:
         if not entry.is_folder:
             return [entry]

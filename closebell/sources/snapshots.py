@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.cells import parse_count, parse_date, parse_number
 from closebell.schemas import CORPORATE_ACTIONS, PRICES_CENTS, RAW_HEADINGS
+from closebell.session import on_all_cores
 
 # Snapshots are named prices_<stamp>.csv; any other CSV file gets the fallback stamp.
 RAW_PREFIX = "prices_"
@@ -134,4 +135,5 @@ class SnapshotTables(SnapshotSource):
 
     def lines_of(self, arrived: DataFrame) -> DataFrame:
         layout = header_layout(F.col("header_text"))
-        return arrived.join(self._files.select(*FILE_COLUMNS, layout.alias("layout")), "file_id")
+        files = self._files.select(*FILE_COLUMNS, layout.alias("layout"))
+        return on_all_cores(arrived, "line_id").join(files, "file_id")

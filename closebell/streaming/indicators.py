@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from closebell.functions.exact import cents_to_rands
 from closebell.operators.cleaning import mapped_companies
 from closebell.operators.feed import newest_deliveries, usable_deliveries
-from closebell.operators.indicators import history_to_restate, with_indicators
+from closebell.operators.indicators import with_indicators
 from closebell.operators.loading import merge_into
+from closebell.operators.recent import history_to_restate
 from closebell.operators.sectors import sector_days
 from closebell.schemas import BAR_KEY, SECTOR_KEY, TableSpec
 from closebell.session import cached
