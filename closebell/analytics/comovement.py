@@ -77,14 +77,20 @@ def market_factor(prices: DataFrame, directions: int = SEARCH_DIRECTIONS) -> Dat
 
 
 def _leading_factor(vectors: ReturnVectors, directions: int) -> tuple[np.ndarray, float]:
-    """The unit series that explains most of the vectors, and its eigenvalue, by subspace iteration."""
-    start = np.random.default_rng(0).standard_normal((vectors.width, min(directions, vectors.width)))
+    """The unit series that explains most of the vectors, and its eigenvalue.
+
+    This is subspace iteration: each pass is one Spark job, and returns a matrix no larger than
+    the calendar times ``directions``.
+    """
+    shape = vectors.width, min(directions, vectors.width)
+    start = np.random.default_rng(0).standard_normal(shape)
     basis = np.linalg.qr(start).Q
     for _ in range(MAX_SEARCH_PASSES):
         image, vector_sum = _multiply_through(vectors.rows, basis)
         values, mixes = np.linalg.eigh(basis.T @ image)
         factor, eigenvalue = basis @ mixes[:, -1], float(values[-1])
-        if np.linalg.norm(image @ mixes[:, -1] - eigenvalue * factor) <= SEARCH_TOLERANCE * eigenvalue:
+        residual = np.linalg.norm(image @ mixes[:, -1] - eigenvalue * factor)
+        if residual <= SEARCH_TOLERANCE * eigenvalue:
             return (factor if factor @ vector_sum >= 0 else -factor), eigenvalue
         basis = np.linalg.qr(image).Q
     raise ArithmeticError(f"No factor stood out after {MAX_SEARCH_PASSES} passes")
@@ -101,6 +107,6 @@ def _multiply_through(vectors: DataFrame, basis: np.ndarray) -> tuple[np.ndarray
             sums[-1] += matrix.sum(axis=0)
         yield pa.record_batch({"row_no": np.arange(len(sums)), "vector": as_vectors(sums)})
 
-    partial = vectors.select("vector").mapInArrow(partial_sums, "row_no bigint, vector array<double>")
+    partial = vectors.select("vector").mapInArrow(partial_sums, "row_no long, vector array<double>")
     totals = as_matrix(sum_vectors(partial, "row_no").toArrow().sort_by("row_no")["vector"])
     return totals[:-1].T, totals[-1]

@@ -56,7 +56,8 @@ def turnover_rollup(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
     Unlisted tickers form the null sector; ``level_name`` tells it from a total.
     """
-    ticker_months = prices.groupBy("ticker", period_start("trade_date", "month").alias("month_start")).agg(
+    month_start = period_start("trade_date", "month").alias("month_start")
+    ticker_months = prices.groupBy("ticker", month_start).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("volume").alias("volume"),
         F.sum(F.col("close_cents") * wide("volume")).alias("cents"),
@@ -72,7 +73,15 @@ def turnover_rollup(prices: DataFrame, companies: DataFrame) -> DataFrame:
             F.sum("volume").alias("total_volume"),
             cents_to_rands(F.sum("cents")).cast("decimal(38,4)").alias("turnover_rands"),
         )
-        .select("level_name", "sector", "month_start", "row_count", "ticker_count", "total_volume", "turnover_rands")
+        .select(
+            "level_name",
+            "sector",
+            "month_start",
+            "row_count",
+            "ticker_count",
+            "total_volume",
+            "turnover_rands",
+        )
     )
 
 
@@ -88,16 +97,20 @@ def sector_correlation(sector_days: DataFrame, min_days: int = MIN_SHARED_DAYS)
         .withColumn("quarter_start", period_start("trade_date", "quarter"))
         .withColumn("days", F.count(F.lit(1)).over(in_quarter))
         .where(F.col("days") >= min_days)
-        .select("quarter_start", "trade_date", "sector", F.col("avg_daily_return_pct").cast("double"))
+        .select("quarter_start", "trade_date", "sector", "avg_daily_return_pct")
     )
-    left, right = (returns.toDF("quarter_start", "trade_date", f"sector_{side}", side) for side in "ab")
+    left = returns.toDF("quarter_start", "trade_date", "sector_a", "a")
+    right = returns.toDF("quarter_start", "trade_date", "sector_b", "b")
     both_vary = (F.max("a") > F.min("a")) & (F.max("b") > F.min("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         left.join(right, ["quarter_start", "trade_date"])
         .where(F.col("sector_a") < F.col("sector_b"))
         .groupBy("quarter_start", "sector_a", "sector_b")
-        .agg(F.count(F.lit(1)).alias("shared_days"), F.when(both_vary, correlation).alias("correlation"))
+        .agg(
+            F.count(F.lit(1)).alias("shared_days"),
+            F.when(both_vary, correlation).alias("correlation"),
+        )
         .where(F.col("shared_days") >= min_days)
     )
 
@@ -128,7 +141,9 @@ def approx_active_tickers(prices: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(traded, F.xxhash64("ticker")), SKETCH_BITS).alias("sketch"),
     )
     estimates = {
-        f"active_{span}d": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(calendar_days(-span, 0)))
+        f"active_{span}d": F.hll_sketch_estimate(
+            F.hll_union_agg("sketch").over(calendar_days(-span, 0))
+        )
         for span in ACTIVITY_DAYS
     }
     return days.withColumns(estimates).drop("sketch")

@@ -74,7 +74,8 @@ def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> Dat
     return (
         compare_in_tiles(seekers, candidates, closest, schema, search.tile_rows)
         .where(F.col("ticker") != F.col("peer_ticker"))
-        .select("ticker", F.row_number().over(best_first).alias("peer_rank"), "peer_ticker", "correlation")
+        .withColumn("peer_rank", F.row_number().over(best_first))
+        .select("ticker", "peer_rank", "peer_ticker", "correlation")
         .where(F.col("peer_rank") <= peers)
     )
 
@@ -86,7 +87,8 @@ def _place_in_cells(vectors: ReturnVectors, search: PeerSearch) -> tuple[DataFra
         return named.withColumn("cell", F.lit(0)), named.withColumn("cell", F.lit(0))
     cell_count = min(math.ceil(vectors.count / search.tile_rows), MAX_CELLS)
     centres = _cell_centres(named, cell_count, search.peers + 1)
-    placed = materialize(_with_nearest_cells(named, centres, _cells_to_search(named, centres, search)), "cells")
+    reach = _cells_to_search(named, centres, search)
+    placed = materialize(_with_nearest_cells(named, centres, reach), "cells")
     return (
         placed.select("name", "vector", F.explode("cells").alias("cell")),
         placed.select("name", "vector", F.col("cells")[0].alias("cell")),
@@ -116,7 +118,8 @@ def _cell_centres(named: DataFrame, count: int, min_members: int) -> np.ndarray:
         cells = sum_vectors(homes, "cell").toArrow().sort_by("cell")
         members = cells["members"].to_numpy()
         is_last = pass_no == CENTRING_PASSES
-        moved = centres[cells["cell"].to_numpy()] if is_last else unit_rows(as_matrix(cells["vector"]))
+        means = unit_rows(as_matrix(cells["vector"]))
+        moved = centres[cells["cell"].to_numpy()] if is_last else means
         centres = moved[members >= min(min_members, members.max())]
     return centres
 
@@ -141,12 +144,13 @@ def _cells_to_search(named: DataFrame, centres: np.ndarray, search: PeerSearch)
                 }
             )
 
-    found = named.mapInArrow(neighbours, "pilot string, name string, correlation double, cell_rank bigint")
+    schema = "pilot string, name string, correlation double, cell_rank bigint"
+    found = named.mapInArrow(neighbours, schema)
     others = found.where(F.col("pilot") != F.col("name"))
     nearest = first_per_key(others, ["pilot"], [F.desc("correlation")], PILOT_NEIGHBOURS)
     best_first = Window.partitionBy("pilot").orderBy(F.desc("correlation"))
     last_peer = F.coalesce(F.nth_value("correlation", search.peers).over(best_first), "correlation")
-    good = nearest.withColumn("bar", last_peer - search.slack).where(F.col("correlation") >= F.col("bar"))
+    good = nearest.withColumn("enough", last_peer - search.slack).where("correlation >= enough")
     easiest = first_per_key(good, ["pilot"], ["cell_rank"], search.peers)
     return math.ceil(easiest.agg(F.percentile("cell_rank", search.recall)).first()[0] or 1)
 

@@ -43,13 +43,14 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     """
     close, history = F.col("close_cents"), so_far(ticker_series())
     at_peak = F.when(close == F.col("peak"), F.col("trade_date"))
+    by_peak = Window.partitionBy("ticker").orderBy("peak_date")
     episodes = (
         positive_closes(prices)
         .withColumn("peak", F.max(close).over(history))
         .withColumn("peak_date", F.max(at_peak).over(history))
         .groupBy("ticker", "peak_date", "peak")
         .agg(F.min(F.struct(close, "trade_date")).alias("trough"))
-        .withColumn("recovery_date", F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("peak_date")))
+        .withColumn("recovery_date", F.lead("peak_date").over(by_peak))
     )
     # Twenty-five places tell apart any two different ratios of stored prices.
     share_left = F.col("trough.close_cents").cast("decimal(22,12)") / F.col("peak")
@@ -71,7 +72,9 @@ def value_at_risk(company_days: DataFrame) -> DataFrame:
     count = F.col("return_count")
     return (
         company_days.where(F.isnotnull(change))
-        .withColumns({"place": F.row_number().over(worst_first), "return_count": F.count(change).over(whole)})
+        .withColumns(
+            {"place": F.row_number().over(worst_first), "return_count": F.count(change).over(whole)}
+        )
         .where((count >= TAIL_ONE_IN) & ((F.col("place") - 1) * TAIL_ONE_IN < count))
         .groupBy("ticker")
         .agg(

@@ -17,7 +17,7 @@ BAR_PERIODS = ("week", "month", "quarter")
 
 
 def adjusted_closes(prices: DataFrame) -> DataFrame:
-    """Closes in rands, scaled for all later dividends and splits so that long-run returns are right.
+    """Closes in rands, scaled for later dividends and splits so that long-run returns are right.
 
     A dividend counts only if it is less than the close before it.
     """
@@ -40,7 +40,10 @@ def period_bars(prices: DataFrame) -> DataFrame:
     """Weekly, monthly and quarterly bars for every ticker."""
     periods = F.array(
         *(
-            F.struct(F.lit(kind).alias("period_kind"), period_start("trade_date", kind).alias("period_start"))
+            F.struct(
+                F.lit(kind).alias("period_kind"),
+                period_start("trade_date", kind).alias("period_start"),
+            )
             for kind in BAR_PERIODS
         )
     )
@@ -84,7 +87,7 @@ def filled_closes(prices: DataFrame) -> DataFrame:
 
 
 def average_crossovers(company_days: DataFrame) -> DataFrame:
-    """The days on which the short average crosses the long one, and the return over the next 10 rows.
+    """The days when the short average crosses the long one, with the return of the next 10 rows.
 
     Days on which the two are equal belong to neither side, so a crossing can span them.
     """
@@ -142,6 +145,7 @@ def exponential_averages(prices: DataFrame) -> DataFrame:
         prices.select(*BAR_KEY, "close_cents")
         .repartition("ticker")
         .sortWithinPartitions(BAR_KEY)
-        .select(*BAR_KEY, close.alias("ema_12"), close.alias("ema_26"), F.lit(0.0).alias("signal_9"))
+        .withColumns({"ema_12": close, "ema_26": close, "signal_9": F.lit(0.0)})
+        .drop("close_cents")
     )
     return unsmoothed.mapInPandas(smooth, unsmoothed.schema)

@@ -1,11 +1,18 @@
 """Tests of two market folk beliefs: that winners keep winning, and that volume leads price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.exact import exact_mean, whole_quotient, wide
+from closebell.functions.exact import (
+    exact_mean,
+    from_units,
+    rounded_quotient,
+    to_units,
+    whole_quotient,
+    wide,
+)
 from closebell.operators.returns import from_period_before, period_returns
-from closebell.operators.selection import ticker_series
+from closebell.operators.selection import sum_of_rows, ticker_series
 from closebell.operators.slices import number_within
 from closebell.session import materialize
 
@@ -18,7 +25,8 @@ def momentum_quintiles(prices: DataFrame) -> DataFrame:
         .where(F.isnotnull("prior_pct"))
         .withColumnRenamed("period_start", "month_start")
     )
-    numbered = number_within(materialize(returns, "monthly-returns"), ["month_start"], ["prior_pct", "ticker"])
+    returns = materialize(returns, "monthly-returns")
+    numbered = number_within(returns, ["month_start"], ["prior_pct", "ticker"])
     quintile = whole_quotient(F.col("position") * 5, F.col("group_size")) + 1
     return numbered.groupBy("month_start", quintile.cast("int").alias("quintile")).agg(
         F.count(F.lit(1)).alias("ticker_count"),
@@ -34,24 +42,30 @@ def volume_spike_aftermath(
 
     A spike is a volume of at least ``multiple`` times the mean of the ``history_rows`` before it.
     """
-    series, change = ticker_series(), F.col("daily_return_pct")
+    series, change = ticker_series(), F.col("change")
     later = [F.lead(change, offset).over(series) for offset in range(1, rows_after + 1)]
-    tested = company_days.withColumns(
-        {
-            "row_no": F.row_number().over(series),
-            "usual_total": F.sum(wide("volume")).over(series.rowsBetween(-history_rows, -1)),
-            "returns": F.array(change, *later),
-        }
-    ).where((F.col("row_no") > history_rows) & (F.col("usual_total") > 0))
     is_spike = wide("volume") * history_rows >= F.col("usual_total") * multiple
+
+    def mean_pct(units: Column) -> Column:
+        return from_units(rounded_quotient(wide(F.sum(units)), F.count(units)), 4, 8)
+
     return (
-        tested.withColumn("is_spike", is_spike)
+        company_days.withColumn("change", to_units("daily_return_pct", 4))
+        .withColumns(
+            {
+                "row_no": F.row_number().over(series),
+                "usual_total": sum_of_rows(wide("volume"), series, -history_rows, -1),
+                "returns": F.array(change, *later),
+            }
+        )
+        .where((F.col("row_no") > history_rows) & (F.col("usual_total") > 0))
+        .withColumn("is_spike", is_spike)
         .select("sector", "is_spike", F.posexplode("returns").alias("rows_after", "change"))
-        .where(F.isnotnull("change"))
+        .where(change.isNotNull())
         .groupBy("sector", "is_spike", "rows_after")
         .agg(
-            F.count(F.lit(1)).alias("pair_count"),
-            exact_mean("change").alias("mean_return_pct"),
-            exact_mean(F.abs("change")).alias("mean_abs_return_pct"),
+            F.count(change).alias("pair_count"),
+            mean_pct(change).alias("mean_return_pct"),
+            mean_pct(F.abs(change)).alias("mean_abs_return_pct"),
         )
     )

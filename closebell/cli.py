@@ -52,7 +52,7 @@ OPTIONS = {
     "--output": {"help": "write all rows to this new Parquet folder rather than show the first"},
     "report": {"choices": REPORT_NAMES},
     "stream": {"choices": ["snapshot_load", *FEED_STREAMS]},
-    "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of those that `list` shows"},
+    "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one that `list` shows"},
     "file": {"type": Path},
     "archive": {"help": "folder of the archive"},
 }

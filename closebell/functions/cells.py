@@ -38,7 +38,8 @@ def format_number(value: Column) -> Column:
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     sign = F.when(value < 0, "-").otherwise("")
     expanded = F.concat(sign, F.when(exponent > 0, large).otherwise(small))
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    has_exponent = (F.abs(value) >= 1e7) | ((F.abs(value) < 1e-3) & (value != 0))
+    return F.when(has_exponent, expanded).otherwise(text)
 
 
 def format_decimal(value: Column) -> Column:

@@ -37,7 +37,7 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
-    """Divide whole numbers to the nearest bigint, halves away from zero; null for a zero divisor."""
+    """Divide whole numbers to the nearest bigint, halves away from zero; null if by zero."""
     half = F.when(numerator < 0, -F.abs(denominator)).otherwise(F.abs(denominator))
     return whole_quotient(numerator * 2 + half, F.nullifzero(denominator) * 2)
 

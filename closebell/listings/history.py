@@ -62,7 +62,9 @@ def sector_volume_as_listed(
         F.struct(sector.alias("sector"), moved.alias("moved")).alias("state"),
     )
     # A state holds on its own date, so it sorts ahead of that date's price.
-    in_time = Window.partitionBy("ticker").orderBy(F.asc_nulls_first("trade_date"), F.isnull("state"))
+    in_time = Window.partitionBy("ticker").orderBy(
+        F.asc_nulls_first("trade_date"), F.isnull("state")
+    )
     return (
         prices.select("ticker", "trade_date", "volume")
         .unionByName(states, allowMissingColumns=True)

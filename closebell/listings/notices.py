@@ -27,7 +27,8 @@ UNUSABLE_NOTICES = TableSpec(
 def _flaw() -> Column:
     """Why a notice can't be applied, or null."""
     known_kind = F.coalesce(F.col("notice_kind").isin("set", "drop"), F.lit(False))
-    return F.when(any_null(["ticker", "effective_date"]), "incomplete").when(~known_kind, "unknown_kind")
+    incomplete = any_null(["ticker", "effective_date"])
+    return F.when(incomplete, "incomplete").when(~known_kind, "unknown_kind")
 
 
 def deciding_notices(notices: DataFrame, per: Sequence[str] = ("ticker",)) -> DataFrame:
@@ -45,7 +46,7 @@ def current_companies(companies: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def apply_company_notices(companies: DataFrame, notices: DataFrame, warehouse: Warehouse) -> Table:
-    """Store the company list after all notices, and quarantine the notices that can't be applied."""
+    """Store the company list after all notices, and quarantine those that can't be applied."""
     table = warehouse.table(COMPANY_LIST)
     unusable = notices.withColumn("reason", _flaw()).where(F.isnotnull("reason")).distinct()
     side_by_side(

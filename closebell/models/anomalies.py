@@ -8,10 +8,11 @@ the stored history. Both come from quartiles, so bad bars in that history don't
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.exact import finite
 from closebell.operators.cleaning import implausibilities, is_incomplete
-from closebell.operators.feed import nan_to_null, newest_deliveries, usable_deliveries, with_trade_date
+from closebell.operators.feed import nan_to_null, newest_delivery_first, with_trade_date
 from closebell.operators.returns import log_volume, positive_closes
-from closebell.operators.selection import ticker_series
+from closebell.operators.selection import first_per_key, ticker_series
 from closebell.schemas import BAR_KEY, RAW_PRICES, TableSpec
 from closebell.sources.tables import Warehouse
 
@@ -34,7 +35,8 @@ BAR_PROFILES = TableSpec(
 
 def learn_bar_profiles(prices: DataFrame, warehouse: Warehouse) -> int:
     """Store the profile of every ticker with enough history, and return their number."""
-    measures = _measures(_log_ratio(F.col("close_cents"), F.lag("close_cents").over(ticker_series())))
+    previous = F.lag("close_cents").over(ticker_series())
+    measures = _measures(_log_ratio(F.col("close_cents"), previous))
     statistics = []
     for name, least in MIN_SPREADS.items():
         quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 200)
@@ -57,9 +59,7 @@ def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -
     is held to the market's typical one.
     """
     profiles = warehouse.table(BAR_PROFILES).read()
-    typical = profiles.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in STATISTICS)).first()
-    # Volumes differ too much between tickers for the typical one to say anything.
-    fallback = {name: value for name, value in typical.asDict().items() if value is not None and not name.startswith("volume")}
+    fallback = _typical_profile(profiles)
     context = _closes_before(feed, prices).join(profiles, "ticker", "left").fillna(fallback)
     close = F.col("close_cents")
     # Measured from the nearer of two earlier closes, so one bad close doesn't condemn the next.
@@ -70,7 +70,7 @@ def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -
         for name, measure in _measures(nearer).items()
     }
     distances["move"] = F.abs(distances["move"])
-    scores = {f"{name}_score": F.greatest(distance, F.lit(0.0)) for name, distance in distances.items()}
+    scores = {f"{name}_score": F.greatest(value, F.lit(0.0)) for name, value in distances.items()}
     faults = {"incomplete": is_incomplete(), **implausibilities()}
     fault = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
     highest = F.greatest(*scores)
@@ -93,26 +93,34 @@ def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -
     )
 
 
+def _typical_profile(profiles: DataFrame) -> dict[str, float]:
+    """The market's median statistics, except of volume, which differs too much between tickers."""
+    shared = [name for name in STATISTICS if not name.startswith("volume")]
+    medians = profiles.agg(*(F.percentile_approx(name, 0.5) for name in shared)).first()
+    return {name: median for name, median in zip(shared, medians) if median is not None}
+
+
 def _closes_before(feed: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each ticker-day, the two closes ``before`` it: stored ones, or else the feed's newest."""
-    fed = positive_closes(newest_deliveries(usable_deliveries(feed)))
-    days = (
-        with_trade_date(feed)
-        .select(BAR_KEY)
-        .unionByName(fed.select(*BAR_KEY, F.col("close_cents").alias("fed")), allowMissingColumns=True)
-        .unionByName(positive_closes(prices).select(*BAR_KEY, "close_cents"), allowMissingColumns=True)
-        .groupBy(BAR_KEY)
-        .agg(F.coalesce(F.max("close_cents"), F.max("fed")).alias("last"))
-    )
+    """For each ticker-day of the feed, the two closes ``before`` it: as stored, or else as fed."""
+    close = F.when(finite("close_cents") > 0, F.col("close_cents"))
+    fed = first_per_key(with_trade_date(feed), BAR_KEY, [close.isNull(), *newest_delivery_first()])
+    stored = positive_closes(prices).select(*BAR_KEY, F.col("close_cents").alias("stored"))
     earlier = ticker_series().rowsBetween(Window.unboundedPreceding, -1)
     pair = F.when(F.isnotnull("last"), F.struct("last", "second_last"))
-    return days.withColumn("second_last", F.last("last", ignorenulls=True).over(earlier)).select(
-        *BAR_KEY, F.last(pair, ignorenulls=True).over(earlier).alias("before")
+    return (
+        fed.select(*BAR_KEY, close.alias("fed"), F.lit(True).alias("is_fed"))
+        .join(stored, BAR_KEY, "full")
+        .withColumn("last", F.coalesce(F.col("stored").cast("double"), "fed"))
+        .withColumn("second_last", F.last("last", ignorenulls=True).over(earlier))
+        .withColumn("before", F.last(pair, ignorenulls=True).over(earlier))
+        .where("is_fed")
+        .select(*BAR_KEY, "before")
     )
 
 
 def _measures(move: Column) -> dict[str, Column]:
-    return {"move": move, "range": _log_ratio(F.col("high_cents"), F.col("low_cents")), "volume": log_volume()}
+    day_range = _log_ratio(F.col("high_cents"), F.col("low_cents"))
+    return {"move": move, "range": day_range, "volume": log_volume()}
 
 
 def _log_ratio(top: Column, bottom: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from closebell.models.store import ModelStore
 from closebell.operators.returns import log_volume, plausible_returns, with_plausible_return
-from closebell.operators.selection import ticker_series
+from closebell.operators.selection import sum_of_rows, ticker_series
 from closebell.schemas import BAR_KEY
 from closebell.session import materialize
 from closebell.sources.tables import Warehouse
@@ -53,9 +53,7 @@ class Forecaster(ABC):
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Score with the model last stored."""
-        weights = self.store.load("parameters")
-        terms = (F.col(name) * weight for name, weight in weights.items() if name != "intercept")
-        return self.present(examples, sum(terms, F.lit(weights.get("intercept", 0.0))))
+        return self.present(examples, _weighted_sum(self.store.load("parameters")))
 
     @abstractmethod
     def examples(self, prices: DataFrame) -> DataFrame:
@@ -82,15 +80,19 @@ class VolumeForecaster(Forecaster):
 
     def examples(self, prices: DataFrame) -> DataFrame:
         baseline = _mean_before(F.col("log_volume"), HISTORY_ROWS)
-        gaps = {name: _mean_before(F.col("log_volume"), rows) - baseline for name, rows in self.spans.items()}
-        traded = prices.where(F.col("volume") > 0).select(*BAR_KEY, F.ln("volume").alias("log_volume"))
+        gaps = {
+            name: _mean_before(F.col("log_volume"), rows) - baseline
+            for name, rows in self.spans.items()
+        }
+        traded = prices.where("volume > 0").select(*BAR_KEY, F.ln("volume").alias("log_volume"))
         return _with_full_history(traded, {"baseline": baseline, **gaps})
 
     def fit(self, examples: DataFrame) -> Weights:
         if examples.isEmpty():
             return {}
         surprise = F.col("log_volume") - F.col("baseline")
-        return _fit_linear(LinearRegression(solver="normal", regParam=1e-6), examples, list(self.spans), surprise)
+        learner = LinearRegression(solver="normal", regParam=1e-6)
+        return _fit_linear(learner, examples, list(self.spans), surprise)
 
     def present(self, examples: DataFrame, weighted_sum: Column) -> DataFrame:
         forecast = F.col("baseline") + weighted_sum
@@ -105,11 +107,11 @@ class VolumeForecaster(Forecaster):
 
 
 class DirectionForecaster(Forecaster):
-    """The chance of a higher close, by logistic regression on recent moves, stillness and volume."""
+    """The chance of a higher close, by logistic regression on moves, stillness and volume."""
 
     name = "direction_model"
     spans = (1, 5, HISTORY_ROWS)
-    features = (*(f"{kind}_{rows}" for kind, rows in product(("move", "still"), spans)), "volume_surge")
+    features = ("move_1", "move_5", "move_30", "still_1", "still_5", "still_30", "volume_surge")
 
     def examples(self, prices: DataFrame) -> DataFrame:
         close, previous = F.col("close_cents"), F.lag("close_cents").over(ticker_series())
@@ -121,8 +123,9 @@ class DirectionForecaster(Forecaster):
             log_volume().alias("log_volume"),
         )
         move, volume = F.col("move"), F.col("log_volume")
-        usual_move = F.sqrt(F.greatest(_mean_before(move * move, HISTORY_ROWS), F.lit(MIN_VARIANCE)))
-        features = {"volume_surge": F.tanh(_mean_before(volume, 1) - _mean_before(volume, HISTORY_ROWS))}
+        usual_move = F.sqrt(_variance_before(move * move, HISTORY_ROWS))
+        surge = _mean_before(volume, 1) - _mean_before(volume, HISTORY_ROWS)
+        features = {"volume_surge": F.tanh(surge)}
         for span in self.spans:
             features[f"move_{span}"] = _mean_before(move, span) / usual_move
             features[f"still_{span}"] = _mean_before(F.col("still"), span)
@@ -136,13 +139,15 @@ class DirectionForecaster(Forecaster):
         return _fit_linear(learner, examples, self.features, F.col("went_up").cast("double"))
 
     def present(self, examples: DataFrame, weighted_sum: Column) -> DataFrame:
-        return examples.select(*BAR_KEY, "went_up", (1 / (1 + F.exp(-weighted_sum))).alias("up_probability"))
+        probability = 1 / (1 + F.exp(-weighted_sum))
+        return examples.select(*BAR_KEY, "went_up", probability.alias("up_probability"))
 
     def evaluate(self, scored: DataFrame) -> Mapping[str, float | None]:
         ups, others = _outcome_counts(scored)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="up_probability", numBins=0)
         labelled = scored.withColumn("label", F.col("went_up").cast("double"))
-        return {"rows": ups + others, "area_under_roc": evaluator.evaluate(labelled) if ups and others else None}
+        area = evaluator.evaluate(labelled) if ups and others else None
+        return {"rows": ups + others, "area_under_roc": area}
 
 
 class VarianceForecaster(Forecaster):
@@ -156,9 +161,10 @@ class VarianceForecaster(Forecaster):
     grid_steps = 5
 
     def examples(self, prices: DataFrame) -> DataFrame:
-        squares = plausible_returns(prices).select(*BAR_KEY, (F.col("day_return") ** 2).alias("squared_return"))
+        square = F.col("day_return") * F.col("day_return")
+        squares = plausible_returns(prices).select(*BAR_KEY, square.alias("squared_return"))
         variances = {
-            name: F.greatest(_mean_before(F.col("squared_return"), rows), F.lit(MIN_VARIANCE))
+            name: _variance_before(F.col("squared_return"), rows)
             for name, rows in self.spans.items()
         }
         return _with_full_history(squares, variances)
@@ -169,22 +175,36 @@ class VarianceForecaster(Forecaster):
             for parts in product(range(self.grid_steps + 1), repeat=len(self.spans))
             if sum(parts) == self.grid_steps
         ]
-        variances = (sum(F.col(name) * weight for name, weight in blend.items()) for blend in blends)
+        variances = map(_weighted_sum, blends)
         losses = list(examples.agg(*map(_gaussian_loss, variances)).first())
         return {"baseline": 1.0} if None in losses else blends[losses.index(min(losses))]
 
     def present(self, examples: DataFrame, weighted_sum: Column) -> DataFrame:
-        return examples.select(*BAR_KEY, "squared_return", "baseline", weighted_sum.alias("forecast"))
+        forecast = weighted_sum.alias("forecast")
+        return examples.select(*BAR_KEY, "squared_return", "baseline", forecast)
 
     def evaluate(self, scored: DataFrame) -> Mapping[str, float | None]:
-        losses = [_gaussian_loss(F.col(name)).alias(f"{name}_loss") for name in ("forecast", "baseline")]
+        losses = [
+            _gaussian_loss(F.col(name)).alias(f"{name}_loss") for name in ("forecast", "baseline")
+        ]
         return scored.agg(F.count(F.lit(1)).alias("rows"), *losses).first().asDict()
 
 
 def _mean_before(value: Column, rows: int | None) -> Column:
-    """The mean of a ticker's ``rows`` rows before the current one, or of all of them."""
-    first = Window.unboundedPreceding if rows is None else -rows
-    return F.avg(value).over(ticker_series().rowsBetween(first, -1))
+    """The mean of all of a ticker's earlier rows, or of the last ``rows`` if it has that many."""
+    series = ticker_series()
+    if rows is None:
+        return F.avg(value).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    return sum_of_rows(value, series, -rows, -1) / rows
+
+
+def _variance_before(square: Column, rows: int | None) -> Column:
+    return F.greatest(_mean_before(square, rows), F.lit(MIN_VARIANCE))
+
+
+def _weighted_sum(weights: Weights) -> Column:
+    terms = (F.col(name) * weight for name, weight in weights.items() if name != "intercept")
+    return sum(terms, F.lit(weights.get("intercept", 0.0)))
 
 
 def _with_full_history(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
@@ -200,7 +220,8 @@ def _fit_linear(
 ) -> Weights:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = learner.fit(assembler.transform(examples).select("features", label.alias("label")))
-    return {"intercept": model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    return {"intercept": model.intercept, **weights}
 
 
 def _outcome_counts(rows: DataFrame) -> tuple[int, int]:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from closebell.functions.matrices import as_matrix
 from closebell.models.store import ModelStore
-from closebell.operators.returns import MIN_RETURNS, log_volume, plausible_returns, with_plausible_return
+from closebell.operators.returns import (
+    MIN_RETURNS,
+    log_volume,
+    plausible_returns,
+    with_plausible_return,
+)
 from closebell.operators.selection import first_per_key
 from closebell.operators.vectors import TILE_ROWS, compare_in_tiles, return_vectors, sum_vectors
 from closebell.session import materialize, materialize_counting
@@ -48,7 +53,8 @@ def ticker_clusters(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
     if dimensions:
         models = []
         for seed in range(MAX_STARTS):
-            models.append(KMeans(k=STYLE_COUNT, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points))
+            learner = KMeans(k=STYLE_COUNT, seed=seed, maxIter=100, predictionCol="cluster_id")
+            models.append(learner.fit(points))
             if models[-1].summary.trainingCost <= MAX_UNEXPLAINED_SHARE * ticker_count * dimensions:
                 break
         best = min(models, key=lambda model: model.summary.trainingCost)
@@ -88,19 +94,20 @@ def sector_suggestions(
     listing = companies.select("ticker", F.col("sector").alias("listed_sector"))
     tickers = return_vectors(prices, keep_constant=True).rows.join(listing, "ticker", "left")
     sector_sums = sum_vectors(tickers.where(F.isnotnull("listed_sector")), "listed_sector")
+    sector_sums = materialize(sector_sums, "sector-series")
     matches = compare_in_tiles(
         tickers.withColumnRenamed("ticker", "name").withColumn("cell", F.lit(0)),
-        materialize(sector_sums, "sector-series").withColumnRenamed("listed_sector", "name").withColumn("cell", F.lit(0)),
+        sector_sums.withColumnRenamed("listed_sector", "name").withColumn("cell", F.lit(0)),
         lambda seekers, sectors: best_sector(seekers, sectors.sort_by("name")),
         "ticker string, suggested_sector string, correlation double",
         tile_rows,
     ).where(F.col("correlation") > float("-inf"))
     best = first_per_key(matches, ["ticker"], [F.desc("correlation"), "suggested_sector"])
-    suggestions = tickers.join(best, "ticker", "left").select("ticker", "listed_sector", "suggested_sector")
+    suggestions = tickers.join(best, "ticker", "left").drop("vector", "correlation")
     suggestions = materialize(suggestions, "sector-suggestions")
     report = suggestions.agg(
         F.count("listed_sector").alias("listed_tickers"),
-        F.avg((F.col("listed_sector") == F.col("suggested_sector")).cast("double")).alias("share_right"),
+        F.avg(F.expr("double(listed_sector = suggested_sector)")).alias("share_right"),
     )
     ModelStore(warehouse, "sector_suggestions").save("report", report.first().asDict())
     return suggestions
@@ -123,16 +130,22 @@ def market_regimes(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
         means = [state.mean.toArray().tolist() for state in model.gaussiansDF.collect()]
         stressed = means.index(max(means))
         probability = vector_to_array("probability")[stressed]
-        stress = model.transform(points).select("trade_date", probability.alias("stress_probability"))
+        scored = model.transform(points)
+        stress = scored.select("trade_date", probability.alias("stress_probability"))
         ModelStore(warehouse, "market_regimes").save(
             "parameters",
-            {"features": REGIME_FEATURES, "means": means, "weights": model.weights, "stressed": stressed},
+            {
+                "features": REGIME_FEATURES,
+                "standardised_means": means,
+                "weights": model.weights,
+                "stressed_state": stressed,
+            },
         )
     return (
         days.drop(*REGIME_FEATURES)
         .join(stress, "trade_date", "left")
         .fillna(0.0, ["stress_probability"])
-        .withColumn("regime", F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm"))
+        .withColumn("regime", F.expr("if(stress_probability > 0.5, 'stressed', 'calm')"))
     )
 
 
@@ -153,7 +166,8 @@ def _market_days(prices: DataFrame) -> DataFrame:
     )
     lately = Window.orderBy("trade_date").rowsBetween(1 - REGIME_SMOOTHING_SESSIONS, 0)
     sources = ("mean_abs_return", "dispersion", "volume_surprise")
-    return days.withColumns({name: F.avg(source).over(lately) for name, source in zip(REGIME_FEATURES, sources)})
+    smoothed = (F.avg(source).over(lately) for source in sources)
+    return days.withColumns(dict(zip(REGIME_FEATURES, smoothed)))
 
 
 def _standardised(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int]:

@@ -12,26 +12,32 @@ from closebell.sources.tables import Warehouse
 TRAIN_BEFORE = dt.date(2025, 1, 1)
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = TRAIN_BEFORE) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = TRAIN_BEFORE
+) -> DataFrame:
     """Each day's expected log volume from ``cutoff`` on, beside the plain 30-row mean."""
     prices = Inputs(spark, data_dir).daily_prices()
     return VolumeForecaster(Warehouse.scratch(spark)).backtest(prices, cutoff)
 
 
-def direction_model(spark: SparkSession, data_dir: str, cutoff: dt.date = TRAIN_BEFORE) -> DataFrame:
+def direction_model(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = TRAIN_BEFORE
+) -> DataFrame:
     """Each day's chance of a higher close from ``cutoff`` on, beside what happened."""
     prices = Inputs(spark, data_dir).daily_prices()
     return DirectionForecaster(Warehouse.scratch(spark)).backtest(prices, cutoff)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = TRAIN_BEFORE) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = TRAIN_BEFORE
+) -> DataFrame:
     """Each day's expected variance from ``cutoff`` on, beside the plain 30-row figure."""
     prices = Inputs(spark, data_dir).daily_prices()
     return VarianceForecaster(Warehouse.scratch(spark)).backtest(prices, cutoff)
 
 
 def sector_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sector that each ticker moves with, to place unmapped tickers and expose wrong entries."""
+    """The sector that each ticker moves with, to place unmapped ones and expose wrong entries."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     return groupings.sector_suggestions(inputs.daily_prices(), inputs.companies(), warehouse)
 

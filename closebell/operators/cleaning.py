@@ -68,6 +68,5 @@ def dropped_lines(classified: DataFrame) -> DataFrame:
 
 def with_rand_prices(bars: DataFrame, kind: str = "decimal(18,4)") -> DataFrame:
     """Add the four prices in rands, as the decimal type ``kind``."""
-    return bars.withColumns(
-        {rands: cents_to_rands(cents).cast(kind) for cents, rands in zip(PRICES_CENTS, PRICES_RANDS)}
-    )
+    rands = (cents_to_rands(cents).cast(kind) for cents in PRICES_CENTS)
+    return bars.withColumns(dict(zip(PRICES_RANDS, rands)))

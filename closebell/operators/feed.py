@@ -103,7 +103,9 @@ def wide_to_long(panels: DataFrame) -> DataFrame:
             return f"{quoted(column)}.{quoted(found[0])}" if found else "NULL"
 
         # One SQL expression per ticker keeps planning quick for a download of thousands.
-        values = ", ".join(f"CAST({source(name)} AS {PRICE_FEED[name]}) {name}" for name in BAR_VALUES)
+        values = ", ".join(
+            f"CAST({source(name)} AS {PRICE_FEED[name]}) AS {name}" for name in BAR_VALUES
+        )
         ticker = F.lit(ticker_of(column)).alias("ticker")
         return F.struct(ticker, F.expr(f"struct({values})").alias("bar"))
 

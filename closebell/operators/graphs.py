@@ -19,7 +19,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     """
 
     def doubled(open_chains: DataFrame, all_chains: DataFrame) -> DataFrame:
-        onward = all_chains.select(F.col("node").alias("target"), F.struct("target", "hops", "ends").alias("next"))
+        onward = all_chains.selectExpr("node AS target", "struct(target, hops, ends) AS next")
         return open_chains.join(onward, "target", "left").select(
             "node",
             F.coalesce("next.target", "target").alias("target"),
@@ -27,7 +27,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             F.coalesce("next.ends", F.lit(True)).alias("ends"),
         )
 
-    open_chains = links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ends"))
+    open_chains = links.selectExpr("node", "target", "1L AS hops", "false AS ends")
     ended, open_before = open_chains.limit(0), None
     while True:
         step = doubled(open_chains, open_chains.unionByName(ended))

@@ -20,7 +20,7 @@ from closebell.operators.cleaning import mapped_companies, with_rand_prices
 from closebell.operators.constraints import within_limits
 from closebell.operators.selection import so_far, ticker_series
 from closebell.operators.slices import over_trailing_rows
-from closebell.schemas import COMPANY_DAILY, PRICES_CENTS
+from closebell.schemas import COMPANIES, COMPANY_DAILY, PRICES_CENTS
 
 AVERAGE_ROWS = {"ma_7_day": 7, "ma_30_day": 30}
 LOOKBACK_ROWS = max(AVERAGE_ROWS.values()) - 1
@@ -31,8 +31,8 @@ _SUMS = ["_close", "_previous", "_rows", *(f"_{name}" for name in AVERAGE_ROWS)]
 def _with_close_sums(bars: DataFrame, series: WindowSpec) -> DataFrame:
     """Add the close, the previous close and each average's sum, in hundredths of a cent.
 
-    Spark adds up a sliding frame afresh for every row. A running total of what enters the frame
-    minus what leaves it gives the same whole number in constant time.
+    Each sum is a running total of what enters its frame minus what leaves it. That takes
+    constant time per row, and stays within 64 bits however long the series is.
     """
     close = F.col("_close")
     steps = bars.withColumn("_close", to_units("close_cents", 2)).withColumns(
@@ -72,7 +72,7 @@ def clean_rows(lines: DataFrame) -> DataFrame:
     are decimals of at least 18 places, so that rounding them later is rounding exact values.
     """
     origin = ["file_id", "file_name", "modified_at", "line_id"]
-    bars = lines.select(*origin, "ticker", "company_name", "sector", "trade_date", *PRICES_CENTS, "volume")
+    bars = lines.select(*origin, *COMPANIES, "trade_date", *PRICES_CENTS, "volume")
     summed = over_trailing_rows(
         bars, ["file_id", "ticker"], ["trade_date", "line_id"], LOOKBACK_ROWS, _with_close_sums
     )

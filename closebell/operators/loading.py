@@ -52,44 +52,54 @@ def quarantine_of(spec: TableSpec) -> TableSpec:
     )
 
 
+def checked_against(
+    spec: TableSpec, offered: DataFrame, source: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The offered rows in the types of ``spec``, with the columns of its quarantine.
+
+    ``source`` says where each row came from, such as its file's name. Only a row with a
+    ``broken_rule`` keeps all that it came with, as ``row_json``; ``keep`` names other columns
+    that are still needed.
+    """
+    everything = F.to_json(F.struct(*offered.columns), {"ignoreNullFields": "false"})
+    stored = [name for name in offered.columns if name in spec.columns]
+    return with_broken_rule(offered, spec).select(
+        *(F.col(name).try_cast(spec.columns[name]) for name in stored),
+        *(name for name in keep if name not in stored),
+        source.alias("source"),
+        "broken_rule",
+        F.when(F.isnotnull("broken_rule"), everything).alias("row_json"),
+    )
+
+
 def set_aside(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    checked: DataFrame,
-    source: Column,
-    sources: Collection[str],
+    warehouse: Warehouse, spec: TableSpec, checked: DataFrame, sources: Collection[str]
 ) -> int:
-    """Quarantine the rows that have a ``broken_rule``, and return their number.
+    """Quarantine the checked rows that break a rule, and return their number.
 
-    ``source`` says where each row came from, such as its file's name. The quarantine's earlier
-    rows from these ``sources`` are replaced, so a rerun adds no repeats.
+    The quarantine's earlier rows from these ``sources`` are replaced, so a rerun adds no repeats.
     """
     quarantine = warehouse.table(quarantine_of(spec))
-    values = F.struct(*checked.drop("broken_rule").columns)
-    refused = checked.where(F.isnotnull("broken_rule")).select(
-        source.alias("source"),
-        "broken_rule",
-        F.to_json(values, {"ignoreNullFields": "false"}).alias("row_json"),
-    )
+    refused = checked.where(F.isnotnull("broken_rule"))
     return quarantine.replace(refused, {quarantine.partition_of(name) for name in sources})
 
 
 @contextmanager
 def screened(
-    warehouse: Warehouse, table: Table, offered: DataFrame, source: Column
+    warehouse: Warehouse, table: Table, offered: DataFrame, source: Column, keep: Sequence[str] = ()
 ) -> Iterator[ScreenedBatch]:
     """Set aside the offered rows that break the table's rules, and yield the rest."""
     is_sound = F.isnull("broken_rule")
-    with cached(with_broken_rule(offered, table.spec)) as checked:
+    with cached(checked_against(table.spec, offered, source, keep)) as checked:
         offered_count, bad_count, partitions, sources = checked.agg(
             F.count(F.lit(1)),
             F.count("broken_rule"),
             F.collect_set(F.when(is_sound, table.partition_label())),
-            F.collect_set(source),
+            F.collect_set("source"),
         ).first()
         if bad_count or warehouse.table(quarantine_of(table.spec)).partitions():
-            set_aside(warehouse, table.spec, checked, source, sources)
-        sound = checked.where(is_sound).drop("broken_rule")
+            set_aside(warehouse, table.spec, checked, sources)
+        sound = checked.where(is_sound).drop("source", "broken_rule", "row_json")
         yield ScreenedBatch(sound, partitions, offered_count, bad_count)
 
 
@@ -101,7 +111,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def insert_if_absent(
     table: Table,
     rows: DataFrame,
-    order: Sequence[Column | str] = (),
+    order: Sequence[str] = (),
     partitions: Collection[str] | None = None,
     marks: Mapping[str, Any] | None = None,
 ) -> int:
@@ -119,11 +129,11 @@ def load(
     table: Table,
     offered: DataFrame,
     source: Column,
-    order: Sequence[Column | str] = (),
+    order: Sequence[str] = (),
     marks: Mapping[str, Any] | None = None,
 ) -> LoadCounts:
     """Screen a batch and commit it: new keys only, or every row if the table has no key."""
-    with screened(warehouse, table, offered, source) as batch:
+    with screened(warehouse, table, offered, source, order) as batch:
         if table.spec.key:
             inserted = insert_if_absent(table, batch.rows, order, batch.partitions, marks)
         else:

@@ -26,6 +26,24 @@ def so_far(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def sum_of_rows(value: Column, series: WindowSpec, first: int, last: int) -> Column:
+    """The sum of the rows ``first`` to ``last`` places after the current one; 0 without any.
+
+    Spark adds up a sliding frame afresh for every row, but a running total only once. So this
+    and :func:`sum_of_days` take the difference of two running totals.
+    """
+    frames = (series.rowsBetween(Window.unboundedPreceding, end) for end in (last, first - 1))
+    through, before = (F.zeroifnull(F.sum(value).over(frame)) for frame in frames)
+    return through - before
+
+
+def sum_of_days(value: Column, first: int, last: int) -> Column:
+    """The sum of a ticker's rows dated ``first`` to ``last`` days after the current one."""
+    frames = (calendar_days(Window.unboundedPreceding, end, "ticker") for end in (last, first - 1))
+    through, before = (F.zeroifnull(F.sum(value).over(frame)) for frame in frames)
+    return through - before
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:

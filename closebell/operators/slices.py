@@ -55,13 +55,14 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
     if sliced is None:
         return result
+    rows_through_slice = F.sum("count").over(so_far(group.orderBy("_slice")))
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .count()
         .select(
             *keys,
             "_slice",
-            (F.sum("count").over(so_far(group.orderBy("_slice"))) - F.col("count")).alias("_before"),
+            (rows_through_slice - F.col("count")).alias("_before"),
             F.sum("count").over(group).alias("group_size"),
         )
     )

@@ -1,4 +1,4 @@
--- Typed snapshot lines with their file, their company, and what cleaning and loading hold against them.
+-- Typed snapshot lines with their file, their company, and why cleaning or loading drops them.
 SELECT line.*, file_name, modified_at, company_name, sector,
        line.ticker IS NULL OR trade_date IS NULL AS null_key,
        open_cents IS NULL OR high_cents IS NULL OR low_cents IS NULL OR close_cents IS NULL

@@ -6,8 +6,8 @@ SELECT * FROM (
            round(low_cents::DECIMAL(30, 2) * 0.01, 2) AS low_rands,
            round(close_cents::DECIMAL(30, 2) * 0.01, 2) AS close_rands,
            volume,
-           round(((units - previous) * 10000000 // nullif(previous, 0))::DECIMAL(30, 0) * 0.00001, 4)
-               AS daily_return_pct,
+           round(((units - previous) * 10000000 // nullif(previous, 0))
+                 ::DECIMAL(30, 0) * 0.00001, 4) AS daily_return_pct,
            round((sum_7 // rows_7)::DECIMAL(30, 0) * 0.0001, 2) AS ma_7_day,
            round((sum_30 // rows_30)::DECIMAL(30, 0) * 0.0001, 2) AS ma_30_day
     FROM $clean_line_sums

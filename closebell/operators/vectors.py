@@ -42,7 +42,8 @@ def return_vectors(prices: DataFrame, keep_constant: bool = False) -> ReturnVect
             entries = batch["entries"].flatten()
             rows = np.asarray(pc.list_parent_indices(batch["entries"]))
             matrix = np.zeros((len(batch), len(sessions)))
-            matrix[rows, np.searchsorted(sessions, entries.field("day"))] = entries.field("day_return")
+            columns = np.searchsorted(sessions, entries.field("day"))
+            matrix[rows, columns] = entries.field("day_return")
             vectors = as_vectors(unit_rows(matrix - matrix.mean(axis=1, keepdims=True)))
             yield pa.record_batch({"ticker": batch["ticker"], "vector": vectors})
 
@@ -105,7 +106,9 @@ def compare_in_tiles(
         sides = tile.filter(tile["is_seeker"]), tile.filter(pc.invert(tile["is_seeker"]))
         return compare(*sides) if all(map(len, sides)) else pa.table({})
 
-    grids = tile_counts(seekers, "seeker_tiles").join(tile_counts(candidates, "candidate_tiles"), "cell")
+    grids = tile_counts(seekers, "seeker_tiles").join(
+        tile_counts(candidates, "candidate_tiles"), "cell"
+    )
     seeking = seekers.join(grids, "cell").select(
         *seekers.columns,
         F.lit(True).alias("is_seeker"),
@@ -121,4 +124,5 @@ def compare_in_tiles(
     tiled = seeking.unionByName(sought, allowMissingColumns=True)
     if seekers is candidates:
         tiled = tiled.where(F.col("seeker_tile") <= F.col("candidate_tile"))
-    return tiled.groupBy("cell", "seeker_tile", "candidate_tile").applyInArrow(compare_sides, schema)
+    meetings = tiled.groupBy("cell", "seeker_tile", "candidate_tile")
+    return meetings.applyInArrow(compare_sides, schema)

@@ -64,7 +64,13 @@ class DailyRun:
 
     def run(self, stages: Sequence[str] | None = None) -> list[StageRecord]:
         """Run ``stages``, by default the remaining ones, until one fails or is empty."""
-        steps = dict(zip(STAGES, [self._ingest, self._clean, self._load, self._aggregate, self._report]))
+        steps = {
+            "ingest": self._ingest,
+            "clean": self._clean,
+            "load": self._load,
+            "aggregate": self._aggregate,
+            "report": self._report,
+        }
         records = []
         for stage in stages or self.remaining_stages():
             record = steps[stage]()
@@ -93,7 +99,8 @@ class DailyRun:
         return StageRecord("ingest", {"saved": saved}, is_empty=not saved)
 
     def _clean(self) -> StageRecord:
-        cleaned = clean_snapshot(self.raw, self.companies, self.clean, raw_snapshot_name(self.run_date))
+        raw_name = raw_snapshot_name(self.run_date)
+        cleaned = clean_snapshot(self.raw, self.companies, self.clean, raw_name)
         counts = {"saved": cleaned.saved, **cleaned.dropped}
         return StageRecord("clean", counts, is_empty=not cleaned.saved)
 
@@ -110,12 +117,14 @@ class DailyRun:
 
     def _aggregate(self) -> StageRecord:
         counts = asdict(refresh_sector_daily(self.warehouse))
-        return StageRecord("aggregate", counts, is_empty=not self.warehouse.table(COMPANY_DAILY).partitions())
+        has_rows = bool(self.warehouse.table(COMPANY_DAILY).partitions())
+        return StageRecord("aggregate", counts, is_empty=not has_rows)
 
     def _report(self) -> StageRecord:
         def deliver(name: str) -> int:
             report = stored_report(self.warehouse, name, ticker=self.trend_ticker)
             return self.reports.write(f"{name}.csv", report, even_if_empty=True)
 
-        counts = side_by_side(self.warehouse.spark, *(partial(deliver, name) for name in REPORT_NAMES))
+        deliveries = (partial(deliver, name) for name in REPORT_NAMES)
+        counts = side_by_side(self.warehouse.spark, *deliveries)
         return StageRecord("report", dict(zip(REPORT_NAMES, counts)))

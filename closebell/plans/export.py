@@ -14,6 +14,7 @@ from closebell.schemas import RAW_PRICES, TableSpec, ddl
 from closebell.session import materialize
 from closebell.sources.database import Database
 from closebell.sources.folders import Folder, literal_path
+from closebell.sources.tables import WRITE_BUCKETS
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +58,13 @@ def archive_months(
     """
     if months is not None:
         day = F.col("trade_date")
-        prices = prices.where(any_of(day.between(first, F.last_day(F.lit(first))) for first in months))
+        in_months = any_of(day.between(first, F.last_day(F.lit(first))) for first in months)
+        prices = prices.where(in_months)
     archive = Folder(prices.sparkSession, location)
     draft = archive.draft("_drafts")
     (
         prices.withColumn("month_start", period_start("trade_date", "month"))
-        .hint("rebalance", "month_start")
+        .hint("rebalance", WRITE_BUCKETS, "month_start")
         .sortWithinPartitions("month_start", "ticker", "trade_date")
         .write.partitionBy("month_start")
         .parquet(archive.path(draft))

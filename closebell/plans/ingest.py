@@ -16,7 +16,7 @@ from closebell.operators.feed import (
     wide_to_long,
 )
 from closebell.schemas import BAR_KEY, BAR_VALUES, PRICE_FEED, RAW_HEADINGS
-from closebell.session import cached
+from closebell.session import cached, on_all_cores
 from closebell.sources.snapshot_folder import SnapshotFolder, with_raw_headings
 from closebell.sources.snapshots import RAW_PREFIX, SUFFIX
 
@@ -58,7 +58,7 @@ def ingest_wide_panels(
     tracked or that came without any close.
     """
     series = ["download_id", "ticker"]
-    bars = wide_to_long(panels)
+    bars = wide_to_long(on_all_cores(panels))
     tracked = companies.select("ticker", F.lit(True).alias("is_tracked"))
     reason = F.when(F.isnull("is_tracked"), "not_listed").when(F.col("closes") == 0, "no_close")
     skipped = (
@@ -80,5 +80,6 @@ def read_as_delivered(
     """Read an ingested snapshot back in the feed's own types, with nothing rounded."""
     kinds = {**PRICE_FEED, "trade_date": "date"}
     bar_columns = [*BAR_KEY, *BAR_VALUES]
-    by_heading = {**(leading or {}), **{RAW_HEADINGS[column]: kinds[column] for column in bar_columns}}
-    return raw.read_csv(name, by_heading).toDF(*(leading or {}), *bar_columns)
+    by_heading = {RAW_HEADINGS[column]: kinds[column] for column in bar_columns}
+    leading = leading or {}
+    return raw.read_csv(name, {**leading, **by_heading}).toDF(*leading, *bar_columns)

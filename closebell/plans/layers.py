@@ -33,7 +33,8 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
         stored = warehouse.table(spec).read()
         names, kinds = (list(values) for values in zip(*stored.dtypes))
         counted = stored.agg(F.count(F.lit(1)).alias("row_count"))
-        return counted.select("row_count", F.posexplode(F.lit(names)).alias("place", "name")).select(
+        listed = counted.select("row_count", F.posexplode(F.lit(names)).alias("place", "name"))
+        return listed.select(
             F.lit(spec.name).alias("table_name"),
             (F.col("place") + 1).alias("column_no"),
             F.col("name").alias("column_name"),

@@ -99,7 +99,8 @@ def replay_snapshots(
         marks = {"replayed": [*table.marks.get("replayed", []), *map(edition, files)]}
         lines = kept_lines(classify_lines(raw.rows(files), companies))
         with cached(lines.drop("line_text", "dividends", "stock_splits")) as kept:
-            counts = load(warehouse, table, clean_rows(kept), F.col("file_name"), ARRIVAL_ORDER, marks)
+            rows = clean_rows(kept)
+            counts = load(warehouse, table, rows, F.col("file_name"), ARRIVAL_ORDER, marks)
         inserted += counts.inserted
     return inserted
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from closebell.operators.changes import changes_between
 from closebell.operators.cleaning import mapped_companies
-from closebell.operators.constraints import storage_cast, with_broken_rule
 from closebell.operators.indicators import company_candidates, company_rows
-from closebell.operators.loading import LoadCounts, merge_into, screened, set_aside
+from closebell.operators.loading import LoadCounts, checked_against, merge_into, screened, set_aside
 from closebell.operators.recent import history_to_restate
 from closebell.schemas import BAR_KEY, COMPANY_DAILY, INDICATORS, TableSpec
 from closebell.session import materialize, side_by_side
@@ -38,11 +37,11 @@ def rebuild_company_daily(
     short = _rows_per_ticker(prices).subtract(_rows_per_ticker(table.read()))
     short = materialize(short, "tickers-short-of-rows")
     candidates = company_candidates(prices.join(short, "ticker", "left_semi"), companies)
-    checked = with_broken_rule(candidates, table.spec)
+    checked = checked_against(table.spec, candidates, F.lit("rebuild"))
     unmapped = short.join(mapped_companies(companies), "ticker", "left_anti")
     refused, unmapped_count = side_by_side(
         warehouse.spark,
-        lambda: set_aside(warehouse, table.spec, checked, F.lit("rebuild"), ["rebuild"]),
+        lambda: set_aside(warehouse, table.spec, checked, ["rebuild"]),
         lambda: warehouse.table(UNMAPPED_TICKERS).replace(unmapped),
     )
     counts = LoadCounts(stored + refused, refused, stored)
@@ -66,7 +65,7 @@ def restate_company_daily(
     candidates = restatement.affected(company_candidates(restatement.history, companies))
     stored = restatement.affected(table.read(table.partitions(since=restatement.earliest)))
     with screened(warehouse, table, candidates, F.lit(source)) as batch:
-        changes = changes_between(stored, storage_cast(batch.rows, table.spec), BAR_KEY, values)
+        changes = changes_between(stored, batch.rows, BAR_KEY, values)
         changes = materialize(changes.select("old.id", *BAR_KEY, "change_kind", "new.*"), "changes")
     merge_into(table, changes.where(F.col("change_kind") != "deleted"), changes.select(BAR_KEY))
     return changes.select(*BAR_KEY, "change_kind", *INDICATORS)

@@ -18,7 +18,7 @@ BUSY_SHARE = 0.015
 
 
 def unmapped_tickers(feed: DataFrame, companies: DataFrame) -> DataFrame:
-    """The feed's tickers that cleaning would drop, and whether a listing, name or sector is missing."""
+    """The feed's tickers that cleaning would drop, for lack of a listing, a name or a sector."""
     unmapped = with_trade_date(feed).join(mapped_companies(companies), "ticker", "left_anti")
     traffic = unmapped.groupBy("ticker").agg(
         F.count_distinct("delivery_id").alias("delivery_count"),

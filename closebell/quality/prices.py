@@ -1,4 +1,4 @@
-"""Audits of stored prices: rows that pass the table's rules and are still wrong, late or missing."""
+"""Audits of stored prices: rows that pass the table's rules yet are wrong, late or missing."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from closebell.functions.exact import cents_to_rands, to_units, wide
 from closebell.operators.cleaning import implausibilities
 from closebell.operators.returns import positive_closes
-from closebell.operators.selection import so_far, ticker_series
+from closebell.operators.selection import so_far, sum_of_rows, ticker_series
 from closebell.operators.sessions import trading_sessions
 from closebell.schemas import BAR_KEY
 
+OUTLIER_HISTORY_ROWS = 30
+
 
 def bar_checks(prices: DataFrame) -> DataFrame:
     """One row for each bar and each rule of plausibility that it breaks."""
     verdicts = F.array(*(F.when(broken, name) for name, broken in implausibilities().items()))
-    return prices.select(*BAR_KEY, F.explode(verdicts).alias("rule_name")).dropna(subset="rule_name")
+    listed = prices.select(*BAR_KEY, F.explode(verdicts).alias("rule_name"))
+    return listed.where(F.isnotnull("rule_name"))
 
 
 def trading_gaps(prices: DataFrame) -> DataFrame:
-    """Each ticker's runs of missing sessions after its first row; open ones reach the last session."""
+    """Each ticker's runs of missing sessions after its first row; open ones reach the last."""
     series = ticker_series()
     resumes_at = F.coalesce(F.lead("session_no").over(series), F.col("session_count") + 1)
     return (
@@ -37,7 +40,7 @@ def trading_gaps(prices: DataFrame) -> DataFrame:
 
 
 def stale_price_runs(prices: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Stretches of at least ``min_rows`` rows with one close, which suggest a halt or a frozen feed."""
+    """Stretches of ``min_rows`` or more rows with one close: a halt, or a frozen feed."""
     series = ticker_series()
     marked = prices.withColumns(
         {
@@ -69,7 +72,10 @@ def unit_slips(prices: DataFrame, rows_around: int = 5, factor: int = 50) -> Dat
     """
     close = F.col("close_cents")
     offsets = [offset for offset in range(-rows_around, rows_around + 1) if offset]
-    neighbours = {f"near_{no}": F.lag(close, offset).over(ticker_series()) for no, offset in enumerate(offsets)}
+    neighbours = {
+        f"near_{number}": F.lag(close, offset).over(ticker_series())
+        for number, offset in enumerate(offsets)
+    }
     # The median lies between the extremes, so only closes far from an extreme need it.
     suspects = positive_closes(prices).withColumns(neighbours).where(
         (close * factor <= F.greatest(*neighbours)) | (close >= F.least(*neighbours) * factor)
@@ -78,6 +84,7 @@ def unit_slips(prices: DataFrame, rows_around: int = 5, factor: int = 50) -> Dat
     middle = [F.get(ordered, F.shiftright(place, 1)) for place in (size - 1, size)]
     median = F.col("median_cents")
     too_small, too_large = close * factor <= median, close >= median * factor
+    repaired = F.when(too_small, close * 100).otherwise(cents_to_rands(close))
     return (
         suspects.withColumn("ordered", F.sort_array(F.array_compact(F.array(close, *neighbours))))
         .withColumn("median_cents", ((middle[0] + middle[1]) / 2).cast("decimal(13,3)"))
@@ -87,7 +94,7 @@ def unit_slips(prices: DataFrame, rows_around: int = 5, factor: int = 50) -> Dat
             "close_cents",
             "median_cents",
             F.when(too_small, "too_small").otherwise("too_large").alias("slip"),
-            F.when(too_small, close * 100).otherwise(cents_to_rands(close)).cast("decimal(16,4)").alias("repaired_cents"),
+            repaired.cast("decimal(16,4)").alias("repaired_cents"),
         )
     )
 
@@ -98,30 +105,30 @@ def return_outliers(company_days: DataFrame, limit: int = 4) -> DataFrame:
     ``company_days`` also carries the raw ``dividends`` and ``stock_splits``, which name the
     ``cause``. The test is done in whole numbers, so a return exactly at the limit isn't flagged.
     """
-    length = 30
-    units = F.col("units")
-    history = ticker_series().rowsBetween(-length, -1)
-    total = F.sum(units).over(history)
+    length, series, units = OUTLIER_HISTORY_ROWS, ticker_series(), F.col("units")
+    total, spread = F.col("total"), F.col("spread")
     tested = (
         company_days.where(F.isnotnull("daily_return_pct"))
         .withColumn("units", to_units("daily_return_pct", 4))
         .withColumns(
             {
-                "row_no": F.row_number().over(ticker_series()),
-                "distance": units * length - total,
-                "spread": F.sum(units * units).over(history) * length - total * total,
+                "row_no": F.row_number().over(series),
+                "total": sum_of_rows(units, series, -length, -1),
+                "squares": sum_of_rows(wide(units * units), series, -length, -1),
             }
         )
-        .where((F.col("row_no") > length) & (F.col("spread") > 0))
+        .withColumn("spread", F.col("squares").cast("bigint") * length - total * total)
+        .where((F.col("row_no") > length) & (spread > 0))
     )
-    distance = F.col("distance").cast("decimal(12,0)")
-    z_score = F.col("distance") / F.sqrt(F.col("spread") * (length / (length - 1)))
+    distance = units * length - total
+    is_outlier = wide(distance) * (distance * (length - 1)) > wide(spread) * (length * limit**2)
+    z_score = distance / F.sqrt(spread * (length / (length - 1)))
     cause = (
         F.when(F.col("stock_splits") > 0, "split")
         .when(F.col("dividends") > 0, "dividend")
         .otherwise("unexplained")
     )
-    return tested.where(distance * distance * (length - 1) > wide("spread") * (length * limit**2)).select(
+    return tested.where(is_outlier).select(
         *BAR_KEY, "daily_return_pct", z_score.alias("z_score"), cause.alias("cause")
     )
 
@@ -135,7 +142,8 @@ def load_lateness(prices: DataFrame) -> DataFrame:
     known = F.when(lag.isNotNull(), rows)
     by_day = Window.partitionBy("trade_date")
     lags = (
-        prices.groupBy("trade_date", F.datediff(F.col("ingested_at").cast("date"), "trade_date").alias("lag"))
+        prices.withColumn("lag", F.datediff(F.col("ingested_at").cast("date"), "trade_date"))
+        .groupBy("trade_date", "lag")
         .count()
         .withColumns(
             {

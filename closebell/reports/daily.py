@@ -73,7 +73,8 @@ def sector_performance(
         F.try_divide(F.sum(daily), F.count(daily)).alias("unrounded"),
     )
     rank = rank_by(highest_first("unrounded")).alias("performance_rank")
-    return means.select("sector", "avg_weekly_return_pct", rank).orderBy("performance_rank", "sector")
+    ranked = means.select("sector", "avg_weekly_return_pct", rank)
+    return ranked.orderBy("performance_rank", "sector")
 
 
 def top_bottom_movers(
@@ -152,7 +153,10 @@ def sector_volatility(
 
 
 def company_trend(
-    company_days: DataFrame, ticker: str | None, days: int = TREND_DAYS, as_of: dt.date | None = None
+    company_days: DataFrame,
+    ticker: str | None,
+    days: int = TREND_DAYS,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """One company's recent rows, oldest first.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.exact import exact_mean, wide
 from closebell.operators.returns import period_returns
-from closebell.operators.selection import calendar_days, daily_extremes, rank_by
+from closebell.operators.selection import calendar_days, daily_extremes, rank_by, sum_of_days
 from closebell.reports.daily import (
     LEADER_PLACES,
     MONTH_DAYS,
@@ -44,13 +44,12 @@ def volume_spike_history(
     company_days: DataFrame, days: int = MONTH_DAYS, places: int = LEADER_PLACES
 ) -> DataFrame:
     """Every day's highest multiples of a company's trailing mean volume, where that is positive."""
-    trailing = calendar_days(-days, 0, "ticker")
     volumes = company_days.select(
         "trade_date",
         "ticker",
         F.col("volume").alias("current_volume"),
-        F.sum(wide("volume")).over(trailing).alias("volume_total"),
-        F.count("volume").over(trailing).alias("volume_days"),
+        sum_of_days(wide("volume"), -days, 0).alias("volume_total"),
+        sum_of_days(F.lit(1), -days, 0).alias("volume_days"),
     )
     # Spark keeps each date's leaders in every task, so a date's rows are never gathered.
     leaders = Window.partitionBy("trade_date").orderBy(F.desc("volume_spike_multiplier"), "ticker")

@@ -85,10 +85,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

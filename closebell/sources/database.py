@@ -130,7 +130,9 @@ class EmbeddedDatabase(Database):
         # Derby ignores trailing spaces when it compares text, so the key includes its length.
         lengths = {f"{name}_length": name for name in spec.key if spec.columns[name] == "string"}
         parts = [self._column(spec, name) for name in spec.data_columns]
-        parts += [f"{length} GENERATED ALWAYS AS (LENGTH({name}))" for length, name in lengths.items()]
+        parts += [
+            f"{length} GENERATED ALWAYS AS (LENGTH({name}))" for length, name in lengths.items()
+        ]
         if spec.key:
             parts.append(f"UNIQUE ({', '.join([*_date_first(spec), *lengths])})")
         return [f"CREATE TABLE {spec.name} ({', '.join(parts)})"]

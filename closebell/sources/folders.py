@@ -27,7 +27,7 @@ def literal_path(path: str) -> str:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files. Left to itself, Spark skips those a week older than the newest."""
+    """A reader of arriving files. By default Spark skips those a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

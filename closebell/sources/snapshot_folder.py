@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.cells import format_date, format_number
-from closebell.schemas import CORPORATE_ACTIONS, PRICES_CENTS, RAW_HEADINGS, ddl
+from closebell.schemas import CORPORATE_ACTIONS, PRICES_CENTS, RAW_HEADINGS, ddl, quoted
 from closebell.sources.folders import Entry, Folder, file_stream, literal_path
 from closebell.sources.snapshots import FILE_COLUMNS, SUFFIX, SnapshotSource, header_layout
 
@@ -91,7 +91,7 @@ class SnapshotFolder(SnapshotSource):
         cells = reader.options(**CSV_READ_OPTIONS).csv([literal_path(part.path) for part in parts])
         absent = {heading: F.lit(None) for heading in columns if heading not in headings}
         return cells.withColumns(absent).select(
-            *(F.col(f"`{heading}`").try_cast(kind).alias(heading) for heading, kind in columns.items())
+            *(F.col(quoted(heading)).try_cast(kind) for heading, kind in columns.items())
         )
 
     def write(
@@ -115,7 +115,8 @@ class SnapshotFolder(SnapshotSource):
             self.folder.discard(draft)
             return 0
         for title, report in (reports or {}).items():
-            report.write.options(**CSV_WRITE_OPTIONS).csv(self.folder.path(f"{draft}/_reports/{title}"))
+            location = self.folder.path(f"{draft}/_reports/{title}")
+            report.write.options(**CSV_WRITE_OPTIONS).csv(location)
         self.folder.publish(draft, name)
         return row_count
 
@@ -137,7 +138,7 @@ class SnapshotFolder(SnapshotSource):
                 file = self._describe(entry, parts)
                 offsets = accumulate((part.size for part in parts), initial=0)
                 listing += [
-                    {**file, "path": part.path, "part_path": self.folder.uri(part), "part_offset": offset}
+                    dict(file, path=part.path, part_path=self.folder.uri(part), part_offset=offset)
                     for part, offset in zip(parts, offsets)
                 ]
         return listing
@@ -158,10 +159,11 @@ class SnapshotFolder(SnapshotSource):
             .select("part_path", header_layout(F.col("line_text")).alias("layout"))
             .join(self._frame(parts, PARTS), "part_path")
         )
+        are_few = len(parts) <= MAX_BROADCAST_PARTS
         line_id = F.col("part_offset") + F.col("block_start") + F.col("line_no")
         return (
             numbered.where(~is_header)
-            .join(F.broadcast(layouts) if len(parts) <= MAX_BROADCAST_PARTS else layouts, "part_path")
+            .join(F.broadcast(layouts) if are_few else layouts, "part_path")
             .select(*FILE_COLUMNS, line_id.alias("line_id"), "line_text", "layout")
         )
 

@@ -9,7 +9,7 @@ job leaves the table as it was and a DataFrame keeps showing the rows it was rea
 import datetime as dt
 import hashlib
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, replace
 from typing import Any, NamedTuple
 
@@ -23,6 +23,8 @@ from closebell.sources.folders import Folder, literal_path
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
+# Enough hash buckets that the partitions of one batch seldom share one.
+WRITE_BUCKETS = 512
 
 
 class DataFolder(NamedTuple):
@@ -96,8 +98,9 @@ class Table:
         """Let SQL read the table as it is now, under its own name in the session's catalog."""
         layer = self.spec.name.partition(".")[0]
         layer_folder = self._folder.location.rpartition("/")[0]
-        folders = f"{literal_path(self._folder.location)}/{{{','.join(data.path for data in self._data)}}}"
-        select = f"SELECT * FROM parquet.{quoted(folders)}" if self._data else self._select_nothing()
+        paths = ",".join(data.path for data in self._data)
+        pattern = quoted(f"{literal_path(self._folder.location)}/{{{paths}}}")
+        select = f"SELECT * FROM parquet.{pattern}" if paths else self._select_nothing()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION ?", [layer_folder])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.spec.name} AS {select}")
 
@@ -112,7 +115,7 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Add ``rows``, matching columns by name, and return their number."""
-        return self._write(rows, lambda partition: True, marks)
+        return self._write(rows, (), marks)
 
     def replace(
         self,
@@ -121,14 +124,15 @@ class Table:
         marks: Mapping[str, Any] | None = None,
     ) -> int:
         """Put ``rows`` in the place of the whole table, or of some partitions."""
-        return self._write(rows, lambda name: partitions is not None and name not in partitions, marks)
+        replaced = self.partitions() if partitions is None else partitions
+        return self._write(rows, replaced, marks)
 
     def _select_nothing(self) -> str:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
         return f"SELECT {', '.join(nulls)} LIMIT 0"
 
     def _write(
-        self, rows: DataFrame, keeps: Callable[[str], bool], marks: Mapping[str, Any] | None
+        self, rows: DataFrame, replaced: Collection[str], marks: Mapping[str, Any] | None
     ) -> int:
         batch = self._folder.draft("data")
         written = Observation()
@@ -147,7 +151,7 @@ class Table:
         if not added:
             self._folder.discard(batch)
         totals = written.get if added else {"row_count": 0, "last_id": 0}
-        data = [folder for folder in self._data if keeps(folder.partition)] + added
+        data = [folder for folder in self._data if folder.partition not in replaced] + added
         marks = {**self.marks, **(marks or {})}
         if not self.version or data != self._data or marks != self.marks:
             self._commit(data, max(self._last_id, totals["last_id"]), marks)
@@ -164,7 +168,7 @@ class Table:
             )
         )
         # A rebalance splits large partitions over many tasks and gathers small ones in few files.
-        by_partition = [PARTITION_COLUMN] if self.spec.partition_by else []
+        by_partition = [WRITE_BUCKETS, PARTITION_COLUMN] if self.spec.partition_by else []
         labelled = typed.withColumn(PARTITION_COLUMN, self.partition_label())
         spread = labelled.hint("rebalance", *by_partition)
         if "id" not in self.spec.columns:

@@ -30,7 +30,7 @@ class StreamJob(ABC):
         """Fold one prepared micro-batch into the tables. Doing so twice must change nothing."""
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream, polling ``every`` so often (``"1 minute"``), or until it is drained."""
+        """Start on a stream, polling ``every`` so often (``"1 minute"``) or until it is drained."""
         name = type(self).__name__
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebell.functions.exact import cents_to_rands
 from closebell.operators.cleaning import mapped_companies
@@ -90,7 +89,8 @@ class LiveSectors(StreamJob):
         merge_bars(bars, batch, self.companies)
         # Going by the bars' versions also picks up changes whose roll-up a stop cut off.
         if changed := bars.partitions(after_version=sectors.marks.get("bars_version", 0)):
-            sectors.replace(sector_days(bars.read(changed)), changed, {"bars_version": bars.version})
+            marks = {"bars_version": bars.version}
+            sectors.replace(sector_days(bars.read(changed)), changed, marks)
 
 
 def merge_bars(table: Table, deliveries: DataFrame, companies: DataFrame) -> None:
@@ -112,6 +112,8 @@ def merge_bars(table: Table, deliveries: DataFrame, companies: DataFrame) -> Non
     with cached(arrivals):
         restatement = history_to_restate(table.read(), arrivals)
         stored = restatement.history.select(*table.spec.columns)
-        bars = newest_deliveries(arrivals.unionByName(stored.select(arrivals.columns)).repartition("ticker"))
+        versions = arrivals.unionByName(stored.select(arrivals.columns))
+        # One shuffle by ticker serves both the choice of version and the indicators.
+        bars = newest_deliveries(versions.repartition("ticker"))
         with cached(restatement.affected(computed(bars)).subtract(stored)) as changed:
             merge_into(table, changed)

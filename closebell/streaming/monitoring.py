@@ -197,7 +197,8 @@ class CoverageSpells(LoggedJob):
     def fold(self, log: Table, folded: int, result: Table, marks: Mapping[str, int]) -> None:
         # A day is shorter than the longest silence, so its deliveries always share a spell. That
         # leaves even a ticker polled all day with one span per day.
-        daily_spans = log.read(after_version=folded).groupBy("ticker", F.col("fetched_at").cast("date").alias("day")).agg(
+        unfolded = log.read(after_version=folded)
+        daily_spans = unfolded.groupBy("ticker", F.col("fetched_at").cast("date").alias("day")).agg(
             F.min("fetched_at").alias("spell_start"),
             F.max("fetched_at").alias("spell_end"),
             F.count(F.lit(1)).alias("delivery_count"),

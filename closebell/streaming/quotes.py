@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.exact import percent_change, wide
 from closebell.operators.feed import newest_deliveries, usable_deliveries, with_trade_date
-from closebell.operators.selection import calendar_days, first_per_key
+from closebell.operators.selection import first_per_key, sum_of_days
 from closebell.schemas import BAR_KEY, TableSpec
 from closebell.session import cached
 from closebell.sources.tables import Warehouse
@@ -107,22 +107,24 @@ class VolumeAlerts(StreamJob):
             return
         with cached(self._spiking_days(batch, first_day, last_day)) as spiking:
             partitions = table.partitions_touched_by(spiking)
-            triggers = batch.join(spiking, BAR_KEY).where(_is_spike("volume")).select(*table.spec.columns)
-            candidates = triggers.unionByName(table.read(partitions))
-            table.replace(first_per_key(candidates, BAR_KEY, ["fetched_at", "delivery_id"]), partitions)
+            triggers = batch.join(spiking, BAR_KEY).where(_is_spike("volume"))
+            candidates = triggers.select(*table.spec.columns).unionByName(table.read(partitions))
+            alerts = first_per_key(candidates, BAR_KEY, ["fetched_at", "delivery_id"])
+            table.replace(alerts, partitions)
 
     def _spiking_days(self, batch: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """The batch's few ticker-days whose highest volume is a spike, with their usual volume."""
         peaks = batch.groupBy(BAR_KEY).agg(F.max("volume").alias("peak"))
-        in_reach = F.col("trade_date").between(F.date_sub(F.lit(first_day), ALERT_HISTORY_DAYS), last_day)
-        before = calendar_days(-ALERT_HISTORY_DAYS, -1, "ticker")
+        earliest = F.date_sub(F.lit(first_day), ALERT_HISTORY_DAYS)
+        stored = self.prices().where(F.col("trade_date").between(earliest, last_day))
+        is_stored = F.isnotnull("volume").cast("int")
         return (
-            peaks.unionByName(self.prices().where(in_reach).select(*BAR_KEY, "volume"), allowMissingColumns=True)
+            peaks.unionByName(stored.select(*BAR_KEY, "volume"), allowMissingColumns=True)
             .select(
                 *BAR_KEY,
                 "peak",
-                F.sum(wide("volume")).over(before).alias("usual_total"),
-                F.count("volume").over(before).cast("int").alias("usual_days"),
+                sum_of_days(wide("volume"), -ALERT_HISTORY_DAYS, -1).alias("usual_total"),
+                sum_of_days(is_stored, -ALERT_HISTORY_DAYS, -1).cast("int").alias("usual_days"),
             )
             .where((F.col("usual_total") > 0) & _is_spike("peak"))
             .withColumn("mean_volume", F.col("usual_total").cast("double") / F.col("usual_days"))

@@ -2,7 +2,9 @@
 WITH silences AS (
     SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY ticker ORDER BY fetched_at)
                            + INTERVAL 96 HOUR AS after_silence
-    FROM (SELECT DISTINCT delivery_id, ticker, fetched_at FROM price_feed WHERE isfinite(close_cents))
+    FROM (
+        SELECT DISTINCT delivery_id, ticker, fetched_at FROM price_feed WHERE isfinite(close_cents)
+    )
 ), spells AS (
     SELECT *, count(*) FILTER (after_silence)
               OVER (PARTITION BY ticker ORDER BY fetched_at) AS spell_no

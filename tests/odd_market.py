@@ -5,7 +5,7 @@ import math
 import random
 from decimal import Decimal
 
-from closebell.schemas import PRICES_CENTS
+from closebell.schemas import PRICES_CENTS, SNAPSHOT_FILES
 from tests.builders import HEADER, PANEL_COLUMNS, PANEL_FIELDS, at, company, delivery, price
 
 COMPANIES = [
@@ -36,6 +36,7 @@ DAYS = [LAST_DAY - dt.timedelta(days=back) for back in range(190, -1, -1)]
 SESSIONS = [date for date in DAYS if date.weekday() < 5]
 
 ODD_CLOSES = ["0", "-250.50", "0.01", "100", "10099.99", "10100", "9999999999.99", "-9999999999.99"]
+USUAL_DOUBLES = [500.0, 500.004, 512.5]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -3.5, 100.005, 1e-7, 12345678.125]
 HUGE_DOUBLES = [9999999999.994, 9999999999.996, 1e12, 999999999999999.9, 1e15, 1e300]
 ODD_CELLS = ["", " 12", "1e3", "+5", "5.", ".5", "NaN", "١٢", "-0", "0.005", "-7.125", '"12"']
@@ -96,7 +97,7 @@ def _prices(chance: random.Random) -> list[dict]:
 
 def _bar(chance: random.Random) -> dict:
     values = {
-        name: _sometimes(chance, 0.06, ODD_DOUBLES + HUGE_DOUBLES, chance.choice([500.0, 500.004, 512.5]))
+        name: _sometimes(chance, 0.06, ODD_DOUBLES + HUGE_DOUBLES, chance.choice(USUAL_DOUBLES))
         for name in PANEL_FIELDS
     }
     return {**values, "volume": _sometimes(chance, 0.2, [None, 0, -5, 600, 9000, 10**16], 200)}
@@ -150,12 +151,13 @@ def _snapshots(chance: random.Random) -> tuple[list[dict], list[dict]]:
     files, lines = [], []
     for file_id, (name, hour, header, size) in enumerate(listing):
         modified_at = at(LAST_DAY, hour)
-        files.append(dict(file_id=file_id, file_name=name, modified_at=modified_at, header_text=header))
+        files.append(dict(zip(SNAPSHOT_FILES, [file_id, name, modified_at, header])))
         faults = 0 if name == "by hand.csv" else 0.03
         for _ in range(size):
-            text = ",".join(_cell(chance, heading, faults) for heading in (header or HEADER).split(","))
+            headings = (header or HEADER).split(",")
+            text = ",".join(_cell(chance, heading, faults) for heading in headings)
             broken = ["", " ", text[:9], text + text, header or "", "junk; " * 500, text + "\n"]
-            lines.append({"file_id": file_id, "line_text": _sometimes(chance, faults, broken, text)})
+            lines.append(dict(file_id=file_id, line_text=_sometimes(chance, faults, broken, text)))
     line_ids = chance.sample(range(-(10**12), 10**12), len(lines))
     return files, [{**line, "line_id": line_id} for line, line_id in zip(lines, line_ids)]
 
@@ -166,7 +168,8 @@ def _cell(chance: random.Random, heading: str, faults: float) -> str:
         return _sometimes(chance, faults, [""], _sometimes(chance, 0.35, ["ZRKV.XQ"], usual))
     if heading == "Date":
         return _sometimes(chance, faults, ODD_DATES, str(chance.choice(SESSIONS[-25:])))
-    return _sometimes(chance, faults, ODD_CELLS + HUGE_CELLS, chance.choice(["500", "500.0", "500.5"]))
+    usual = chance.choice(["500", "500.0", "500.5"])
+    return _sometimes(chance, faults, ODD_CELLS + HUGE_CELLS, usual)
 
 
 def _notices(chance: random.Random) -> list[dict]:

@@ -11,7 +11,9 @@ from closebell.sources.tables import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
-def test_stage_by_stage_equals_the_daily_run_and_sql_sees_the_tables(spark, small_market, tmp_path, capsys):
+def test_stage_by_stage_equals_the_daily_run_and_sql_sees_the_tables(
+    spark, small_market, tmp_path, capsys
+):
     store = ["--warehouse", str(tmp_path / "store")]
     both = ["--data", small_market, *store]
     assert main(["clean", *both]) == 1

@@ -21,7 +21,7 @@ def correlations(data_dir: str) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory) -> str:
-    """300 tickers: a third are copies of one, twenty form a chain, and the rest follow five themes."""
+    """300 tickers: a third are copies of one, twenty form a chain, the rest follow five themes."""
     chance = np.random.default_rng(5)
     themes, steps = chance.normal(size=(5, 90)), chance.normal(size=(32, 90))
     moves = [themes[0]] * 100
@@ -32,7 +32,9 @@ def crowded(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         daily_prices=[bar for name, row in zip(names, closes) for bar in series(name, row)],
-        companies=[company(name, "Alpha" if 5 < no < 200 else "Beta") for no, name in enumerate(names)],
+        companies=[
+            company(name, "Alpha" if 5 < no < 200 else "Beta") for no, name in enumerate(names)
+        ],
     )
 
 
@@ -40,13 +42,15 @@ def crowded(tmp_path_factory) -> str:
 def test_groups_are_the_components_of_all_links(spark, request, data, tile_rows):
     data_dir = request.getfixturevalue(data)
     inputs, matrix = Inputs(spark, data_dir), correlations(data_dir)
-    sectors = inputs.companies().toPandas().set_index("ticker")["sector"].reindex(matrix.index).dropna()
+    listing = inputs.companies().toPandas().set_index("ticker")
+    sectors = listing["sector"].reindex(matrix.index).dropna()
     names, listed = sectors.index, sectors.to_numpy()
     reach = (matrix.loc[names, names].to_numpy() >= 0.8) & (listed[:, None] == listed)
     for _ in range(9):
         reach = reach.astype(float) @ reach > 0
-    expected = {(name, sectors[name], min(names[row]), row.sum()) for name, row in zip(names, reach)}
-    found = comovement.comovement_groups(inputs.daily_prices(), inputs.companies(), tile_rows=tile_rows)
+    expected = [(name, sectors[name], min(names[row]), sum(row)) for name, row in zip(names, reach)]
+    prices, companies = inputs.daily_prices(), inputs.companies()
+    found = comovement.comovement_groups(prices, companies, tile_rows=tile_rows)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert any(size > 1 for *_, size in expected)
 
@@ -58,7 +62,8 @@ def test_loadings_come_from_the_leading_eigenvector(spark, request, data, direct
     values, vectors = np.linalg.eigh(matrix)
     loadings = vectors[:, -1] * np.sign(vectors[:, -1].sum()) * np.sqrt(values[-1])
     found = comovement.market_factor(Inputs(spark, data_dir).daily_prices(), directions).toPandas()
-    assert dict(zip(found.ticker, found.loading)) == pytest.approx(dict(zip(matrix, loadings)), abs=1e-9)
+    expected = dict(zip(matrix, loadings))
+    assert dict(zip(found.ticker, found.loading)) == pytest.approx(expected, abs=1e-9)
     assert found.explained_share.to_numpy() == pytest.approx(values[-1] / len(matrix))
 
 

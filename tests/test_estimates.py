@@ -35,9 +35,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, data)
 @pytest.mark.parametrize("data", ["market", "odd"])
 def test_active_tickers_are_close_to_the_true_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    days = run_sql(
-        "SELECT trade_date, list(ticker) FILTER (volume > 0) FROM daily_prices GROUP BY ALL", data_dir
-    )
+    by_day = "SELECT trade_date, list(ticker) FILTER (volume > 0) FROM daily_prices GROUP BY ALL"
+    days = run_sql(by_day, data_dir)
     traded = dict(zip(days[0].to_pylist(), (set(names or []) for names in days[1].to_pylist())))
     found = QUERIES["approx_active_tickers"](spark, data_dir).collect()
     assert {row.trade_date: row.active_today for row in found} == {

@@ -47,7 +47,8 @@ def test_variance_is_exact_far_from_zero_and_survives_overflow(spark):
         return spark.range(1).select(exact.sample_variance(F.lit(count), *sums)).first()[0]
 
     values = [10**8 + step for step in (1, 2, 4)]
-    assert variance(3, sum(values), sum(value**2 for value in values)) == statistics.variance(values)
+    squares = sum(value**2 for value in values)
+    assert variance(3, sum(values), squares) == statistics.variance(values)
     assert variance(1, 5, 25) is None
     assert variance(10**12, 0, 10**28) == pytest.approx(10**16)
 
@@ -77,7 +78,8 @@ def test_only_plain_numbers_are_read(spark):
 
 def test_only_real_dates_are_read(spark):
     texts = ["2024-02-29", "2025-02-29", "2024-2-9", "2024-02-29 ", "0000-01-01", "2024"]
-    assert evaluate(spark, cells.parse_date(F.col("x")), x=texts) == [dt.date(2024, 2, 29)] + [None] * 5
+    got = evaluate(spark, cells.parse_date(F.col("x")), x=texts)
+    assert got == [dt.date(2024, 2, 29)] + [None] * 5
 
 
 @pytest.mark.parametrize("period", dates.PERIODS)

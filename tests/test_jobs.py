@@ -1,6 +1,7 @@
 """The daily run and the maintenance jobs: what they store, and what a stop or a rerun does."""
 
 import datetime as dt
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -37,7 +38,8 @@ def add_company_rows(spark, companies, warehouse):
 
 
 def test_a_stopped_daily_run_resumes_and_a_second_run_changes_nothing(spark, companies, warehouse):
-    feed = [delivery(name, day(no), 100.0 * no, 10 * no) for name in ("AAA", "BBB") for no in (1, 2)]
+    bars = product(("AAA", "BBB"), (1, 2))
+    feed = [delivery(ticker, day(no), 100.0 * no, 10 * no) for ticker, no in bars]
     feed = frame(spark, "price_feed", [*feed, delivery("BBB", day(3), None)])
 
     def daily_run():
@@ -85,7 +87,8 @@ def test_a_late_company_leaves_a_sector_day_stale_until_it_is_repaired(warehouse
 
     ids = sectors("id", "trade_date")
     repaired = aggregate.repair_sector_daily(warehouse)
-    assert tuples(repaired, "trade_date", "old_company_count", "new_company_count") == [(day(2), 1, 2)]
+    counts = tuples(repaired, "trade_date", "old_company_count", "new_company_count")
+    assert counts == [(day(2), 1, 2)]
     assert sectors("id", "trade_date") == ids and len({number for number, _ in ids}) == 3
     right = sector_days(warehouse.table(COMPANY_DAILY).read())
     assert sectors(*SECTOR_DAILY.data_columns) == tuples(right)
@@ -93,7 +96,8 @@ def test_a_late_company_leaves_a_sector_day_stale_until_it_is_repaired(warehouse
 
 
 def test_a_refresh_with_one_bad_row_stores_nothing(spark, companies, warehouse):
-    rows = company_rows(frame(spark, "daily_prices", series("AAA", [1]) + series("CCC", [1])), companies)
+    prices = frame(spark, "daily_prices", series("AAA", [1]) + series("CCC", [1]))
+    rows = company_rows(prices, companies)
     warehouse.table(COMPANY_DAILY).append(rows.replace("Beta", "s" * 51, "sector"))
     with pytest.raises(ConstraintViolation, match="too_long: 1"):
         aggregate.refresh_sector_daily(warehouse)
@@ -135,7 +139,8 @@ def test_restating_ends_equal_to_a_rebuild(spark, companies, warehouse, add_comp
     stored = warehouse.table(COMPANY_DAILY).read()
     assert tuples(stored.drop("id")) == tuples(company_rows(prices, companies))
     assert [key[:2] for key in ids - set(tuples(stored, *BAR_KEY, "id"))] == [("CCC", day(200))]
-    assert rebuild.restate_company_daily(prices, arrivals, companies, warehouse, "late rows").isEmpty()
+    again = rebuild.restate_company_daily(prices, arrivals, companies, warehouse, "late rows")
+    assert again.isEmpty()
 
 
 def test_corrections_keep_ids_and_an_older_version_never_wins(spark, warehouse):
@@ -155,18 +160,21 @@ def test_corrections_keep_ids_and_an_older_version_never_wins(spark, warehouse):
     assert merge(*feed) == merge(delivery("AAA", day(1), 4.0, fetched_at=at(day(8)))) == []
     stored = warehouse.table(RAW_PRICES).read().orderBy("trade_date").collect()
     assert [row.close_cents for row in stored] == [5, 2, 7]
-    assert [row.id for row in stored[:2]] == [row["id"] for row in history] and stored[2].id > stored[1].id
+    assert [row.id for row in stored[:2]] == [row["id"] for row in history]
+    assert stored[2].id > stored[1].id
 
 
 def test_replacing_an_archived_month_leaves_the_others_untouched(spark, tmp_path):
     def files(month):
-        return {path: path.stat().st_mtime_ns for path in Path(tmp_path, f"month_start={month}").iterdir()}
+        folder = Path(tmp_path, f"month_start={month}")
+        return {path: path.stat().st_mtime_ns for path in folder.iterdir()}
 
     march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
     prices = frame(spark, "daily_prices", series("AAA", [1, 2], first_day=31))
     assert export.archive_months(prices, str(tmp_path)) == [march, april]
     before = files(march)
-    export.archive_months(prices.withColumn("volume", F.lit(7).cast("long")), str(tmp_path), [april])
+    corrected = prices.withColumn("volume", F.lit(7).cast("bigint"))
+    export.archive_months(corrected, str(tmp_path), [april])
     assert files(march) == before
     archive = export.read_archive(spark, str(tmp_path))
     assert tuples(archive, "month_start", "volume") == [(march, 100), (april, 7)]
@@ -179,7 +187,8 @@ def test_applying_notices_twice_equals_applying_them_once(spark, odd, warehouse)
     unusable = {
         notice.notice_id
         for notice in notices.collect()
-        if None in (notice.ticker, notice.effective_date) or notice.notice_kind not in ("set", "drop")
+        if None in (notice.ticker, notice.effective_date)
+        or notice.notice_kind not in ("set", "drop")
     }
     set_aside = [row.notice_id for row in warehouse.table(UNUSABLE_NOTICES).read().collect()]
     assert sorted(set_aside) == sorted(unusable)

@@ -33,7 +33,8 @@ def backtest(spark, data_dir, warehouse, kind) -> tuple[pd.DataFrame, dict]:
 
 def test_volume_forecasts_beat_the_trailing_mean(spark, market, warehouse):
     rows, report = backtest(spark, market, warehouse, VolumeForecaster)
-    errors = [np.sqrt(((rows[name] - rows.log_volume) ** 2).mean()) for name in ("forecast", "baseline")]
+    misses = (rows[name] - rows.log_volume for name in ("forecast", "baseline"))
+    errors = [np.sqrt((miss**2).mean()) for miss in misses]
     assert errors[0] <= 0.95 * errors[1]
     assert [report["forecast_rmse"], report["baseline_rmse"]] == pytest.approx(errors)
 
@@ -48,7 +49,8 @@ def test_direction_forecasts_beat_chance(spark, market, warehouse):
 
 def test_variance_forecasts_beat_the_trailing_figure(spark, market, warehouse):
     rows, report = backtest(spark, market, warehouse, VarianceForecaster)
-    losses = [(np.log(rows[name]) + rows.squared_return / rows[name]).mean() for name in ("forecast", "baseline")]
+    variances = rows.forecast, rows.baseline
+    losses = [(np.log(variance) + rows.squared_return / variance).mean() for variance in variances]
     assert losses[0] < losses[1] and (rows.forecast > 0).all()
     assert [report["forecast_loss"], report["baseline_loss"]] == pytest.approx(losses)
 
@@ -98,9 +100,10 @@ def test_clusters_are_tight_and_settled(spark, request, warehouse, data):
     assert [style["size"] for style in stored] == list(rows.groupby("cluster_id").size())
 
 
-def test_sector_suggestions_are_mostly_right_and_ignore_a_tickers_own_listing(spark, market, warehouse):
+def test_suggestions_are_mostly_right_and_ignore_a_tickers_own_listing(spark, market, warehouse):
     def suggest(companies):
-        rows = groupings.sector_suggestions(inputs.daily_prices(), companies, warehouse, tile_rows=8)
+        prices = inputs.daily_prices()
+        rows = groupings.sector_suggestions(prices, companies, warehouse, tile_rows=8)
         return rows.toPandas().set_index("ticker").sort_index()
 
     inputs = Inputs(spark, market)
@@ -108,8 +111,10 @@ def test_sector_suggestions_are_mostly_right_and_ignore_a_tickers_own_listing(sp
     listed = rows.dropna(subset="listed_sector")
     right = (listed.listed_sector == listed.suggested_sector).mean()
     assert right >= listed.listed_sector.value_counts(normalize=True).max() + 0.2
-    assert ModelStore(warehouse, "sector_suggestions").load("report")["share_right"] == pytest.approx(right)
-    assert all(sector in set(listed.listed_sector.drop(name, errors="ignore")) for name, sector in rows.suggested_sector.items())
+    report = ModelStore(warehouse, "sector_suggestions").load("report")
+    assert report["share_right"] == pytest.approx(right)
+    for name, sector in rows.suggested_sector.items():
+        assert sector in set(listed.listed_sector.drop(name, errors="ignore"))
 
     ticker = listed.index[0]
     moved = F.when(F.col("ticker") == ticker, "Elsewhere").otherwise(F.col("sector"))
@@ -119,7 +124,8 @@ def test_sector_suggestions_are_mostly_right_and_ignore_a_tickers_own_listing(sp
 
 def test_the_only_listed_ticker_gets_no_suggestion(spark, warehouse):
     prices = frame(spark, "daily_prices", series("AAA", [100, 101] * 31) + series("FLAT", [5] * 62))
-    rows = groupings.sector_suggestions(prices, frame(spark, "companies", [company("AAA")]), warehouse)
+    companies = frame(spark, "companies", [company("AAA")])
+    rows = groupings.sector_suggestions(prices, companies, warehouse)
     assert tuples(rows) == [("AAA", "Alpha", None), ("FLAT", None, "Alpha")]
 
 
@@ -130,7 +136,8 @@ def test_a_planted_crisis_is_labelled_stressed(spark, warehouse):
     for ticker in "ABCDEFGH":
         closes = 10_000 * np.cumprod(1 + chance.normal(0, np.where(crisis, 0.04, 0.01)))
         volumes = chance.integers(900, 1100, 150) * np.where(crisis, 2, 1)
-        prices += [price(ticker, day(no), closes[no].round(2), int(volumes[no])) for no in range(150)]
+        bars = enumerate(zip(closes.round(2), volumes.tolist()))
+        prices += [price(ticker, day(no), close, volume) for no, (close, volume) in bars]
     days = groupings.market_regimes(frame(spark, "daily_prices", prices), warehouse).toPandas()
     stressed = (days.sort_values("trade_date").regime == "stressed").to_numpy()
     assert stressed[crisis].mean() >= 0.9 and stressed[~crisis].mean() <= 0.1
@@ -155,7 +162,8 @@ def test_planted_bad_bars_score_highest(spark, warehouse):
     feed = frame(spark, "price_feed", [row for row, _ in expected] * 2)
     assert anomalies.learn_bar_profiles(prices, warehouse) == 2
     scored = anomalies.score_deliveries(feed, prices, warehouse).orderBy("delivery_id").collect()
-    assert [row.reason if row.is_suspect else None for row in scored] == [why for _, why in expected]
+    flagged = [row.reason if row.is_suspect else None for row in scored]
+    assert flagged == [reason for _, reason in expected]
 
 
 @pytest.mark.parametrize("data", ["market", "odd"])

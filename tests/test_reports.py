@@ -1,7 +1,5 @@
 """The indicators and the five reports on cases small enough to work out by hand."""
 
-from decimal import Decimal
-
 import pytest
 
 from closebell.operators.indicators import company_rows
@@ -95,7 +93,8 @@ def test_volume_leaders(worked):
 
 
 def test_sector_volatility(worked):
-    assert shown(stored_report(worked, "sector_volatility")) == ["Beta None 1 1", "Alpha 2.2803 2 2"]
+    report = stored_report(worked, "sector_volatility")
+    assert shown(report) == ["Beta None 1 1", "Alpha 2.2803 2 2"]
 
 
 def test_a_report_as_of_a_past_date_reads_only_that_far(worked):
@@ -132,7 +131,8 @@ def test_the_latest_date_is_that_of_a_storable_row(spark, last_close, last_day):
 
 
 def test_lookbacks_include_both_ends_and_start_from_any_companys_latest_date(spark):
-    rows = company_days(spark, [*series("AAA", [1, 1]), price("OLD", day(1), 1), price("BBB", day(92), 1)])
+    prices = [*series("AAA", [1, 1]), price("OLD", day(1), 1), price("BBB", day(92), 1)]
+    rows = company_days(spark, prices)
     assert shown(daily.company_trend(rows, "AAA"), "trade_date") == [str(day(2))]
     assert daily.company_trend(rows, "OLD").isEmpty()
 

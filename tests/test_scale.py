@@ -54,7 +54,8 @@ def test_sliced_numbering_equals_whole_numbering(skewed, tiny_groups):
 def test_a_long_chain_takes_few_passes(spark):
     chain = spark.range(100).selectExpr("id AS node", "id + 1 AS target")
     ring = spark.range(1000, 1008).selectExpr("id", "1000 + (id + 1) % 8")
-    with mock.patch.object(graphs, "materialize_counting", wraps=graphs.materialize_counting) as passes:
+    passes = mock.Mock(wraps=graphs.materialize_counting)
+    with mock.patch.object(graphs, "materialize_counting", passes):
         followed = graphs.follow_links(chain.union(ring)).collect()
     assert {(row.node, row.target, row.hops) for row in followed if row.ends} == {
         (node, 100, 100 - node) for node in range(100)

@@ -49,7 +49,8 @@ def companies(spark):
 
 def text_of(snapshot: Path) -> list[list[str]]:
     """A snapshot's header and rows as another CSV reader sees them."""
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(snapshot.glob("part*"))]
+    texts = (part.read_text() for part in sorted(snapshot.glob("part*")))
+    parts = [list(csv.reader(text.splitlines())) for text in texts]
     return parts[0][:1] + [row for part in parts for row in part[1:]]
 
 
@@ -80,7 +81,7 @@ def test_a_folder_gives_the_same_rows_in_the_same_order_as_tables_of_lines(spark
 def test_every_part_of_a_snapshot_is_bound_by_its_own_header(tmp_path, raw):
     snapshot = tmp_path / "raw" / "prices_100% [odd] é.csv"
     write_snapshot(snapshot / "a", [line("AAA", day(1), 5)], 1)
-    write_snapshot(snapshot / "b", ["7,BBB,1200.0"], 1, "﻿Close,ticker,Volume")
+    write_snapshot(snapshot / "b", ["7,BBB,1200.0"], 1, "\ufeffClose,ticker,Volume")
     (snapshot / "c").touch()
     write_snapshot(snapshot / "_SUCCESS", ["not data"], 1)
     rows = raw.rows().orderBy("line_id").select("ticker", "close_cents", "volume", "dividends")
@@ -89,7 +90,8 @@ def test_every_part_of_a_snapshot_is_bound_by_its_own_header(tmp_path, raw):
 
 def test_the_newest_snapshot_is_the_one_modified_last(tmp_path, raw):
     assert raw.newest() == []
-    for name, modified in [("prices_2025.csv", 1), ("prices_2020.csv", 2), ("other.csv", 2), ("x.tmp", 3)]:
+    times = {"prices_2025.csv": 1, "prices_2020.csv": 2, "other.csv": 2, "x.tmp": 3}
+    for name, modified in times.items():
         write_snapshot(tmp_path / "raw" / name, [], modified)
     assert [file.stamp for file in raw.newest(9)] == ["2020", "processed", "2025"]
 
@@ -150,7 +152,8 @@ def test_the_clean_snapshot_is_ordered_and_accounts_for_every_line(tmp_path, raw
     write_snapshot(tmp_path / "raw/by hand.csv", lines, 1)
     dropped = {"incomplete": 1, "unmapped": 1, "bad_date": 1, "malformed": 1}
     for _ in range(2):
-        assert clean_snapshot(raw, companies, clean) == Cleaned("clean_prices_processed.csv", 3, dropped)
+        cleaned = clean_snapshot(raw, companies, clean)
+        assert cleaned == Cleaned("clean_prices_processed.csv", 3, dropped)
     header, *rows = text_of(tmp_path / "clean/clean_prices_processed.csv")
     assert header == [*COMPANY_DAILY.data_columns, "line_id"]
     assert [(row[0], row[3], row[7], row[9], row[10]) for row in rows] == [
@@ -174,13 +177,13 @@ def test_nothing_is_written_without_a_row_to_keep(tmp_path, raw, clean, companie
 
 def test_a_clean_snapshot_from_another_tool_loads_by_its_headings(tmp_path, raw, clean, warehouse):
     header = ",".join(reversed(COMPANY_DAILY.data_columns))
-    lines = [f'1,100.505,1e-05,1200.0,{close},1,1,1,2024-03-01,Alpha,"A, ""B""",AAA' for close in (2, 1)]
+    template = '1,100.505,1e-05,1200.0,{close},1,1,1,2024-03-01,Alpha,"A, ""B""",AAA'
+    lines = [template.format(close=close) for close in (2, 1)]
     write_snapshot(tmp_path / "clean/clean_prices_x.csv", lines, 1, header)
     assert load.load_layers(raw, clean, warehouse)[COMPANY_DAILY.name] == LoadCounts(2, 0, 1)
     stored = warehouse.table(COMPANY_DAILY).read()
-    assert tuples(stored, "company_name", "close_rands", "volume", "daily_return_pct", "ma_7_day") == [
-        ('A, "B"', 2, 1200, 0, Decimal("100.51"))
-    ]
+    shown = tuples(stored, "company_name", "close_rands", "volume", "daily_return_pct", "ma_7_day")
+    assert shown == [('A, "B"', 2, 1200, 0, Decimal("100.51"))]
 
 
 def test_one_bad_row_refuses_its_file_but_not_later_files(tmp_path, raw, warehouse):

@@ -92,7 +92,8 @@ def test_the_first_write_wins_and_a_rerun_adds_nothing(spark, warehouse):
     quarantine = warehouse.table(quarantine_of(RAW_PRICES)).read()
     refused = {row.broken_rule: json.loads(row.row_json) for row in quarantine.collect()}
     assert quarantine.count() == 2
-    assert refused["null_value"]["close_cents"] is None and refused["too_long"]["ticker"] == "A" * 21
+    assert refused["null_value"]["close_cents"] is None
+    assert refused["too_long"]["ticker"] == "A" * 21
 
     load(warehouse, table, offered(spark, series("AAA", [1])), F.lit("monday.csv"), ["line_id"])
     assert warehouse.table(quarantine_of(RAW_PRICES)).read().isEmpty()
