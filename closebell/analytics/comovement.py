@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.functions.matrices import as_matrix, as_vectors, least_connected
 from closebell.operators.graphs import connected_components
 from closebell.operators.vectors import (
-    TILE_ROWS,
+    BLOCK_ROWS,
     ReturnVectors,
     compare_in_tiles,
     return_vectors,
@@ -28,12 +28,12 @@ def comovement_groups(
     prices: DataFrame,
     companies: DataFrame,
     min_correlation: float = LINK_CORRELATION,
-    tile_rows: int = TILE_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Group the tickers of a sector that are joined by chains of high correlations.
 
-    No link is missed. Each pair of tiles reduces its links to at most one per ticker, so even a
-    large block of identical tickers yields few edges. A group is named after its first ticker.
+    No link is missed. Each pair of blocks reduces its links to at most one per ticker, so even
+    a crowd of identical tickers yields few edges. A group is named after its first ticker.
     """
 
     def spanning_links(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -47,9 +47,12 @@ def comovement_groups(
         return pa.table({end: pa.array(tickers, pa.string()) for end, tickers in ends.items()})
 
     sectors = companies.where(F.isnotnull("sector")).select("ticker", "sector")
-    listed = return_vectors(prices).rows.join(sectors, "ticker")
+    vectors = return_vectors(prices)
+    listed = vectors.rows.join(sectors, "ticker")
     members = listed.select(F.col("sector").alias("cell"), F.col("ticker").alias("name"), "vector")
-    links = compare_in_tiles(members, members, spanning_links, "low string, high string", tile_rows)
+    links = compare_in_tiles(
+        members, members, spanning_links, "low string, high string", vectors.block_rows(block_rows)
+    )
     roots = connected_components(links).toDF("ticker", "group_ticker")
     followers = roots.groupBy("group_ticker").count()
     return (

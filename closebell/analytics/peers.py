@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from closebell.functions.matrices import as_matrix, as_vectors, best_per_row, unit_rows
 from closebell.operators.selection import first_per_key
 from closebell.operators.vectors import (
-    TILE_ROWS,
+    BLOCK_ROWS,
     ReturnVectors,
     compare_in_tiles,
     return_vectors,
@@ -42,14 +42,14 @@ class PeerSearch:
         slack: A peer is good if its correlation is within this of the true last peer's.
         recall: The share of the pilots' peers that must be good.
         exact_up_to: The most tickers that are still searched in full.
-        tile_rows: The size aimed at for cells, and for the tiles of a crowded cell.
+        block_rows: The size aimed at for cells, and the most vectors multiplied at once.
     """
 
     peers: int = 5
     slack: float = 0.02
     recall: float = 0.92
-    exact_up_to: int = 10 * TILE_ROWS
-    tile_rows: int = TILE_ROWS
+    exact_up_to: int = 10 * BLOCK_ROWS
+    block_rows: int = BLOCK_ROWS
 
 
 def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
@@ -67,12 +67,13 @@ def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> Dat
             }
         )
 
-    peers = search.peers
-    seekers, candidates = _place_in_cells(return_vectors(prices), search)
+    peers, vectors = search.peers, return_vectors(prices)
+    seekers, candidates = _place_in_cells(vectors, search)
+    block_rows = vectors.block_rows(search.block_rows)
     schema = "ticker string, peer_ticker string, correlation double"
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer_ticker")
     return (
-        compare_in_tiles(seekers, candidates, closest, schema, search.tile_rows)
+        compare_in_tiles(seekers, candidates, closest, schema, block_rows)
         .where(F.col("ticker") != F.col("peer_ticker"))
         .withColumn("peer_rank", F.row_number().over(best_first))
         .select("ticker", "peer_rank", "peer_ticker", "correlation")
@@ -85,7 +86,7 @@ def _place_in_cells(vectors: ReturnVectors, search: PeerSearch) -> tuple[DataFra
     named = vectors.rows.withColumnRenamed("ticker", "name")
     if vectors.count <= search.exact_up_to:
         return named.withColumn("cell", F.lit(0)), named.withColumn("cell", F.lit(0))
-    cell_count = min(math.ceil(vectors.count / search.tile_rows), MAX_CELLS)
+    cell_count = min(math.ceil(vectors.count / search.block_rows), MAX_CELLS)
     centres = _cell_centres(named, cell_count, search.peers + 1)
     reach = _cells_to_search(named, centres, search)
     placed = materialize(_with_nearest_cells(named, centres, reach), "cells")

@@ -19,6 +19,11 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def blocks_of(rows: pa.Table | pa.RecordBatch, size: int) -> list[pa.Table | pa.RecordBatch]:
+    """Consecutive slices of at most ``size`` rows."""
+    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length 1. A row of zeros stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -11,16 +11,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.models.store import ModelStore
 from closebell.operators.returns import log_volume, plausible_returns, with_plausible_return
-from closebell.operators.selection import sum_of_rows, ticker_series
+from closebell.operators.selection import so_far, sum_of_rows, ticker_series
 from closebell.schemas import BAR_KEY
 from closebell.session import materialize
 from closebell.sources.tables import Warehouse
@@ -91,8 +89,7 @@ class VolumeForecaster(Forecaster):
         if examples.isEmpty():
             return {}
         surprise = F.col("log_volume") - F.col("baseline")
-        learner = LinearRegression(solver="normal", regParam=1e-6)
-        return _fit_linear(learner, examples, list(self.spans), surprise)
+        return _fit_linear("gaussian", examples, list(self.spans), surprise)
 
     def present(self, examples: DataFrame, weighted_sum: Column) -> DataFrame:
         forecast = F.col("baseline") + weighted_sum
@@ -132,22 +129,27 @@ class DirectionForecaster(Forecaster):
         return _with_full_history(rows, features).select(*BAR_KEY, "went_up", *self.features)
 
     def fit(self, examples: DataFrame) -> Weights:
-        ups, others = _outcome_counts(examples)
+        ups, others = examples.agg(*_outcome_counts()).first()
         if not ups or not others:
             return {"intercept": math.log((ups + 1) / (others + 1))}
-        learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5)
-        return _fit_linear(learner, examples, self.features, F.col("went_up").cast("double"))
+        return _fit_linear("binomial", examples, self.features, F.col("went_up").cast("double"))
 
     def present(self, examples: DataFrame, weighted_sum: Column) -> DataFrame:
         probability = 1 / (1 + F.exp(-weighted_sum))
         return examples.select(*BAR_KEY, "went_up", probability.alias("up_probability"))
 
     def evaluate(self, scored: DataFrame) -> Mapping[str, float | None]:
-        ups, others = _outcome_counts(scored)
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="up_probability", numBins=0)
-        labelled = scored.withColumn("label", F.col("went_up").cast("double"))
-        area = evaluator.evaluate(labelled) if ups and others else None
-        return {"rows": ups + others, "area_under_roc": area}
+        # Probabilities are tallied to five places, which bounds the rows that are ordered.
+        tallies = scored.groupBy(F.floor(F.col("up_probability") * 10**5).alias("level")).agg(
+            *_outcome_counts()
+        )
+        outranked = F.sum("others").over(so_far(Window.orderBy("level"))) - F.col("others") / 2
+        pairs = F.sum("ups").cast("double") * F.sum("others")
+        report = tallies.withColumn("outranked", outranked).agg(
+            F.zeroifnull(F.sum("ups") + F.sum("others")).alias("rows"),
+            F.try_divide(F.sum(F.col("ups") * F.col("outranked")), pairs).alias("area_under_roc"),
+        )
+        return report.first().asDict()
 
 
 class VarianceForecaster(Forecaster):
@@ -213,19 +215,21 @@ def _with_full_history(rows: DataFrame, features: Mapping[str, Column]) -> DataF
 
 
 def _fit_linear(
-    learner: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    features: Sequence[str],
-    label: Column,
+    family: str, examples: DataFrame, features: Sequence[str], label: Column
 ) -> Weights:
+    """Fit by reweighted least squares, which takes a handful of passes over the examples.
+
+    Weights are rounded, so that the order in which tasks finish leaves no trace in them.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    learner = GeneralizedLinearRegression(family=family, regParam=1e-5, tol=1e-3, maxIter=10)
     model = learner.fit(assembler.transform(examples).select("features", label.alias("label")))
-    weights = dict(zip(features, model.coefficients.toArray().tolist()))
-    return {"intercept": model.intercept, **weights}
+    weights = zip(["intercept", *features], [model.intercept, *model.coefficients])
+    return {name: round(float(weight), 6) for name, weight in weights}
 
 
-def _outcome_counts(rows: DataFrame) -> tuple[int, int]:
-    return tuple(rows.agg(F.count_if("went_up"), F.count_if(~F.col("went_up"))).first())
+def _outcome_counts() -> list[Column]:
+    return [F.count_if("went_up").alias("ups"), F.count_if(~F.col("went_up")).alias("others")]
 
 
 def _gaussian_loss(variance: Column) -> Column:

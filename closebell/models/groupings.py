@@ -18,7 +18,7 @@ from closebell.operators.returns import (
     with_plausible_return,
 )
 from closebell.operators.selection import first_per_key
-from closebell.operators.vectors import TILE_ROWS, compare_in_tiles, return_vectors, sum_vectors
+from closebell.operators.vectors import BLOCK_ROWS, compare_in_tiles, return_vectors, sum_vectors
 from closebell.session import materialize, materialize_counting
 from closebell.sources.tables import Warehouse
 
@@ -68,7 +68,7 @@ def ticker_clusters(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def sector_suggestions(
-    prices: DataFrame, companies: DataFrame, warehouse: Warehouse, tile_rows: int = TILE_ROWS
+    prices: DataFrame, companies: DataFrame, warehouse: Warehouse, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Suggest for each ticker the sector whose other members it moves with most.
 
@@ -92,7 +92,8 @@ def sector_suggestions(
         )
 
     listing = companies.select("ticker", F.col("sector").alias("listed_sector"))
-    tickers = return_vectors(prices, keep_constant=True).rows.join(listing, "ticker", "left")
+    vectors = return_vectors(prices, keep_constant=True)
+    tickers = vectors.rows.join(listing, "ticker", "left")
     sector_sums = sum_vectors(tickers.where(F.isnotnull("listed_sector")), "listed_sector")
     sector_sums = materialize(sector_sums, "sector-series")
     matches = compare_in_tiles(
@@ -100,7 +101,7 @@ def sector_suggestions(
         sector_sums.withColumnRenamed("listed_sector", "name").withColumn("cell", F.lit(0)),
         lambda seekers, sectors: best_sector(seekers, sectors.sort_by("name")),
         "ticker string, suggested_sector string, correlation double",
-        tile_rows,
+        vectors.block_rows(block_rows),
     ).where(F.col("correlation") > float("-inf"))
     best = first_per_key(matches, ["ticker"], [F.desc("correlation"), "suggested_sector"])
     suggestions = tickers.join(best, "ticker", "left").drop("vector", "correlation")

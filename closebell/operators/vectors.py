@@ -6,6 +6,7 @@ have length 1, which makes the dot product of two their Pearson correlation.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_vectors, unit_rows
+from closebell.functions.matrices import as_vectors, blocks_of, unit_rows
 from closebell.operators.returns import MIN_RETURNS, plausible_returns
 from closebell.session import materialize_counting
 
-TILE_ROWS = 2048
+# Vectors are multiplied in blocks of at most this many rows and entries.
+BLOCK_ROWS = 2048
+BLOCK_ENTRIES = 2**20
+# A task gets up to this many blocks of each side, so that rows are copied to fewer tasks.
+BLOCKS_PER_TILE = 8
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,10 @@ class ReturnVectors:
     count: int
     width: int
 
+    def block_rows(self, most: int = BLOCK_ROWS) -> int:
+        """How many of these vectors make a block."""
+        return _block_rows(self.width, most)
+
 
 def return_vectors(prices: DataFrame, keep_constant: bool = False) -> ReturnVectors:
     """The series of every ticker with enough plausible returns, taking a missing return as zero.
@@ -36,9 +45,10 @@ def return_vectors(prices: DataFrame, keep_constant: bool = False) -> ReturnVect
     """
     day = F.unix_date("trade_date")
     sessions = np.array(sorted(prices.agg(F.collect_set(day)).first()[0]))
+    block_rows = _block_rows(len(sessions), BLOCK_ROWS)
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(blocks_of(batch, block_rows) for batch in batches):
             entries = batch["entries"].flatten()
             rows = np.asarray(pc.list_parent_indices(batch["entries"]))
             matrix = np.zeros((len(batch), len(sessions)))
@@ -82,19 +92,21 @@ def compare_in_tiles(
     candidates: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    tile_rows: int = TILE_ROWS,
+    block_rows: int,
 ) -> DataFrame:
     """Run ``compare`` so that each seeker meets each candidate of its ``cell`` exactly once.
 
     Both sides have a ``cell``, a ``name`` and a ``vector``. Each side of a cell is hashed into
-    tiles of about ``tile_rows`` rows, and a task gets one tile of each side, so a crowded cell is
-    spread over the cluster. ``compare`` multiplies the two and returns only what is worth
-    keeping; pairs never become rows. If both sides are the same DataFrame, two different tiles
-    meet in one order only.
+    tiles of a few blocks, and a task gets one tile of each side, so a crowded cell is spread over
+    the cluster. ``compare`` multiplies two blocks and returns only what is worth keeping; pairs
+    never become rows. If both sides are the same DataFrame, two different tiles meet in one
+    order only.
     """
 
     def tile_counts(rows: DataFrame, column: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias(column))
+        blocks = F.ceil(F.count(F.lit(1)) / block_rows)
+        blocks_per_tile = F.least(F.floor(F.sqrt(blocks)), F.lit(BLOCKS_PER_TILE))
+        return rows.groupBy("cell").agg(F.ceil(blocks / blocks_per_tile).alias(column))
 
     def own_tile(count: str) -> Column:
         return F.pmod(F.xxhash64("name"), count)
@@ -104,7 +116,8 @@ def compare_in_tiles(
 
     def compare_sides(tile: pa.Table) -> pa.Table:
         sides = tile.filter(tile["is_seeker"]), tile.filter(pc.invert(tile["is_seeker"]))
-        return compare(*sides) if all(map(len, sides)) else pa.table({})
+        meetings = product(*(blocks_of(side, block_rows) for side in sides))
+        return pa.concat_tables([compare(*blocks) for blocks in meetings] or [pa.table({})])
 
     grids = tile_counts(seekers, "seeker_tiles").join(
         tile_counts(candidates, "candidate_tiles"), "cell"
@@ -124,5 +137,9 @@ def compare_in_tiles(
     tiled = seeking.unionByName(sought, allowMissingColumns=True)
     if seekers is candidates:
         tiled = tiled.where(F.col("seeker_tile") <= F.col("candidate_tile"))
-    meetings = tiled.groupBy("cell", "seeker_tile", "candidate_tile")
-    return meetings.applyInArrow(compare_sides, schema)
+    by_task = tiled.groupBy("cell", "seeker_tile", "candidate_tile")
+    return by_task.applyInArrow(compare_sides, schema)
+
+
+def _block_rows(width: int, most: int) -> int:
+    return max(1, min(most, BLOCK_ENTRIES // max(width, 1)))

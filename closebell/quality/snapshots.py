@@ -104,7 +104,7 @@ def stage_row_counts(raw: SnapshotSource, companies: DataFrame, prices: DataFram
     key_if_clean = [F.when(is_clean, F.col(name)).alias(name) for name in BAR_KEY]
     lines = classify_lines(raw.rows(), companies)
     tallies = lines.groupBy("file_id", "reason", *key_if_clean).count()
-    stored = prices.select(*BAR_KEY, F.lit(True).alias("is_stored"))
+    stored = prices.select(BAR_KEY).distinct().withColumn("is_stored", F.lit(True))
 
     def rows_with(*reasons: str) -> Column:
         return F.sum(F.when(F.col("reason").isin(*reasons), F.col("count")))

@@ -9,6 +9,7 @@ job leaves the table as it was and a DataFrame keeps showing the rows it was rea
 import datetime as dt
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, replace
 from typing import Any, NamedTuple
@@ -25,6 +26,7 @@ PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
 # Enough hash buckets that the partitions of one batch seldom share one.
 WRITE_BUCKETS = 512
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 class DataFolder(NamedTuple):
@@ -50,8 +52,8 @@ class Table:
         self._folder = Folder(spark, location)
         self._data: list[DataFolder] = []
         self._last_id = 0
-        if versions := self._folder.names("versions"):
-            self._adopt(json.loads(self._folder.read_lines(f"versions/{versions[-1]}")[0]))
+        if latest := self._latest_version():
+            self._adopt(json.loads(self._folder.read_lines(_version_file(latest))[0]))
 
     def create(self) -> "Table":
         """Store the table's declaration, unless the table exists. Every write does this too."""
@@ -127,12 +129,41 @@ class Table:
         replaced = self.partitions() if partitions is None else partitions
         return self._write(rows, replaced, marks)
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite the partitions that many small appends have split over too many folders.
+
+        Their rows don't count as written after the current version.
+        """
+        folders = Counter(data.partition for data in self._data)
+        if scattered := [name for name, count in folders.items() if count > max_folders]:
+            self._write(self.read(scattered), scattered, None, written_in=self.version)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that this version doesn't use, for a retention job to act on."""
+        batches = [f"data/{name}" for name in self._folder.names("data")]
+        stored = {f"{batch}/{name}" for batch in batches for name in self._folder.names(batch)}
+        return sorted(map(self._folder.path, stored - {data.path for data in self._data}))
+
+    def _latest_version(self) -> int:
+        """Found in doubling steps, since a stream's table has too many versions to list."""
+        latest, step = 0, 1
+        while step:
+            if self._folder.exists(_version_file(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
     def _select_nothing(self) -> str:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
         return f"SELECT {', '.join(nulls)} LIMIT 0"
 
     def _write(
-        self, rows: DataFrame, replaced: Collection[str], marks: Mapping[str, Any] | None
+        self,
+        rows: DataFrame,
+        replaced: Collection[str],
+        marks: Mapping[str, Any] | None,
+        written_in: int | None = None,
     ) -> int:
         batch = self._folder.draft("data")
         written = Observation()
@@ -145,7 +176,7 @@ class Table:
             .parquet(self._folder.path(batch))
         )
         added = [
-            DataFolder(f"{batch}/{name}", name.partition("=")[2], self.version + 1)
+            DataFolder(f"{batch}/{name}", name.partition("=")[2], written_in or self.version + 1)
             for name in self._folder.names(batch)
         ]
         if not added:
@@ -185,7 +216,7 @@ class Table:
             "last_id": last_id,
             "marks": marks,
         }
-        self._folder.write_text(f"versions/{state['version']:010}.json", json.dumps(state))
+        self._folder.write_text(_version_file(self.version + 1), json.dumps(state))
         self._adopt(state)
 
     def _adopt(self, state: Mapping[str, Any]) -> None:
@@ -222,3 +253,7 @@ class Warehouse:
         if self.period and spec.period:
             spec = replace(spec, period=self.period)
         return Table(self.spark, self.path(spec.name.replace(".", "/")), spec)
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010}.json"

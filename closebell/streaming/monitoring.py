@@ -39,6 +39,7 @@ class LoggedJob(StreamJob):
         folded = result.marks.get("log_version", 0)
         if log.partitions(after_version=folded):
             self.fold(log, folded, result, {"log_version": log.version})
+            log.compact()
 
     @abstractmethod
     def fold(self, log: Table, folded: int, result: Table, marks: Mapping[str, int]) -> None:

@@ -28,6 +28,7 @@ class SnapshotLoad(StreamJob):
         source = F.lit(f"stream batch {batch_id}")
         table = self.warehouse.table(self.result)
         load(self.warehouse, table, parse_lines(self.raw.lines_of(batch)), source, ARRIVAL_ORDER)
+        table.compact()
 
     def read(self) -> DataFrame:
         return super().read().drop("id", "ingested_at")

@@ -38,8 +38,8 @@ def crowded(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize(("data", "tile_rows"), [("market", 2048), ("odd", 1), ("crowded", 50)])
-def test_groups_are_the_components_of_all_links(spark, request, data, tile_rows):
+@pytest.mark.parametrize(("data", "block_rows"), [("market", 2048), ("odd", 1), ("crowded", 50)])
+def test_groups_are_the_components_of_all_links(spark, request, data, block_rows):
     data_dir = request.getfixturevalue(data)
     inputs, matrix = Inputs(spark, data_dir), correlations(data_dir)
     listing = inputs.companies().toPandas().set_index("ticker")
@@ -50,7 +50,7 @@ def test_groups_are_the_components_of_all_links(spark, request, data, tile_rows)
         reach = reach.astype(float) @ reach > 0
     expected = [(name, sectors[name], min(names[row]), sum(row)) for name, row in zip(names, reach)]
     prices, companies = inputs.daily_prices(), inputs.companies()
-    found = comovement.comovement_groups(prices, companies, tile_rows=tile_rows)
+    found = comovement.comovement_groups(prices, companies, block_rows=block_rows)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert any(size > 1 for *_, size in expected)
 
@@ -70,10 +70,10 @@ def test_loadings_come_from_the_leading_eigenvector(spark, request, data, direct
 @pytest.mark.parametrize(
     ("data", "search", "slack", "share"),
     [
-        ("market", peers.PeerSearch(tile_rows=30), 1e-9, 1.0),
+        ("market", peers.PeerSearch(block_rows=30), 1e-9, 1.0),
         ("odd", peers.PeerSearch(peers=50), 1e-9, 1.0),
-        ("market", peers.PeerSearch(exact_up_to=0, tile_rows=8), 0.02, 0.8),
-        ("crowded", peers.PeerSearch(exact_up_to=0, tile_rows=25), 0.02, 0.8),
+        ("market", peers.PeerSearch(exact_up_to=0, block_rows=8), 0.02, 0.8),
+        ("crowded", peers.PeerSearch(exact_up_to=0, block_rows=25), 0.02, 0.8),
     ],
 )
 def test_peers_are_the_best_or_close_to_them(spark, request, data, search, slack, share):

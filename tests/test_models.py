@@ -103,7 +103,7 @@ def test_clusters_are_tight_and_settled(spark, request, warehouse, data):
 def test_suggestions_are_mostly_right_and_ignore_a_tickers_own_listing(spark, market, warehouse):
     def suggest(companies):
         prices = inputs.daily_prices()
-        rows = groupings.sector_suggestions(prices, companies, warehouse, tile_rows=8)
+        rows = groupings.sector_suggestions(prices, companies, warehouse, block_rows=8)
         return rows.toPandas().set_index("ticker").sort_index()
 
     inputs = Inputs(spark, market)

@@ -119,6 +119,21 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert table.partitions(after_version=1) == [april]
 
 
+def test_compacting_keeps_the_rows_and_makes_none_of_them_new(spark, warehouse):
+    table = warehouse.table(RAW_PRICES)
+    for number in (1, 2, 3, 40):
+        table.append(offered(spark, [price("AAA", day(number), 1)]))
+    rows, files = tuples(table.read()), set(table.read().inputFiles())
+    table.compact(max_folders=2)
+    table = warehouse.table(RAW_PRICES)
+    assert tuples(table.read()) == rows and len(table.read().inputFiles()) == 2
+    assert table.version == 5 and table.partitions(after_version=4) == []
+    unused = files - set(table.read().inputFiles())
+    assert {f"file://{path}" for path in table.superseded_folders()} == {
+        file.rpartition("/")[0] for file in unused
+    }
+
+
 def test_a_folder_removes_nothing_but_its_own_drafts(spark, tmp_path):
     Path(tmp_path, "precious").write_text("keep")
     with pytest.raises(KeyError):
