@@ -24,7 +24,7 @@ from closebell.operators.vectors import (
     return_vectors,
     sum_vectors,
 )
-from closebell.session import materialize
+from closebell.sources.scratch import materialize
 
 # The cells' centres and the pilots are sent to every task, so their numbers are fixed.
 MAX_CELLS = 4096

@@ -13,7 +13,8 @@ from closebell.operators.constraints import any_null
 from closebell.operators.graphs import follow_links
 from closebell.operators.selection import first_per_key
 from closebell.schemas import COMPANIES, COMPANY_NOTICES, TableSpec
-from closebell.session import materialize, side_by_side
+from closebell.session import side_by_side
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import Table, Warehouse
 
 COMPANY_LIST = TableSpec(

@@ -20,7 +20,7 @@ from closebell.models.store import ModelStore
 from closebell.operators.returns import log_volume, plausible_returns, with_plausible_return
 from closebell.operators.selection import so_far, sum_of_rows, ticker_series
 from closebell.schemas import BAR_KEY
-from closebell.session import materialize
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
 HISTORY_ROWS = 30

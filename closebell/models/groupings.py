@@ -19,7 +19,7 @@ from closebell.operators.returns import (
 )
 from closebell.operators.selection import first_per_key
 from closebell.operators.vectors import BLOCK_ROWS, compare_in_tiles, return_vectors, sum_vectors
-from closebell.session import materialize, materialize_counting
+from closebell.sources.scratch import materialize, materialize_counting
 from closebell.sources.tables import Warehouse
 
 STYLE_FEATURES = ("volatility", "log_volume", "log_price")

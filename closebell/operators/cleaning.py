@@ -7,6 +7,8 @@ from closebell.functions.exact import cents_to_rands
 from closebell.operators.constraints import any_null
 from closebell.schemas import PRICES_CENTS, PRICES_RANDS
 
+DROP_REASONS = ("malformed", "unmapped", "incomplete", "bad_date")
+
 
 def is_unmapped() -> Column:
     """Whether a row lacks its company's name or sector."""
@@ -47,12 +49,8 @@ def enrich_with_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
 
 def classify_lines(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Enrich typed snapshot rows and add the first ``reason`` to drop each, or null to keep it."""
-    reason = (
-        F.when(F.col("malformed"), "malformed")
-        .when(is_unmapped(), "unmapped")
-        .when(is_incomplete(), "incomplete")
-        .when(F.isnull("trade_date"), "bad_date")
-    )
+    faults = [F.col("malformed"), is_unmapped(), is_incomplete(), F.isnull("trade_date")]
+    reason = F.coalesce(*map(F.when, faults, DROP_REASONS))
     return enrich_with_company(rows, companies).withColumn("reason", reason)
 
 

@@ -1,6 +1,7 @@
 """The rules that a table's declaration puts on rows. Parquet enforces none of them itself."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.schemas import TableSpec
+from closebell.sources.scratch import staged
 
 
 class ConstraintViolation(ValueError):
@@ -52,18 +54,24 @@ def with_broken_rule(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn("broken_rule", F.coalesce(*named))
 
 
-def count_violations(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Count all rows, those that break each rule (``<rule>_rows``) and those that break any."""
+def violation_counts(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """Aggregates of all rows, those that break each rule (``<rule>_rows``) and those with any."""
     rules = violations(rows, spec)
-    return rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *(F.count_if(broken).alias(f"{rule}_rows") for rule, broken in rules.items()),
-        F.count_if(any_of(rules.values())).alias("bad_rows"),
-    )
+    return {
+        "row_count": F.count(F.lit(1)),
+        **{f"{rule}_rows": F.count_if(broken) for rule, broken in rules.items()},
+        "bad_rows": F.count_if(any_of(rules.values())),
+    }
+
+
+def count_violations(rows: DataFrame, spec: TableSpec, by: Sequence[str]) -> DataFrame:
+    """The :func:`violation_counts` of each group, such as each file."""
+    counts = violation_counts(rows, spec)
+    return rows.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
 
 
-def describe_violations(counts: dict[str, int]) -> str:
-    """Put one row of :func:`count_violations` in words, such as ``null_value: 3``."""
+def describe_violations(counts: Mapping[str, int]) -> str:
+    """Put :func:`violation_counts` in words, such as ``null_value: 3``."""
     return ", ".join(
         f"{name.removesuffix('_rows')}: {count}"
         for name, count in counts.items()
@@ -71,12 +79,16 @@ def describe_violations(counts: dict[str, int]) -> str:
     )
 
 
-def require_sound(rows: DataFrame, spec: TableSpec) -> int:
-    """Count ``rows``, raising :class:`ConstraintViolation` if any breaks a rule of ``spec``."""
-    counts = count_violations(rows, spec).first().asDict()
-    if counts["bad_rows"]:
-        raise ConstraintViolation(f"{spec.name} refuses the batch ({describe_violations(counts)})")
-    return counts["row_count"]
+@contextmanager
+def whole_or_refused(rows: DataFrame, spec: TableSpec) -> Iterator[tuple[DataFrame, int]]:
+    """Settle a batch and yield it with its size, or raise if any row breaks a rule of ``spec``."""
+    aggregates = violation_counts(rows, spec)
+    with staged(rows, *aggregates.values()) as (batch, totals):
+        counts = dict(zip(aggregates, totals))
+        if counts["bad_rows"]:
+            reasons = describe_violations(counts)
+            raise ConstraintViolation(f"{spec.name} refuses the batch ({reasons})")
+        yield batch, counts["row_count"]
 
 
 def storage_cast(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,7 +7,7 @@ at most one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.session import materialize_counting
+from closebell.sources.scratch import materialize_counting
 
 
 def follow_links(links: DataFrame) -> DataFrame:

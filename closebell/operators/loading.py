@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebell.operators.constraints import with_broken_rule
 from closebell.operators.selection import first_per_key
 from closebell.schemas import TableSpec
-from closebell.session import cached
+from closebell.sources.scratch import staged
 from closebell.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,13 +90,13 @@ def screened(
 ) -> Iterator[ScreenedBatch]:
     """Set aside the offered rows that break the table's rules, and yield the rest."""
     is_sound = F.isnull("broken_rule")
-    with cached(checked_against(table.spec, offered, source, keep)) as checked:
-        offered_count, bad_count, partitions, sources = checked.agg(
-            F.count(F.lit(1)),
-            F.count("broken_rule"),
-            F.collect_set(F.when(is_sound, table.partition_label())),
-            F.collect_set("source"),
-        ).first()
+    with staged(
+        checked_against(table.spec, offered, source, keep),
+        F.count(F.lit(1)),
+        F.count("broken_rule"),
+        F.collect_set(F.when(is_sound, table.partition_label())),
+        F.collect_set("source"),
+    ) as (checked, (offered_count, bad_count, partitions, sources)):
         if bad_count or warehouse.table(quarantine_of(table.spec)).partitions():
             set_aside(warehouse, table.spec, checked, sources)
         sound = checked.where(is_sound).drop("source", "broken_rule", "row_json")

@@ -11,7 +11,7 @@ from closebell.operators.constraints import within_limits
 from closebell.operators.indicators import AVERAGE_ROWS, LOOKBACK_ROWS, company_rows
 from closebell.operators.selection import first_per_key, latest_trade_date
 from closebell.schemas import COMPANY_DAILY
-from closebell.session import materialize
+from closebell.sources.scratch import materialize
 
 # Calendar days that hold LOOKBACK_ROWS rows for any ticker that trades regularly.
 USUAL_LOOKBACK_DAYS = 60

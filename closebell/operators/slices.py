@@ -4,7 +4,7 @@ A window sends each group to one task. That is fine for a ticker's days, but one
 any share of a snapshot's lines, and one month holds every ticker. These operators count the
 groups first. Ordinary groups get a plain window; crowded ones are cut into consecutive slices
 that are processed in parallel, with the same result. Inputs are read more than once, so pass
-cached or stored rows.
+stored rows.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.operators.selection import first_per_key, so_far
-from closebell.session import materialize
+from closebell.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.closebell.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.matrices import as_vectors, blocks_of, unit_rows
 from closebell.operators.returns import MIN_RETURNS, plausible_returns
-from closebell.session import materialize_counting
+from closebell.sources.scratch import materialize_counting
 
 # Vectors are multiplied in blocks of at most this many rows and entries.
 BLOCK_ROWS = 2048

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.changes import changes_between, old_and_new
-from closebell.operators.constraints import require_sound
+from closebell.operators.constraints import whole_or_refused
 from closebell.operators.loading import LoadCounts, insert_if_absent, merge_into
 from closebell.operators.sectors import SECTOR_METRICS, sector_days
 from closebell.schemas import COMPANY_DAILY, SECTOR_DAILY, SECTOR_KEY
-from closebell.session import cached, materialize
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ def refresh_sector_daily(warehouse: Warehouse, run_no: int | None = None) -> Loa
     if not changed:
         return LoadCounts()
     marks = {"company_version": companies.version}
-    with cached(sector_days(companies.read(changed)).withColumn("run_no", F.lit(run_no))) as batch:
-        offered = require_sound(batch, sectors.spec)
+    rolled_up = sector_days(companies.read(changed)).withColumn("run_no", F.lit(run_no).cast("int"))
+    with whole_or_refused(rolled_up, sectors.spec) as (batch, offered):
         counts = LoadCounts(offered, 0, insert_if_absent(sectors, batch, marks=marks))
     log.info("%s: %s", sectors.spec.name, counts)
     return counts

@@ -7,7 +7,7 @@ from closebell.operators.changes import any_differs
 from closebell.operators.feed import newest_deliveries, usable_deliveries
 from closebell.operators.loading import merge_into
 from closebell.schemas import BAR_KEY, BAR_VALUES, CORPORATE_ACTIONS, PRICES_CENTS, RAW_PRICES
-from closebell.session import materialize
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
 CORRECTED_VALUES = [*PRICES_CENTS, "volume"]

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import period_start
-from closebell.operators.constraints import any_of, require_sound
+from closebell.operators.constraints import any_of, whole_or_refused
 from closebell.operators.loading import absent_from
 from closebell.schemas import RAW_PRICES, TableSpec, ddl
-from closebell.session import materialize
 from closebell.sources.database import Database
 from closebell.sources.folders import Folder, literal_path
 from closebell.sources.tables import WRITE_BUCKETS
@@ -28,10 +27,9 @@ def load_database(rows: DataFrame, database: Database, spec: TableSpec) -> int:
     database.create(spec)
     missing = absent_from(rows, database.read(spec), spec.key) if spec.key else rows
     # Settled before the first insert, so the table isn't read while it is being written.
-    missing = materialize(missing, "database-batch")
-    inserted = require_sound(missing, spec)
-    if inserted:
-        database.append(spec, missing)
+    with whole_or_refused(missing, spec) as (batch, inserted):
+        if inserted:
+            database.append(spec, batch)
     log.info("%s: %d rows inserted in the database", spec.name, inserted)
     return inserted
 

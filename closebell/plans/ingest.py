@@ -16,7 +16,8 @@ from closebell.operators.feed import (
     wide_to_long,
 )
 from closebell.schemas import BAR_KEY, BAR_VALUES, PRICE_FEED, RAW_HEADINGS
-from closebell.session import cached, on_all_cores
+from closebell.session import on_all_cores
+from closebell.sources.scratch import staged
 from closebell.sources.snapshot_folder import SnapshotFolder, with_raw_headings
 from closebell.sources.snapshots import RAW_PREFIX, SUFFIX
 
@@ -41,7 +42,11 @@ def ingest_prices(
     tickers without any close are listed in the snapshot's ``tickers_without_data`` report.
     """
     name = raw_snapshot_name(run_date)
-    with cached(price_history(feed, companies, run_date, months)) as bars:
+    history = price_history(feed, companies, run_date, months)
+    with staged(history, F.count("close_cents")) as (bars, (close_count,)):
+        if not close_count:
+            log.warning("%s isn't written: no tracked ticker has a close", name)
+            return 0
         without_data = companies.select("ticker").join(live_series(bars), "ticker", "left_anti")
         snapshot = with_raw_headings(drop_dead_tickers(bars))
         saved = raw.write(name, snapshot, {"tickers_without_data": without_data})

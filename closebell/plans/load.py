@@ -13,8 +13,9 @@ from closebell.operators.indicators import clean_rows
 from closebell.operators.loading import LoadCounts, insert_if_absent, load
 from closebell.plans.clean import read_clean_snapshot
 from closebell.plans.layers import create_layers
-from closebell.schemas import BAR_KEY, COMPANY_DAILY, RAW_PRICES, TableSpec
-from closebell.session import cached, side_by_side
+from closebell.schemas import BAR_KEY, COMPANY_DAILY, CORPORATE_ACTIONS, RAW_PRICES, TableSpec
+from closebell.session import side_by_side
+from closebell.sources.scratch import staged
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.snapshots import ARRIVAL_ORDER, SnapshotSource, edition
 from closebell.sources.tables import Warehouse
@@ -77,8 +78,9 @@ def load_raw_all_or_nothing(raw: SnapshotSource, warehouse: Warehouse) -> dict[s
     for name, reason in sorted(refused.items()):
         log.warning("%s is refused (%s)", name, reason)
     accepted = raw.rows([file for file in files if file.file_name not in refused])
-    with cached(accepted.drop("line_text")) as rows:
-        inserted = insert_if_absent(table, rows, ARRIVAL_ORDER, table.partitions_touched_by(rows))
+    touched = F.collect_set(table.partition_label())
+    with staged(accepted.drop("line_text"), touched) as (rows, (partitions,)):
+        inserted = insert_if_absent(table, rows, ARRIVAL_ORDER, partitions)
     log.info("%s: %d rows inserted", table.spec.name, inserted)
     return refused
 
@@ -98,7 +100,7 @@ def replay_snapshots(
         files = pending[start : start + files_per_commit]
         marks = {"replayed": [*table.marks.get("replayed", []), *map(edition, files)]}
         lines = kept_lines(classify_lines(raw.rows(files), companies))
-        with cached(lines.drop("line_text", "dividends", "stock_splits")) as kept:
+        with staged(lines.drop("line_text", *CORPORATE_ACTIONS)) as (kept, _):
             rows = clean_rows(kept)
             counts = load(warehouse, table, rows, F.col("file_name"), ARRIVAL_ORDER, marks)
         inserted += counts.inserted

@@ -23,9 +23,10 @@ from closebell.schemas import (
     RAW_PRICES,
     SECTOR_DAILY,
 )
-from closebell.session import cached, materialize, scratch_folder, side_by_side
+from closebell.session import side_by_side
 from closebell.sources.database import open_database
 from closebell.sources.inputs import Inputs
+from closebell.sources.scratch import materialize, scratch_folder, staged
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.tables import Warehouse
 
@@ -135,7 +136,8 @@ def rebuild_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed_at_cutoff_and_now(spark: SparkSession, data_dir: str, cutoff: dt.date) -> Warehouse:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     on_time = _ingested_before(cutoff)
-    with cached(company_rows(inputs.daily_prices(), inputs.companies(), ["ingested_at"])) as rows:
+    computed = company_rows(inputs.daily_prices(), inputs.companies(), ["ingested_at"])
+    with staged(computed) as (rows, _):
         for run_no, arrived in enumerate([on_time, ~on_time], start=1):
             warehouse.table(COMPANY_DAILY).append(rows.where(arrived))
             aggregate.refresh_sector_daily(warehouse, run_no)

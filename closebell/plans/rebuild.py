@@ -11,7 +11,8 @@ from closebell.operators.indicators import company_candidates, company_rows
 from closebell.operators.loading import LoadCounts, checked_against, merge_into, screened, set_aside
 from closebell.operators.recent import history_to_restate
 from closebell.schemas import BAR_KEY, COMPANY_DAILY, INDICATORS, TableSpec
-from closebell.session import materialize, side_by_side
+from closebell.session import side_by_side
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from closebell.operators.constraints import any_null, count_violations
 from closebell.operators.loading import absent_from
 from closebell.operators.selection import first_per_key
 from closebell.schemas import BAR_KEY, BAR_VALUES, RAW_PRICES, TableSpec
-from closebell.session import materialize
+from closebell.sources.scratch import materialize
 from closebell.sources.snapshots import SnapshotSource, snapshot_stamp
 from closebell.sources.tables import Table, Warehouse
 

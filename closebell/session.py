@@ -1,15 +1,11 @@
-"""The Spark session and the shared scratch space that jobs work in."""
+"""The Spark session, and ways to keep all of its cores busy."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -42,49 +38,6 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_single_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="closebell-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/closebell-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage by writing ``rows`` to shared scratch space and reading them back.
-
-    The copy survives the loss of executors, and its known size lets Spark choose between a
-    broadcast and a shuffle when it is joined.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_counting(
-    rows: DataFrame, purpose: str, where: Column | None = None
-) -> tuple[DataFrame, int]:
-    """:func:`materialize`, counting all rows or those ``where`` holds in the same pass."""
-    written = Observation()
-    count = F.count(F.lit(1)) if where is None else F.count_if(where)
-    stored = materialize(rows.observe(written, count.alias("row_count")), purpose)
-    return stored, written.get["row_count"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of one job. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import period_start, period_start_of
 from closebell.schemas import TableSpec, ddl, quoted
-from closebell.session import scratch_folder
 from closebell.sources.folders import Folder, literal_path
+from closebell.sources.scratch import scratch_folder
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"

@@ -12,7 +12,7 @@ from closebell.operators.loading import merge_into
 from closebell.operators.recent import history_to_restate
 from closebell.operators.sectors import sector_days
 from closebell.schemas import BAR_KEY, SECTOR_KEY, TableSpec
-from closebell.session import cached
+from closebell.sources.scratch import staged
 from closebell.sources.tables import Table, Warehouse
 from closebell.streaming.base import StreamJob
 
@@ -109,11 +109,11 @@ def merge_bars(table: Table, deliveries: DataFrame, companies: DataFrame) -> Non
     if not table.partitions():
         table.append(computed(arrivals))
         return
-    with cached(arrivals):
+    with staged(arrivals) as (arrivals, _):
         restatement = history_to_restate(table.read(), arrivals)
         stored = restatement.history.select(*table.spec.columns)
         versions = arrivals.unionByName(stored.select(arrivals.columns))
         # One shuffle by ticker serves both the choice of version and the indicators.
         bars = newest_deliveries(versions.repartition("ticker"))
-        with cached(restatement.affected(computed(bars)).subtract(stored)) as changed:
+        with staged(restatement.affected(computed(bars)).subtract(stored)) as (changed, _):
             merge_into(table, changed)

@@ -10,7 +10,7 @@ from closebell.functions.exact import percent_change, wide
 from closebell.operators.feed import newest_deliveries, usable_deliveries, with_trade_date
 from closebell.operators.selection import first_per_key, sum_of_days
 from closebell.schemas import BAR_KEY, TableSpec
-from closebell.session import cached
+from closebell.sources.scratch import staged
 from closebell.sources.tables import Warehouse
 from closebell.streaming.base import StreamJob
 
@@ -105,8 +105,8 @@ class VolumeAlerts(StreamJob):
         first_day, last_day = batch.agg(F.min("trade_date"), F.max("trade_date")).first()
         if first_day is None:
             return
-        with cached(self._spiking_days(batch, first_day, last_day)) as spiking:
-            partitions = table.partitions_touched_by(spiking)
+        days = self._spiking_days(batch, first_day, last_day)
+        with staged(days, F.collect_set(table.partition_label())) as (spiking, (partitions,)):
             triggers = batch.join(spiking, BAR_KEY).where(_is_spike("volume"))
             candidates = triggers.select(*table.spec.columns).unionByName(table.read(partitions))
             alerts = first_per_key(candidates, BAR_KEY, ["fetched_at", "delivery_id"])

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from closebell import session
 from closebell.catalog import QUERIES
 from closebell.operators import graphs
 from closebell.operators.slices import number_within, over_trailing_rows
+from closebell.sources.scratch import scratch_folder
 from tests.builders import tuples
 
 
@@ -113,7 +113,7 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = "hdfs:///shared/"
-    assert session.scratch_folder(cluster, "test").startswith("hdfs:///shared/closebell-")
+    assert scratch_folder(cluster, "test").startswith("hdfs:///shared/closebell-")
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.scratch_folder(cluster, "test")
+        scratch_folder(cluster, "test")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.operators.constraints import ConstraintViolation, require_sound
+from closebell.operators.constraints import ConstraintViolation, whole_or_refused
 from closebell.operators.loading import LoadCounts, load, merge_into, quarantine_of
 from closebell.plans.layers import create_layers, import_raw_history
 from closebell.schemas import CORE_TABLES, RAW_PRICES
@@ -100,12 +100,14 @@ def test_the_first_write_wins_and_a_rerun_adds_nothing(spark, warehouse):
 
 
 def test_a_number_overflows_only_once_it_is_rounded(spark):
-    def with_close(text):
-        return offered(spark, series("AAA", [1])).withColumn("close_cents", F.lit(Decimal(text)))
+    def accepted(close):
+        rows = offered(spark, series("AAA", [1])).withColumn("close_cents", F.lit(Decimal(close)))
+        with whole_or_refused(rows, RAW_PRICES) as (_, row_count):
+            return row_count
 
-    assert require_sound(with_close("9999999999.994"), RAW_PRICES) == 1
+    assert accepted("9999999999.994") == 1
     with pytest.raises(ConstraintViolation, match="overflow: 1"):
-        require_sound(with_close("9999999999.995"), RAW_PRICES)
+        accepted("9999999999.995")
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
