@@ -13,7 +13,7 @@ from closebell.functions.exact import (
 )
 from closebell.operators.returns import from_period_before, period_returns
 from closebell.operators.selection import sum_of_rows, ticker_series
-from closebell.operators.slices import number_within
+from closebell.operators.skew import number_within
 from closebell.sources.scratch import materialize
 
 

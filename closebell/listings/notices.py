@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closebell.operators.constraints import any_null
 from closebell.operators.graphs import follow_links
 from closebell.operators.selection import first_per_key
+from closebell.operators.skew import look_up
 from closebell.schemas import COMPANIES, COMPANY_NOTICES, TableSpec
 from closebell.session import side_by_side
 from closebell.sources.scratch import materialize
@@ -63,15 +64,11 @@ def ticker_lineage(notices: DataFrame) -> DataFrame:
     drops = deciding_notices(notices).where(F.col("notice_kind") == "drop")
     drops = materialize(drops.select("ticker", "successor_ticker").toDF("node", "target"), "drops")
     dropped = drops.select(F.col("node").alias("target"), F.lit(True).alias("is_dropped"))
-    ends = F.col("ends")
-    return (
-        follow_links(drops.where(F.isnotnull("target")))
-        .join(dropped, "target", "left")
-        .select(
-            F.col("node").alias("ticker"),
-            F.when(ends, F.col("target")).alias("final_ticker"),
-            F.when(ends, F.col("hops").cast("int")).alias("hops"),
-            F.when(ends, F.isnotnull("is_dropped")).alias("final_dropped"),
-            (~ends).alias("in_loop"),
-        )
+    chains, ends = follow_links(drops.where(F.isnotnull("target"))), F.col("ends")
+    return look_up(chains, dropped, ["target"], "left").select(
+        F.col("node").alias("ticker"),
+        F.when(ends, F.col("target")).alias("final_ticker"),
+        F.when(ends, F.col("hops").cast("int")).alias("hops"),
+        F.when(ends, F.isnotnull("is_dropped")).alias("final_dropped"),
+        (~ends).alias("in_loop"),
     )

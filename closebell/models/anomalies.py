@@ -13,6 +13,7 @@ from closebell.operators.cleaning import implausibilities, is_incomplete
 from closebell.operators.feed import nan_to_null, newest_delivery_first, with_trade_date
 from closebell.operators.returns import log_volume, positive_closes
 from closebell.operators.selection import first_per_key, ticker_series
+from closebell.operators.skew import look_up
 from closebell.schemas import BAR_KEY, RAW_PRICES, TableSpec
 from closebell.sources.tables import Warehouse
 
@@ -75,12 +76,9 @@ def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -
     fault = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
     highest = F.greatest(*scores)
     leading = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in distances))
-    # Adaptive execution splits the partition of a ticker-day that is delivered very often.
+    bars = with_trade_date(feed).select("delivery_id", *BAR_KEY, *RAW_PRICES.required)
     return (
-        nan_to_null(with_trade_date(feed))
-        .select("delivery_id", *BAR_KEY, *RAW_PRICES.required)
-        .distinct()
-        .join(context, BAR_KEY)
+        look_up(nan_to_null(bars).distinct(), context, BAR_KEY, "inner")
         .withColumns({**scores, "fault": fault})
         .select(
             "delivery_id",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from closebell.functions.exact import cents_to_rands
 from closebell.operators.constraints import any_null
-from closebell.schemas import PRICES_CENTS, PRICES_RANDS
+from closebell.operators.skew import look_up
+from closebell.schemas import COMPANIES, PRICES_CENTS, PRICES_RANDS
 
 DROP_REASONS = ("malformed", "unmapped", "incomplete", "bad_date")
 
@@ -35,16 +36,12 @@ def implausibilities() -> dict[str, Column]:
 
 def mapped_companies(companies: DataFrame) -> DataFrame:
     """The companies that have both a name and a sector."""
-    return companies.where(~is_unmapped()).select("ticker", "company_name", "sector")
+    return companies.where(~is_unmapped()).select(*COMPANIES)
 
 
 def enrich_with_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add each ticker's name and sector, which are null if it isn't listed.
-
-    The list grows with the market, so it carries no broadcast hint: Spark broadcasts it while
-    it is under the size threshold, and otherwise shuffles and splits any hot ticker.
-    """
-    return rows.join(companies.select("ticker", "company_name", "sector"), "ticker", "left")
+    """Add each ticker's name and sector, which are null if it isn't listed."""
+    return look_up(rows, companies.select(*COMPANIES), ["ticker"], "left")
 
 
 def classify_lines(rows: DataFrame, companies: DataFrame) -> DataFrame:

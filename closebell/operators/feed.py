@@ -1,7 +1,6 @@
 """From the provider's deliveries and wide downloads to one bar per ticker and day."""
 
 import datetime as dt
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -69,14 +68,14 @@ def price_history(
     return tracked_only(nan_to_null(bars), companies)
 
 
-def live_series(bars: DataFrame, series: Sequence[str] = ("ticker",)) -> DataFrame:
-    """The distinct values of ``series`` that have at least one close."""
-    return bars.where(F.isnotnull("close_cents")).select(*series).distinct()
+def live_tickers(bars: DataFrame) -> DataFrame:
+    """The distinct tickers that have at least one close."""
+    return bars.where(F.isnotnull("close_cents")).select("ticker").distinct()
 
 
-def drop_dead_tickers(bars: DataFrame, series: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Drop every series without any close. The others keep even their empty rows."""
-    return bars.join(live_series(bars, series), list(series), "left_semi")
+def drop_dead_tickers(bars: DataFrame) -> DataFrame:
+    """Drop every ticker without any close. The others keep even their empty rows."""
+    return bars.join(live_tickers(bars), "ticker", "left_semi")
 
 
 def usable_deliveries(feed: DataFrame) -> DataFrame:

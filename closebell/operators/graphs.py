@@ -7,6 +7,7 @@ at most one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.skew import look_up
 from closebell.sources.scratch import materialize_counting
 
 
@@ -20,7 +21,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     def doubled(open_chains: DataFrame, all_chains: DataFrame) -> DataFrame:
         onward = all_chains.selectExpr("node AS target", "struct(target, hops, ends) AS next")
-        return open_chains.join(onward, "target", "left").select(
+        return look_up(open_chains, onward, ["target"], "left").select(
             "node",
             F.coalesce("next.target", "target").alias("target"),
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
@@ -62,5 +63,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace each node in ``column`` that has been merged into a tree by that tree's root."""
     moves = merged.select(F.col("node").alias(column), F.col("root").alias("_moved_to"))
-    moved = rows.join(moves, column, "left")
-    return moved.withColumn(column, F.coalesce("_moved_to", column)).select(rows.columns)
+    moved = look_up(rows, moves, [column], "left")
+    return moved.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")

@@ -19,7 +19,7 @@ from closebell.functions.exact import (
 from closebell.operators.cleaning import mapped_companies, with_rand_prices
 from closebell.operators.constraints import within_limits
 from closebell.operators.selection import so_far, ticker_series
-from closebell.operators.slices import over_trailing_rows
+from closebell.operators.skew import over_trailing_rows
 from closebell.schemas import COMPANIES, COMPANY_DAILY, PRICES_CENTS
 
 AVERAGE_ROWS = {"ma_7_day": 7, "ma_30_day": 30}
@@ -65,17 +65,20 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     return summed.withColumns({"daily_return_pct": change, **averages}).drop(*_SUMS)
 
 
-def clean_rows(lines: DataFrame) -> DataFrame:
+def clean_rows(lines: DataFrame, in_order: bool = False) -> DataFrame:
     """The clean form of kept snapshot lines: prices in rands and unrounded indicators.
 
     Every file is a series of its own, in which repeated dates stay, in line order. Indicators
     are decimals of at least 18 places, so that rounding them later is rounding exact values.
+    ``in_order`` sorts the rows by ticker and date, while they are still cheap to compute.
     """
     origin = ["file_id", "file_name", "modified_at", "line_id"]
     bars = lines.select(*origin, *COMPANIES, "trade_date", *PRICES_CENTS, "volume")
     summed = over_trailing_rows(
         bars, ["file_id", "ticker"], ["trade_date", "line_id"], LOOKBACK_ROWS, _with_close_sums
     )
+    if in_order:
+        summed = summed.orderBy("ticker", "trade_date", "line_id")
     gain = (wide(F.col("_close") - F.col("_previous")) * 100).cast("decimal(20,0)")
     averages = {
         name: (from_units(f"_{name}", 4, 19) / _rows_in(name).cast("decimal(13,0)"))

@@ -11,7 +11,7 @@ def ticker_series() -> WindowSpec:
     """Each ticker's rows in date order.
 
     Only for tables with one row per ticker and day, where the calendar bounds every group.
-    Deliveries and snapshot lines have no such bound; see :mod:`closebell.operators.slices`.
+    Deliveries and snapshot lines have no such bound; see :mod:`closebell.operators.skew`.
     """
     return Window.partitionBy("ticker").orderBy("trade_date")
 

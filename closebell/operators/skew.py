@@ -1,10 +1,11 @@
-"""Ordered windows over groups that may be too large for one task.
+"""Joins and ordered windows over groups that may be too large for one task.
 
-A window sends each group to one task. That is fine for a ticker's days, but one ticker can hold
-any share of a snapshot's lines, and one month holds every ticker. These operators count the
-groups first. Ordinary groups get a plain window; crowded ones are cut into consecutive slices
-that are processed in parallel, with the same result. Inputs are read more than once, so pass
-stored rows.
+A join or a window sends each group to one task. That is fine for a ticker's days, but one ticker
+can hold any share of the deliveries or of a snapshot's lines, and one month holds every ticker.
+
+The window operators count the groups first. Ordinary groups get a plain window; crowded ones are
+cut into consecutive slices that are processed in parallel, with the same result. They read their
+input more than once, so give them stored rows.
 """
 
 import math
@@ -20,6 +21,21 @@ MAX_GROUP_ROWS_SETTING = "spark.closebell.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` that has each key at most once.
+
+    Spark broadcasts the table while it is under the size threshold. Beyond that it shuffles both
+    and splits a hot key over many tasks, but not if a later step counts on the join's
+    partitioning. Joining on a hash of the keys as well, which no later step groups by, rules
+    that out.
+    """
+    kinds = dict(rows.dtypes)
+    theirs = {f"_their_{name}": F.col(name).cast(kinds[name]) for name in keys}
+    matches = [F.hash(*keys) == F.hash(*theirs)]
+    matches += [F.col(own) == F.col(their) for own, their in zip(keys, theirs)]
+    return rows.join(table.withColumns(theirs).drop(*keys), matches, how).drop(*theirs)
+
+
 def over_trailing_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,7 +47,7 @@ def over_trailing_rows(
 
     ``keys`` must not be null, and ``order`` must be unique within a group.
     """
-    ordinary, sliced = _split_off_crowded(rows, keys, order)
+    ordinary, sliced, slice_count = _split_off_crowded(rows, keys, order)
     result = compute(ordinary, Window.partitionBy(*keys).orderBy(*order))
     if sliced is None:
         return result
@@ -39,13 +55,14 @@ def over_trailing_rows(
     padded = sliced.withColumn("_own", F.lit(True)).unionByName(
         borrowed.withColumn("_own", F.lit(False))
     )
-    computed = compute(padded, Window.partitionBy(*keys, "_slice").orderBy(*order))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    computed = compute(_task_per_slice(padded, slice_count), in_slice)
     return result.unionByName(computed.where("_own").drop("_own", "_slice"))
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, counting from 0, and the ``group_size``."""
-    ordinary, sliced = _split_off_crowded(rows, keys, order)
+    ordinary, sliced, slice_count = _split_off_crowded(rows, keys, order)
     group = Window.partitionBy(*keys)
     result = ordinary.withColumns(
         {
@@ -67,7 +84,7 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         )
     )
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    numbered = sliced.join(offsets, [*keys, "_slice"]).withColumn(
+    numbered = _task_per_slice(sliced.join(offsets, [*keys, "_slice"]), slice_count).withColumn(
         "position", F.col("_before") + in_slice - 1
     )
     return result.unionByName(numbered.drop("_slice", "_before"))
@@ -75,24 +92,29 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _split_off_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of crowded groups, if any, with their ``_slice``."""
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Ordinary groups' rows, crowded groups' rows with their ``_slice``, and the slice count."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     crowded = rows.groupBy(*keys).count().where(F.col("count") > limit)
     crowded_rows = crowded.agg(F.sum("count")).first()[0]
     if not crowded_rows:
-        return rows, None
+        return rows, None, 0
     crowded = materialize(crowded.select(*keys), "crowded-groups")
     slice_count = max(
         math.ceil(crowded_rows / limit), rows.sparkSession.sparkContext.defaultParallelism
     )
     sliced = (
-        rows.join(crowded, list(keys), "left_semi")
+        look_up(rows, crowded, keys, "left_semi")
         .repartitionByRange(slice_count, *keys, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
     # Range bounds are sampled, so the slices are stored before anything relies on them.
-    return rows.join(crowded, list(keys), "left_anti"), materialize(sliced, "slices")
+    return look_up(rows, crowded, keys, "left_anti"), materialize(sliced, "slices"), slice_count
+
+
+def _task_per_slice(sliced: DataFrame, slice_count: int) -> DataFrame:
+    """A fixed partitioning, since Spark would gather slices that compress well into one task."""
+    return sliced.repartitionById(slice_count, F.col("_slice"))
 
 
 def _rows_before_each_slice(

@@ -1,3 +1,3 @@
 -- Every typed snapshot line with its company, if any.
-SELECT line.ticker, line.* EXCLUDE (ticker), company_name, sector
+SELECT line.*, company_name, sector
 FROM $read_snapshots AS line LEFT JOIN companies ON companies.ticker = line.ticker

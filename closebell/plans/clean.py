@@ -64,10 +64,9 @@ def clean_snapshot(
             .groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("line_count"))
         )
-        rows = clean_rows(kept_lines(classified)).select(*CLEAN_COLUMNS)
+        rows = clean_rows(kept_lines(classified), in_order=True).select(*CLEAN_COLUMNS)
         spelled = rows.withColumns({name: format_decimal(F.col(name)) for name in INDICATORS})
-        ordered = spelled.orderBy("ticker", "trade_date", "line_id")
-        saved = clean.write(name, ordered, {"unmapped_tickers": unmapped})
+        saved = clean.write(name, spelled, {"unmapped_tickers": unmapped})
     log.info("%s: %d rows saved; dropped %s", name, saved, dropped)
     return Cleaned(name, saved, dropped)
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from closebell.operators.feed import (
     HISTORY_MONTHS,
     drop_dead_tickers,
-    live_series,
+    live_tickers,
     price_history,
-    tracked_only,
     wide_to_long,
 )
+from closebell.operators.skew import look_up
 from closebell.schemas import BAR_KEY, BAR_VALUES, PRICE_FEED, RAW_HEADINGS
 from closebell.session import on_all_cores
 from closebell.sources.scratch import staged
@@ -47,7 +47,7 @@ def ingest_prices(
         if not close_count:
             log.warning("%s isn't written: no tracked ticker has a close", name)
             return 0
-        without_data = companies.select("ticker").join(live_series(bars), "ticker", "left_anti")
+        without_data = companies.select("ticker").join(live_tickers(bars), "ticker", "left_anti")
         snapshot = with_raw_headings(drop_dead_tickers(bars))
         saved = raw.write(name, snapshot, {"tickers_without_data": without_data})
     log.info("%s: %d rows saved", name, saved)
@@ -62,19 +62,21 @@ def ingest_wide_panels(
     The snapshot's ``skipped_tickers`` report lists, for each download, the tickers that aren't
     tracked or that came without any close.
     """
-    series = ["download_id", "ticker"]
-    bars = wide_to_long(on_all_cores(panels))
+    series, is_kept = ["download_id", "ticker"], F.isnull("reason")
     tracked = companies.select("ticker", F.lit(True).alias("is_tracked"))
     reason = F.when(F.isnull("is_tracked"), "not_listed").when(F.col("closes") == 0, "no_close")
-    skipped = (
-        bars.groupBy(series)
+    coverage = (
+        wide_to_long(panels)
+        .groupBy(series)
         .agg(F.count("close_cents").alias("closes"))
         .join(tracked, "ticker", "left")
         .select(*series, reason.alias("reason"))
-        .where(F.isnotnull("reason"))
     )
-    kept = tracked_only(drop_dead_tickers(bars, series), companies)
-    saved = raw.write(name, with_raw_headings(kept, ["download_id"]), {"skipped_tickers": skipped})
+    with staged(coverage) as (verdicts, _):
+        bars = wide_to_long(on_all_cores(panels))
+        kept = look_up(bars, verdicts.where(is_kept), series, "left_semi")
+        reports = {"skipped_tickers": verdicts.where(~is_kept)}
+        saved = raw.write(name, with_raw_headings(kept, ["download_id"]), reports)
     log.info("%s: %d rows saved", name, saved)
     return saved
 

@@ -1,7 +1,7 @@
 """Audits of the provider's feed.
 
 One ticker can hold a large share of the deliveries, so these are all aggregations that shrink
-their groups in each task first. The company list is joined to the aggregates, not to the rows.
+their groups in each task first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import period_start
 from closebell.functions.exact import finite
 from closebell.operators.cleaning import mapped_companies
-from closebell.operators.feed import live_series, nan_to_null, with_trade_date
+from closebell.operators.feed import live_tickers, nan_to_null, with_trade_date
+from closebell.operators.skew import look_up
 from closebell.schemas import BAR_KEY, CORPORATE_ACTIONS, PRICES_CENTS
 
 PROFILED_FIELDS = [*PRICES_CENTS, "adj_close_cents", "volume", *CORPORATE_ACTIONS]
@@ -19,7 +20,7 @@ BUSY_SHARE = 0.015
 
 def unmapped_tickers(feed: DataFrame, companies: DataFrame) -> DataFrame:
     """The feed's tickers that cleaning would drop, for lack of a listing, a name or a sector."""
-    unmapped = with_trade_date(feed).join(mapped_companies(companies), "ticker", "left_anti")
+    unmapped = look_up(with_trade_date(feed), mapped_companies(companies), ["ticker"], "left_anti")
     traffic = unmapped.groupBy("ticker").agg(
         F.count_distinct("delivery_id").alias("delivery_count"),
         F.min("trade_date").alias("first_date"),
@@ -37,7 +38,7 @@ def unmapped_tickers(feed: DataFrame, companies: DataFrame) -> DataFrame:
 
 def missing_tickers(feed: DataFrame, companies: DataFrame, prices: DataFrame) -> DataFrame:
     """Tracked companies without any close in the feed, with the last date stored for them."""
-    missing = companies.join(live_series(nan_to_null(feed)), "ticker", "left_anti")
+    missing = companies.join(live_tickers(nan_to_null(feed)), "ticker", "left_anti")
     # Every delivery of a missing ticker lacks its close, so only those need counting.
     empty_deliveries = (
         feed.where(finite("close_cents").isNull())

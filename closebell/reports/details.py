@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.exact import percent_change, to_units, wide
 from closebell.operators.selection import trailing_days
+from closebell.operators.skew import look_up
 from closebell.reports.daily import TREND_DAYS, WEEK_DAYS
 from closebell.schemas import SECTOR_KEY
 
@@ -52,7 +53,7 @@ def sector_return_drivers(
     )
     share = F.col("daily_return_pct").cast("double") / F.col("divisor")
     return (
-        week.join(divisors, SECTOR_KEY)
+        look_up(week, divisors, SECTOR_KEY, "inner")
         .groupBy("ticker", "company_name", "sector")
         .agg(F.count(F.lit(1)).alias("return_days"), F.sum(share).alias("contribution_pct"))
     )

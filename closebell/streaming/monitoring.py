@@ -18,7 +18,7 @@ from closebell.operators.cleaning import is_incomplete
 from closebell.operators.feed import nan_to_null, usable_deliveries, with_trade_date
 from closebell.operators.loading import insert_if_absent
 from closebell.operators.selection import so_far
-from closebell.operators.slices import over_trailing_rows
+from closebell.operators.skew import over_trailing_rows
 from closebell.schemas import BAR_KEY, TableSpec
 from closebell.sources.tables import Table
 from closebell.streaming.base import StreamJob

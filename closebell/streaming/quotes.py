@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closebell.functions.exact import percent_change, wide
 from closebell.operators.feed import newest_deliveries, usable_deliveries, with_trade_date
 from closebell.operators.selection import first_per_key, sum_of_days
+from closebell.operators.skew import look_up
 from closebell.schemas import BAR_KEY, TableSpec
 from closebell.sources.scratch import staged
 from closebell.sources.tables import Warehouse
@@ -107,7 +108,7 @@ class VolumeAlerts(StreamJob):
             return
         days = self._spiking_days(batch, first_day, last_day)
         with staged(days, F.collect_set(table.partition_label())) as (spiking, (partitions,)):
-            triggers = batch.join(spiking, BAR_KEY).where(_is_spike("volume"))
+            triggers = look_up(batch, spiking, BAR_KEY, "inner").where(_is_spike("volume"))
             candidates = triggers.select(*table.spec.columns).unionByName(table.read(partitions))
             alerts = first_per_key(candidates, BAR_KEY, ["fetched_at", "delivery_id"])
             table.replace(alerts, partitions)

@@ -122,6 +122,22 @@ def write_snapshot(path: Path, lines: Iterable[str], modified: int, header: str
     os.utime(path, (1_700_000_000 + 60 * modified,) * 2)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for one block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def stop_at_call(owner: object, method: str, call_no: int) -> Iterator[None]:
     """Cut the block short, as a lost machine would, just before that call of the method."""

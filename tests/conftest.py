@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from closebell.operators.slices import MAX_GROUP_ROWS_SETTING
+from closebell.operators.skew import MAX_GROUP_ROWS_SETTING
 from closebell.session import build_session
 from closebell.sources.tables import Warehouse
 from tests import odd_market
-from tests.builders import write_tables
+from tests.builders import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +61,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def tiny_groups(spark):
     """Treat every group of over ten rows as too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, "10")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "10"}):
+        yield

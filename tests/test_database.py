@@ -6,7 +6,7 @@ from closebell.plans.export import load_database
 from closebell.plans.load import PRICE_LOG
 from closebell.schemas import RAW_PRICES, SECTOR_DAILY
 from closebell.sources.database import SETTINGS_PREFIX, Database, EmbeddedDatabase, open_database
-from tests.builders import frame, series, tuples
+from tests.builders import frame, series, settings, tuples
 
 
 @pytest.fixture
@@ -36,13 +36,10 @@ def test_the_connection_comes_from_the_settings(spark):
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_settings(spark)
     # A made-up address, which is never connected to.
-    spark.conf.set(f"{SETTINGS_PREFIX}url", "jdbc:postgresql://db.invalid/prices")
-    try:
-        with open_database(spark) as database:
-            assert not isinstance(database, EmbeddedDatabase)
-            create_schema, create_table = database.create_commands(SECTOR_DAILY)
-    finally:
-        spark.conf.unset(f"{SETTINGS_PREFIX}url")
+    address = {f"{SETTINGS_PREFIX}url": "jdbc:postgresql://db.invalid/prices"}
+    with settings(spark, address), open_database(spark) as database:
+        assert not isinstance(database, EmbeddedDatabase)
+        create_schema, create_table = database.create_commands(SECTOR_DAILY)
     assert create_schema == "CREATE SCHEMA IF NOT EXISTS analytics"
     assert "sector VARCHAR(50) NOT NULL" in create_table
     assert "UNIQUE (trade_date, sector)" in create_table

@@ -8,6 +8,7 @@ import pytest
 from closebell.analytics import market as studies
 from closebell.catalog import QUERIES
 from closebell.plain_sql import statement
+from tests.builders import settings
 from tests.compare import assert_matches_sql, run_sql
 
 
@@ -60,8 +61,5 @@ def test_active_tickers_hold_for_large_counts_and_for_none(spark):
 
 
 def test_exponential_averages_carry_over_between_batches(spark, odd):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    try:
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         assert_matches_sql(QUERIES["exponential_averages"](spark, odd), "exponential_averages", odd)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

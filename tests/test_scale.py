@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from closebell.catalog import QUERIES
 from closebell.operators import graphs
-from closebell.operators.slices import number_within, over_trailing_rows
+from closebell.operators.skew import look_up, number_within, over_trailing_rows
 from closebell.sources.scratch import scratch_folder
-from tests.builders import tuples
+from tests.builders import settings, tuples
 
 
 def plan_of(rows, capsys) -> str:
@@ -51,6 +51,23 @@ def test_sliced_numbering_equals_whole_numbering(skewed, tiny_groups):
     assert tuples(number_within(skewed, ["key"], ["step", "id"])) == tuples(whole)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_before_grouping_by_it(spark, capsys, how):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
+    table = spark.range(0, 30_000, 20).selectExpr("int(id) AS key")
+    too_large_to_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, too_large_to_broadcast):
+        totals = look_up(rows, table, ["key"], how).groupBy("key").sum("id")
+        found = sorted(totals.collect())
+    assert "skew=true" in plan_of(totals, capsys)
+    assert found == sorted(rows.join(table, "key", how).groupBy("key").sum("id").collect())
+
+
 def test_a_long_chain_takes_few_passes(spark):
     chain = spark.range(100).selectExpr("id AS node", "id + 1 AS target")
     ring = spark.range(1000, 1008).selectExpr("id", "1000 + (id + 1) % 8")
@@ -100,11 +117,8 @@ def test_deliveries_are_reduced_before_they_are_shuffled(spark, market, capsys):
 
 def test_the_company_list_is_broadcast_only_while_it_is_small(spark, market, capsys):
     assert "BroadcastHashJoin" in plan_of(QUERIES["company_daily"](spark, market), capsys)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
-    try:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
         plan = plan_of(QUERIES["company_daily"](spark, market), capsys)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Broadcast" not in plan and count_nodes(plan, "Exchange") == 2
 
 

@@ -25,6 +25,7 @@ from tests.builders import (
     delivery,
     frame,
     line,
+    settings,
     stop_at_call,
     tuples,
     write_snapshot,
@@ -71,11 +72,8 @@ def test_a_folder_gives_the_same_rows_in_the_same_order_as_tables_of_lines(spark
         return typed, tuples(audits.snapshot_catalog(source).drop("file_id"))
 
     expected = contents(Inputs(spark, data_dir).snapshots())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
         assert contents(raw) == expected
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_every_part_of_a_snapshot_is_bound_by_its_own_header(tmp_path, raw):
