@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.matrices import as_matrix, as_vectors, least_connected
 from closebell.operators.graphs import connected_components
+from closebell.operators.skew import look_up
 from closebell.operators.vectors import (
     BLOCK_ROWS,
     ReturnVectors,
@@ -40,8 +41,7 @@ def comovement_groups(
         linked = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T >= min_correlation
         both = np.concatenate([left["name"].to_numpy(), right["name"].to_numpy()])
         names, node = np.unique(both, return_inverse=True)
-        in_left, in_right = np.nonzero(linked)
-        root = least_connected(len(names), node[in_left], node[len(left) + in_right])
+        root = least_connected(node[: len(left)], node[len(left) :], linked)
         joined = root != np.arange(len(names))
         ends = {"low": names[root[joined]], "high": names[joined]}
         return pa.table({end: pa.array(tickers, pa.string()) for end, tickers in ends.items()})
@@ -55,11 +55,11 @@ def comovement_groups(
     )
     roots = connected_components(links).toDF("ticker", "group_ticker")
     followers = roots.groupBy("group_ticker").count()
-    return (
-        listed.join(roots, "ticker", "left")
-        .withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
-        .join(followers, "group_ticker", "left")
-        .select("ticker", "sector", "group_ticker", (F.zeroifnull("count") + 1).alias("group_size"))
+    grouped = listed.join(roots, "ticker", "left").withColumn(
+        "group_ticker", F.coalesce("group_ticker", "ticker")
+    )
+    return look_up(grouped, followers, ["group_ticker"], "left").select(
+        "ticker", "sector", "group_ticker", (F.zeroifnull("count") + 1).alias("group_size")
     )
 
 

@@ -44,7 +44,7 @@ OPTIONS = {
     "--period": {"choices": ["day", "week", "month"], "help": "how new dated tables are split"},
     "--date": {**DATE, "default": dt.date.today(), "help": "the run date (default: today)"},
     "--as-of": {**DATE, "help": "report as of this date rather than the latest"},
-    "--since": {**DATE, "required": True, "help": "first ingest date of the new raw rows"},
+    "--since": {**DATE, "required": True, "help": "first date of loading, or of a fetched fix"},
     "--month": {**DATE, "action": "append", "help": "first day of a month to write (default: all)"},
     "--stage": {"choices": STAGES, "action": "append", "help": "run only this stage"},
     "--ticker": {"help": "the company whose trend is reported; :ticker in SQL"},
@@ -264,7 +264,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it found nothing to work on."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "report", None) == "company_trend" and not options.ticker:
+        parser.error("company_trend needs --ticker")
     if options.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:27}{query.__doc__}")

@@ -42,6 +42,6 @@ def format_number(value: Column) -> Column:
     return F.when(has_exponent, expanded).otherwise(text)
 
 
-def format_decimal(value: Column) -> Column:
-    """Spell a decimal with places, without an exponent or trailing zeros."""
-    return F.rtrim(F.rtrim(value.try_cast("string"), F.lit("0")), F.lit("."))
+def format_decimal(name: str) -> Column:
+    """Spell a decimal column that has places, without an exponent or trailing zeros."""
+    return F.expr(f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM TRY_CAST({name} AS string)))")

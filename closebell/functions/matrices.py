@@ -37,12 +37,18 @@ def best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
     return np.repeat(np.arange(len(scores)), count), columns.ravel()
 
 
-def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each node, the least node that the edges ``left[i]``-``right[i]`` connect it with."""
-    root = np.arange(node_count)
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+def least_connected(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each node number, the least node connected with it.
+
+    ``linked[i, j]`` says whether nodes ``left[i]`` and ``right[j]`` have an edge. Each pass uses
+    one edge per node, so a matrix full of edges costs no more than a sparse one.
+    """
+    root = np.arange(max(left.max(), right.max()) + 1)
+    while (between := linked & (root[left][:, None] != root[right])).any():
+        rows, columns = between.any(axis=1), between.any(axis=0)
+        partners = right[between.argmax(axis=1)[rows]], left[between.argmax(axis=0)[columns]]
+        starts, ends = root[np.r_[left[rows], right[columns]]], root[np.r_[partners]]
+        np.minimum.at(root, np.maximum(starts, ends), np.minimum(starts, ends))
         while (root[root] != root).any():
             root = root[root]
     return root

@@ -11,7 +11,7 @@ from itertools import chain, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.matrices import as_vectors, blocks_of, unit_rows
@@ -137,8 +137,15 @@ def compare_in_tiles(
     tiled = seeking.unionByName(sought, allowMissingColumns=True)
     if seekers is candidates:
         tiled = tiled.where(F.col("seeker_tile") <= F.col("candidate_tile"))
-    by_task = tiled.groupBy("cell", "seeker_tile", "candidate_tile")
-    return by_task.applyInArrow(compare_sides, schema)
+    # A meeting is much work for its bytes, so Spark mustn't gather meetings by their size.
+    meeting = ["cell", "seeker_tile", "candidate_tile"]
+    spread = tiled.repartition(_task_count(seekers.sparkSession), *meeting)
+    return spread.groupBy(meeting).applyInArrow(compare_sides, schema)
+
+
+def _task_count(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism)
 
 
 def _block_rows(width: int, most: int) -> int:

@@ -47,13 +47,20 @@ def rebuild_sector_daily(warehouse: Warehouse) -> int:
 
 
 def repair_sector_daily(warehouse: Warehouse) -> DataFrame:
-    """Correct the stale sector-days, which keep their ids, and return their old and new values."""
+    """Correct the stale sector-days, which keep their ids, and return their old and new values.
+
+    A sector-day whose companies have all gone is removed. Missing ones are left to a refresh.
+    """
     sectors = warehouse.table(SECTOR_DAILY)
     right = sector_days(warehouse.table(COMPANY_DAILY).read())
     changes = changes_between(sectors.read(), right, SECTOR_KEY, SECTOR_METRICS)
-    stale = materialize(changes.where(F.col("change_kind") == "updated"), "stale-sector-days")
-    corrected = {name: F.col(f"new.{name}") for name in SECTOR_METRICS}
-    merge_into(sectors, stale.select(*SECTOR_KEY, "old.*", "new").withColumns(corrected))
+    stale = materialize(changes.where(F.isnotnull("old")), "stale-sector-days")
+    corrected = (
+        stale.where(F.isnotnull("new"))
+        .select(*SECTOR_KEY, "old.*", "new")
+        .withColumns({name: F.col(f"new.{name}") for name in SECTOR_METRICS})
+    )
+    merge_into(sectors, corrected, stale.select(SECTOR_KEY))
     return stale.select(*SECTOR_KEY, *old_and_new(*SECTOR_METRICS)).withColumnsRenamed(
         {f"{side}_avg_daily_return_pct": f"{side}_avg_return_pct" for side in ("old", "new")}
     )

@@ -65,7 +65,7 @@ def clean_snapshot(
             .agg(F.count(F.lit(1)).alias("line_count"))
         )
         rows = clean_rows(kept_lines(classified), in_order=True).select(*CLEAN_COLUMNS)
-        spelled = rows.withColumns({name: format_decimal(F.col(name)) for name in INDICATORS})
+        spelled = rows.withColumns({name: format_decimal(name) for name in INDICATORS})
         saved = clean.write(name, spelled, {"unmapped_tickers": unmapped})
     log.info("%s: %d rows saved; dropped %s", name, saved, dropped)
     return Cleaned(name, saved, dropped)

@@ -53,6 +53,7 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_an_unknown_query_is_a_usage_error():
+@pytest.mark.parametrize("call", ["query weather --data d", "report company_trend --warehouse w"])
+def test_a_wrong_or_incomplete_call_is_a_usage_error(call):
     with pytest.raises(SystemExit, match="2"):
-        main(["query", "weather", "--data", "anywhere"])
+        main(call.split())

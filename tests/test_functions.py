@@ -64,8 +64,8 @@ def test_formatted_doubles_are_plain_and_lose_nothing(spark, values):
 
 def test_formatted_decimals_are_plain_and_short(spark):
     texts = ["0", "100", "-0.0000000001", "5.125"]
-    value = F.col("x").cast("decimal(38,18)")
-    assert evaluate(spark, cells.format_decimal(value), x=texts) == texts
+    values = pa.array(map(Decimal, texts), pa.decimal128(38, 18))
+    assert evaluate(spark, cells.format_decimal("x"), x=values) == texts
 
 
 def test_only_plain_numbers_are_read(spark):

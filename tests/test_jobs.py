@@ -94,6 +94,11 @@ def test_a_late_company_leaves_a_sector_day_stale_until_it_is_repaired(warehouse
     assert sectors(*SECTOR_DAILY.data_columns) == tuples(right)
     assert aggregate.repair_sector_daily(warehouse).isEmpty()
 
+    table = warehouse.table(COMPANY_DAILY)
+    table.replace(table.read().where("ticker = 'AAA'"))
+    aggregate.repair_sector_daily(warehouse)
+    assert sectors("trade_date", "company_count") == [(day(1), 1), (day(2), 1)]
+
 
 def test_a_refresh_with_one_bad_row_stores_nothing(spark, companies, warehouse):
     prices = frame(spark, "daily_prices", series("AAA", [1]) + series("CCC", [1]))
