@@ -9,6 +9,7 @@ from closebell.models.forecasts import DirectionForecaster, VarianceForecaster,
 from closebell.sources.inputs import Inputs
 from closebell.sources.tables import Warehouse
 
+# By default, forecasts are trained before this date and tested from it on.
 TRAIN_BEFORE = dt.date(2025, 1, 1)
 
 

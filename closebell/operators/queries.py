@@ -9,6 +9,7 @@ from closebell.operators import cleaning, feed, indicators, sectors, selection
 from closebell.schemas import BAR_KEY, BAR_VALUES, INDICATORS, RAW_PRICES
 from closebell.sources.inputs import Inputs
 
+# The run date that is used when none is given.
 RUN_DATE = dt.date(2025, 3, 13)
 
 

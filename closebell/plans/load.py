@@ -66,10 +66,12 @@ def load_raw_all_or_nothing(raw: SnapshotSource, warehouse: Warehouse) -> dict[s
     """Catch the raw table up on all snapshots, refusing every file that holds a bad row.
 
     Returns the reason for each refused file, by name. Accepted files go in as one batch in which
-    the earliest file wins, which stores the same rows as loading them in turn.
+    the earliest file wins, which stores the same rows as loading them in turn. A later run skips
+    them, and looks again at those refused.
     """
     table = warehouse.table(TRACED_RAW_PRICES)
-    files = raw.pending()
+    loaded = table.marks.get("accepted", [])
+    files = raw.pending(loaded)
     verdicts = count_violations(raw.rows(files), table.spec, ["file_name"])
     refused = {
         verdict.file_name: describe_violations(verdict.asDict())
@@ -77,10 +79,13 @@ def load_raw_all_or_nothing(raw: SnapshotSource, warehouse: Warehouse) -> dict[s
     }
     for name, reason in sorted(refused.items()):
         log.warning("%s is refused (%s)", name, reason)
-    accepted = raw.rows([file for file in files if file.file_name not in refused])
+    accepted = [file for file in files if file.file_name not in refused]
+    if not accepted:
+        return refused
+    marks = {"accepted": [*loaded, *map(edition, accepted)]}
     touched = F.collect_set(table.partition_label())
-    with staged(accepted.drop("line_text"), touched) as (rows, (partitions,)):
-        inserted = insert_if_absent(table, rows, ARRIVAL_ORDER, partitions)
+    with staged(raw.rows(accepted).drop("line_text"), touched) as (rows, (partitions,)):
+        inserted = insert_if_absent(table, rows, ARRIVAL_ORDER, partitions, marks)
     log.info("%s: %d rows inserted", table.spec.name, inserted)
     return refused
 

@@ -30,6 +30,7 @@ from closebell.sources.scratch import materialize, scratch_folder, staged
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.tables import Warehouse
 
+# By default, rows ingested from this date on count as late.
 CUTOFF = dt.date(2025, 2, 15)
 
 

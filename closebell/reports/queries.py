@@ -10,6 +10,7 @@ from closebell.operators.sectors import sector_days
 from closebell.reports import daily, details, history
 from closebell.sources.inputs import Inputs
 
+# The company whose trend is shown when none is named.
 TREND_TICKER = "ZRKV.XQ"
 
 

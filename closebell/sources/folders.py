@@ -1,9 +1,11 @@
 """Folder listings, renames and small text files on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -12,10 +14,9 @@ GLOB_CHARACTERS = "\\{}[]*?"
 
 @dataclass(frozen=True)
 class Entry:
-    """One file or folder in a listing."""
+    """A file or folder, named relative to the :class:`Folder` that listed it."""
 
     name: str
-    path: str
     is_folder: bool
     size: int
     modified_ms: int
@@ -47,31 +48,32 @@ class Folder:
         """The full path of ``name``."""
         return f"{self.location}/{name}" if name else self.location
 
-    def uri(self, entry: Entry) -> str:
-        """A listed file's path as Spark's ``_metadata.file_path`` column spells it."""
-        qualified = self._files.makeQualified(self._path_type(entry.path))
-        return self._path_type(qualified.toString()).toUri().toString()
+    def depth(self) -> int:
+        """The number of names in this folder's absolute path."""
+        return self._files.makeQualified(self._locate("")).depth()
 
     def exists(self, name: str = "") -> bool:
         """Whether ``name`` is a file or a folder."""
         return self._files.exists(self._locate(name))
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """List a folder by name, without the ``_`` and ``.`` entries that Spark ignores too."""
-        return [
-            Entry(
-                child,
-                self.path(f"{name}/{child}" if name else child),
-                status.isDirectory(),
-                status.getLen(),
-                status.getModificationTime(),
-            )
-            for child, status in self._visible(name).items()
-        ]
+    def entry(self, name: str) -> Entry:
+        """Describe a file or folder that exists."""
+        return _entry(name, self._files.getFileStatus(self._locate(name)))
+
+    def entries(self, name: str = "") -> Iterator[Entry]:
+        """List a folder, in no order, without the ``_`` and ``.`` entries that Spark ignores."""
+        for status in self._files.listStatus(self._locate(name)) if self.exists(name) else []:
+            child = status.getPath().getName()
+            if not child.startswith(("_", ".")):
+                yield _entry(f"{name}/{child}" if name else child, status)
 
     def names(self, name: str = "") -> list[str]:
-        """Only the names of :meth:`entries`."""
-        return list(self._visible(name))
+        """The bare names of :meth:`entries`, in order."""
+        return sorted(entry.name.rpartition("/")[2] for entry in self.entries(name))
+
+    def file_count(self, name: str) -> int:
+        """The number of files at or under ``name``."""
+        return self._files.getContentSummary(self._locate(name)).getFileCount()
 
     def read_lines(self, name: str, limit: int | None = None) -> list[str]:
         """The lines of a small file, or the first ``limit`` lines of any file."""
@@ -110,14 +112,9 @@ class Folder:
             self._rename(name, f"_replaced/{uuid.uuid4().hex}/{name}")
         self._rename(draft, name)
 
-    def _locate(self, name: str):
+    def _locate(self, name: str) -> JavaObject:
         return self._path_type(self.path(name))
 
-    def _visible(self, name: str) -> dict:
-        statuses = self._files.listStatus(self._locate(name)) if self.exists(name) else []
-        by_name = {status.getPath().getName(): status for status in statuses}
-        return {child: by_name[child] for child in sorted(by_name) if child[0] not in "_."}
-
     def _rename(self, source: str, target: str) -> None:
         if self.exists(target):
             raise FileExistsError(self.path(target))
@@ -125,3 +122,7 @@ class Folder:
         if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"Could not rename {self.path(source)} to {self.path(target)}")
         self._drafts.discard(source)
+
+
+def _entry(name: str, status: JavaObject) -> Entry:
+    return Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())

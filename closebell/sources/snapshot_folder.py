@@ -1,17 +1,22 @@
 """Folders of CSV snapshots. A snapshot is one file, or a folder of part files as Spark writes."""
 
 import csv
-import datetime as dt
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.cells import format_date, format_number
-from closebell.schemas import CORPORATE_ACTIONS, PRICES_CENTS, RAW_HEADINGS, ddl, quoted
+from closebell.schemas import (
+    CORPORATE_ACTIONS,
+    PRICES_CENTS,
+    RAW_HEADINGS,
+    SNAPSHOT_FILES,
+    ddl,
+    quoted,
+)
 from closebell.sources.folders import Entry, Folder, file_stream, literal_path
 from closebell.sources.snapshots import FILE_COLUMNS, SUFFIX, SnapshotSource, header_layout
 
@@ -30,9 +35,7 @@ CSV_READ_OPTIONS = {
     "enforceSchema": False,
 }
 
-LISTING = {"file_id": "bigint", "file_name": "string", "modified_at": "timestamp_ntz"}
-PARTS = {**LISTING, "part_path": "string", "part_offset": "bigint"}
-EPOCH = dt.datetime(1970, 1, 1)
+SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 MAX_BROADCAST_PARTS = 200_000
 
 
@@ -45,15 +48,6 @@ def with_raw_headings(bars: DataFrame, leading: Sequence[str] = ()) -> DataFrame
     return bars.select(*leading, *(cell.alias(RAW_HEADINGS[name]) for name, cell in cells.items()))
 
 
-def text_with_origin(text: DataFrame) -> DataFrame:
-    """Name the lines of a text scan, batch or streaming, and tag each with where it was read."""
-    return text.select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("part_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
-
-
 class SnapshotFolder(SnapshotSource):
     """A folder of snapshots: lists them, reads them and publishes new ones."""
 
@@ -62,21 +56,24 @@ class SnapshotFolder(SnapshotSource):
         self.folder = Folder(spark, location)
 
     def listing(self) -> DataFrame:
-        files = [self._describe(entry, self._parts(entry)) for entry in self.folder.entries()]
-        return self._frame(files, LISTING)
+        return self._listing_of(list(self.folder.entries()))
 
     def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        parts = self._part_listing(file_ids)
-        paths = [literal_path(part["path"]) for part in parts]
-        return self._number_lines(text_with_origin(self.spark.read.text(paths)), parts)
+        wanted = [
+            entry
+            for entry in self.folder.entries()
+            if file_ids is None or _file_id(entry.name) in file_ids
+        ]
+        text = self.spark.read.text(self._paths(wanted))
+        return self._number_lines(_with_origin(text), wanted)
 
     def lines_of(self, arrived: DataFrame) -> DataFrame:
-        return self._number_lines(arrived, self._part_listing(None))
+        return self._number_lines(arrived, list(self.folder.entries()))
 
     def text_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The text of snapshots as they are moved into the folder, oldest first."""
         reader = file_stream(self.spark, files_per_batch).option("recursiveFileLookup", True)
-        return text_with_origin(reader.text(f"{literal_path(self.folder.location)}/[!_.]*{SUFFIX}"))
+        return _with_origin(reader.text(f"{literal_path(self.folder.location)}/[!_.]*{SUFFIX}"))
 
     def read_csv(self, name: str | None, columns: Mapping[str, str]) -> DataFrame:
         """Read a quoted CSV snapshot, binding ``columns`` (types by heading) by name.
@@ -85,10 +82,10 @@ class SnapshotFolder(SnapshotSource):
         has no rows. All parts must share one header.
         """
         named = [entry for entry in self.folder.entries() if entry.name == name]
-        parts = [part for entry in named for part in self._parts(entry) if part.size]
-        headings = self._headings(parts[0]) if parts else list(columns)
+        filled = next((part for entry in named for part in self._parts(entry) if part.size), None)
+        headings = self._headings(filled) if filled else list(columns)
         reader = self.spark.read.schema(ddl(dict.fromkeys(headings, "string")))
-        cells = reader.options(**CSV_READ_OPTIONS).csv([literal_path(part.path) for part in parts])
+        cells = reader.options(**CSV_READ_OPTIONS).csv(self._paths(named))
         absent = {heading: F.lit(None) for heading in columns if heading not in headings}
         return cells.withColumns(absent).select(
             *(F.col(quoted(heading)).try_cast(kind) for heading, kind in columns.items())
@@ -120,65 +117,88 @@ class SnapshotFolder(SnapshotSource):
         self.folder.publish(draft, name)
         return row_count
 
-    def _parts(self, entry: Entry) -> list[Entry]:
-        if not entry.is_folder:
-            return [entry]
-        return [part for part in self.folder.entries(entry.name) if not part.is_folder]
+    def _paths(self, snapshots: Iterable[Entry]) -> list[str]:
+        return [literal_path(self.folder.path(entry.name)) for entry in snapshots]
+
+    def _parts(self, snapshot: Entry) -> Iterable[Entry]:
+        if not snapshot.is_folder:
+            return [snapshot]
+        return (part for part in self.folder.entries(snapshot.name) if not part.is_folder)
 
     def _headings(self, part: Entry) -> list[str]:
-        name = part.path.removeprefix(f"{self.folder.location}/")
-        header = self.folder.read_lines(name, limit=1)[0].removeprefix("\ufeff")
+        header = self.folder.read_lines(part.name, limit=1)[0].removeprefix("\ufeff")
         return next(csv.reader([header]))
 
-    def _part_listing(self, file_ids: Collection[int] | None) -> list[dict]:
-        listing = []
-        for entry in self.folder.entries():
-            if file_ids is None or _file_id(entry.name) in file_ids:
-                parts = self._parts(entry)
-                file = self._describe(entry, parts)
-                offsets = accumulate((part.size for part in parts), initial=0)
-                listing += [
-                    dict(file, path=part.path, part_path=self.folder.uri(part), part_offset=offset)
-                    for part, offset in zip(parts, offsets)
-                ]
-        return listing
-
-    def _number_lines(self, text: DataFrame, parts: list[dict]) -> DataFrame:
-        """Give each line its file, its header's layout and its place.
+    def _modified_ms(self, snapshot: Entry) -> int:
+        """When a snapshot was finished. Object stores keep no time for a folder itself."""
+        marker = f"{snapshot.name}/_SUCCESS"
+        if snapshot.is_folder and self.folder.exists(marker):
+            return self.folder.entry(marker).modified_ms
+        times = (part.modified_ms for part in self._parts(snapshot))
+        return max(times, default=snapshot.modified_ms)
+
+    def _listing_of(self, snapshots: Sequence[Entry]) -> DataFrame:
+        columns = [
+            pa.array([_file_id(entry.name) for entry in snapshots], pa.int64()),
+            pa.array([entry.name for entry in snapshots], pa.string()),
+            pa.array(map(self._modified_ms, snapshots), pa.timestamp("ms")),
+        ]
+        schema = ddl({name: SNAPSHOT_FILES[name] for name in FILE_COLUMNS})
+        return self.spark.createDataFrame(pa.table(columns, FILE_COLUMNS), schema)
+
+    def _number_lines(self, text: DataFrame, snapshots: Sequence[Entry]) -> DataFrame:
+        """Give each line of these snapshots its file, its header's layout and its place.
 
         Lines are numbered within each block that Spark reads, so no task handles a whole file.
-        A block has fewer lines than bytes, so adding its byte offset keeps the file's order.
+        A block has fewer lines than bytes, so adding the bytes before it keeps the lines' order.
         """
-        in_block = Window.partitionBy("part_path", "block_start").orderBy("read_order")
-        numbered = text.withColumn("read_order", F.monotonically_increasing_id()).withColumn(
-            "line_no", F.row_number().over(in_block)
-        )
-        is_header = (F.col("block_start") == 0) & (F.col("line_no") == 1)
-        layouts = (
-            numbered.where(is_header)
-            .select("part_path", header_layout(F.col("line_text")).alias("layout"))
-            .join(self._frame(parts, PARTS), "part_path")
-        )
-        are_few = len(parts) <= MAX_BROADCAST_PARTS
-        line_id = F.col("part_offset") + F.col("block_start") + F.col("line_no")
+        in_first_block = F.col("block_start") == 0
+        is_header = in_first_block & (F.col("line_no") == 1)
+        headers = _numbered_in_block(text.where(in_first_block)).where(is_header)
+        parts = self._describe_parts(headers, snapshots)
+        if sum(self.folder.file_count(entry.name) for entry in snapshots) <= MAX_BROADCAST_PARTS:
+            parts = F.broadcast(parts)
+        line_id = F.col("part_start") + F.col("block_start") + F.col("line_no")
         return (
-            numbered.where(~is_header)
-            .join(F.broadcast(layouts) if are_few else layouts, "part_path")
+            _numbered_in_block(text)
+            .where(~is_header)
+            .join(parts, "part_path")
             .select(*FILE_COLUMNS, line_id.alias("line_id"), "line_text", "layout")
         )
 
-    def _frame(self, records: list[dict], columns: Mapping[str, str]) -> DataFrame:
-        table = pa.table({name: [record[name] for record in records] for name in columns})
-        return self.spark.createDataFrame(table, ddl(columns))
-
-    @staticmethod
-    def _describe(entry: Entry, parts: list[Entry]) -> dict:
-        modified_ms = max((part.modified_ms for part in parts), default=entry.modified_ms)
-        return {
-            "file_id": _file_id(entry.name),
-            "file_name": entry.name,
-            "modified_at": EPOCH + dt.timedelta(milliseconds=modified_ms),
-        }
+    def _describe_parts(self, headers: DataFrame, snapshots: Sequence[Entry]) -> DataFrame:
+        """From each part's first line: its snapshot, its layout and the bytes of earlier parts."""
+        absolute = F.regexp_replace("part_path", SCHEME_AND_HOST, "")
+        encoded = F.split_part(absolute, F.lit("/"), F.lit(self.folder.depth() + 2))
+        # A plus sign in a path is itself, and not a space as in a web form.
+        file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        bytes_through = F.sum("part_size").over(Window.partitionBy("file_id").orderBy("part_path"))
+        return (
+            headers.withColumn("file_name", file_name)
+            .join(self._listing_of(snapshots), "file_name")
+            .select(
+                *FILE_COLUMNS,
+                "part_path",
+                (bytes_through - F.col("part_size")).alias("part_start"),
+                header_layout(F.col("line_text")).alias("layout"),
+            )
+        )
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Name the lines of a text scan, batch or streaming, and tag each with where it was read."""
+    return text.select(
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("part_path"),
+        F.col("_metadata.file_size").alias("part_size"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def _numbered_in_block(text: DataFrame) -> DataFrame:
+    in_block = Window.partitionBy("part_path", "block_start").orderBy("read_order")
+    as_read = text.withColumn("read_order", F.monotonically_increasing_id())
+    return as_read.withColumn("line_no", F.row_number().over(in_block))
 
 
 def _file_id(name: str) -> int:

@@ -16,6 +16,7 @@ from closebell.quality import snapshots as audits
 from closebell.schemas import BAR_KEY, BAR_VALUES, COMPANY_DAILY, RAW_PRICES
 from closebell.sources.inputs import Inputs
 from closebell.sources.snapshot_folder import SnapshotFolder
+from closebell.sources.snapshots import ARRIVAL_ORDER
 from closebell.sources.tables import Table
 from tests import odd_market
 from tests.builders import (
@@ -77,13 +78,14 @@ def test_a_folder_gives_the_same_rows_in_the_same_order_as_tables_of_lines(spark
 
 
 def test_every_part_of_a_snapshot_is_bound_by_its_own_header(tmp_path, raw):
-    snapshot = tmp_path / "raw" / "prices_100% [odd] é.csv"
+    snapshot = tmp_path / "raw" / "prices_100% [a+b] é.csv"
     write_snapshot(snapshot / "a", [line("AAA", day(1), 5)], 1)
     write_snapshot(snapshot / "b", ["7,BBB,1200.0"], 1, "\ufeffClose,ticker,Volume")
     (snapshot / "c").touch()
     write_snapshot(snapshot / "_SUCCESS", ["not data"], 1)
-    rows = raw.rows().orderBy("line_id").select("ticker", "close_cents", "volume", "dividends")
-    assert list(map(tuple, rows.collect())) == [("AAA", 5, 100, 0), ("BBB", 7, 1200, 0)]
+    write_snapshot(tmp_path / "raw" / "single.csv", [line("CCC", day(1), 9)], 2)
+    rows = raw.rows().orderBy(ARRIVAL_ORDER).select("ticker", "close_cents", "volume", "dividends")
+    assert rows.collect() == [("AAA", 5, 100, 0), ("BBB", 7, 1200, 0), ("CCC", 9, 100, 0)]
 
 
 def test_the_newest_snapshot_is_the_one_modified_last(tmp_path, raw):
