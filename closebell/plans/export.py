@@ -25,9 +25,10 @@ def load_database(rows: DataFrame, database: Database, spec: TableSpec) -> int:
     part of the batch; a rerun then inserts exactly the rest.
     """
     database.create(spec)
-    missing = absent_from(rows, database.read(spec), spec.key) if spec.key else rows
+    if spec.key:
+        rows = absent_from(rows, database.read(spec), spec.key)
     # Settled before the first insert, so the table isn't read while it is being written.
-    with whole_or_refused(missing, spec) as (batch, inserted):
+    with whole_or_refused(rows, spec) as (batch, inserted):
         if inserted:
             database.append(spec, batch)
     log.info("%s: %d rows inserted in the database", spec.name, inserted)

@@ -5,7 +5,6 @@ settings, and the database's JDBC jar must be on Spark's class path. Without a U
 runs in one process uses the embedded Derby that ships with Spark, which no other process sees.
 """
 
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 
@@ -15,11 +14,12 @@ from pyspark.sql import functions as F
 
 from closebell.schemas import TableSpec
 from closebell.session import is_single_process
+from closebell.sources.scratch import temporary_folder
 
 SETTINGS_PREFIX = "spark.closebell.jdbc."
 SETTING_NAMES = ("url", "user", "password")
 PAGE_ROWS = 1000
-DEFAULT_CONNECTIONS = 8
+DEFAULT_CONNECTIONS = 4
 
 
 class Database:
@@ -110,10 +110,15 @@ class Database:
 
 
 class EmbeddedDatabase(Database):
-    """A new Derby database in this process's memory, for trial runs and tests."""
+    """A new Derby database inside this process, for trial runs and tests.
 
-    def __init__(self, spark: SparkSession):
-        self._address = f"jdbc:derby:memory:closebell_{uuid.uuid4().hex}"
+    It is kept in ``folder`` if that is on a local disk, and otherwise in memory.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        scheme, _, path = folder.rpartition(":")
+        self._on_disk = scheme in ("", "file")
+        self._address = f"jdbc:derby:{'directory' if self._on_disk else 'memory'}:{path}"
         super().__init__(spark, self._address)
         # Derby otherwise leaves a log file in the working directory. Errors are still raised.
         spark.sparkContext._jvm.java.lang.System.setProperty(
@@ -122,9 +127,9 @@ class EmbeddedDatabase(Database):
         self._connect(f"{self._address};create=true").close()
 
     def close(self) -> None:
-        """Free the database's memory. Derby reports success by raising."""
+        """Release the database's files or memory. Derby reports success by raising."""
         with suppress(Py4JJavaError):
-            self._connect(f"{self._address};drop=true")
+            self._connect(f"{self._address};{'shutdown' if self._on_disk else 'drop'}=true")
 
     def create_commands(self, spec: TableSpec) -> list[str]:
         # Derby ignores trailing spaces when it compares text, so the key includes its length.
@@ -148,8 +153,8 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
         yield Database.from_settings(spark)
     else:
-        with closing(EmbeddedDatabase(spark)) as database:
-            yield database
+        with temporary_folder(spark) as folder, closing(EmbeddedDatabase(spark, folder)) as opened:
+            yield opened
 
 
 def _date_first(spec: TableSpec) -> list[str]:

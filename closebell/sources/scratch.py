@@ -22,6 +22,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """As :func:`scratch_folder`, but removed again when the block ends."""
+    scratch = Folder(spark, _scratch_root(spark))
+    draft = scratch.draft("temporary")
+    try:
+        yield scratch.path(draft)
+    finally:
+        scratch.discard(draft)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """A written copy of ``rows``, kept because a result is computed from it later."""
     return _copy(rows, scratch_folder(rows.sparkSession, purpose))[0]
@@ -39,12 +50,8 @@ def materialize_counting(
 @contextmanager
 def staged(rows: DataFrame, *totals: Column) -> Iterator[tuple[DataFrame, list[Any]]]:
     """A written copy of ``rows`` that lasts for one block, and aggregates taken while writing."""
-    scratch = Folder(rows.sparkSession, _scratch_root(rows.sparkSession))
-    draft = scratch.draft("staged")
-    try:
-        yield _copy(rows, scratch.path(draft), *totals)
-    finally:
-        scratch.discard(draft)
+    with temporary_folder(rows.sparkSession) as location:
+        yield _copy(rows, location, *totals)
 
 
 def _copy(rows: DataFrame, location: str, *totals: Column) -> tuple[DataFrame, list[Any]]:
