@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_matrix, as_vectors, best_per_row, unit_rows
+from closebell.functions.matrices import as_matrix, as_vectors, best_per_row, in_blocks, unit_rows
 from closebell.operators.selection import first_per_key
 from closebell.operators.vectors import (
     BLOCK_ROWS,
@@ -100,7 +100,7 @@ def _with_nearest_cells(named: DataFrame, centres: np.ndarray, count: int) -> Da
     """Add ``cells``: the ``count`` nearest centres' numbers, nearest first."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches, BLOCK_ROWS):
             nearest = np.argsort(-(as_matrix(batch["vector"]) @ centres.T), axis=1, kind="stable")
             yield batch.append_column("cells", as_vectors(nearest[:, :count]))
 
@@ -132,7 +132,7 @@ def _cells_to_search(named: DataFrame, centres: np.ndarray, search: PeerSearch)
     cell_ranks = np.argsort(np.argsort(-(pilot_vectors @ centres.T), axis=1), axis=1) + 1
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches, BLOCK_ROWS):
             matrix = as_matrix(batch["vector"])
             correlations, homes = pilot_vectors @ matrix.T, (matrix @ centres.T).argmax(axis=1)
             rows, columns = best_per_row(correlations, PILOT_NEIGHBOURS)

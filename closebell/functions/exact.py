@@ -1,7 +1,7 @@
 """Exact arithmetic on money and percentages.
 
-Doubles misplace values that lie exactly on a half, and Spark's decimal ``avg`` rounds once
-before the caller rounds again. So decimals are turned into whole numbers of their last place
+Doubles misplace values that lie exactly on a half, and Spark's decimal ``avg`` is already
+rounded before the caller sees it. So decimals are turned into whole numbers of their last place
 ("units"), divided once, and rounded halves away from zero. Results don't depend on partitioning.
 """
 

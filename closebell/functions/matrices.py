@@ -1,12 +1,15 @@
 """Small NumPy helpers for tasks that work on batches of equally long vectors."""
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+Rows = pa.Table | pa.RecordBatch
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of vectors as a matrix with one row each."""
@@ -19,9 +22,11 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def blocks_of(rows: pa.Table | pa.RecordBatch, size: int) -> list[pa.Table | pa.RecordBatch]:
-    """Consecutive slices of at most ``size`` rows."""
-    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+def in_blocks(batches: Iterable[Rows], size: int) -> Iterator[Rows]:
+    """Cut Arrow batches or tables into consecutive slices of at most ``size`` rows."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -1,36 +1,28 @@
-"""Groupings learned from prices: tickers' trading styles and sectors, and the market's regimes."""
+"""Groupings learned from prices: tickers' trading styles, and the sectors they move with."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.matrices import as_matrix
 from closebell.models.store import ModelStore
-from closebell.operators.returns import (
-    MIN_RETURNS,
-    log_volume,
-    plausible_returns,
-    with_plausible_return,
-)
+from closebell.operators.returns import MIN_RETURNS, log_volume, plausible_returns
 from closebell.operators.selection import first_per_key
 from closebell.operators.vectors import BLOCK_ROWS, compare_in_tiles, return_vectors, sum_vectors
-from closebell.sources.scratch import materialize, materialize_counting
+from closebell.session import side_by_side
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
 STYLE_FEATURES = ("volatility", "log_volume", "log_price")
 STYLE_COUNT = 4
-# K-means can settle badly. It starts afresh while over this share of the spread is unexplained.
-MAX_UNEXPLAINED_SHARE = 0.45
-MAX_STARTS = 5
-
-REGIME_FEATURES = ("recent_move", "recent_dispersion", "recent_volume")
-REGIME_SMOOTHING_SESSIONS = 5
-MIN_REGIME_SESSIONS = 10
+# K-means can settle badly, so the best of several starts is kept.
+STARTS = 3
 
 
 def ticker_clusters(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -47,16 +39,13 @@ def ticker_clusters(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
         .where(F.col("returns") >= MIN_RETURNS)
         .drop("returns")
     )
-    profiles, ticker_count = materialize_counting(profiles, "ticker-profiles")
-    points, dimensions = _standardised(profiles, STYLE_FEATURES)
+    profiles = materialize(profiles, "ticker-profiles")
+    points = _standardised(profiles, STYLE_FEATURES)
     clustered = profiles.withColumn("cluster_id", F.lit(0))
-    if dimensions:
-        models = []
-        for seed in range(MAX_STARTS):
-            learner = KMeans(k=STYLE_COUNT, seed=seed, maxIter=100, predictionCol="cluster_id")
-            models.append(learner.fit(points))
-            if models[-1].summary.trainingCost <= MAX_UNEXPLAINED_SHARE * ticker_count * dimensions:
-                break
+    if points is not None:
+        learner = KMeans(k=STYLE_COUNT, maxIter=100, predictionCol="cluster_id")
+        starts = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(STARTS))
+        models = side_by_side(warehouse.spark, *starts)
         best = min(models, key=lambda model: model.summary.trainingCost)
         clustered = best.transform(points).drop("features")
     styles = clustered.groupBy("cluster_id").agg(
@@ -114,65 +103,8 @@ def sector_suggestions(
     return suggestions
 
 
-def market_regimes(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Label every trading day ``calm`` or ``stressed`` by a mixture of two Gaussians.
-
-    A day is described by how far tickers moved, how much they differed, and how their volumes
-    compare with their own usual. Each is averaged over the last few sessions, since regimes
-    last. The state with the larger moves is the stressed one. With too little to learn from,
-    and on days before any return, the market counts as calm.
-    """
-    days, session_count = materialize_counting(_market_days(prices), "market-days")
-    described = days.dropna(subset=REGIME_FEATURES)
-    points, dimensions = _standardised(described, REGIME_FEATURES)
-    stress = described.select("trade_date", F.lit(0.0).alias("stress_probability"))
-    if dimensions and session_count >= MIN_REGIME_SESSIONS:
-        model = GaussianMixture(k=2, seed=0, tol=0.01, maxIter=100).fit(points)
-        means = [state.mean.toArray().tolist() for state in model.gaussiansDF.collect()]
-        stressed = means.index(max(means))
-        probability = vector_to_array("probability")[stressed]
-        scored = model.transform(points)
-        stress = scored.select("trade_date", probability.alias("stress_probability"))
-        ModelStore(warehouse, "market_regimes").save(
-            "parameters",
-            {
-                "features": REGIME_FEATURES,
-                "standardised_means": means,
-                "weights": model.weights,
-                "stressed_state": stressed,
-            },
-        )
-    return (
-        days.drop(*REGIME_FEATURES)
-        .join(stress, "trade_date", "left")
-        .fillna(0.0, ["stress_probability"])
-        .withColumn("regime", F.expr("if(stress_probability > 0.5, 'stressed', 'calm')"))
-    )
-
-
-def _market_days(prices: DataFrame) -> DataFrame:
-    """One row per session, which is few enough for a window over all of them."""
-    usual_volume = F.avg(log_volume()).over(Window.partitionBy("ticker"))
-    days = (
-        with_plausible_return(prices)
-        .withColumn("volume_surprise", log_volume() - usual_volume)
-        .groupBy("trade_date")
-        .agg(
-            F.count("day_return").alias("return_count"),
-            F.avg("day_return").alias("market_return"),
-            F.avg(F.abs("day_return")).alias("mean_abs_return"),
-            F.stddev_pop("day_return").alias("dispersion"),
-            F.avg("volume_surprise").alias("volume_surprise"),
-        )
-    )
-    lately = Window.orderBy("trade_date").rowsBetween(1 - REGIME_SMOOTHING_SESSIONS, 0)
-    sources = ("mean_abs_return", "dispersion", "volume_surprise")
-    smoothed = (F.avg(source).over(lately) for source in sources)
-    return days.withColumns(dict(zip(REGIME_FEATURES, smoothed)))
-
-
-def _standardised(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``features`` scaled to mean 0 and variance 1, or 0 if constant; count those that vary."""
+def _standardised(rows: DataFrame, names: Sequence[str]) -> DataFrame | None:
+    """Add ``features`` scaled to mean 0 and variance 1, or 0 if constant; ``None`` if all are."""
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
     scaled = {
         name: (F.col(name) - mean) / spread
@@ -180,4 +112,4 @@ def _standardised(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int
         if spread and spread > 1e-12
     }
     features = F.array(*(scaled.get(name, F.lit(0.0)) for name in names))
-    return rows.withColumn("features", array_to_vector(features)), len(scaled)
+    return rows.withColumn("features", array_to_vector(features)) if scaled else None

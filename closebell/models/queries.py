@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.models import anomalies, groupings
+from closebell.models import anomalies, groupings, regimes
 from closebell.models.forecasts import DirectionForecaster, VarianceForecaster, VolumeForecaster
 from closebell.sources.inputs import Inputs
 from closebell.sources.tables import Warehouse
@@ -52,7 +52,7 @@ def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day labelled calm or stressed, with the figures behind the label."""
     prices = Inputs(spark, data_dir).daily_prices()
-    return groupings.market_regimes(prices, Warehouse.scratch(spark))
+    return regimes.market_regimes(prices, Warehouse.scratch(spark))
 
 
 def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes joined by ``edges`` (``low`` < ``high``) with their component's least node.
 
     Gives ``node`` and ``root`` for every node that isn't its component's root. Each pass links
-    every node to its least neighbour, follows those links, and contracts each tree to its root,
+    every node to its least neighbour, follows those links, and shrinks each tree to its root,
     until no edge is left between trees.
     """
     roots = edges.select(F.col("high").alias("node"), F.col("low").alias("root")).limit(0)
@@ -52,8 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
         merged = follow_links(least).select("node", F.col("target").alias("root"))
         roots = _relabel(roots, "root", merged).unionByName(merged)
-        contracted = _relabel(_relabel(edges, "low", merged), "high", merged)
-        between_trees = contracted.where(F.col("low") != F.col("high")).select(
+        shrunk = _relabel(_relabel(edges, "low", merged), "high", merged)
+        between_trees = shrunk.where(F.col("low") != F.col("high")).select(
             F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
         )
         edges, edge_count = materialize_counting(between_trees.distinct(), "edges")

@@ -6,7 +6,7 @@ have length 1, which makes the dot product of two their Pearson correlation.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_vectors, blocks_of, unit_rows
+from closebell.functions.matrices import as_vectors, in_blocks, unit_rows
 from closebell.operators.returns import MIN_RETURNS, plausible_returns
 from closebell.sources.scratch import materialize_counting
 
@@ -48,7 +48,7 @@ def return_vectors(prices: DataFrame, keep_constant: bool = False) -> ReturnVect
     block_rows = _block_rows(len(sessions), BLOCK_ROWS)
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(blocks_of(batch, block_rows) for batch in batches):
+        for batch in in_blocks(batches, block_rows):
             entries = batch["entries"].flatten()
             rows = np.asarray(pc.list_parent_indices(batch["entries"]))
             matrix = np.zeros((len(batch), len(sessions)))
@@ -116,7 +116,7 @@ def compare_in_tiles(
 
     def compare_sides(tile: pa.Table) -> pa.Table:
         sides = tile.filter(tile["is_seeker"]), tile.filter(pc.invert(tile["is_seeker"]))
-        meetings = product(*(blocks_of(side, block_rows) for side in sides))
+        meetings = product(*(in_blocks([side], block_rows) for side in sides))
         return pa.concat_tables([compare(*blocks) for blocks in meetings] or [pa.table({})])
 
     grids = tile_counts(seekers, "seeker_tiles").join(

@@ -26,7 +26,7 @@ def load_database(rows: DataFrame, database: Database, spec: TableSpec) -> int:
     """
     database.create(spec)
     if spec.key:
-        rows = absent_from(rows, database.read(spec), spec.key)
+        rows = absent_from(rows.dropDuplicates(list(spec.key)), database.read(spec), spec.key)
     # Settled before the first insert, so the table isn't read while it is being written.
     with whole_or_refused(rows, spec) as (batch, inserted):
         if inserted:

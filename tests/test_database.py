@@ -19,7 +19,7 @@ def test_a_rerun_completes_a_partial_load_and_values_survive(spark, database):
     rows = [bar for ticker in ("É", "É ", " É", "é") for bar in series(ticker, ["0.01", -5, 7])]
     prices = frame(spark, "daily_prices", rows).drop("id")
     assert load_database(prices.where("close_cents < 0"), database, RAW_PRICES) == 4
-    assert [load_database(prices, database, RAW_PRICES) for _ in range(2)] == [8, 0]
+    assert [load_database(prices.union(prices), database, RAW_PRICES) for _ in range(2)] == [8, 0]
     assert tuples(database.read(RAW_PRICES)) == tuples(prices)
     with pytest.raises(Exception, match="duplicate key"):
         database.append(RAW_PRICES, prices.limit(1))

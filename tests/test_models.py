@@ -1,7 +1,8 @@
-"""The models, judged on rows that they weren't trained on or on planted patterns."""
+"""The models, measured on rows that they weren't trained on or on planted patterns."""
 
 import datetime as dt
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.catalog import QUERIES
-from closebell.models import anomalies, groupings
+from closebell.models import anomalies, groupings, regimes
 from closebell.models.forecasts import DirectionForecaster, VarianceForecaster, VolumeForecaster
 from closebell.models.queries import TRAIN_BEFORE
 from closebell.models.store import ModelStore
@@ -138,11 +139,20 @@ def test_a_planted_crisis_is_labelled_stressed(spark, warehouse):
         volumes = chance.integers(900, 1100, 150) * np.where(crisis, 2, 1)
         bars = enumerate(zip(closes.round(2), volumes.tolist()))
         prices += [price(ticker, day(no), close, volume) for no, (close, volume) in bars]
-    days = groupings.market_regimes(frame(spark, "daily_prices", prices), warehouse).toPandas()
+    days = regimes.market_regimes(frame(spark, "daily_prices", prices), warehouse).toPandas()
     stressed = (days.sort_values("trade_date").regime == "stressed").to_numpy()
     assert stressed[crisis].mean() >= 0.9 and stressed[~crisis].mean() <= 0.1
 
 
+def test_smoothing_equals_summing_over_every_sequence_of_states():
+    days = np.array([[0.1], [1.2], [np.nan], [0.4], [0.9]])
+    model = regimes.RegimeModel(np.array([[0], [1]]), np.eye(1), np.array([[0.9, 0.1], [0.3, 0.7]]))
+    paths = np.array(list(product((0, 1), repeat=len(days))))
+    fits = np.exp(-np.nansum((days.T - paths) ** 2, axis=1) / 2)
+    chances = fits * model.transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+    assert model.smooth(days)[0][:, 1] == pytest.approx(chances @ paths / chances.sum())
+
+
 def test_planted_bad_bars_score_highest(spark, warehouse):
     closes = 10_000 * np.cumprod(1 + np.random.default_rng(4).normal(0, 0.002, 60))
     history = series("CALM", closes.round(2)) + series("JUMPY", [Decimal(10_000), 14_000] * 30)
