@@ -31,9 +31,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Require the statement's columns, types and rows. Generated ids need only be unique."""
-    actual, expected = result.toArrow(), run_sql(statement(name), data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement(name), data_dir)
     assert _columns(actual) == _columns(expected)
     if "id" in actual.column_names:
         ids = actual["id"].to_pylist()

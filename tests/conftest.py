@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.artifact.isolation.enabled": "false",
+            # Thousands of finished plans would otherwise fill the small default heap.
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

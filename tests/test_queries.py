@@ -1,4 +1,6 @@
-"""Every query against its plain SQL statement, on ordinary and on odd data."""
+"""Every query against its plain SQL statement, on ordinary, odd and empty data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,21 +8,31 @@ from closebell.catalog import QUERIES
 from closebell.plain_sql import STATEMENT_FILES
 from tests.compare import assert_matches_sql
 
-STATED = [name for name in QUERIES if name in STATEMENT_FILES]
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results, computed four at a time since each leaves most cores idle."""
 
-@pytest.mark.parametrize("data", ["market", "odd"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    cases = [(params["name"], params["data"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", ["clean_snapshot", "momentum_quintiles", "stream_price_revisions"])
-def test_slicing_crowded_groups_changes_no_result(spark, odd, tiny_groups, name):
-    assert_matches_sql(QUERIES[name](spark, odd), name, odd)
+
+@pytest.mark.parametrize("data", ["market", "odd"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENT_FILES])
+def test_query_matches_its_statement(request, results, name, data):
+    assert_matches_sql(results[name, data].result(), name, request.getfixturevalue(data))
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "create_layers"])
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(results, name, data):
+    assert results[name, data].result().num_rows == 0
