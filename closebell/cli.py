@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closebell.catalog import QUERIES
 from closebell.listings.notices import apply_company_notices
+from closebell.models.forecasts import DirectionForecaster, VarianceForecaster, VolumeForecaster
 from closebell.plans import aggregate, clean, corrections, export, ingest, layers, load, rebuild
 from closebell.plans.daily import CLEAN_FOLDER, RAW_FOLDER, STAGES, DailyRun
 from closebell.quality.snapshots import quarantine_rejected_lines, record_stage_row_counts
@@ -36,6 +37,9 @@ FEED_STREAMS = {
     "feed_health": lambda job: FeedHealth(job.warehouse),
     "coverage_spells": lambda job: CoverageSpells(job.warehouse),
 }
+FORECASTERS = {
+    kind.name: kind for kind in (VolumeForecaster, DirectionForecaster, VarianceForecaster)
+}
 OPTIONS = {
     "--data": {"required": True, "help": "folder of the landed Parquet tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -44,13 +48,15 @@ OPTIONS = {
     "--period": {"choices": ["day", "week", "month"], "help": "how new dated tables are split"},
     "--date": {**DATE, "default": dt.date.today(), "help": "the run date (default: today)"},
     "--as-of": {**DATE, "help": "report as of this date rather than the latest"},
-    "--since": {**DATE, "required": True, "help": "first date of loading, or of a fetched fix"},
+    "--since": {**DATE, "required": True, "help": "first ingest date; a correction's is its fetch"},
+    "--cutoff": {**DATE, "required": True, "help": "train before this date"},
     "--month": {**DATE, "action": "append", "help": "first day of a month to write (default: all)"},
     "--stage": {"choices": STAGES, "action": "append", "help": "run only this stage"},
     "--ticker": {"help": "the company whose trend is reported; :ticker in SQL"},
     "--every": {"help": "keep polling this often, such as '1 minute', rather than catch up once"},
     "--output": {"help": "write all rows to this new Parquet folder rather than show the first"},
     "report": {"choices": REPORT_NAMES},
+    "model": {"choices": list(FORECASTERS)},
     "stream": {"choices": ["snapshot_load", *FEED_STREAMS]},
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one that `list` shows"},
     "file": {"type": Path},
@@ -228,6 +234,21 @@ class Job:
         for spec in CORE_TABLES:
             export.load_database(self.warehouse.table(spec).read(), database, spec)
 
+    @command("--warehouse")
+    def compact(self) -> None:
+        """Merge the three tables' small files, and print the folders that they no longer use."""
+        for spec in CORE_TABLES:
+            table = self.warehouse.table(spec)
+            table.compact(max_folders=1)
+            for folder in table.superseded_folders():
+                print(folder)
+
+    @command("model", "--warehouse", "--cutoff", "--output")
+    def backtest(self) -> None:
+        """Train a forecast on the raw table, store it, and score the rows from a date on."""
+        model = FORECASTERS[self.options.model](self.warehouse)
+        self._deliver(model.backtest(self.prices, self.options.cutoff))
+
     @command("stream", "--data", "--warehouse", "--raw", "--period", "--every")
     def stream(self) -> None:
         """Start or resume a streaming job."""

@@ -14,7 +14,7 @@ from closebell.operators.feed import nan_to_null, newest_delivery_first, with_tr
 from closebell.operators.returns import log_volume, positive_closes
 from closebell.operators.selection import first_per_key, ticker_series
 from closebell.operators.skew import look_up
-from closebell.schemas import BAR_KEY, RAW_PRICES, TableSpec
+from closebell.schemas import BAR_KEY, PRICES_AND_VOLUME, TableSpec
 from closebell.sources.tables import Warehouse
 
 # The least spread assumed for each measure, so a ticker that rarely moves isn't always flagged.
@@ -76,7 +76,7 @@ def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -
     fault = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
     highest = F.greatest(*scores)
     leading = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in distances))
-    bars = with_trade_date(feed).select("delivery_id", *BAR_KEY, *RAW_PRICES.required)
+    bars = with_trade_date(feed).select("delivery_id", *BAR_KEY, *PRICES_AND_VOLUME)
     return (
         look_up(nan_to_null(bars).distinct(), context, BAR_KEY, "inner")
         .withColumns({**scores, "fault": fault})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebell.functions.exact import cents_to_rands
 from closebell.operators.constraints import any_null
 from closebell.operators.skew import look_up
-from closebell.schemas import COMPANIES, PRICES_CENTS, PRICES_RANDS
+from closebell.schemas import COMPANIES, PRICES_AND_VOLUME, PRICES_CENTS, PRICES_RANDS
 
 DROP_REASONS = ("malformed", "unmapped", "incomplete", "bad_date")
 
@@ -18,7 +18,7 @@ def is_unmapped() -> Column:
 
 def is_incomplete() -> Column:
     """Whether a bar lacks a price or its volume. Zero and negative values count as present."""
-    return any_null([*PRICES_CENTS, "volume"])
+    return any_null(PRICES_AND_VOLUME)
 
 
 def implausibilities() -> dict[str, Column]:

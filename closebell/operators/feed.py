@@ -13,8 +13,9 @@ from closebell.operators.selection import first_per_key
 from closebell.schemas import (
     BAR_KEY,
     BAR_VALUES,
-    PRICE_FEED,
+    PRICES_AND_VOLUME,
     PRICES_CENTS,
+    PRICE_FEED,
     RAW_HEADINGS,
     RAW_PRICES,
     quoted,
@@ -81,7 +82,7 @@ def drop_dead_tickers(bars: DataFrame) -> DataFrame:
 def usable_deliveries(feed: DataFrame) -> DataFrame:
     """Deliveries with a volume and four storable prices, which are rounded as for storage."""
     stored = {name: F.col(name).try_cast(RAW_PRICES.columns[name]) for name in PRICES_CENTS}
-    return with_trade_date(feed).withColumns(stored).where(~any_null(RAW_PRICES.required))
+    return with_trade_date(feed).withColumns(stored).where(~any_null(PRICES_AND_VOLUME))
 
 
 def ticker_of(panel_column: str) -> str:

@@ -20,7 +20,7 @@ from closebell.operators.cleaning import mapped_companies, with_rand_prices
 from closebell.operators.constraints import within_limits
 from closebell.operators.selection import so_far, ticker_series
 from closebell.operators.skew import over_trailing_rows
-from closebell.schemas import COMPANIES, COMPANY_DAILY, PRICES_CENTS
+from closebell.schemas import COMPANIES, COMPANY_DAILY, PRICES_AND_VOLUME
 
 AVERAGE_ROWS = {"ma_7_day": 7, "ma_30_day": 30}
 LOOKBACK_ROWS = max(AVERAGE_ROWS.values()) - 1
@@ -73,7 +73,7 @@ def clean_rows(lines: DataFrame, in_order: bool = False) -> DataFrame:
     ``in_order`` sorts the rows by ticker and date, while they are still cheap to compute.
     """
     origin = ["file_id", "file_name", "modified_at", "line_id"]
-    bars = lines.select(*origin, *COMPANIES, "trade_date", *PRICES_CENTS, "volume")
+    bars = lines.select(*origin, *COMPANIES, "trade_date", *PRICES_AND_VOLUME)
     summed = over_trailing_rows(
         bars, ["file_id", "ticker"], ["trade_date", "line_id"], LOOKBACK_ROWS, _with_close_sums
     )

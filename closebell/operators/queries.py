@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators import cleaning, feed, indicators, sectors, selection
-from closebell.schemas import BAR_KEY, BAR_VALUES, INDICATORS, RAW_PRICES
+from closebell.schemas import BAR_KEY, BAR_VALUES, INDICATORS, PRICES_AND_VOLUME
 from closebell.sources.inputs import Inputs
 
 # The run date that is used when none is given.
@@ -53,7 +53,7 @@ def enrich_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed snapshot lines that lack a price or the volume, and which they lack."""
-    lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in RAW_PRICES.required))
+    lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in PRICES_AND_VOLUME))
     return (
         read_snapshots(spark, data_dir)
         .where(~F.col("malformed") & cleaning.is_incomplete())
@@ -64,7 +64,7 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return and both moving averages of every raw row, of unlisted tickers too."""
     bars = indicators.with_indicators(Inputs(spark, data_dir).daily_prices())
-    return bars.select(*BAR_KEY, *RAW_PRICES.required, *INDICATORS)
+    return bars.select(*BAR_KEY, *PRICES_AND_VOLUME, *INDICATORS)
 
 
 def company_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closebell.functions.cells import format_decimal
 from closebell.operators.cleaning import DROP_REASONS, classify_lines, kept_lines
 from closebell.operators.indicators import clean_rows
-from closebell.schemas import COMPANY_DAILY, CORPORATE_ACTIONS, INDICATORS, PRICES_RANDS
+from closebell.schemas import COMPANY_DAILY, INDICATORS, PRICES_AND_VOLUME, PRICES_RANDS
 from closebell.sources.scratch import staged
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.snapshots import CLEAN_PREFIX, SUFFIX, SnapshotSource
@@ -52,7 +52,7 @@ def clean_snapshot(
         log.warning("There is no raw snapshot to clean")
         return Cleaned()
     name = clean_snapshot_name(newest[0].stamp)
-    lines = classify_lines(raw.rows(newest), companies).drop("line_text", *CORPORATE_ACTIONS)
+    lines = classify_lines(raw.rows(newest, PRICES_AND_VOLUME), companies).drop("line_text")
     tallies = [F.count_if(F.col("reason").eqNullSafe(reason)) for reason in (None, *DROP_REASONS)]
     with staged(lines, *tallies) as (classified, (kept_count, *drop_counts)):
         dropped = {reason: count for reason, count in zip(DROP_REASONS, drop_counts) if count}

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from closebell.operators.changes import any_differs
 from closebell.operators.feed import newest_deliveries, usable_deliveries
 from closebell.operators.loading import merge_into
-from closebell.schemas import BAR_KEY, BAR_VALUES, CORPORATE_ACTIONS, PRICES_CENTS, RAW_PRICES
+from closebell.schemas import BAR_KEY, BAR_VALUES, CORPORATE_ACTIONS, PRICES_AND_VOLUME, RAW_PRICES
 from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
-CORRECTED_VALUES = [*PRICES_CENTS, "volume"]
-
 
 def upsert_price_corrections(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the feed's newest usable bars into the raw table.
@@ -40,11 +38,11 @@ def upsert_price_corrections(feed: DataFrame, warehouse: Warehouse) -> DataFrame
     ]
     changes = (
         bars.join(stored, BAR_KEY, "left")
-        .where(is_new | (is_newer & any_differs(CORRECTED_VALUES, "old", "bar")))
+        .where(is_new | (is_newer & any_differs(PRICES_AND_VOLUME, "old", "bar")))
         .select(
             "old.id",
             *BAR_KEY,
-            *(f"bar.{name}" for name in CORRECTED_VALUES),
+            *(f"bar.{name}" for name in PRICES_AND_VOLUME),
             *actions,
             F.col("bar.fetched_at").alias("ingested_at"),
             F.when(is_new, "inserted").otherwise("updated").alias("outcome"),

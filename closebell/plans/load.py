@@ -13,7 +13,7 @@ from closebell.operators.indicators import clean_rows
 from closebell.operators.loading import LoadCounts, insert_if_absent, load
 from closebell.plans.clean import read_clean_snapshot
 from closebell.plans.layers import create_layers
-from closebell.schemas import BAR_KEY, COMPANY_DAILY, CORPORATE_ACTIONS, RAW_PRICES, TableSpec
+from closebell.schemas import BAR_KEY, COMPANY_DAILY, PRICES_AND_VOLUME, RAW_PRICES, TableSpec
 from closebell.session import side_by_side
 from closebell.sources.scratch import staged
 from closebell.sources.snapshot_folder import SnapshotFolder
@@ -31,7 +31,7 @@ PRICE_LOG = replace(
     name="raw.price_log",
     columns={"line_id": "bigint", "file_id": "bigint", **RAW_PRICES.columns},
     key=(),
-    required=[*BAR_KEY, *RAW_PRICES.required],
+    required=[*BAR_KEY, *PRICES_AND_VOLUME],
 )
 
 
@@ -104,8 +104,8 @@ def replay_snapshots(
     for start in range(0, len(pending), files_per_commit):
         files = pending[start : start + files_per_commit]
         marks = {"replayed": [*table.marks.get("replayed", []), *map(edition, files)]}
-        lines = kept_lines(classify_lines(raw.rows(files), companies))
-        with staged(lines.drop("line_text", *CORPORATE_ACTIONS)) as (kept, _):
+        lines = kept_lines(classify_lines(raw.rows(files, PRICES_AND_VOLUME), companies))
+        with staged(lines.drop("line_text")) as (kept, _):
             rows = clean_rows(kept)
             counts = load(warehouse, table, rows, F.col("file_name"), ARRIVAL_ORDER, marks)
         inserted += counts.inserted

@@ -18,6 +18,7 @@ from closebell.schemas import (
     BAR_KEY,
     COMPANY_DAILY,
     INDICATORS,
+    PRICES_AND_VOLUME,
     PRICES_CENTS,
     PRICES_RANDS,
     RAW_PRICES,
@@ -173,7 +174,7 @@ def upsert_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     layers.import_raw_history(warehouse, inputs.daily_prices())
     changes = corrections.upsert_price_corrections(inputs.price_feed(), warehouse)
-    merged = warehouse.table(RAW_PRICES).read().select(*BAR_KEY, *corrections.CORRECTED_VALUES)
+    merged = warehouse.table(RAW_PRICES).read().select(*BAR_KEY, *PRICES_AND_VOLUME)
     return merged.join(changes, BAR_KEY, "left").fillna("kept", ["outcome"])
 
 

@@ -9,7 +9,7 @@ from closebell.operators.cleaning import classify_lines, dropped_lines, kept_lin
 from closebell.operators.constraints import any_null, count_violations
 from closebell.operators.loading import absent_from
 from closebell.operators.selection import first_per_key
-from closebell.schemas import BAR_KEY, BAR_VALUES, RAW_PRICES, TableSpec
+from closebell.schemas import BAR_KEY, BAR_VALUES, PRICES_AND_VOLUME, RAW_PRICES, TableSpec
 from closebell.sources.scratch import materialize
 from closebell.sources.snapshots import SnapshotSource, snapshot_stamp
 from closebell.sources.tables import Table, Warehouse
@@ -50,7 +50,7 @@ STAGE_ROW_COUNTS = TableSpec(
 def snapshot_catalog(raw: SnapshotSource) -> DataFrame:
     """Every file with its stamp and coverage, marking the snapshot that the next run would pick."""
     line_counts = raw.lines().groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
-    coverage = raw.rows().groupBy("file_id").agg(
+    coverage = raw.rows(numbers=[]).groupBy("file_id").agg(
         F.count_distinct("ticker").alias("ticker_count"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
@@ -92,7 +92,7 @@ def quarantine_rejected_lines(
     """
     table = warehouse.table(REJECTED_LINES)
     files = raw.pending()
-    rejected = dropped_lines(classify_lines(raw.rows(files), companies))
+    rejected = dropped_lines(classify_lines(raw.rows(files, PRICES_AND_VOLUME), companies))
     table.replace(rejected, {table.partition_of(file.file_name) for file in files})
     return table
 
@@ -102,7 +102,7 @@ def stage_row_counts(raw: SnapshotSource, companies: DataFrame, prices: DataFram
     is_clean = F.isnull("reason")
     # Dropped lines lose their key here, so they shrink to a few counts before the shuffle.
     key_if_clean = [F.when(is_clean, F.col(name)).alias(name) for name in BAR_KEY]
-    lines = classify_lines(raw.rows(), companies)
+    lines = classify_lines(raw.rows(numbers=PRICES_AND_VOLUME), companies)
     tallies = lines.groupBy("file_id", "reason", *key_if_clean).count()
     stored = prices.select(BAR_KEY).distinct().withColumn("is_stored", F.lit(True))
 
@@ -141,15 +141,15 @@ def layer_reconciliation(raw: SnapshotSource, companies: DataFrame, prices: Data
     Only the dates that both cover are compared. ``differs`` marks a correction that loading
     ignored; ``raw_only`` and ``clean_only`` mark a row that the other side lacks.
     """
-    compared = [*BAR_KEY, *RAW_PRICES.required]
-    kept = kept_lines(classify_lines(raw.rows(raw.newest()), companies))
+    compared = [*BAR_KEY, *PRICES_AND_VOLUME]
+    kept = kept_lines(classify_lines(raw.rows(raw.newest(), PRICES_AND_VOLUME), companies))
     cleaned = materialize(first_per_key(kept, BAR_KEY, ["line_id"]).select(compared), "clean-bars")
     shared = _within_dates_of_both(prices, cleaned)
     differences = changes_between(
         prices.where(shared).select(compared),
         cleaned.where(shared),
         BAR_KEY,
-        RAW_PRICES.required,
+        PRICES_AND_VOLUME,
         ("clean_only", "raw_only", "differs"),
     )
     return differences.select(

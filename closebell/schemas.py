@@ -8,7 +8,8 @@ SECTOR_KEY = ["sector", "trade_date"]
 PRICES_CENTS = ["open_cents", "high_cents", "low_cents", "close_cents"]
 PRICES_RANDS = ["open_rands", "high_rands", "low_rands", "close_rands"]
 CORPORATE_ACTIONS = ["dividends", "stock_splits"]
-BAR_VALUES = [*PRICES_CENTS, "volume", *CORPORATE_ACTIONS]
+PRICES_AND_VOLUME = [*PRICES_CENTS, "volume"]
+BAR_VALUES = [*PRICES_AND_VOLUME, *CORPORATE_ACTIONS]
 INDICATORS = ["daily_return_pct", "ma_7_day", "ma_30_day"]
 
 COMPANIES = {"ticker": "string", "company_name": "string", "sector": "string"}
@@ -115,7 +116,7 @@ RAW_PRICES = TableSpec(
         "ingested_at": "timestamp_ntz",
     },
     key=BAR_KEY,
-    required=[*PRICES_CENTS, "volume"],
+    required=PRICES_AND_VOLUME,
     max_lengths={"ticker": 20},
     defaults={"dividends": "0", "stock_splits": "0", "ingested_at": "localtimestamp()"},
     partition_by="trade_date",

@@ -6,13 +6,13 @@ every line is accounted for, and the text of a bad line is kept for repair.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebell.functions.cells import parse_count, parse_date, parse_number
-from closebell.schemas import CORPORATE_ACTIONS, PRICES_CENTS, RAW_HEADINGS
+from closebell.schemas import BAR_VALUES, CORPORATE_ACTIONS, PRICES_CENTS, RAW_HEADINGS
 from closebell.session import on_all_cores
 
 # Snapshots are named prices_<stamp>.csv; any other CSV file gets the fallback stamp.
@@ -53,8 +53,11 @@ def header_layout(header: Column) -> Column:
     return F.struct(F.array_size(headings).alias("cell_count"), *places)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the non-empty lines of snapshots. A ``malformed`` line has only null values."""
+def parse_lines(lines: DataFrame, numbers: Sequence[str] = BAR_VALUES) -> DataFrame:
+    """Type the ticker, date and wanted ``numbers`` of the snapshots' non-empty lines.
+
+    A line is ``malformed`` if it hasn't as many cells as its header; all its values are null.
+    """
     carried = [name for name in lines.columns if name != "layout"]
     split = lines.where(is_snapshot() & (F.col("line_text") != "")).withColumn(
         "cells", F.split("line_text", ",")
@@ -67,13 +70,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def zero_if_omitted(name: str) -> Column:
         return F.when(sound & (F.col(f"layout.{name}") == 0), "0").otherwise(cell(name))
 
+    parsed = {
+        **{name: parse_number(cell(name), 18, 2) for name in PRICES_CENTS},
+        "volume": parse_count(cell("volume")),
+        **{name: parse_number(zero_if_omitted(name), 20, 4) for name in CORPORATE_ACTIONS},
+    }
     values = F.struct(
         (~sound).alias("malformed"),
         F.nullif(cell("ticker"), F.lit("")).alias("ticker"),
         parse_date(cell("trade_date")).alias("trade_date"),
-        *(parse_number(cell(name), 18, 2).alias(name) for name in PRICES_CENTS),
-        parse_count(cell("volume")).alias("volume"),
-        *(parse_number(zero_if_omitted(name), 20, 4).alias(name) for name in CORPORATE_ACTIONS),
+        *(parsed[name].alias(name) for name in numbers),
     )
     # As a one-row generator, so later filters test the values instead of parsing them again.
     return split.select(*carried, F.inline(F.array(values)))
@@ -114,9 +120,12 @@ class SnapshotSource(ABC):
         arrived = self.snapshots().orderBy("modified_at", "file_name").collect()
         return [file for file in arrived if edition(file) not in done]
 
-    def rows(self, files: Collection[Row] | None = None) -> DataFrame:
+    def rows(
+        self, files: Collection[Row] | None = None, numbers: Sequence[str] = BAR_VALUES
+    ) -> DataFrame:
         """The typed rows of all snapshots, or of some from the listing."""
-        return parse_lines(self.lines(None if files is None else [file.file_id for file in files]))
+        file_ids = None if files is None else [file.file_id for file in files]
+        return parse_lines(self.lines(file_ids), numbers)
 
 
 class SnapshotTables(SnapshotSource):

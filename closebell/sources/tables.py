@@ -26,6 +26,7 @@ PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
 # Enough hash buckets that the partitions of one batch seldom share one.
 WRITE_BUCKETS = 512
+LOG_SALTS = 8
 MAX_FOLDERS_PER_PARTITION = 32
 
 
@@ -198,16 +199,23 @@ class Table:
                 for name, kind in self.spec.columns.items()
             )
         )
-        # A rebalance splits large partitions over many tasks and gathers small ones in few files.
-        by_partition = [WRITE_BUCKETS, PARTITION_COLUMN] if self.spec.partition_by else []
-        labelled = typed.withColumn(PARTITION_COLUMN, self.partition_label())
-        spread = labelled.hint("rebalance", *by_partition)
+        spread = self._spread(typed.withColumn(PARTITION_COLUMN, self.partition_label()))
         if "id" not in self.spec.columns:
             return spread
         # Numbered in the writing tasks themselves, so ids stay unique when a task is retried.
         fresh_id = F.monotonically_increasing_id() + (self._last_id + 1)
         return spread.withColumn("id", F.coalesce("id", fresh_id))
 
+    def _spread(self, labelled: DataFrame) -> DataFrame:
+        """Split large partitions over many tasks, and gather small ones in few files."""
+        if self.spec.partition_by is None:
+            return labelled.hint("rebalance")
+        if self.spec.partition_by in self.spec.key:
+            return labelled.hint("rebalance", WRITE_BUCKETS, PARTITION_COLUMN)
+        # In a log, one ticker's rows can crowd a partition and yet compress to very little.
+        salted = labelled.withColumn("_salt", F.pmod(F.hash(*self.spec.data_columns), LOG_SALTS))
+        return salted.hint("rebalance", WRITE_BUCKETS, PARTITION_COLUMN, "_salt").drop("_salt")
+
     def _commit(self, data: list[DataFolder], last_id: int, marks: Mapping[str, Any]) -> None:
         state = {
             "version": self.version + 1,
