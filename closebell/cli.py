@@ -54,6 +54,7 @@ OPTIONS = {
     "--stage": {"choices": STAGES, "action": "append", "help": "run only this stage"},
     "--ticker": {"help": "the company whose trend is reported; :ticker in SQL"},
     "--every": {"help": "keep polling this often, such as '1 minute', rather than catch up once"},
+    "--batch-files": {"type": int, "help": "the most files in one micro-batch (default: all)"},
     "--output": {"help": "write all rows to this new Parquet folder rather than show the first"},
     "report": {"choices": REPORT_NAMES},
     "model": {"choices": list(FORECASTERS)},
@@ -249,14 +250,15 @@ class Job:
         model = FORECASTERS[self.options.model](self.warehouse)
         self._deliver(model.backtest(self.prices, self.options.cutoff))
 
-    @command("stream", "--data", "--warehouse", "--raw", "--period", "--every")
+    @command("stream", "--data", "--warehouse", "--raw", "--period", "--every", "--batch-files")
     def stream(self) -> None:
         """Start or resume a streaming job."""
         if self.options.stream in FEED_STREAMS:
-            job, arrivals = FEED_STREAMS[self.options.stream](self), self.inputs.price_feed_stream()
+            job = FEED_STREAMS[self.options.stream](self)
+            arrivals = self.inputs.price_feed_stream(self.options.batch_files)
         else:
             job = SnapshotLoad(self.warehouse, self.raw_folder)
-            arrivals = self.raw_folder.text_stream()
+            arrivals = self.raw_folder.text_stream(self.options.batch_files)
         job.start(arrivals, self.options.every).awaitTermination()
 
     @command("query", "--data", "--output")

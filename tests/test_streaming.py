@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -112,3 +113,14 @@ def test_snapshots_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, war
     write_snapshot(tmp_path / "raw/prices_a.csv/_reports/any/part-0", [line("AAA", day(8), 8)], 3)
     assert tuples(catch_up(), "close_cents") == [(1,), (3,)]
     assert warehouse.table(quarantine_of(RAW_PRICES)).read().count() == 3
+
+
+def test_snapshots_arriving_one_by_one_end_at_the_batch_answer(spark, tmp_path, warehouse, odd):
+    raw, lines = Inputs(spark, odd).snapshots(), pq.read_table(f"{odd}/snapshot_lines.parquet")
+    (tmp_path / "snapshot_lines.parquet").mkdir()
+    for number, file in enumerate(raw.pending()):
+        path = tmp_path / "snapshot_lines.parquet" / f"{number}.parquet"
+        pq.write_table(lines.filter(pc.field("file_id") == file.file_id), path)
+        os.utime(path, (1_700_000_000 + number,) * 2)
+    arrivals = Inputs(spark, tmp_path).snapshot_lines_stream(files_per_batch=1)
+    assert_matches_sql(SnapshotLoad(warehouse, raw).catch_up(arrivals), "stream_snapshot_load", odd)
