@@ -10,6 +10,11 @@ from closebell.functions.exact import as_column
 PERIODS = ("day", "week", "month")
 
 
+def date_literal(day: dt.date | None) -> Column:
+    """A date taken from the data as a constant. ``lit`` fails on a mistyped year such as 0025."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def period_start(moment: Column | str, period: str) -> Column:
     """The first day of the day, week (a Monday), month or quarter that holds ``moment``."""
     day = as_column(moment).cast("date")

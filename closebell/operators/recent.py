@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import date_literal
 from closebell.operators.cleaning import mapped_companies
 from closebell.operators.constraints import within_limits
 from closebell.operators.indicators import AVERAGE_ROWS, LOOKBACK_ROWS, company_rows
@@ -47,7 +48,7 @@ def recent_company_rows(
 
     A return needs only the close before it, so older history shrinks to one row per ticker.
     """
-    is_recent = F.col("trade_date") >= F.date_sub(F.lit(as_of), days)
+    is_recent = F.col("trade_date") >= F.date_sub(date_literal(as_of), days)
     lead_ins = (
         prices.where(~is_recent)
         .groupBy("ticker")
@@ -92,7 +93,7 @@ def history_to_restate(history: DataFrame, arrivals: DataFrame) -> Restatement:
     earliest = starts.agg(F.min("restate_from")).first()[0]
     if earliest is None:
         return Restatement(starts, None, history.limit(0))
-    is_recent = F.col("trade_date") >= F.date_sub(F.lit(earliest), USUAL_LOOKBACK_DAYS)
+    is_recent = F.col("trade_date") >= F.date_sub(date_literal(earliest), USUAL_LOOKBACK_DAYS)
     recent = history.where(is_recent).join(starts, "ticker")
     older = history.where(~is_recent)
     if older.isEmpty():

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import date_literal
 from closebell.functions.exact import cents_to_rands
 from closebell.operators.changes import changes_between, old_and_new
 from closebell.operators.cleaning import classify_lines, dropped_lines, kept_lines
@@ -180,4 +181,4 @@ def _within_dates_of_both(left: DataFrame, right: DataFrame) -> Column:
     span = [F.min("trade_date").alias("first"), F.max("trade_date").alias("last")]
     spans = left.agg(*span).unionByName(right.agg(*span))
     first, last, sides = spans.agg(F.max("first"), F.min("last"), F.count("first")).first()
-    return F.col("trade_date").between(first, last) if sides == 2 else F.lit(False)
+    return F.col("trade_date").between(date_literal(first), date_literal(last)) & F.lit(sides == 2)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import date_literal
 from closebell.functions.exact import percent_change, wide
 from closebell.operators.feed import newest_deliveries, usable_deliveries, with_trade_date
 from closebell.operators.selection import first_per_key, sum_of_days
@@ -116,8 +117,8 @@ class VolumeAlerts(StreamJob):
     def _spiking_days(self, batch: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """The batch's few ticker-days whose highest volume is a spike, with their usual volume."""
         peaks = batch.groupBy(BAR_KEY).agg(F.max("volume").alias("peak"))
-        earliest = F.date_sub(F.lit(first_day), ALERT_HISTORY_DAYS)
-        stored = self.prices().where(F.col("trade_date").between(earliest, last_day))
+        earliest = F.date_sub(date_literal(first_day), ALERT_HISTORY_DAYS)
+        stored = self.prices().where(F.col("trade_date").between(earliest, date_literal(last_day)))
         is_stored = F.isnotnull("volume").cast("int")
         return (
             peaks.unionByName(stored.select(*BAR_KEY, "volume"), allowMissingColumns=True)

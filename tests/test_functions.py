@@ -82,6 +82,11 @@ def test_only_real_dates_are_read(spark):
     assert got == [dt.date(2024, 2, 29)] + [None] * 5
 
 
+def test_any_date_can_be_a_constant(spark):
+    days = (dt.date(25, 3, 1), dt.date(1582, 10, 10), dt.date.max, None)
+    assert spark.range(1).select(*map(dates.date_literal, days)).first() == days
+
+
 @pytest.mark.parametrize("period", dates.PERIODS)
 def test_spark_and_python_agree_on_periods(spark, period):
     days = [dt.date(2023, 12, 20) + dt.timedelta(days=step) for step in range(80)]
