@@ -8,6 +8,7 @@ runs in one process uses the embedded Derby that ships with Spark, which no othe
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ class Database:
     def _load(self, options: Mapping[str, object]) -> DataFrame:
         return self.spark.read.format("jdbc").load(preferTimestampNTZ=True, **options)
 
-    def _connect(self, url: str):
+    def _connect(self, url: str) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
         login = java.util.Properties()
         for name in self._options.keys() - {"url"}:

@@ -2,6 +2,7 @@
 
 import csv
 import hashlib
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from closebell.schemas import (
 from closebell.sources.folders import Entry, Folder, file_stream, literal_path
 from closebell.sources.snapshots import FILE_COLUMNS, SUFFIX, SnapshotSource, header_layout
 
+log = logging.getLogger(__name__)
+
 CSV_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -79,7 +82,8 @@ class SnapshotFolder(SnapshotSource):
         """Read a quoted CSV snapshot, binding ``columns`` (types by heading) by name.
 
         Absent headings and unreadable cells give null, and a snapshot that was never written
-        has no rows. All parts must share one header.
+        has no rows. All parts must share one header. Quoted text may hold line breaks, so a
+        part is never split between tasks.
         """
         named = [entry for entry in self.folder.entries() if entry.name == name]
         filled = next((part for entry in named for part in self._parts(entry) if part.size), None)
@@ -104,16 +108,13 @@ class SnapshotFolder(SnapshotSource):
         ``reports`` are stored inside it, out of its readers' sight, and are replaced with it.
         """
         draft = self.folder.draft("_drafts")
-        written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("row_count"))
-        counted.write.options(**CSV_WRITE_OPTIONS).csv(self.folder.path(draft))
-        row_count = written.get["row_count"]
+        row_count = _write_csv(rows, self.folder.path(draft))
         if not row_count and not even_if_empty:
             self.folder.discard(draft)
             return 0
         for title, report in (reports or {}).items():
-            location = self.folder.path(f"{draft}/_reports/{title}")
-            report.write.options(**CSV_WRITE_OPTIONS).csv(location)
+            reported = _write_csv(report, self.folder.path(f"{draft}/_reports/{title}"))
+            log.info("%s: %d rows reported in _reports/%s", name, reported, title)
         self.folder.publish(draft, name)
         return row_count
 
@@ -185,6 +186,13 @@ class SnapshotFolder(SnapshotSource):
         )
 
 
+def _write_csv(rows: DataFrame, location: str) -> int:
+    written = Observation()
+    counted = rows.observe(written, F.count(F.lit(1)).alias("row_count"))
+    counted.write.options(**CSV_WRITE_OPTIONS).csv(location)
+    return written.get["row_count"]
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     """Name the lines of a text scan, batch or streaming, and tag each with where it was read."""
     return text.select(
