@@ -77,16 +77,21 @@ def with_repeats(docs: DataFrame, search: WindowSearch) -> DataFrame:
 
 
 def anchored_segments(symbols: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> Spans:
-    """Cut texts, which lie between ``bounds`` in ``symbols``; positions count from the first."""
+    """Cut texts, which lie between ``bounds`` in ``symbols``; positions count from the first.
+
+    A segment in which its anchor comes again may repeat itself, and is listed twice.
+    """
     if len(symbols) < length:
         return Spans(*np.zeros((4, 0), np.int64))
-    changes, anchors = _anchor_changes(symbols, length, reach)
+    changes, anchors, echoes = _anchor_changes(symbols, length, reach)
     starts = distinct(np.r_[changes, bounds[bounds < len(symbols)]])
     text_no = np.searchsorted(bounds, starts, "right") - 1
     ends = np.minimum(np.r_[starts[1:], len(symbols)], bounds[text_no + 1] - length + 1)
     # Only periodic text keeps one anchor for more than `reach` windows; its run is cut up.
     run, piece = count_off(np.maximum(ends - starts + reach - 1, 0) // reach)
     first = starts[run] + piece * reach
+    listings = 1 + np.logical_or.reduceat(echoes, first)
+    run, first = run.repeat(listings), first.repeat(listings)
     anchor = anchors[np.searchsorted(changes, first, "right") - 1].view(np.int64)
     return Spans(text_no[run], first, np.minimum(first + reach, ends[run]) + length - 1, anchor)
 
@@ -103,19 +108,23 @@ def cut_out(text: bytes, spans: Sequence[dict]) -> tuple[bytes, list[dict]]:
     return b"".join(text[resume:stop] for resume, stop in zip(resumes, stops)), runs
 
 
-def _anchor_changes(symbols: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from the previous window's, and those anchors."""
-    places, anchors = [], []
+def _anchor_changes(symbols: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
+    """The windows whose anchor differs from the previous window's, and those anchors.
+
+    Third comes, for every window, whether its last part echoes the anchor that it had already.
+    """
+    places, anchors, echoes, previous = [], [], [], None
     for start in range(0, len(symbols) - length + 1, HASHED_AT_ONCE):
         block = symbols[start : start + HASHED_AT_ONCE + length - 1]
-        least = window_hashes(block, length - reach + 1)
+        least = parts = window_hashes(block, length - reach + 1)
         for step in doubling_steps(reach):
             least = np.minimum(least[:-step], least[step:])
-        changed = np.flatnonzero(run_starts(least))
-        places.append(start + changed)
+        changed = run_starts(least)
+        changed[0], previous = least[0] != previous, least[-1]
+        places.append(start + np.flatnonzero(changed))
         anchors.append(least[changed])
-    changed = run_starts(np.concatenate(anchors))
-    return np.concatenate(places)[changed], np.concatenate(anchors)[changed]
+        echoes.append(~changed & (parts[reach - 1 :] == least))
+    return tuple(map(np.concatenate, (places, anchors, echoes)))
 
 
 def _repeats(texts: DataFrame, search: WindowSearch, reaches: Sequence[int]) -> DataFrame:
