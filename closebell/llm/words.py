@@ -36,7 +36,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def ascii_lower(texts: pa.Array) -> pa.Array:
     """Lower-case A to Z and leave every other byte alone."""
-    return pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
+    return pa.array([text.lower() for text in texts.to_pylist()], pa.large_binary())
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
