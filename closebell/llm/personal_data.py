@@ -7,16 +7,15 @@ and Batet, "C-sanitized", 2016). An entity ``c`` carries the information ``-log
 to its stem, or removed if the stem would still disclose too much.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.corpus import content_key, sparing_disk, text_bytes
 from closebell.llm.spans import covered_so_far, let, matches, replaced
+from closebell.operators.constraints import any_of
 from closebell.operators.skew import look_up
 from closebell.sources.scratch import materialize, staged
 
@@ -30,19 +29,17 @@ SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 class Detector:
     """Finds one ``kind`` of entity: the matches of a Java ``pattern`` that are ``valid``.
 
-    A text without any of the ``hints`` isn't searched.
+    A text without a match of the cheaper pattern ``hint`` isn't searched.
     """
 
     kind: str
     pattern: str
     valid: Callable[[Column], Column] = lambda match: F.lit(True)
-    hints: Sequence[str] = ("",)
+    hint: str = ""
 
     def finds_any(self, text: Column) -> Column:
         """Whether the text holds such an entity."""
-        hinted = reduce(operator.or_, [text.contains(hint) for hint in self.hints])
-        found = F.exists(F.regexp_extract_all(text, F.lit(self.pattern), 0), self.valid)
-        return F.when(hinted, found).otherwise(False)
+        return F.exists(F.regexp_extract_all(text, F.lit(self.pattern), 0), self.valid)
 
     def spans(self, text: Column) -> Column:
         """The entities of the text, each with its place, its mask and its ``value``."""
@@ -79,15 +76,15 @@ DETECTORS = (
     Detector(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        hints="@",
+        hint="@",
     ),
-    Detector("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, "0123456789"),
-    Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number, "0123456789"),
+    Detector("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, "[0-9]"),
+    Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number, "[0-9]"),
     Detector(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda match: F.length(_digits(match)).between(9, 15),
-        "+",
+        "[0-9]",
     ),
 )
 
@@ -107,7 +104,9 @@ def sanitise(
     they are.
     """
     text = F.make_valid_utf8(text_bytes().cast("string"))
-    affected = reduce(operator.or_, [kind.finds_any(F.col("text")) for kind in detectors])
+    hinted = any_of(F.col("text").rlike(hint) for hint in sorted({kind.hint for kind in detectors}))
+    holds_entity = any_of(kind.finds_any(F.col("text")) for kind in detectors)
+    affected = F.when(hinted, holds_entity).otherwise(False)
     docs = docs.drop("spans", "clean_text").withColumn("text", F.col("text").cast("string"))
     marked = docs.where(affected).withColumn("_content_key", content_key(text_bytes()))
     unmarked = docs.where(~affected)
