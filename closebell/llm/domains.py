@@ -12,9 +12,6 @@ from closebell.sources.scratch import materialize, staged
 # The model has a row for each bucket and a number for each domain: at most 64 MB to broadcast.
 WORD_BUCKETS = 2**15
 MAX_DOMAINS = 256
-# A text's words aren't independent, so together they weigh as at most this many. That keeps the
-# posterior of a mixed text soft, however long it is.
-EVIDENCE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -68,7 +65,8 @@ class DomainClassifier:
             )
             .withColumn("n_tokens", F.expr("words div rows"))
         )
-        evidence = F.least("n_tokens", F.lit(EVIDENCE_WORDS))
+        # A text's words aren't independent. Counting them in full would make every posterior hard.
+        evidence = F.sqrt("n_tokens")
         logits = [evidence * F.zeroifnull(F.col("means")[n]) + self.log_priors[n] for n in numbers]
         return (
             sums.withColumn("logits", F.array(*logits))
