@@ -12,6 +12,7 @@ from closebell.sources.folders import literal_path
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ROW_KEY = "struct<id: bigint, text_hash: bigint>"
+ROW_KEY_FIELDS = ["id", "text_hash"]
 # Stands in for a null id, which so comes after every other.
 LAST_ID = 2**63 - 1
 # Up to this many labels, at about 40 bytes each, are broadcast; more are joined by a shuffle.

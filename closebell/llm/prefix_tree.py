@@ -75,7 +75,7 @@ class RankedSets:
 def similar_sets(
     sets: Sequence[np.ndarray], stored: np.ndarray, probes: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each ``stored`` set's number, with the ``probes`` that are at least that similar to it."""
+    """Each ``stored`` set's number, with the other ``probes`` that are at least that similar."""
     ranked = RankedSets(sets)
     root = Node(np.zeros(0, np.int64), 0, int(ranked.sizes.max()))
     for number in stored.tolist():
@@ -99,7 +99,7 @@ def similar_sets(
         if not hopeful.any():
             continue
         for number in node.ending_here:
-            yield number, alive[enough(overlap, alive, depth)]
+            yield number, alive[enough(overlap, alive, depth) & (alive != number)]
         if node.children:
             walkers = np.array([alive, overlap, unseen])[:, hopeful]
             pending += [(child, depth, lowest, walkers) for child in node.children.values()]

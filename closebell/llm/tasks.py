@@ -69,11 +69,15 @@ def map_groups(
             yield pa.concat_batches(held)
 
     # A group is much work for its bytes, so Spark mustn't gather partitions by their size.
-    task_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = rows.repartition(task_count, key).sortWithinPartitions(key)
+    grouped = rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
     return _map(grouped, whole_groups, compute, schema)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which :func:`map_groups` spreads its groups."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def send_once(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a model of bounded size. In a task, the returned function gives it back."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
