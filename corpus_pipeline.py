@@ -8,7 +8,7 @@ an empty input gives an empty output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm.corpus import DOCUMENT_COLUMNS, Corpus, row_key, with_label
+from closebell.llm.corpus import DOCUMENT_COLUMNS, ROW_KEY_FIELDS, Corpus, row_key, with_label
 from closebell.llm.decontamination import find_leaks
 from closebell.llm.domains import DomainClassifier
 from closebell.llm.jaccard_join import jaccard_groups
@@ -30,11 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows with one id and text, the least stays. Texts without words form no groups.
     """
-    followers = jaccard_groups(docs).where(~F.col("leads")).select("row_key")
-    different = docs.groupBy(row_key().alias("row_key")).agg(
-        F.min(F.struct(*DOCUMENT_COLUMNS)).alias("document")
-    )
-    return different.join(followers, "row_key", "left_anti").select("document.*")
+    followers = jaccard_groups(docs).where(~F.col("leads")).select("row_key.*")
+    keyed = docs.select(row_key().alias("key"), F.struct(*DOCUMENT_COLUMNS).alias("row"))
+    different = keyed.select("key.*", "row").groupBy(ROW_KEY_FIELDS).agg(F.min("row").alias("row"))
+    return different.join(followers, ROW_KEY_FIELDS, "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
