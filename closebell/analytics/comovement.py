@@ -1,24 +1,30 @@
 """What tickers' returns have in common: near-identical groups, and the one market-wide factor."""
 
+import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_matrix, as_vectors, least_connected
+from closebell.functions.matrices import as_matrix, as_vectors, least_connected, unit_rows
 from closebell.operators.graphs import connected_components
 from closebell.operators.skew import look_up
 from closebell.operators.vectors import (
     BLOCK_ROWS,
     ReturnVectors,
-    compare_in_tiles,
+    per_group,
     return_vectors,
+    similarity_cells,
     sum_vectors,
 )
+from closebell.sources.scratch import materialize
 
 LINK_CORRELATION = 0.8
+# Radians by which a tile is widened, so that rounding never decides what is skipped.
+ANGLE_MARGIN = 1e-6
 # Directions refined together in the search for the factor; a shorter calendar takes one pass.
 SEARCH_DIRECTIONS = 320
 SEARCH_TOLERANCE = 1e-11
@@ -33,11 +39,13 @@ def comovement_groups(
 ) -> DataFrame:
     """Group the tickers of a sector that are joined by chains of high correlations.
 
-    No link is missed. Each pair of blocks reduces its links to at most one per ticker, so even
-    a crowd of identical tickers yields few edges. A group is named after its first ticker.
+    No link is missed. A sector is cut into tiles of similar tickers, and two tiles are multiplied
+    unless their positions settle the matter. Each product yields at most one link per ticker, so
+    even a crowd of identical tickers gives few edges. A group is named after its first ticker.
     """
 
-    def spanning_links(left: pa.Table, right: pa.Table) -> pa.Table:
+    def spanning_links(meeting: pa.Table) -> pa.Table:
+        left, right = (meeting.filter(meeting[side]) for side in ("is_left", "is_right"))
         linked = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T >= min_correlation
         both = np.concatenate([left["name"].to_numpy(), right["name"].to_numpy()])
         names, node = np.unique(both, return_inverse=True)
@@ -49,10 +57,19 @@ def comovement_groups(
     sectors = companies.where(F.isnotnull("sector")).select("ticker", "sector")
     vectors = return_vectors(prices)
     listed = vectors.rows.join(sectors, "ticker")
-    members = listed.select(F.col("sector").alias("cell"), F.col("ticker").alias("name"), "vector")
-    links = compare_in_tiles(
-        members, members, spanning_links, "low string, high string", vectors.block_rows(block_rows)
+    tile_rows = max(vectors.block_rows(block_rows) // 2, 1)
+    cells = similarity_cells(replace(vectors, rows=listed), tile_rows, within=["sector"])
+    members = materialize(cells.drop("ordering").join(vectors.rows, "ticker"), "tiles")
+    visits = tile_meetings(members, min_correlation).withColumn(
+        "cell", F.explode(F.array_distinct(F.array("left", "right")))
     )
+    attending = (
+        members.join(visits, ["sector", "cell"])
+        .where(F.coalesce(F.array_contains("envoys", F.col("ticker")), F.lit(True)))
+        .withColumns({f"is_{side}": F.col("cell") == F.col(side) for side in ("left", "right")})
+    )
+    meeting = ["sector", "left", "right"]
+    links = per_group(attending, meeting, spanning_links, "low string, high string")
     roots = connected_components(links).toDF("ticker", "group_ticker")
     followers = roots.groupBy("group_ticker").count()
     grouped = listed.join(roots, "ticker", "left").withColumn(
@@ -63,6 +80,41 @@ def comovement_groups(
     )
 
 
+def tile_meetings(members: DataFrame, min_correlation: float) -> DataFrame:
+    """The ``left`` and ``right`` tiles of each ``sector`` between which there may be a link.
+
+    A tile lies within some angle of its centre. Two tiles that are too far apart for any link are
+    left out. If instead every two of their tickers must be linked, one of each, the ``envoys``, is
+    enough to join them.
+    """
+
+    def extent(tile: pa.Table) -> pa.Table:
+        matrix = as_matrix(tile["vector"])
+        centre = unit_rows(matrix.mean(axis=0, keepdims=True))
+        radius = np.arccos((matrix @ centre.T).min(axis=0).clip(-1, 1)) + ANGLE_MARGIN
+        first = tile.select(["sector", "cell", "ticker"]).sort_by("ticker")[:1]
+        return first.append_column("centre", as_vectors(centre)).append_column("radius", [radius])
+
+    schema = "sector string, cell bigint, ticker string, centre array<double>, radius double"
+    tiles = materialize(per_group(members, ["sector", "cell"], extent, schema), "tiles")
+    products = F.zip_with("a.centre", "b.centre", lambda ours, theirs: ours * theirs)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    apart = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+    radii, limit = (F.col("a.radius"), F.col("b.radius")), math.acos(min_correlation)
+    all_linked = apart + 2 * F.greatest(*radii) <= limit
+    return (
+        tiles.alias("a")
+        .join(tiles.alias("b"), "sector")
+        .where((F.col("a.cell") <= F.col("b.cell")) & (apart - sum(radii) <= limit))
+        .select(
+            "sector",
+            F.col("a.cell").alias("left"),
+            F.col("b.cell").alias("right"),
+            F.when(all_linked, F.array("a.ticker", "b.ticker")).alias("envoys"),
+        )
+    )
+
+
 def market_factor(prices: DataFrame, directions: int = SEARCH_DIRECTIONS) -> DataFrame:
     """Each ticker's correlation with the leading factor of all returns, and the share it explains.
 

@@ -1,13 +1,10 @@
 """Each ticker's closest peers by correlation of returns.
 
-A small market is searched in full. A large one is first divided into cells of similar tickers,
-and each ticker looks only in the cells nearest to it. How many cells that takes depends on the
-data, so it is measured: a few pilot tickers are searched exactly, and the search is made wide
-enough for nearly all of their peers to be good ones.
+Tickers are sorted several ways into small cells of similar ones, and compared only within those.
+Since a neighbour's neighbour is often a neighbour, each ticker's best finds are then compared with
+each other. A ticker so meets a fixed number of others, whatever the size of the market.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,147 +12,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_matrix, as_vectors, best_per_row, in_blocks, unit_rows
+from closebell.functions.matrices import as_matrix, best_per_row
 from closebell.operators.selection import first_per_key
-from closebell.operators.vectors import (
-    BLOCK_ROWS,
-    ReturnVectors,
-    compare_in_tiles,
-    return_vectors,
-    sum_vectors,
-)
+from closebell.operators.skew import look_up
+from closebell.operators.vectors import ReturnVectors, per_group, return_vectors, similarity_cells
 from closebell.sources.scratch import materialize
 
-# The cells' centres and the pilots are sent to every task, so their numbers are fixed.
-MAX_CELLS = 4096
-PILOTS = 400
-PILOT_NEIGHBOURS = 50
-CENTRING_PASSES = 3
-
 
 @dataclass(frozen=True)
 class PeerSearch:
-    """How many peers to find, and how closely.
+    """How many peers to find, and how hard to look.
 
     Attributes:
         peers: Peers per ticker.
-        slack: A peer is good if its correlation is within this of the true last peer's.
-        recall: The share of the pilots' peers that must be good.
-        exact_up_to: The most tickers that are still searched in full.
-        block_rows: The size aimed at for cells, and the most vectors multiplied at once.
+        spares: Further neighbours that each ticker keeps until the end, to lead to better ones.
+        orderings: The number of cells that each ticker is in.
+        cell_rows: The least size of a cell, which is less than twice that.
+        passes: How often the neighbours of each ticker are compared with each other.
     """
 
     peers: int = 5
-    slack: float = 0.02
-    recall: float = 0.92
-    exact_up_to: int = 10 * BLOCK_ROWS
-    block_rows: int = BLOCK_ROWS
+    spares: int = 7
+    orderings: int = 10
+    cell_rows: int = 256
+    passes: int = 2
 
 
 def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
     """Every ticker's most correlated other tickers, with the true correlation of each."""
+    return nearest_peers(return_vectors(prices), search)
+
 
-    def closest(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
-        correlations = as_matrix(seekers["vector"]) @ as_matrix(candidates["vector"]).T
-        # One more than wanted, since a ticker may meet itself here.
-        rows, columns = best_per_row(correlations, peers + 1)
-        return pa.table(
-            {
-                "ticker": seekers["name"].take(rows),
-                "peer_ticker": candidates["name"].take(columns),
-                "correlation": correlations[rows, columns].clip(-1, 1),
-            }
-        )
-
-    peers, vectors = search.peers, return_vectors(prices)
-    seekers, candidates = _place_in_cells(vectors, search)
-    block_rows = vectors.block_rows(search.block_rows)
-    schema = "ticker string, peer_ticker string, correlation double"
+def nearest_peers(vectors: ReturnVectors, search: PeerSearch = PeerSearch()) -> DataFrame:
+    """:func:`similar_tickers` for series that are vectors already."""
+    kept = search.peers + search.spares
+    cells = similarity_cells(vectors, max(search.cell_rows, search.peers + 1), search.orderings)
+    neighbours = _best_within(cells, vectors, kept)
+    for _ in range(search.passes):
+        neighbours = _best_within(_circles(neighbours, kept), vectors, kept)
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer_ticker")
     return (
-        compare_in_tiles(seekers, candidates, closest, schema, block_rows)
-        .where(F.col("ticker") != F.col("peer_ticker"))
-        .withColumn("peer_rank", F.row_number().over(best_first))
+        neighbours.withColumn("peer_rank", F.row_number().over(best_first))
         .select("ticker", "peer_rank", "peer_ticker", "correlation")
-        .where(F.col("peer_rank") <= peers)
-    )
-
-
-def _place_in_cells(vectors: ReturnVectors, search: PeerSearch) -> tuple[DataFrame, DataFrame]:
-    """Each ticker once in every cell that it looks in, and once in the cell where it is found."""
-    named = vectors.rows.withColumnRenamed("ticker", "name")
-    if vectors.count <= search.exact_up_to:
-        return named.withColumn("cell", F.lit(0)), named.withColumn("cell", F.lit(0))
-    cell_count = min(math.ceil(vectors.count / search.block_rows), MAX_CELLS)
-    centres = _cell_centres(named, cell_count, search.peers + 1)
-    reach = _cells_to_search(named, centres, search)
-    placed = materialize(_with_nearest_cells(named, centres, reach), "cells")
-    return (
-        placed.select("name", "vector", F.explode("cells").alias("cell")),
-        placed.select("name", "vector", F.col("cells")[0].alias("cell")),
+        .where(F.col("peer_rank") <= search.peers)
     )
 
 
-def _with_nearest_cells(named: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``cells``: the ``count`` nearest centres' numbers, nearest first."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, BLOCK_ROWS):
-            nearest = np.argsort(-(as_matrix(batch["vector"]) @ centres.T), axis=1, kind="stable")
-            yield batch.append_column("cells", as_vectors(nearest[:, :count]))
-
-    return named.mapInArrow(locate, "name string, vector array<double>, cells array<bigint>")
-
-
-def _cell_centres(named: DataFrame, count: int, min_members: int) -> np.ndarray:
-    """Up to ``count`` centres by k-means, each the nearest one of at least ``min_members`` tickers.
-
-    The last pass only drops centres, which can't shrink the other cells. So every ticker finds
-    enough peers in its own cell.
-    """
-    centres = as_matrix(_pick(named, count, "centres")["vector"])
-    for pass_no in range(CENTRING_PASSES + 1):
-        homes = _with_nearest_cells(named, centres, 1).withColumn("cell", F.col("cells")[0])
-        cells = sum_vectors(homes, "cell").toArrow().sort_by("cell")
-        members = cells["members"].to_numpy()
-        is_last = pass_no == CENTRING_PASSES
-        means = unit_rows(as_matrix(cells["vector"]))
-        moved = centres[cells["cell"].to_numpy()] if is_last else means
-        centres = moved[members >= min(min_members, members.max())]
-    return centres
-
-
-def _cells_to_search(named: DataFrame, centres: np.ndarray, search: PeerSearch) -> int:
-    """How many of their nearest cells the pilots must look in to reach the wanted recall."""
-    pilots = _pick(named, PILOTS, "pilots")
-    pilot_names, pilot_vectors = pilots["name"].combine_chunks(), as_matrix(pilots["vector"])
-    cell_ranks = np.argsort(np.argsort(-(pilot_vectors @ centres.T), axis=1), axis=1) + 1
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, BLOCK_ROWS):
-            matrix = as_matrix(batch["vector"])
-            correlations, homes = pilot_vectors @ matrix.T, (matrix @ centres.T).argmax(axis=1)
-            rows, columns = best_per_row(correlations, PILOT_NEIGHBOURS)
-            yield pa.record_batch(
-                {
-                    "pilot": pilot_names.take(rows),
-                    "name": batch["name"].take(columns),
-                    "correlation": correlations[rows, columns],
-                    "cell_rank": cell_ranks[rows, homes[columns]],
-                }
-            )
-
-    schema = "pilot string, name string, correlation double, cell_rank bigint"
-    found = named.mapInArrow(neighbours, schema)
-    others = found.where(F.col("pilot") != F.col("name"))
-    nearest = first_per_key(others, ["pilot"], [F.desc("correlation")], PILOT_NEIGHBOURS)
-    best_first = Window.partitionBy("pilot").orderBy(F.desc("correlation"))
-    last_peer = F.coalesce(F.nth_value("correlation", search.peers).over(best_first), "correlation")
-    good = nearest.withColumn("enough", last_peer - search.slack).where("correlation >= enough")
-    easiest = first_per_key(good, ["pilot"], ["cell_rank"], search.peers)
-    return math.ceil(easiest.agg(F.percentile("cell_rank", search.recall)).first()[0] or 1)
-
-
-def _pick(named: DataFrame, count: int, purpose: str) -> pa.Table:
-    """``count`` tickers chosen by hash, so that a rerun chooses the same."""
-    return named.orderBy(F.xxhash64(F.lit(purpose), "name"), "name").limit(count).toArrow()
+def _circles(neighbours: DataFrame, count: int) -> DataFrame:
+    """A group around each ticker: itself, its neighbours, and the best of those that chose it."""
+    chosen_by = first_per_key(neighbours, ["peer_ticker"], [F.desc("correlation"), "ticker"], count)
+    own = neighbours.select("ticker", F.explode(F.array("ticker", "peer_ticker")))
+    return own.union(chosen_by.select("peer_ticker", "ticker")).toDF("centre", "ticker").distinct()
+
+
+def _best_within(groups: DataFrame, vectors: ReturnVectors, count: int) -> DataFrame:
+    """Each ticker's ``count`` best neighbours among the members of all its groups."""
+
+    def closest(group: pa.Table) -> pa.Table:
+        group = group.sort_by("ticker")
+        matrix, names = as_matrix(group["vector"]), group["ticker"].combine_chunks()
+        correlations = (matrix @ matrix.T).clip(-1, 1)
+        np.fill_diagonal(correlations, -np.inf)
+        rows, columns = best_per_row(correlations, count)
+        rows, columns = rows[rows != columns], columns[rows != columns]
+        found = names.take(rows), names.take(columns), correlations[rows, columns]
+        return pa.table(list(found), ["ticker", "peer_ticker", "correlation"])
+
+    keys = [name for name in groups.columns if name != "ticker"]
+    members = look_up(groups, vectors.rows, ["ticker"], "inner")
+    met = per_group(members, keys, closest, "ticker string, peer_ticker string, correlation double")
+    pairs = met.groupBy("ticker", "peer_ticker").agg(F.max("correlation").alias("correlation"))
+    best = first_per_key(pairs, ["ticker"], [F.desc("correlation"), "peer_ticker"], count)
+    return materialize(best, "neighbours")

@@ -93,6 +93,11 @@ def volume_spike_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.volume_spike_aftermath(company_daily(spark, data_dir))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A portfolio that follows the moving averages' crossings, against holding every company."""
+    return studies.crossover_backtest(company_daily(spark, data_dir))
+
+
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of a sector's tickers that move almost as one."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
-"""Tests of two market folk beliefs: that winners keep winning, and that volume leads price."""
+"""Tests of market folk beliefs: winners keep winning, volume leads price, and trends pay."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.exact import (
@@ -12,7 +12,7 @@ from closebell.functions.exact import (
     wide,
 )
 from closebell.operators.returns import from_period_before, period_returns
-from closebell.operators.selection import sum_of_rows, ticker_series
+from closebell.operators.selection import so_far, sum_of_rows, ticker_series
 from closebell.operators.skew import number_within
 from closebell.sources.scratch import materialize
 
@@ -69,3 +69,33 @@ def volume_spike_aftermath(
             mean_pct(F.abs(change)).alias("mean_abs_return_pct"),
         )
     )
+
+
+def crossover_backtest(company_days: DataFrame, max_return_pct: int = 25) -> DataFrame:
+    """Hold each company while its short average is above its long one, against holding them all.
+
+    A company's previous row decides, so nothing is known ahead of time. Both portfolios are
+    equal-weighted, start at 100, and ignore costs, dividends and returns beyond ``max_return_pct``.
+    """
+    series, held, was_held = ticker_series(), F.col("held"), F.col("was_held")
+    signal = F.col("ma_7_day") > F.col("ma_30_day")
+    change = F.when(F.abs("daily_return_pct") <= max_return_pct, F.col("daily_return_pct"))
+    returns = {"strategy": F.when(held, change), "benchmark": change}
+    means = [
+        F.zeroifnull(F.try_divide(F.sum(own).cast("double"), F.count(own))).alias(f"{name}_return_pct")
+        for name, own in returns.items()
+    ]
+    positions = {"held": F.lag(signal, 1, False), "was_held": F.lag(signal, 2, False)}
+    days = (
+        company_days.withColumns({name: lagged.over(series) for name, lagged in positions.items()})
+        .groupBy("trade_date")
+        .agg(
+            F.count_if(held).alias("held_count"),
+            F.count_if(held & ~was_held).alias("buy_count"),
+            F.count_if(was_held & ~held).alias("sell_count"),
+            *means,
+        )
+    )
+    sessions = so_far(Window.orderBy("trade_date"))
+    growth = {name: F.product(1 + F.col(f"{name}_return_pct") / 100) for name in returns}
+    return days.withColumns({f"{name}_level": 100 * growth[name].over(sessions) for name in returns})

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.catalog import QUERIES
-from closebell.listings.notices import apply_company_notices
+from closebell.listings.notices import COMPANY_LIST, apply_company_notices, tracked_companies
 from closebell.models.forecasts import DirectionForecaster, VarianceForecaster, VolumeForecaster
 from closebell.plans import aggregate, clean, corrections, export, ingest, layers, load, rebuild
+from closebell.plans import database as relational
 from closebell.plans.daily import CLEAN_FOLDER, RAW_FOLDER, STAGES, DailyRun
 from closebell.quality.snapshots import quarantine_rejected_lines, record_stage_row_counts
 from closebell.reports.stored import REPORT_NAMES, stored_report
-from closebell.schemas import CORE_TABLES, RAW_PRICES
+from closebell.schemas import CORE_TABLES, RAW_PRICES, TableSpec
 from closebell.session import build_session
 from closebell.sources.database import Database
+from closebell.sources.folders import Folder
 from closebell.sources.inputs import Inputs
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.tables import Warehouse
@@ -30,8 +32,8 @@ from closebell.streaming.snapshots import SnapshotLoad
 DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 FEED_STREAMS = {
     "latest_quotes": lambda job: LatestQuotes(job.warehouse),
-    "indicators": lambda job: LiveIndicators(job.warehouse, job.inputs.companies()),
-    "sector_daily": lambda job: LiveSectors(job.warehouse, job.inputs.companies()),
+    "indicators": lambda job: LiveIndicators(job.warehouse, job.companies),
+    "sector_daily": lambda job: LiveSectors(job.warehouse, job.companies),
     "volume_alerts": lambda job: VolumeAlerts(job.warehouse, lambda: job.prices),
     "price_revisions": lambda job: PriceRevisions(job.warehouse),
     "feed_health": lambda job: FeedHealth(job.warehouse),
@@ -108,6 +110,14 @@ class Job:
     def prices(self) -> DataFrame:
         return self.warehouse.table(RAW_PRICES).read()
 
+    @property
+    def companies(self) -> DataFrame:
+        return tracked_companies(self.warehouse, self.inputs)
+
+    @property
+    def database(self) -> Database:
+        return Database.from_settings(self.spark)
+
     @command("--warehouse", "--period")
     def create(self) -> None:
         """Set up the raw and analytics layers, unless they exist."""
@@ -121,27 +131,27 @@ class Job:
     @command("--data", "--warehouse", "--date", "--ticker", "--stage")
     def run(self) -> bool:
         """Run or resume one day: ingest, clean, load, aggregate and report."""
-        feed, companies = self.inputs.price_feed(), self.inputs.companies()
+        feed, companies = self.inputs.price_feed(), self.companies
         day = DailyRun(feed, companies, self.warehouse, self.options.date, self.options.ticker)
         return not day.run(self.options.stage)[-1].is_empty
 
     @command("--data", "--warehouse", "--raw", "--date")
     def ingest(self) -> bool:
         """Write the run date's raw snapshot from the feed."""
-        feed, companies = self.inputs.price_feed(), self.inputs.companies()
+        feed, companies = self.inputs.price_feed(), self.companies
         return ingest.ingest_prices(feed, companies, self.options.date, self.raw_folder) > 0
 
     @command("--data", "--warehouse", "--raw", "--date")
     def ingest_wide(self) -> bool:
         """Write the run date's raw snapshot from the wide downloads."""
-        panels, companies = self.inputs.price_panels(), self.inputs.companies()
+        panels, companies = self.inputs.price_panels(), self.companies
         name = ingest.raw_snapshot_name(self.options.date)
         return ingest.ingest_wide_panels(panels, companies, self.raw_folder, name) > 0
 
     @command("--data", "--warehouse", "--raw", "--clean")
     def clean(self) -> bool:
         """Turn the newest raw snapshot into a clean one."""
-        companies = self.inputs.companies()
+        companies = self.companies
         return clean.clean_snapshot(self.raw_folder, companies, self.clean_folder).saved > 0
 
     @command("--warehouse", "--raw", "--clean")
@@ -172,7 +182,7 @@ class Job:
     @command("--data", "--warehouse")
     def rebuild(self) -> None:
         """Rebuild the company and sector tables from the raw table."""
-        rebuild.rebuild_company_daily(self.prices, self.inputs.companies(), self.warehouse)
+        rebuild.rebuild_company_daily(self.prices, self.companies, self.warehouse)
         aggregate.rebuild_sector_daily(self.warehouse)
 
     @command("--data", "--warehouse", "--since")
@@ -180,7 +190,7 @@ class Job:
         """Update the company table for the raw rows ingested since a date."""
         prices, since = self.prices, self.options.since
         arrivals = prices.where(F.col("ingested_at").cast("date") >= since)
-        companies, source = self.inputs.companies(), f"arrivals since {since}"
+        companies, source = self.companies, f"arrivals since {since}"
         rebuild.restate_company_daily(prices, arrivals, companies, self.warehouse, source)
 
     @command("--warehouse", "--output")
@@ -202,7 +212,7 @@ class Job:
     @command("--data", "--warehouse", "--raw")
     def replay(self) -> None:
         """Backfill the company table from every snapshot in order."""
-        load.replay_snapshots(self.raw_folder, self.inputs.companies(), self.warehouse)
+        load.replay_snapshots(self.raw_folder, self.companies, self.warehouse)
 
     @command("--warehouse", "--raw")
     def append_log(self) -> None:
@@ -212,14 +222,19 @@ class Job:
     @command("--data", "--warehouse", "--raw", "--output")
     def audit(self) -> None:
         """Quarantine the snapshots' rejected lines and record their row counts."""
-        raw, companies = self.raw_folder, self.inputs.companies()
+        raw, companies = self.raw_folder, self.companies
         quarantine_rejected_lines(raw, companies, self.warehouse)
         self._deliver(record_stage_row_counts(raw, companies, self.prices, self.warehouse).read())
 
+    @command("--data", "--warehouse")
+    def import_companies(self) -> None:
+        """Replace the stored company list with the data folder's."""
+        self.warehouse.table(COMPANY_LIST).replace(self.inputs.companies())
+
     @command("--data", "--warehouse")
     def apply_notices(self) -> None:
-        """Store the company list with all notices applied."""
-        companies, notices = self.inputs.companies(), self.inputs.company_notices()
+        """Apply all notices to the company list, and store it for the other commands."""
+        companies, notices = self.companies, self.inputs.company_notices()
         apply_company_notices(companies, notices, self.warehouse)
 
     @command("archive", "--warehouse", "--month", "--output")
@@ -231,17 +246,34 @@ class Job:
     @command("--warehouse")
     def export(self) -> None:
         """Copy the three tables' new rows to the database that the settings name."""
-        database = Database.from_settings(self.spark)
-        for spec in CORE_TABLES:
-            export.load_database(self.warehouse.table(spec).read(), database, spec)
+        relational.export_warehouse(self.warehouse, self.database)
+
+    @command("--data", "--warehouse", "--raw", "--output")
+    def database_load(self) -> None:
+        """Load every raw snapshot into the database, each batch whole or not at all."""
+        reports = relational.load_snapshots(self.raw_folder, self.companies, self.database)
+        self._deliver(self.spark.createDataFrame(reports, relational.BATCH_REPORT_COLUMNS))
+
+    @command()
+    def database_aggregate(self) -> bool:
+        """Add the sector-days that the database's sector table lacks."""
+        return relational.refresh_database_sectors(self.database).offered > 0
+
+    @command("report", "--ticker", "--as-of", "--output")
+    def database_report(self) -> None:
+        """Show one of the five daily reports from the database."""
+        options = self.options
+        self._deliver(stored_report(self.database, options.report, options.ticker, options.as_of))
 
     @command("--warehouse")
     def compact(self) -> None:
-        """Merge the three tables' small files, and print the folders that they no longer use."""
+        """Merge the three tables' small files; print what they and the live tables no longer use."""
         for spec in CORE_TABLES:
-            table = self.warehouse.table(spec)
-            table.compact(max_folders=1)
-            for folder in table.superseded_folders():
+            self.warehouse.table(spec).compact(max_folders=1)
+        # A live table is compacted by its own stream, which is its only writer.
+        live = Folder(self.spark, self.warehouse.path("live")).names()
+        for spec in [*CORE_TABLES, *(TableSpec(f"live.{name}", {}) for name in live)]:
+            for folder in self.warehouse.table(spec).superseded_folders():
                 print(folder)
 
     @command("model", "--warehouse", "--cutoff", "--output")
@@ -258,7 +290,7 @@ class Job:
             arrivals = self.inputs.price_feed_stream(self.options.batch_files)
         else:
             job = SnapshotLoad(self.warehouse, self.raw_folder)
-            arrivals = self.raw_folder.text_stream(self.options.batch_files)
+            arrivals = self.raw_folder.arrivals(self.options.batch_files)
         job.start(arrivals, self.options.every).awaitTermination()
 
     @command("query", "--data", "--output")

@@ -15,6 +15,7 @@ from closebell.operators.selection import first_per_key
 from closebell.operators.skew import look_up
 from closebell.schemas import COMPANIES, COMPANY_NOTICES, TableSpec
 from closebell.session import side_by_side
+from closebell.sources.inputs import Inputs
 from closebell.sources.scratch import materialize
 from closebell.sources.tables import Table, Warehouse
 
@@ -47,6 +48,12 @@ def current_companies(companies: DataFrame, notices: DataFrame) -> DataFrame:
     return listed.unionByName(untouched, allowMissingColumns=True)
 
 
+def tracked_companies(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The list that all jobs go by: the warehouse's own, or the landed one until it has one."""
+    stored = warehouse.table(COMPANY_LIST)
+    return stored.read().select(*COMPANIES) if stored.version else inputs.companies()
+
+
 def apply_company_notices(companies: DataFrame, notices: DataFrame, warehouse: Warehouse) -> Table:
     """Store the company list after all notices, and quarantine those that can't be applied."""
     table = warehouse.table(COMPANY_LIST)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.listings import history, notices
+from closebell.listings import history, notices, renamings
 from closebell.sources.inputs import Inputs
 from closebell.sources.tables import Warehouse
 
@@ -31,3 +31,9 @@ def sector_volume_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker under which each renamed or taken-over ticker's history carries on."""
     return notices.ticker_lineage(Inputs(spark, data_dir).company_notices())
+
+
+def continuous_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and moving averages that carry on across a company's changes of ticker."""
+    inputs = Inputs(spark, data_dir)
+    return renamings.continuous_history(inputs.daily_prices(), inputs.company_notices())

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.matrices import least_connected
-from closebell.llm.corpus import LAST_ID, ROW_KEY, row_key, sparing_disk, text_bytes
+from closebell.llm.corpus import LAST_ID, ROW_KEY, ROW_KEY_FIELDS, row_key, sparing_disk, text_bytes
 from closebell.llm.prefix_tree import similar_sets
-from closebell.llm.tasks import Columns, map_bodies, map_groups
+from closebell.llm.tasks import Columns, map_bodies, map_groups, task_count
 from closebell.llm.words import Words, ascii_lower, distinct, run_starts, scramble, window_hashes
 from closebell.operators.graphs import connected_components
 from closebell.operators.skew import look_up
@@ -164,14 +164,18 @@ def _classes(sets: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, slice_sets: int) -> DataFrame:
     """Each member's text in every tile of its blocks, marked as ``stored``, ``probe`` or both."""
     weight = F.sum(F.greatest(F.lit(1), F.col("size") / SHINGLES_PER_SET))
-    slices = F.least(F.ceil(weight / slice_sets), F.count("size"))
+    # A block is sliced finer than memory demands while that gives idle tasks a share of its tiles.
+    for_all_tasks = math.isqrt(2 * task_count(members.sparkSession)) + 1
+    finer = F.least(F.ceil(4 * weight / slice_sets), F.lit(for_all_tasks))
+    slices = F.least(F.greatest(F.ceil(weight / slice_sets), finer), F.count("size"))
     blocks = members.groupBy("block").agg(slices.alias("slices"), F.count("size").alias("sets"))
     placed = (
         look_up(members, blocks.where("sets > 1"), ["block"], "inner")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("block", "slices"))).alias("blocks"))
         .join(classes, "digest")
-        .join(texts.selectExpr("row_key AS node", "body").dropDuplicates(["node"]), "node")
+        .select("*", "node.*")
+        .join(texts.select("row_key.*", "body").dropDuplicates(ROW_KEY_FIELDS), ROW_KEY_FIELDS)
         .select("*", F.posexplode("blocks").alias("place", "at"))
         .withColumn("own", F.pmod(F.xxhash64("digest"), "at.slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.slices") - 1)))
@@ -210,7 +214,6 @@ def _tile_links(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: Fractio
     linked = np.zeros((len(tile), len(tile)), bool)
     for number, partners in similar_sets(sets, stored, probes, threshold):
         linked[number, partners] = True
-    np.fill_diagonal(linked, False)
     met_before: dict[int, list[int]] = {}
     for number, blocks in enumerate(tile["earlier_blocks"].to_pylist()):
         for block in blocks:

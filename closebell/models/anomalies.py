@@ -1,8 +1,9 @@
 """Scoring deliveries against what is normal for their ticker, before they are loaded.
 
-A bar is measured three ways, all as logarithms: its move from the closes before it, its range
-from low to high, and its volume. A ticker's profile holds each measure's median and spread over
-the stored history. Both come from quartiles, so bad bars in that history don't widen them.
+A bar is measured three ways, all as logarithms: its move from the closes before it, allowing for
+splits, its range from low to high, and its volume. What is usual is learnt from earlier days only.
+A ticker's own record is blended with the market's by how many rows it has, so a new listing is
+judged like the market and an old one by itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,66 +18,68 @@ from closebell.operators.skew import look_up
 from closebell.schemas import BAR_KEY, PRICES_AND_VOLUME, TableSpec
 from closebell.sources.tables import Warehouse
 
+# The traits that are averaged, with the values assumed before any row is seen. Sizes are averaged
+# as square roots, so that the bad bars in a history barely widen its profile.
+PRIOR_TRAITS = {"move_size": 0.12, "range_size": 0.16, "volume_step": 0.7, "volume_level": 10.0}
+# How many of a ticker's own rows the market's mean counts as. Its volume says little about any one.
+MARKET_ROWS = {"move_size": 10, "range_size": 10, "volume_step": 10, "volume_level": 0.04}
+# For a standard normal value, the square of the mean square root of its size.
+NORMAL_SIZE = 0.676
 # The least spread assumed for each measure, so a ticker that rarely moves isn't always flagged.
 MIN_SPREADS = {"move": 0.01, "range": 0.01, "volume": 0.5}
-# The quartiles of a normal distribution lie this many standard deviations apart.
-QUARTILE_SPAN = 1.349
-MIN_PROFILE_ROWS = 20
 SUSPECT_SCORE = 8.0
-# The score of a bar that is incomplete or impossible, and the highest there is.
+# Added to the score of a bar that is incomplete or impossible.
 FAULT_SCORE = 100.0
 
-STATISTICS = [f"{measure}_{kind}" for measure in MIN_SPREADS for kind in ("median", "spread")]
 BAR_PROFILES = TableSpec(
     name="models.bar_profiles",
-    columns={"ticker": "string", **dict.fromkeys(STATISTICS, "double")},
-    key=["ticker"],
+    columns={"ticker": "string", "trade_date": "date", **dict.fromkeys(PRIOR_TRAITS, "double")},
+    key=BAR_KEY,
 )
 
 
 def learn_bar_profiles(prices: DataFrame, warehouse: Warehouse) -> int:
-    """Store the profile of every ticker with enough history, and return their number."""
-    previous = F.lag("close_cents").over(ticker_series())
-    measures = _measures(_log_ratio(F.col("close_cents"), previous))
-    statistics = []
-    for name, least in MIN_SPREADS.items():
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 200)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(least))
-        statistics += [quartiles[1].alias(f"{name}_median"), spread.alias(f"{name}_spread")]
-    profiles = (
-        positive_closes(prices)
-        .select("ticker", *(measure.alias(name) for name, measure in measures.items()))
-        .groupBy("ticker")
-        .agg(F.count(F.lit(1)).alias("rows"), *statistics)
-    )
-    return warehouse.table(BAR_PROFILES).replace(profiles.where(F.col("rows") >= MIN_PROFILE_ROWS))
+    """Store the traits of every ticker-day that has a real close, and return their number."""
+    close, volume, series = F.ln("close_cents"), log_volume(), ticker_series()
+    traits = {
+        "move_size": F.sqrt(F.abs(close + _log_split() - F.lag(close).over(series))),
+        "range_size": F.sqrt(F.abs(_log_range())),
+        "volume_step": F.sqrt(F.abs(volume - F.lag(volume).over(series))),
+        "volume_level": volume,
+    }
+    return warehouse.table(BAR_PROFILES).replace(positive_closes(prices).withColumns(traits))
 
 
 def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Score each distinct delivery by the stored profiles: how many spreads it is off normal.
 
     ``reason`` names the fault or the measure behind the score. Only a wide range and a high
-    volume count, since a running bar has seen just part of its day. A ticker without a profile
-    is held to the market's typical one.
+    volume count, since a running bar has seen just part of its day. Rows of a delivery's own day
+    or later never change its score.
     """
-    profiles = warehouse.table(BAR_PROFILES).read()
-    fallback = _typical_profile(profiles)
-    context = _closes_before(feed, prices).join(profiles, "ticker", "left").fillna(fallback)
-    close = F.col("close_cents")
+    close = F.ln("close_cents") + _log_split() + F.col("earlier_splits")
     # Measured from the nearer of two earlier closes, so one bad close doesn't condemn the next.
-    moves = [_log_ratio(close, F.col(f"before.{name}")) for name in ("last", "second_last")]
-    nearer = F.when(F.abs(moves[1]) < F.abs(moves[0]), moves[1]).otherwise(moves[0])
-    distances = {
-        name: (measure - F.col(f"{name}_median")) / F.col(f"{name}_spread")
-        for name, measure in _measures(nearer).items()
+    move = F.least(*(F.abs(close - F.col(f"before.{name}")) for name in ("last", "second_last")))
+    move_spread, usual_range = F.col("move_size") ** 2 / NORMAL_SIZE, F.col("range_size") ** 2
+    doubt = F.sqrt(1 + 1 / (F.col("volume_level_rows") + MARKET_ROWS["volume_level"]))
+    departures = {
+        "move": (move, move_spread),
+        "range": (_log_range() - usual_range, usual_range / 2),
+        "volume": (
+            (log_volume() - F.col("volume_level")) / doubt,
+            F.col("volume_step") ** 2 / NORMAL_SIZE / 2**0.5,
+        ),
+    }
+    scores = {
+        f"{name}_score": F.greatest(gap / F.greatest(spread, F.lit(MIN_SPREADS[name])), F.lit(0.0))
+        for name, (gap, spread) in departures.items()
     }
-    distances["move"] = F.abs(distances["move"])
-    scores = {f"{name}_score": F.greatest(value, F.lit(0.0)) for name, value in distances.items()}
     faults = {"incomplete": is_incomplete(), **implausibilities()}
     fault = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
     highest = F.greatest(*scores)
-    leading = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in distances))
-    bars = with_trade_date(feed).select("delivery_id", *BAR_KEY, *PRICES_AND_VOLUME)
+    leading = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in departures))
+    bars = with_trade_date(feed).select("delivery_id", *BAR_KEY, *PRICES_AND_VOLUME, "stock_splits")
+    context = _known_before(feed, prices, warehouse.table(BAR_PROFILES).read())
     return (
         look_up(nan_to_null(bars).distinct(), context, BAR_KEY, "inner")
         .withColumns({**scores, "fault": fault})
@@ -84,43 +87,78 @@ def score_deliveries(feed: DataFrame, prices: DataFrame, warehouse: Warehouse) -
             "delivery_id",
             *BAR_KEY,
             *scores,
-            F.least(F.when(F.isnull("fault"), highest), F.lit(FAULT_SCORE)).alias("score"),
+            (highest + FAULT_SCORE * F.isnotnull("fault").cast("int")).alias("score"),
             F.coalesce("fault", leading).alias("reason"),
         )
         .withColumn("is_suspect", F.col("score") >= SUSPECT_SCORE)
     )
 
 
-def _typical_profile(profiles: DataFrame) -> dict[str, float]:
-    """The market's median statistics, except of volume, which differs too much between tickers."""
-    shared = [name for name in STATISTICS if not name.startswith("volume")]
-    medians = profiles.agg(*(F.percentile_approx(name, 0.5) for name in shared)).first()
-    return {name: median for name, median in zip(shared, medians) if median is not None}
+def _known_before(feed: DataFrame, prices: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each ticker-day of the feed: its usual traits, and the two closes ``before`` it.
+
+    Closes are as stored, or else as fed, in logarithms to which all splits so far are added.
+    """
 
+    def as_bar(name: str, close: Column) -> Column:
+        return F.when(close > 0, F.struct(F.ln(close).alias("close"), _log_split())).alias(name)
 
-def _closes_before(feed: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each ticker-day of the feed, the two closes ``before`` it: as stored, or else as fed."""
-    close = F.when(finite("close_cents") > 0, F.col("close_cents"))
-    fed = first_per_key(with_trade_date(feed), BAR_KEY, [close.isNull(), *newest_delivery_first()])
-    stored = positive_closes(prices).select(*BAR_KEY, F.col("close_cents").alias("stored"))
+    fed_bar = as_bar("fed", finite("close_cents"))
+    fed = first_per_key(with_trade_date(feed), BAR_KEY, [F.isnull(fed_bar), *newest_delivery_first()])
+    stored = prices.select(*BAR_KEY, as_bar("stored", F.col("close_cents")))
+    sources = (
+        fed.select(*BAR_KEY, fed_bar, F.lit(True).alias("is_fed"))
+        .unionByName(stored, allowMissingColumns=True)
+        .unionByName(profiles, allowMissingColumns=True)
+    )
+    # One shuffle by ticker serves both the merging of a day's rows and the windows.
+    days = sources.repartition("ticker").groupBy(BAR_KEY).agg(
+        F.coalesce(F.max("stored"), F.max("fed")).alias("bar"),
+        *(F.max(name).alias(name) for name in ["is_fed", *PRIOR_TRAITS]),
+    )
     earlier = ticker_series().rowsBetween(Window.unboundedPreceding, -1)
     pair = F.when(F.isnotnull("last"), F.struct("last", "second_last"))
-    return (
-        fed.select(*BAR_KEY, close.alias("fed"), F.lit(True).alias("is_fed"))
-        .join(stored, BAR_KEY, "full")
-        .withColumn("last", F.coalesce(F.col("stored").cast("double"), "fed"))
+    own = (
+        days.withColumn("earlier_splits", F.zeroifnull(F.sum("bar.split").over(earlier)))
+        .withColumns({name: F.zeroifnull(total.over(earlier)) for name, total in _totals().items()})
+        .withColumn("last", F.col("bar.close") + F.col("bar.split") + F.col("earlier_splits"))
         .withColumn("second_last", F.last("last", ignorenulls=True).over(earlier))
         .withColumn("before", F.last(pair, ignorenulls=True).over(earlier))
         .where("is_fed")
-        .select(*BAR_KEY, "before")
+        .drop(*PRIOR_TRAITS)
     )
+    usual = {trait: _blend(trait, F.col(trait), rows) for trait, rows in MARKET_ROWS.items()}
+    # The market has one row for each day of the calendar.
+    market = F.broadcast(_market_before(with_trade_date(feed).select("trade_date"), profiles))
+    return own.join(market, "trade_date").withColumns(usual).select(
+        *BAR_KEY, "earlier_splits", "before", "volume_level_rows", *PRIOR_TRAITS
+    )
+
+
+def _market_before(dates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each of the dates, the mean of each trait over all tickers' earlier rows."""
+    daily = profiles.unionByName(dates, allowMissingColumns=True).groupBy("trade_date")
+    sessions = daily.agg(*(total.alias(name) for name, total in _totals().items()))
+    earlier = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    so_long = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in _totals()}
+    means = [_blend(trait, F.lit(prior), 1).alias(trait) for trait, prior in PRIOR_TRAITS.items()]
+    return sessions.withColumns(so_long).select("trade_date", *means)
+
+
+def _totals() -> dict[str, Column]:
+    kinds = {"sum": F.sum, "rows": F.count}
+    return {f"{trait}_{kind}": total(trait) for trait in PRIOR_TRAITS for kind, total in kinds.items()}
+
+
+def _blend(trait: str, prior: Column, prior_rows: float) -> Column:
+    return (F.col(f"{trait}_sum") + prior * prior_rows) / (F.col(f"{trait}_rows") + prior_rows)
 
 
-def _measures(move: Column) -> dict[str, Column]:
-    day_range = _log_ratio(F.col("high_cents"), F.col("low_cents"))
-    return {"move": move, "range": day_range, "volume": log_volume()}
+def _log_split() -> Column:
+    """The logarithm of the new shares per old share, which is 0 without a split."""
+    return F.zeroifnull(F.ln(finite(F.col("stock_splits").cast("double")))).alias("split")
 
 
-def _log_ratio(top: Column, bottom: Column) -> Column:
-    """Null unless both are positive."""
-    return F.ln(top) - F.ln(bottom)
+def _log_range() -> Column:
+    """Null unless the high and the low are positive."""
+    return F.ln("high_cents") - F.ln("low_cents")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from closebell.models.store import ModelStore
 from closebell.operators.returns import log_volume, plausible_returns, with_plausible_return
-from closebell.operators.selection import so_far, sum_of_rows, ticker_series
+from closebell.operators.selection import sum_of_rows, ticker_series
+from closebell.operators.skew import number_within
 from closebell.schemas import BAR_KEY
 from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
@@ -139,15 +140,17 @@ class DirectionForecaster(Forecaster):
         return examples.select(*BAR_KEY, "went_up", probability.alias("up_probability"))
 
     def evaluate(self, scored: DataFrame) -> Mapping[str, float | None]:
-        # Probabilities are tallied to five places, which bounds the rows that are ordered.
-        tallies = scored.groupBy(F.floor(F.col("up_probability") * 10**5).alias("level")).agg(
-            *_outcome_counts()
+        # The area follows from the ranks of the rises, where tied rows share their mean rank.
+        everything = scored.select(F.lit(0).alias("all"), *BAR_KEY, "went_up", "up_probability")
+        numbered = number_within(everything, ["all"], ["up_probability", *BAR_KEY])
+        ties = numbered.groupBy("up_probability").agg(
+            *_outcome_counts(), F.avg("position").alias("rank")
         )
-        outranked = F.sum("others").over(so_far(Window.orderBy("level"))) - F.col("others") / 2
-        pairs = F.sum("ups").cast("double") * F.sum("others")
-        report = tallies.withColumn("outranked", outranked).agg(
+        ups = F.sum("ups").cast("double")
+        outranked = F.sum(F.col("ups") * F.col("rank")) - ups * (ups - 1) / 2
+        report = ties.agg(
             F.zeroifnull(F.sum("ups") + F.sum("others")).alias("rows"),
-            F.try_divide(F.sum(F.col("ups") * F.col("outranked")), pairs).alias("area_under_roc"),
+            F.try_divide(outranked, ups * F.sum("others")).alias("area_under_roc"),
         )
         return report.first().asDict()
 

@@ -1,14 +1,17 @@
 """Calm and stressed spells of the market, as the two states of a hidden Markov model.
 
 Spark reduces all tickers' rows to one row per session. The model is then fitted to those rows
-alone, of which there are a few hundred a year however large the market is.
+alone, of which there are a few hundred a year however large the market is. Two states will fit any
+data, so they are believed only as far as they beat a single one.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.models.store import ModelStore
@@ -18,49 +21,68 @@ from closebell.sources.scratch import materialize
 from closebell.sources.tables import Warehouse
 
 FEATURES = ("relative_move", "volume_surprise")
-# No ticker counts for more than this in either feature, so one bad bar can't make a crisis.
-MAX_SURPRISE = 3.0
-MIN_SESSIONS = 20
-# Day-to-day transitions assumed before any is seen. They say that regimes last.
+# What is assumed before any day is seen: that regimes last, that each state has had one ordinary
+# day, and that features vary at least a little. So the fit is defined for any number of days.
 PRIOR_TRANSITIONS = np.array([[20.0, 0.5], [0.5, 20.0]])
-MAX_FITTING_PASSES = 200
+PRIOR_DAYS = 1
+PRIOR_VARIANCE = 0.01
+MAX_FITTING_PASSES = 500
+
+
+class Smoothed(NamedTuple):
+    """Each day's state probabilities, the expected transition counts, and the log likelihood."""
+
+    states: np.ndarray
+    steps: np.ndarray
+    log_likelihood: float
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Two Gaussian states with one covariance: calm first, stressed second."""
+    """Gaussian states with one covariance: calm first, stressed second.
+
+    ``belief`` is the probability that the market has more than one state at all.
+    """
 
     means: np.ndarray
     covariance: np.ndarray
     transitions: np.ndarray
+    belief: float = 1.0
+    converged: bool = True
 
-    def smooth(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each day's state probabilities given all days, and the expected transition counts.
-
-        A day with a missing feature says nothing itself, and follows its neighbours.
-        """
+    def smooth(self, days: np.ndarray) -> Smoothed:
+        """Judge each day given all days. One with a missing feature follows its neighbours."""
         gaps = days[:, None] - self.means
-        distances = np.nan_to_num(((gaps @ np.linalg.pinv(self.covariance)) * gaps).sum(axis=2))
-        evidence = np.exp((distances.min(axis=1, keepdims=True) - distances) / 2)
-        ahead, behind = evidence.copy(), evidence.copy()
-        for day in range(1, len(days)):
-            ahead[day] = _to_shares(ahead[day] * (ahead[day - 1] @ self.transitions))
-            behind[-day - 1] = _to_shares(behind[-day - 1] * (self.transitions @ behind[-day]))
-        steps = ahead[:-1, :, None] * self.transitions * behind[1:, None, :]
+        distances = ((gaps @ np.linalg.inv(self.covariance)) * gaps).sum(axis=2)
+        log_density = np.nan_to_num(-(distances + np.linalg.slogdet(self.covariance)[1]) / 2)
+        evidence = np.exp(log_density - log_density.max(axis=1, keepdims=True))
+        ahead, behind = evidence.copy(), np.ones_like(evidence)
+        expected, log_likelihood = 1 / len(self.means), log_density.max(axis=1).sum()
+        for day in range(len(days)):
+            log_likelihood += math.log((expected * evidence[day]).sum())
+            ahead[day] = _to_shares(expected * evidence[day])
+            expected = ahead[day] @ self.transitions
+        for day in range(len(days) - 1, 0, -1):
+            behind[day - 1] = _to_shares(self.transitions @ (evidence[day] * behind[day]))
+        steps = ahead[:-1, :, None] * self.transitions * (evidence * behind)[1:, None, :]
         steps /= steps.sum(axis=(1, 2), keepdims=True)
-        return np.vstack([steps[0].sum(axis=1), steps.sum(axis=1)]), steps.sum(axis=0)
+        return Smoothed(_to_shares(ahead * behind), steps.sum(axis=0), float(log_likelihood))
+
+    def stress_probability(self, days: np.ndarray) -> np.ndarray:
+        """For each day, the chance that there is a stressed state and the market is in it."""
+        return self.belief * self.smooth(days).states[:, 1]
 
 
 def market_days(prices: DataFrame) -> DataFrame:
     """Per session: the market's return, and how unusual its tickers' moves and volumes were.
 
-    ``relative_move`` is 1 when tickers moved as far as they usually do, and ``volume_surprise``
-    is the logarithm of how their volumes compare with their usual.
+    ``relative_move`` is near 1 when tickers moved as far as they usually do, and ``volume_surprise``
+    near 0 when they traded as much. Both grow only as logarithms, so one bad bar makes no crisis.
     """
     all_days = ticker_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     move, volume = F.abs("day_return"), F.ln("volume")
     usual_move, usual_volume = F.avg(move).over(all_days), F.avg(volume).over(all_days)
-    surprises = F.try_divide(move, usual_move), volume - usual_volume
+    surprises = F.log2(1 + F.try_divide(move, usual_move)), F.asinh(volume - usual_volume)
     return (
         with_plausible_return(prices)
         .withColumns(dict(zip(FEATURES, surprises)))
@@ -68,24 +90,20 @@ def market_days(prices: DataFrame) -> DataFrame:
         .agg(
             F.count("day_return").alias("return_count"),
             F.avg("day_return").alias("market_return"),
-            *(F.avg(_capped(F.col(name))).alias(name) for name in FEATURES),
+            *(F.avg(name).alias(name) for name in FEATURES),
         )
     )
 
 
 def market_regimes(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Label every session ``calm`` or ``stressed``, with hindsight, and store the model.
-
-    With too few sessions to learn from, or none that differ, the market counts as calm.
-    """
+    """Label every session ``calm`` or ``stressed``, with hindsight, and store the model."""
     days = materialize(market_days(prices), "market-days")
     sessions = days.toArrow().sort_by("trade_date")
     features = np.column_stack([sessions[name].to_numpy() for name in FEATURES])
-    stress = np.zeros(len(sessions))
-    if model := fit_regimes(features):
-        stress = model.smooth(features)[0][:, 1].clip(0, 1)
-        parameters = {name: values.tolist() for name, values in vars(model).items()}
-        ModelStore(warehouse, "market_regimes").save("parameters", parameters)
+    model = fit_regimes(features)
+    parameters = {name: np.asarray(value).tolist() for name, value in vars(model).items()}
+    ModelStore(warehouse, "market_regimes").save("parameters", parameters)
+    stress = model.stress_probability(features)
     labels = prices.sparkSession.createDataFrame(
         pa.table({"trade_date": sessions["trade_date"], "stress_probability": stress})
     )
@@ -93,31 +111,43 @@ def market_regimes(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
     return days.join(labels, "trade_date").withColumn("regime", regime)
 
 
-def fit_regimes(days: np.ndarray) -> RegimeModel | None:
-    """Fit by expectation-maximisation, first taking the fifth of days that moved most as stress."""
+def fit_regimes(days: np.ndarray) -> RegimeModel:
+    """Fit by expectation-maximisation, first taking the fifth of days that moved most as stress.
+
+    The belief in the second state comes from the Bayesian information criterion. The model also
+    records whether the fit ``converged``.
+    """
     is_known = ~np.isnan(days).any(axis=1)
     known = days[is_known]
-    if len(known) < MIN_SESSIONS:
-        return None
-    is_lively = known[:, 0] > np.quantile(known[:, 0], 0.8)
-    if not is_lively.any():
-        return None
-    weights, counts = np.column_stack([~is_lively, is_lively]).astype(float), 0
+    is_lively = known[:, 0].argsort().argsort() >= 0.8 * len(known)
+    weights, steps = np.column_stack([~is_lively, is_lively]).astype(float), 0
     for _ in range(MAX_FITTING_PASSES):
-        means = weights.T @ known / weights.sum(axis=0)[:, None]
-        gaps = known[:, None] - means
-        covariance = np.einsum("ds,dsi,dsj->ij", weights, gaps, gaps) / len(known)
-        model = RegimeModel(means, covariance, _to_shares(counts + PRIOR_TRANSITIONS))
-        states, counts = model.smooth(days)
-        weights, before = states[is_known] + 1e-12, weights
-        if np.abs(weights - before).max() < 1e-6:
+        model = _estimate(known, weights, _to_shares(steps + PRIOR_TRANSITIONS))
+        states, steps, log_likelihood = model.smooth(days)
+        weights, before = states[is_known], weights
+        if converged := np.allclose(weights, before, rtol=0, atol=1e-5):
             break
+    single = _estimate(known, np.ones((len(known), 1)), np.ones((1, 1)))
+    # The second state adds a mean for each feature, and two chances of a change.
+    penalty = (days.shape[1] + 2) / 2 * math.log(len(known) + 2 * PRIOR_DAYS)
+    log_odds = log_likelihood - single.smooth(days).log_likelihood - penalty
     order = np.argsort(model.means[:, 0])
-    return RegimeModel(means[order], covariance, model.transitions[np.ix_(order, order)])
+    return replace(
+        model,
+        means=model.means[order],
+        transitions=model.transitions[np.ix_(order, order)],
+        belief=(1 + math.tanh(log_odds / 2)) / 2,
+        converged=converged,
+    )
 
 
-def _capped(value: Column) -> Column:
-    return F.signum(value) * F.least(F.abs(value), F.lit(MAX_SURPRISE))
+def _estimate(days: np.ndarray, weights: np.ndarray, transitions: np.ndarray) -> RegimeModel:
+    ordinary = days.sum(axis=0) / max(len(days), 1)
+    means = (weights.T @ days + PRIOR_DAYS * ordinary) / (weights.sum(axis=0) + PRIOR_DAYS)[:, None]
+    gaps = days[:, None] - means
+    scatter = np.einsum("ds,dsi,dsj->ij", weights, gaps, gaps)
+    scatter += PRIOR_DAYS * PRIOR_VARIANCE * np.eye(days.shape[1])
+    return RegimeModel(means, scatter / (len(days) + PRIOR_DAYS), transitions)
 
 
 def _to_shares(values: np.ndarray) -> np.ndarray:

@@ -13,7 +13,11 @@ from closebell.sources.scratch import staged
 
 
 class ConstraintViolation(ValueError):
-    """A batch that must be stored whole holds rows that break the table's rules."""
+    """A batch of ``row_count`` rows that must be stored whole breaks the table's rules."""
+
+    def __init__(self, message: str, row_count: int):
+        super().__init__(message)
+        self.row_count = row_count
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -86,8 +90,8 @@ def whole_or_refused(rows: DataFrame, spec: TableSpec) -> Iterator[tuple[DataFra
     with staged(rows, *aggregates.values()) as (batch, totals):
         counts = dict(zip(aggregates, totals))
         if counts["bad_rows"]:
-            reasons = describe_violations(counts)
-            raise ConstraintViolation(f"{spec.name} refuses the batch ({reasons})")
+            message = f"{spec.name} refuses the batch ({describe_violations(counts)})"
+            raise ConstraintViolation(message, counts["row_count"])
         yield batch, counts["row_count"]
 
 

@@ -65,6 +65,14 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     return summed.withColumns({"daily_return_pct": change, **averages}).drop(*_SUMS)
 
 
+def with_unrounded_indicators(bars: DataFrame, series: WindowSpec) -> DataFrame:
+    """Add the return and the averages in rands as doubles, along any series of stored bars."""
+    averages = {name: F.col(f"_{name}") / (_rows_in(name) * 10_000) for name in AVERAGE_ROWS}
+    change = F.try_divide((F.col("_close") - F.col("_previous")) * 100, "_previous")
+    summed = _with_close_sums(bars, series)
+    return summed.withColumns({"daily_return_pct": change, **averages}).drop(*_SUMS)
+
+
 def clean_rows(lines: DataFrame, in_order: bool = False) -> DataFrame:
     """The clean form of kept snapshot lines: prices in rands and unrounded indicators.
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.operators import cleaning, feed, indicators, sectors, selection
+from closebell.operators import cleaning, feed, indicators, recent, sectors
 from closebell.schemas import BAR_KEY, BAR_VALUES, INDICATORS, PRICES_AND_VOLUME
 from closebell.sources.inputs import Inputs
 
@@ -75,7 +75,9 @@ def company_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing sheet: every company's row of the latest trading day."""
-    return selection.latest_day(company_daily(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    prices, companies = inputs.daily_prices(), inputs.companies()
+    return recent.recent_company_rows(prices, companies, days=0, with_averages=True)[0]
 
 
 def sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Exact indicators for recent dates without sorting all of history."""
+"""Exact indicators for some dates without reading or sorting all of history."""
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,55 +12,78 @@ from closebell.functions.dates import date_literal
 from closebell.operators.cleaning import mapped_companies
 from closebell.operators.constraints import within_limits
 from closebell.operators.indicators import AVERAGE_ROWS, LOOKBACK_ROWS, company_rows
-from closebell.operators.selection import first_per_key, latest_trade_date
+from closebell.operators.selection import latest_trade_date, sum_of_rows, ticker_series
 from closebell.schemas import COMPANY_DAILY
-from closebell.sources.scratch import materialize
+from closebell.sources.scratch import staged
 
-# Calendar days that hold LOOKBACK_ROWS rows for any ticker that trades regularly.
+# Calendar days that hold one row, or LOOKBACK_ROWS rows, for any ticker that trades regularly.
+USUAL_GAP_DAYS = 10
 USUAL_LOOKBACK_DAYS = 60
 # A close of at most this many times the previous one has a return that the company table can hold.
 SAFE_MULTIPLE = 98
+# Up to this many tickers are named in a filter that reaches the scan; more are joined.
+MAX_NAMED_TICKERS = 200
 
 
-def latest_company_date(prices: DataFrame, companies: DataFrame) -> dt.date | None:
-    """The latest date that the company table would hold, usually from one aggregation.
+def recent_company_rows(
+    prices: DataFrame, companies: DataFrame, days: int, with_averages: bool = False
+) -> tuple[DataFrame, dt.date | None]:
+    """The company table's rows of the ``days`` days up to its latest date, and that date.
 
-    A ticker's last row is surely stored if its close is a safe multiple of every close that
-    could precede it. Returns are computed only if no such row falls on the latest date.
+    The latest raw date is tried first, and an earlier one only if it has no row that the company
+    table would hold.
     """
-    size = F.abs("close_cents")
-    is_safe = F.max_by(size, "trade_date") <= F.min(F.nullifzero(size)) * SAFE_MULTIPLE
     storable = within_limits(mapped_companies(companies), COMPANY_DAILY)
-    possible, certain = (
-        prices.groupBy("ticker")
-        .agg(F.max("trade_date").alias("last_date"), is_safe.alias("is_safe"))
-        .join(storable, "ticker", "left_semi")
-        .agg(F.max("last_date"), F.max(F.when(F.col("is_safe"), F.col("last_date"))))
-        .first()
-    )
-    if possible == certain:
-        return certain
-    return latest_trade_date(company_rows(prices, companies)).first()[0]
+    latest = latest_trade_date(prices).first()[0]
+    while True:
+        rows, is_certain = _rows_up_to(prices, storable, latest, days, with_averages)
+        day, last_day = F.col("trade_date"), date_literal(latest)
+        if latest is None or is_certain or not rows.where(day == last_day).isEmpty():
+            return rows, latest
+        earlier = prices.where(day < last_day).join(storable, "ticker", "left_semi")
+        latest = latest_trade_date(earlier).first()[0]
 
 
-def recent_company_rows(
-    prices: DataFrame, companies: DataFrame, days: int, as_of: dt.date | None
-) -> DataFrame:
-    """The company rows from ``days`` days before ``as_of`` on, without the moving averages.
+def latest_company_date(prices: DataFrame, companies: DataFrame) -> dt.date | None:
+    """The latest date that the company table would hold."""
+    return recent_company_rows(prices, companies, 0)[1]
+
 
-    A return needs only the close before it, so older history shrinks to one row per ticker.
+def _rows_up_to(
+    prices: DataFrame, storable: DataFrame, latest: dt.date | None, days: int, with_averages: bool
+) -> tuple[DataFrame, bool]:
+    """The company rows of those days, and whether the last day is sure to have one.
+
+    Only the days and a lead-in before them are read. Older rows are fetched just for the tickers
+    whose lead-in is too short, such as new listings and those back from a long halt.
     """
-    is_recent = F.col("trade_date") >= F.date_sub(date_literal(as_of), days)
-    lead_ins = (
-        prices.where(~is_recent)
-        .groupBy("ticker")
-        .agg(
-            F.max("trade_date").alias("trade_date"),
-            F.max_by("close_cents", "trade_date").alias("close_cents"),
-        )
+    lead_rows, lead_days = (
+        (LOOKBACK_ROWS, USUAL_LOOKBACK_DAYS) if with_averages else (1, USUAL_GAP_DAYS)
     )
-    shortened = prices.where(is_recent).unionByName(lead_ins, allowMissingColumns=True)
-    return company_rows(shortened, companies).where(is_recent).drop(*AVERAGE_ROWS)
+    day, last_day, size = F.col("trade_date"), date_literal(latest), F.abs("close_cents")
+    first_day, since = F.date_sub(last_day, days), F.date_sub(last_day, days + lead_days)
+    recent = prices.where(day.between(since, last_day))
+    is_sparse = (F.max(day) >= first_day) & (F.count_if(day < first_day) < lead_rows)
+    is_safe = F.max(F.when(day == last_day, size)) <= SAFE_MULTIPLE * F.min(
+        F.when(day < last_day, size)
+    )
+    tickers = (
+        recent.groupBy("ticker")
+        .agg(is_sparse.alias("is_sparse"), is_safe.alias("is_safe"))
+        .join(storable, "ticker", "left_semi")
+    )
+    leading = tickers.orderBy(F.desc("is_sparse"), F.desc("is_safe")).take(MAX_NAMED_TICKERS + 1)
+    if named := [row.ticker for row in leading if row.is_sparse]:
+        older = _of_tickers(prices.where(day < since), tickers.where("is_sparse"), named)
+        recent = recent.unionByName(older)
+    rows = company_rows(recent, storable).where(day >= first_day)
+    return rows if with_averages else rows.drop(*AVERAGE_ROWS), any(row.is_safe for row in leading)
+
+
+def _of_tickers(rows: DataFrame, tickers: DataFrame, first_names: Sequence[str]) -> DataFrame:
+    if len(first_names) <= MAX_NAMED_TICKERS:
+        return rows.where(F.col("ticker").isin(first_names))
+    return rows.join(tickers, "ticker", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -66,42 +91,62 @@ class Restatement:
     """What has to be recomputed after some bars have arrived.
 
     Attributes:
-        starts: Each affected ticker with ``restate_from``, the date of its earliest arrival.
-        earliest: The earliest of those dates; ``None`` if nothing arrived.
-        history: Those tickers' rows from their start on, and at least ``LOOKBACK_ROWS`` before
-            it where they have that many.
+        arrived: Each affected ticker with its ``arrival_dates``.
+        nearby: Those tickers' rows from their first arrival to their last, and at least
+            ``LOOKBACK_ROWS`` on either side where they have that many.
     """
 
-    starts: DataFrame
-    earliest: dt.date | None
-    history: DataFrame
+    arrived: DataFrame
+    nearby: DataFrame
+
+    def needed(self, bars: DataFrame) -> DataFrame:
+        """Of nearby bars that include the arrivals, those that an arrival changes or depends on.
 
-    def affected(self, rows: DataFrame) -> DataFrame:
-        """The rows on or after their ticker's start, whose indicators may have changed."""
-        in_reach = rows.join(self.starts, "ticker").where("trade_date >= restate_from")
-        return in_reach.drop("restate_from")
+        The former, which are each arrival and the ``LOOKBACK_ROWS`` after it, get ``is_restated``.
+        """
+        is_arrival = F.array_contains("arrival_dates", F.col("trade_date")).cast("int")
+        in_reach = {
+            name: sum_of_rows(is_arrival, ticker_series(), -LOOKBACK_ROWS, rows_ahead) > 0
+            for name, rows_ahead in [("is_restated", 0), ("is_needed", LOOKBACK_ROWS)]
+        }
+        flagged = bars.join(self.arrived, "ticker").withColumns(in_reach)
+        return flagged.where("is_needed").drop("arrival_dates", "is_needed")
 
 
-def history_to_restate(history: DataFrame, arrivals: DataFrame) -> Restatement:
+@contextmanager
+def history_to_restate(history: DataFrame, arrivals: DataFrame) -> Iterator[Restatement]:
     """Find the part of ``history`` that is needed to restate indicators after ``arrivals``.
 
-    Only recent history is joined in full. Older history is searched just for the tickers that
-    have too few recent rows, such as new listings and those back from a long halt.
+    Each ticker is bounded by its own arrivals, so one late bar widens no other ticker's work. A
+    ticker with too few rows in the usual span on either side gets all of its rows on that side.
     """
-    starts = arrivals.groupBy("ticker").agg(F.min("trade_date").alias("restate_from"))
-    starts = materialize(starts, "restated-tickers")
-    earliest = starts.agg(F.min("restate_from")).first()[0]
-    if earliest is None:
-        return Restatement(starts, None, history.limit(0))
-    is_recent = F.col("trade_date") >= F.date_sub(date_literal(earliest), USUAL_LOOKBACK_DAYS)
-    recent = history.where(is_recent).join(starts, "ticker")
-    older = history.where(~is_recent)
-    if older.isEmpty():
-        return Restatement(starts, earliest, recent.drop("restate_from"))
-    lead_ins = recent.where("trade_date < restate_from").groupBy("ticker").count()
-    covered = lead_ins.where(F.col("count") >= LOOKBACK_ROWS)
-    sparse = materialize(starts.join(covered, "ticker", "left_anti"), "sparse-tickers")
-    found = first_per_key(
-        older.join(sparse, "ticker", "left_semi"), ["ticker"], [F.desc("trade_date")], LOOKBACK_ROWS
+    day, first, last = F.col("trade_date"), F.col("first_arrival"), F.col("last_arrival")
+    since, until = F.date_sub(first, USUAL_LOOKBACK_DAYS), F.date_add(last, USUAL_LOOKBACK_DAYS)
+    per_ticker = arrivals.groupBy("ticker").agg(
+        F.min(day).alias("first_arrival"),
+        F.max(day).alias("last_arrival"),
+        F.collect_set(day).alias("arrival_dates"),
     )
-    return Restatement(starts, earliest, recent.drop("restate_from").unionByName(found))
+    with staged(per_ticker, F.min(first).cast("string")) as (arrived, (earliest,)):
+        spans = arrived.drop("arrival_dates")
+        is_recent = day >= F.date_sub(F.lit(earliest).cast("date"), USUAL_LOOKBACK_DAYS)
+        margins = (
+            history.where(is_recent)
+            .join(spans, "ticker")
+            .where(day.between(since, until))
+            .groupBy("ticker")
+            .agg(F.count_if(day < first).alias("before"), F.count_if(day > last).alias("after"))
+        )
+        limits = spans.join(margins, "ticker", "left").select(
+            "ticker",
+            F.when(F.col("before") >= LOOKBACK_ROWS, since).alias("since"),
+            F.when(F.col("after") >= LOOKBACK_ROWS, until).alias("until"),
+        )
+        with staged(limits) as (bounds, _):
+            sparse = bounds.where(F.isnull("since"))
+            named = [row.ticker for row in sparse.select("ticker").take(MAX_NAMED_TICKERS + 1)]
+            older = _of_tickers(history.where(~is_recent), sparse, named)
+            in_bounds = day.between(F.coalesce("since", day), F.coalesce("until", day))
+            recent = history.where(is_recent).join(bounds, "ticker").where(in_bounds)
+            nearby = recent.drop("since", "until").unionByName(older)
+            yield Restatement(arrived.select("ticker", "arrival_dates"), nearby)

@@ -4,7 +4,7 @@ A vector has one entry per session, so the calendar bounds its length. Vectors a
 have length 1, which makes the dot product of two their Pearson correlation.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from closebell.functions.matrices import as_vectors, in_blocks, unit_rows
 from closebell.operators.returns import MIN_RETURNS, plausible_returns
-from closebell.sources.scratch import materialize_counting
+from closebell.operators.skew import number_within
+from closebell.sources.scratch import materialize, materialize_counting
 
 # Vectors are multiplied in blocks of at most this many rows and entries.
 BLOCK_ROWS = 2048
 BLOCK_ENTRIES = 2**20
 # A task gets up to this many blocks of each side, so that rows are copied to fewer tasks.
 BLOCKS_PER_TILE = 8
+# An ordering has one plane for each bit of its code, drawn between two of so many tickers.
+PLANES = 64
+SAMPLED_TICKERS = 512
 
 
 @dataclass(frozen=True)
@@ -99,8 +103,7 @@ def compare_in_tiles(
     Both sides have a ``cell``, a ``name`` and a ``vector``. Each side of a cell is hashed into
     tiles of a few blocks, and a task gets one tile of each side, so a crowded cell is spread over
     the cluster. ``compare`` multiplies two blocks and returns only what is worth keeping; pairs
-    never become rows. If both sides are the same DataFrame, two different tiles meet in one
-    order only.
+    never become rows.
     """
 
     def tile_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -135,12 +138,43 @@ def compare_in_tiles(
         own_tile("candidate_tiles").alias("candidate_tile"),
     )
     tiled = seeking.unionByName(sought, allowMissingColumns=True)
-    if seekers is candidates:
-        tiled = tiled.where(F.col("seeker_tile") <= F.col("candidate_tile"))
-    # A meeting is much work for its bytes, so Spark mustn't gather meetings by their size.
-    meeting = ["cell", "seeker_tile", "candidate_tile"]
-    spread = tiled.repartition(_task_count(seekers.sparkSession), *meeting)
-    return spread.groupBy(meeting).applyInArrow(compare_sides, schema)
+    return per_group(tiled, ["cell", "seeker_tile", "candidate_tile"], compare_sides, schema)
+
+
+def per_group(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``compute`` on each group, whose size the caller has bounded."""
+    # A group is much work for its bytes, so Spark mustn't gather groups by their size.
+    spread = rows.repartition(_task_count(rows.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(compute, schema)
+
+
+def similarity_cells(
+    vectors: ReturnVectors, cell_rows: int, orderings: int = 1, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``ticker`` with its ``cell`` in each ``ordering``; similar tickers tend to share cells.
+
+    An ordering sorts the tickers of each group by the sides on which they lie of some planes, each
+    midway between two sampled tickers. It is cut into cells of ``cell_rows`` tickers or up to twice
+    that, so cells stay small however many tickers there are and however alike they are.
+    """
+    sample = vectors.rows.orderBy(F.xxhash64("ticker"), "ticker").limit(SAMPLED_TICKERS).toArrow()
+    points = as_matrix(sample["vector"]) if len(sample) else np.zeros((1, vectors.width))
+    ends = np.random.default_rng(0).integers(len(points), size=(2, orderings * PLANES))
+    planes = points[ends[0]] - points[ends[1]]
+
+    @F.arrow_udf("array<bigint>")
+    def codes(column: pa.Array) -> pa.Array:
+        sides = [as_matrix(block) @ planes.T > 0 for block in in_blocks([column], BLOCK_ROWS)]
+        packed = np.packbits(np.vstack(sides), axis=1).view(">i8")
+        return as_vectors(packed.astype(np.int64))
+
+    coded = F.posexplode(codes("vector")).alias("ordering", "code")
+    stored = materialize(vectors.rows.select("ticker", *within, coded), "similarity-codes")
+    numbered = number_within(stored, [*within, "ordering"], ["code", "ticker"])
+    cell = F.expr(f"position * greatest(group_size div {cell_rows}, 1) div group_size")
+    return numbered.select("ticker", *within, "ordering", cell.alias("cell"))
 
 
 def _task_count(spark: SparkSession) -> int:

@@ -1,5 +1,6 @@
 """Keeping the sector table in step with the company table: refresh, repair or rebuild."""
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ def refresh_sector_daily(warehouse: Warehouse, run_no: int | None = None) -> Loa
     marks = {"company_version": companies.version}
     rolled_up = sector_days(companies.read(changed)).withColumn("run_no", F.lit(run_no).cast("int"))
     with whole_or_refused(rolled_up, sectors.spec) as (batch, offered):
-        counts = LoadCounts(offered, 0, insert_if_absent(sectors, batch, marks=marks))
+        known = sectors.partitions(since=dt.date.fromisoformat(changed[0]))
+        counts = LoadCounts(offered, 0, insert_if_absent(sectors, batch, (), known, marks))
     log.info("%s: %s", sectors.spec.name, counts)
     return counts
 

@@ -88,11 +88,12 @@ class DailyRun:
         return [StageRecord(**json.loads(entry)) for entry in entries]
 
     def remaining_stages(self) -> Sequence[str]:
-        """The stages after the last finished one; all of them if that one ended a run."""
-        journal = self.journal()
-        if not journal or journal[-1].is_empty:
-            return STAGES
-        return STAGES[STAGES.index(journal[-1].stage) + 1 :] or STAGES
+        """The stages from the first that hasn't followed its predecessor since a run last ended."""
+        done = 0
+        for record in self.journal():
+            if (place := STAGES.index(record.stage)) <= done:
+                done = 0 if record.is_empty else (place + 1) % len(STAGES)
+        return STAGES[done:]
 
     def _ingest(self) -> StageRecord:
         saved = ingest_prices(self.feed, self.companies, self.run_date, self.raw)

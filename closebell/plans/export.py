@@ -1,51 +1,17 @@
-"""Publishing tables to other systems, with control totals to prove that nothing was lost."""
+"""Publishing raw prices as a monthly archive, with control totals to prove that nothing was lost."""
 
 import datetime as dt
-import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import period_start
-from closebell.operators.constraints import any_of, whole_or_refused
-from closebell.operators.loading import absent_from
-from closebell.schemas import RAW_PRICES, TableSpec, ddl
-from closebell.sources.database import Database
+from closebell.operators.constraints import any_of
+from closebell.schemas import RAW_PRICES, ddl
 from closebell.sources.folders import Folder, literal_path
 from closebell.sources.tables import WRITE_BUCKETS
 
-log = logging.getLogger(__name__)
-
-
-def load_database(rows: DataFrame, database: Database, spec: TableSpec) -> int:
-    """Insert the rows whose key the database table lacks, and return their number.
-
-    The table is created if it is absent. Connections commit separately, so a failure can leave
-    part of the batch; a rerun then inserts exactly the rest.
-    """
-    database.create(spec)
-    if spec.key:
-        rows = absent_from(rows.dropDuplicates(list(spec.key)), database.read(spec), spec.key)
-    # Settled before the first insert, so the table isn't read while it is being written.
-    with whole_or_refused(rows, spec) as (batch, inserted):
-        if inserted:
-            database.append(spec, batch)
-    log.info("%s: %d rows inserted in the database", spec.name, inserted)
-    return inserted
-
-
-def company_totals(company_days: DataFrame) -> DataFrame:
-    """Control totals of company rows per ticker, to compare between two copies of the table."""
-    return company_days.groupBy("ticker", "company_name", "sector").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        F.sum("close_rands").alias("close_total"),
-        F.sum("volume").alias("volume_total"),
-        F.count_if(F.isnull("daily_return_pct")).alias("null_returns"),
-    )
-
 
 def archive_months(
     prices: DataFrame, location: str, months: Collection[dt.date] | None = None
@@ -78,7 +44,7 @@ def archive_months(
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """The archived prices. A filter on ``month_start`` reads only that month's files."""
     schema = ddl({**RAW_PRICES.columns, "month_start": "date"})
-    return spark.read.schema(schema).parquet(literal_path(location))
+    return spark.read.schema(schema).parquet(literal_path(Folder(spark, location).recover().path()))
 
 
 def monthly_totals(archived: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.listings.notices import COMPANY_LIST, apply_company_notices, tracked_companies
 from closebell.operators.indicators import company_rows
 from closebell.operators.queries import RUN_DATE
 from closebell.plans import aggregate, clean, corrections, export, ingest, layers, load, rebuild
-from closebell.plans.daily import DailyRun
+from closebell.plans import database as relational
+from closebell.plans.daily import STAGES, DailyRun
 from closebell.reports.queries import TREND_TICKER
+from closebell.reports.stored import report_digest
 from closebell.schemas import (
     BAR_KEY,
     COMPANY_DAILY,
@@ -33,6 +36,8 @@ from closebell.sources.tables import Warehouse
 
 # By default, rows ingested from this date on count as late.
 CUTOFF = dt.date(2025, 2, 15)
+# By default, the company list changes between runs on these two dates.
+LIST_CHANGE_DATES = (dt.date(2025, 1, 31), dt.date(2025, 3, 14))
 
 
 def _scratch_snapshots(spark: SparkSession) -> SnapshotFolder:
@@ -188,14 +193,53 @@ def daily_run(
     return warehouse.table(SECTOR_DAILY).read().drop("id")
 
 
+def list_change_run(
+    spark: SparkSession, data_dir: str, run_dates: tuple[dt.date, dt.date] = LIST_CHANGE_DATES
+) -> DataFrame:
+    """Run a day, apply the notices to the stored list, run another; list the company table."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+
+    def inserted_by(run_no: int) -> DataFrame:
+        before = warehouse.table(COMPANY_DAILY).version
+        companies = tracked_companies(warehouse, inputs)
+        day = DailyRun(inputs.price_feed(), companies, warehouse, run_dates[run_no - 1])
+        day.run([stage for stage in STAGES if stage != "report"])
+        inserted = warehouse.table(COMPANY_DAILY).read(after_version=before)
+        return inserted.drop("id").withColumn("run_no", F.lit(run_no))
+
+    warehouse.table(COMPANY_LIST).replace(inputs.companies())
+    first = inserted_by(1)
+    apply_company_notices(tracked_companies(warehouse, inputs), inputs.company_notices(), warehouse)
+    return first.unionByName(inserted_by(2))
+
+
 def database_load(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Load company rows into a database in two overlapping batches; total what it then holds."""
     inputs = Inputs(spark, data_dir)
     rows = materialize(company_rows(inputs.daily_prices(), inputs.companies()), "company-rows")
     with open_database(spark) as database:
         for batch in (rows.where(F.col("trade_date") < cutoff), rows):
-            export.load_database(batch, database, COMPANY_DAILY)
-        return materialize(export.company_totals(database.read(COMPANY_DAILY)), "database-totals")
+            relational.load_database(batch, database, COMPANY_DAILY)
+        totals = relational.company_totals(database.read(COMPANY_DAILY))
+        return materialize(totals, "database-totals")
+
+
+def database_atomic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every snapshot into a database, each batch whole or not at all; list the outcomes."""
+    inputs = Inputs(spark, data_dir)
+    with open_database(spark) as database:
+        reports = relational.load_snapshots(inputs.snapshots(), inputs.companies(), database)
+    return spark.createDataFrame(reports, relational.BATCH_REPORT_COLUMNS)
+
+
+def database_reports(spark: SparkSession, data_dir: str, ticker: str = TREND_TICKER) -> DataFrame:
+    """Roll a database's company table up by sector, and answer the five reports from it."""
+    inputs = Inputs(spark, data_dir)
+    rows = company_rows(inputs.daily_prices(), inputs.companies())
+    with open_database(spark) as database:
+        relational.load_database(rows, database, COMPANY_DAILY)
+        relational.refresh_database_sectors(database)
+        return materialize(report_digest(database, ticker), "database-reports")
 
 
 def archive_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from closebell.operators.loading import LoadCounts, checked_against, merge_into,
 from closebell.operators.recent import history_to_restate
 from closebell.schemas import BAR_KEY, COMPANY_DAILY, INDICATORS, TableSpec
 from closebell.session import side_by_side
-from closebell.sources.scratch import materialize
+from closebell.sources.scratch import materialize, staged
 from closebell.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,18 +56,23 @@ def restate_company_daily(
     """Bring the company table to what a rebuild would give, after some raw rows have arrived.
 
     ``prices`` is the raw table with the ``arrivals`` in it, which may be new, late or corrected
-    rows. Each affected ticker is recomputed from its earliest arrival on. Updated rows keep their
+    rows. Only they and the 29 rows after each are recomputed. Updated rows keep their
     ids, and a row whose return no longer fits is deleted and quarantined under ``source``.
     Returns the changes: ``inserted``, ``updated`` or ``deleted``, with the new indicators.
     """
     table = warehouse.table(COMPANY_DAILY)
     values = [name for name in COMPANY_DAILY.data_columns if name not in BAR_KEY]
-    restatement = history_to_restate(prices, arrivals)
-    candidates = restatement.affected(company_candidates(restatement.history, companies))
-    stored = restatement.affected(table.read(table.partitions(since=restatement.earliest)))
-    with screened(warehouse, table, candidates, F.lit(source)) as batch:
-        changes = changes_between(stored, batch.rows, BAR_KEY, values)
-        changes = materialize(changes.select("old.id", *BAR_KEY, "change_kind", "new.*"), "changes")
+    touched = F.collect_set(table.partition_label())
+    with (
+        history_to_restate(prices, arrivals) as restatement,
+        staged(restatement.needed(restatement.nearby), touched) as (bars, (partitions,)),
+    ):
+        computed = company_candidates(bars, companies, ["is_restated"])
+        candidates = computed.where("is_restated").drop("is_restated")
+        stored = table.read(partitions).join(bars.where("is_restated"), BAR_KEY, "left_semi")
+        with screened(warehouse, table, candidates, F.lit(source)) as batch:
+            found = changes_between(stored, batch.rows, BAR_KEY, values)
+            changes = materialize(found.select("old.id", *BAR_KEY, "change_kind", "new.*"), "changes")
     merge_into(table, changes.where(F.col("change_kind") != "deleted"), changes.select(BAR_KEY))
     return changes.select(*BAR_KEY, "change_kind", *INDICATORS)
 

@@ -1,5 +1,5 @@
 -- The sector table after the run date's snapshot is cleaned and loaded into empty tables.
--- A snapshot's numbers have at most 15 digits, so larger ones are read back as missing.
+-- A snapshot's prices have at most 15 digits, so larger ones are read back as missing.
 WITH bars AS (
     SELECT ticker, trade_date, volume, company_name, sector,
            [CASE WHEN abs(price) < 1e15 THEN price::VARCHAR::DECIMAL(30, 2) END
@@ -16,7 +16,7 @@ WITH bars AS (
                round(abs(sum(units) OVER long // count(*) OVER long)::DECIMAL(30, 0) * 0.0001, 2)
            ) AS largest_rands
     FROM bars
-    WHERE list_count(prices) = 4 AND abs(volume) < 1e15
+    WHERE list_count(prices) = 4 AND volume IS NOT NULL
     WINDOW series AS (PARTITION BY ticker ORDER BY trade_date),
            short AS (PARTITION BY ticker ORDER BY trade_date ROWS 6 PRECEDING),
            long AS (PARTITION BY ticker ORDER BY trade_date ROWS 29 PRECEDING)

@@ -14,15 +14,12 @@ from closebell.sources.inputs import Inputs
 TREND_TICKER = "ZRKV.XQ"
 
 
-def _latest_date(spark: SparkSession, data_dir: str) -> dt.date | None:
-    inputs = Inputs(spark, data_dir)
-    return latest_company_date(inputs.daily_prices(), inputs.companies())
-
-
-def _recent(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, dt.date | None]:
+def _recent(
+    spark: SparkSession, data_dir: str, days: int, with_averages: bool = False
+) -> tuple[DataFrame, dt.date | None]:
     """The company rows of the last ``days`` days, and the latest date."""
-    inputs, latest = Inputs(spark, data_dir), _latest_date(spark, data_dir)
-    return recent_company_rows(inputs.daily_prices(), inputs.companies(), days, latest), latest
+    inputs = Inputs(spark, data_dir)
+    return recent_company_rows(inputs.daily_prices(), inputs.companies(), days, with_averages)
 
 
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +54,15 @@ def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_trend(spark: SparkSession, data_dir: str, ticker: str = TREND_TICKER) -> DataFrame:
     """One company's closes, averages, returns and volumes over the last 90 days."""
-    latest = _latest_date(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    latest = latest_company_date(inputs.daily_prices(), inputs.companies())
     return daily.company_trend(company_daily(spark, data_dir), ticker, as_of=latest)
 
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's 90-day trend in one row."""
-    latest = _latest_date(spark, data_dir)
-    return details.trend_summary(company_daily(spark, data_dir), as_of=latest)
+    rows, latest = _recent(spark, data_dir, daily.TREND_DAYS, with_averages=True)
+    return details.trend_summary(rows, as_of=latest)
 
 
 def sector_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ settings, and the database's JDBC jar must be on Spark's class path. Without a U
 runs in one process uses the embedded Derby that ships with Spark, which no other process sees.
 """
 
+import datetime as dt
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
+from dataclasses import replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -15,12 +18,15 @@ from pyspark.sql import functions as F
 
 from closebell.schemas import TableSpec
 from closebell.session import is_single_process
-from closebell.sources.scratch import temporary_folder
+from closebell.sources.scratch import staged, temporary_folder
 
 SETTINGS_PREFIX = "spark.closebell.jdbc."
 SETTING_NAMES = ("url", "user", "password")
 PAGE_ROWS = 1000
 DEFAULT_CONNECTIONS = 4
+ID_COLUMN = "id BIGINT GENERATED BY DEFAULT AS IDENTITY"
+
+DateSpan = tuple[dt.date, dt.date]
 
 
 class Database:
@@ -41,21 +47,28 @@ class Database:
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to the database's JDBC address.")
         return Database(spark, url, {name: value for name, value in settings.items() if value})
 
+    def has_table(self, spec: TableSpec) -> bool:
+        """Whether the database's catalog lists the table."""
+        with closing(self._connect(self._options["url"])) as connection:
+            catalog = connection.getMetaData()
+            name = spec.name.upper() if catalog.storesUpperCaseIdentifiers() else spec.name
+            # The names are taken as patterns, in which an underscore stands for any character.
+            listed = catalog.getTables(None, *name.split("."), None)
+            while listed.next():
+                if f"{listed.getString('TABLE_SCHEM')}.{listed.getString('TABLE_NAME')}" == name:
+                    return True
+        return False
+
     def create(self, spec: TableSpec) -> None:
         """Create the table, with its types, limits and unique key, unless it exists."""
-        with closing(self._connect(self._options["url"])) as connection:
-            statement = connection.createStatement()
-            try:
-                statement.execute(f"SELECT 1 FROM {spec.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                for command in self.create_commands(spec):
-                    statement.execute(command)
+        if not self.has_table(spec):
+            self._execute(*self.create_commands(spec))
 
     def create_commands(self, spec: TableSpec) -> list[str]:
         """The statements that create the table and its layer."""
         parts = [self._column(spec, name) for name in spec.data_columns]
         if "id" in spec.columns:
-            parts.insert(0, "id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY")
+            parts.insert(0, f"{ID_COLUMN} PRIMARY KEY")
         if spec.key:
             parts.append(f"UNIQUE ({', '.join(_date_first(spec))})")
         return [
@@ -63,32 +76,78 @@ class Database:
             f"CREATE TABLE {spec.name} ({', '.join(parts)})",
         ]
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert rows by column name. Each connection commits its own range of keys."""
-        rows = rows.select(*(name for name in spec.data_columns if name in rows.columns))
-        if spec.key:
-            key = _date_first(spec)
-            rows = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
+    def append(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Insert rows by column name, all of them or none, and return their number.
+
+        Spark's connections commit separately, so they fill a staging table, which one statement
+        then copies. Omitted columns get their defaults.
+        """
+        defaults = {name: F.expr(value) for name, value in spec.defaults.items()}
+        filled = rows.withColumns({name: defaults[name] for name in defaults.keys() - rows.columns})
+        columns = {name: spec.columns[name] for name in spec.data_columns if name in filled.columns}
+        staging_name = f"{spec.name}_{uuid.uuid4().hex}"
+        staging = replace(spec, name=staging_name, columns={**columns, "row_no": "bigint"}, key=())
+        numbered = filled.select(*columns, F.monotonically_increasing_id().alias("row_no"))
+        with staged(numbered, F.count(F.lit(1))) as (batch, (row_count,)):
+            if not row_count:
+                return 0
+            self._execute(*self.create_commands(staging))
+            try:
+                self._fill(staging, batch.sortWithinPartitions(*_date_first(spec), "row_no"))
+                source, names = staging.name, ", ".join(columns)
+                # A task that was lost after its commit has written its rows twice.
+                if int(self.totals(staging, "COUNT(*)")[0]) != row_count:
+                    source = f"(SELECT DISTINCT * FROM {staging.name}) AS once"
+                self._execute(f"INSERT INTO {spec.name} ({names}) SELECT {names} FROM {source}")
+            finally:
+                self._execute(f"DROP TABLE {staging.name}")
+        return row_count
+
+    def totals(self, spec: TableSpec, *aggregates: str) -> list[str | None]:
+        """SQL aggregates over the whole table, computed by the database and returned as text."""
+        with closing(self._connect(self._options["url"])) as connection:
+            query = f"SELECT {', '.join(aggregates)} FROM {spec.name}"
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return [result.getString(place + 1) for place in range(len(aggregates))]
+
+    def read(self, spec: TableSpec, dates: DateSpan | None = None) -> DataFrame:
+        """The whole table or a span of its dates, over connections that each take a range."""
+        # Spark applies all other filters itself, since a database may compare text loosely.
+        options = {"dbtable": spec.name, "fetchsize": PAGE_ROWS, "pushDownPredicate": False}
+        if spec.period and (dates := dates or self._dates(spec)):
+            day, (first, last) = spec.partition_by, dates
+            wanted = f"SELECT * FROM {spec.name} WHERE {day} BETWEEN '{first}' AND '{last}'"
+            options |= {
+                "dbtable": f"({wanted}) AS wanted",
+                "partitionColumn": day,
+                "lowerBound": str(first),
+                "upperBound": str(last),
+                "numPartitions": self.connections,
+            }
+        reader = self.spark.read.format("jdbc").options(**self._options, **options)
+        return reader.load(preferTimestampNTZ=True).select(
+            *(F.col(name).cast(spec.columns[name]).alias(name) for name in spec.data_columns)
+        )
+
+    def read_recent(self, spec: TableSpec, days: int, as_of: dt.date | None = None) -> DataFrame:
+        """Only the ``days`` days up to ``as_of`` or the table's last date."""
+        if as_of is None and (stored := self._dates(spec)):
+            as_of = stored[1]
+        return self.read(spec, as_of and (as_of - dt.timedelta(days=days), as_of))
+
+    def _dates(self, spec: TableSpec) -> DateSpan | None:
+        first, last = self.totals(spec, f"MIN({spec.partition_by})", f"MAX({spec.partition_by})")
+        return first and (dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+    def _fill(self, spec: TableSpec, rows: DataFrame) -> None:
         writer = rows.write.format("jdbc").mode("append").options(**self._options)
         writer.save(dbtable=spec.name, batchsize=PAGE_ROWS, numPartitions=self.connections)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The whole table, read over several connections that each take a range of dates."""
-        options = {**self._options, "dbtable": spec.name, "fetchsize": PAGE_ROWS}
-        if spec.period:
-            day = spec.partition_by
-            span = f"SELECT MIN({day}) AS earliest, MAX({day}) AS latest FROM {spec.name}"
-            earliest, latest = self._load({**self._options, "query": span}).first()
-            if earliest != latest:
-                options |= {
-                    "partitionColumn": day,
-                    "lowerBound": str(earliest),
-                    "upperBound": str(latest),
-                    "numPartitions": self.connections,
-                }
-        return self._load(options).select(
-            *(F.col(name).cast(spec.columns[name]).alias(name) for name in spec.data_columns)
-        )
+    def _execute(self, *commands: str) -> None:
+        with closing(self._connect(self._options["url"])) as connection:
+            for command in commands:
+                connection.createStatement().execute(command)
 
     def _column(self, spec: TableSpec, name: str) -> str:
         kind = spec.columns[name].removesuffix("_ntz").upper()
@@ -99,9 +158,6 @@ class Database:
     def _text_type(self, max_length: int | None) -> str:
         return f"VARCHAR({max_length})" if max_length else "TEXT"
 
-    def _load(self, options: Mapping[str, object]) -> DataFrame:
-        return self.spark.read.format("jdbc").load(preferTimestampNTZ=True, **options)
-
     def _connect(self, url: str) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
         login = java.util.Properties()
@@ -136,6 +192,7 @@ class EmbeddedDatabase(Database):
         # Derby ignores trailing spaces when it compares text, so the key includes its length.
         lengths = {f"{name}_length": name for name in spec.key if spec.columns[name] == "string"}
         parts = [self._column(spec, name) for name in spec.data_columns]
+        parts += [ID_COLUMN] if "id" in spec.columns else []
         parts += [
             f"{length} GENERATED ALWAYS AS (LENGTH({name}))" for length, name in lengths.items()
         ]

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 GLOB_CHARACTERS = "\\{}[]*?"
+# Holds an entry only while its replacement is being renamed into place.
+SWAPPING = "_swapping"
 
 
 @dataclass(frozen=True)
@@ -108,9 +110,22 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its name. What had that name is kept under ``_replaced``."""
-        if self.exists(name):
-            self._rename(name, f"_replaced/{uuid.uuid4().hex}/{name}")
-        self._rename(draft, name)
+        self.recover()
+        if not self.exists(name):
+            self._rename(draft, name)
+            return
+        self._rename(name, f"{SWAPPING}/{name}")
+        try:
+            self._rename(draft, name)
+        finally:
+            self.recover()
+
+    def recover(self) -> "Folder":
+        """Finish or undo any :meth:`publish` that stopped halfway. Readers do this first."""
+        for name in self.names(SWAPPING):
+            target = f"_replaced/{uuid.uuid4().hex}/{name}" if self.exists(name) else name
+            self._rename(f"{SWAPPING}/{name}", target)
+        return self
 
     def _locate(self, name: str) -> JavaObject:
         return self._path_type(self.path(name))

@@ -49,9 +49,9 @@ class Inputs:
         """The feed's deliveries as their files land."""
         return self._stream("price_feed", schemas.PRICE_FEED, files_per_batch)
 
-    def snapshot_lines_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The snapshots' lines as their files land."""
-        return self._stream("snapshot_lines", schemas.SNAPSHOT_LINES, files_per_batch)
+    def snapshot_arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """The snapshots as they are added to the listing, which is done once their lines are in."""
+        return self._stream("snapshot_files", schemas.SNAPSHOT_FILES, files_per_batch)
 
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(columns))

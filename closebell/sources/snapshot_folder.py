@@ -1,16 +1,19 @@
 """Folders of CSV snapshots. A snapshot is one file, or a folder of part files as Spark writes."""
 
 import csv
+import datetime as dt
 import hashlib
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.cells import format_date, format_number
+from closebell.functions.cells import format_date, format_number, parse_number
 from closebell.schemas import (
+    BAR_VALUES,
     CORPORATE_ACTIONS,
     PRICES_CENTS,
     RAW_HEADINGS,
@@ -19,7 +22,13 @@ from closebell.schemas import (
     quoted,
 )
 from closebell.sources.folders import Entry, Folder, file_stream, literal_path
-from closebell.sources.snapshots import FILE_COLUMNS, SUFFIX, SnapshotSource, header_layout
+from closebell.sources.snapshots import (
+    FILE_COLUMNS,
+    SUFFIX,
+    SnapshotSource,
+    header_layout,
+    parse_lines,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +42,13 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
-    "nullValue": "\0",
+    "nullValue": "\0null\0",
     "enforceSchema": False,
 }
 
+# An empty file that marks the snapshots written here, whose cells are quoted where they need it.
+QUOTED_MARKER = "_QUOTED"
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 MAX_BROADCAST_PARTS = 200_000
 
@@ -59,37 +70,43 @@ class SnapshotFolder(SnapshotSource):
         self.folder = Folder(spark, location)
 
     def listing(self) -> DataFrame:
-        return self._listing_of(list(self.folder.entries()))
+        return self._listing_of(self._entries())
 
     def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        wanted = [
-            entry
-            for entry in self.folder.entries()
-            if file_ids is None or _file_id(entry.name) in file_ids
-        ]
+        wanted = self._entries(file_ids)
         text = self.spark.read.text(self._paths(wanted))
         return self._number_lines(_with_origin(text), wanted)
 
-    def lines_of(self, arrived: DataFrame) -> DataFrame:
-        return self._number_lines(arrived, list(self.folder.entries()))
-
-    def text_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The text of snapshots as they are moved into the folder, oldest first."""
+    def rows(
+        self, files: Collection[Row] | None = None, numbers: Sequence[str] = BAR_VALUES
+    ) -> DataFrame:
+        """The typed rows of all or some snapshots, each read in the dialect that wrote it."""
+        wanted = self._entries(None if files is None else {file.file_id for file in files})
+        own = {entry: self._quoted_rows(entry, numbers) for entry in filter(self._is_quoted, wanted)}
+        foreign = {_file_id(entry.name) for entry in wanted if entry not in own}
+        by_line = [parse_lines(self.lines(foreign), numbers)] if foreign or not own else []
+        return reduce(DataFrame.unionByName, [*by_line, *own.values()])
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the snapshot's ``file_name`` for each file that is moved into the folder."""
         reader = file_stream(self.spark, files_per_batch).option("recursiveFileLookup", True)
-        return _with_origin(reader.text(f"{literal_path(self.folder.location)}/[!_.]*{SUFFIX}"))
+        pattern = f"{literal_path(self.folder.recover().path())}/[!_.]*{SUFFIX}"
+        files = reader.load(pattern, "binaryFile", FILE_LISTING)
+        return files.select(self._snapshot_name("_metadata.file_path").alias("file_name"))
 
     def read_csv(self, name: str | None, columns: Mapping[str, str]) -> DataFrame:
         """Read a quoted CSV snapshot, binding ``columns`` (types by heading) by name.
 
         Absent headings and unreadable cells give null, and a snapshot that was never written
-        has no rows. All parts must share one header. Quoted text may hold line breaks, so a
-        part is never split between tasks.
+        has no rows. All parts must share one header. Each part of a folder is read by one
+        task; a lone file is split between tasks unless its quoted text holds line breaks.
         """
-        named = [entry for entry in self.folder.entries() if entry.name == name]
+        named = [entry for entry in self._entries() if entry.name == name]
         filled = next((part for entry in named for part in self._parts(entry) if part.size), None)
         headings = self._headings(filled) if filled else list(columns)
         reader = self.spark.read.schema(ddl(dict.fromkeys(headings, "string")))
-        cells = reader.options(**CSV_READ_OPTIONS).csv(self._paths(named))
+        multi_line = any(map(self._may_break_lines, named))
+        cells = reader.options(**CSV_READ_OPTIONS).csv(self._paths(named), multiLine=multi_line)
         absent = {heading: F.lit(None) for heading in columns if heading not in headings}
         return cells.withColumns(absent).select(
             *(F.col(quoted(heading)).try_cast(kind) for heading, kind in columns.items())
@@ -115,9 +132,52 @@ class SnapshotFolder(SnapshotSource):
         for title, report in (reports or {}).items():
             reported = _write_csv(report, self.folder.path(f"{draft}/_reports/{title}"))
             log.info("%s: %d rows reported in _reports/%s", name, reported, title)
+        self.folder.write_text(f"{draft}/{QUOTED_MARKER}", "")
         self.folder.publish(draft, name)
         return row_count
 
+    def _entries(self, file_ids: Collection[int] | None = None) -> list[Entry]:
+        entries = self.folder.recover().entries()
+        return [entry for entry in entries if file_ids is None or _file_id(entry.name) in file_ids]
+
+    def _is_quoted(self, snapshot: Entry) -> bool:
+        marker = f"{snapshot.name}/{QUOTED_MARKER}"
+        return snapshot.is_folder and snapshot.name.endswith(SUFFIX) and self.folder.exists(marker)
+
+    def _quoted_rows(self, snapshot: Entry, numbers: Sequence[str]) -> DataFrame:
+        """A raw snapshot that was written here. Only a price of over 15 digits goes missing."""
+        cells = self.read_csv(snapshot.name, dict.fromkeys(RAW_HEADINGS.values(), "string"))
+        modified_at = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=self._modified_ms(snapshot))
+        parsed = {
+            **{name: parse_number(F.col(name), 18, 2) for name in PRICES_CENTS},
+            "volume": F.col("volume").try_cast("bigint"),
+            **{name: F.col(name).try_cast("double") for name in CORPORATE_ACTIONS},
+        }
+        return cells.toDF(*RAW_HEADINGS).select(
+            F.lit(_file_id(snapshot.name)).cast("bigint").alias("file_id"),
+            F.lit(snapshot.name).alias("file_name"),
+            F.lit(modified_at.isoformat()).cast("timestamp_ntz").alias("modified_at"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.array_join(F.array(*RAW_HEADINGS), ",", "").alias("line_text"),
+            F.lit(False).alias("malformed"),
+            "ticker",
+            F.col("trade_date").try_cast("date"),
+            *(parsed[name].alias(name) for name in numbers),
+        )
+
+    def _snapshot_name(self, part_path: str) -> Column:
+        absolute = F.regexp_replace(part_path, SCHEME_AND_HOST, "")
+        encoded = F.split_part(absolute, F.lit("/"), F.lit(self.folder.depth() + 2))
+        # A plus sign in a path is itself, and not a space as in a web form.
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+    def _may_break_lines(self, snapshot: Entry) -> bool:
+        """Whether a quoted cell may go on into the next line. A lone file is searched for one."""
+        if snapshot.is_folder:
+            return True
+        quotes = F.regexp_count("value", F.lit('"'))
+        return not self.spark.read.text(self._paths([snapshot])).where(quotes % 2 == 1).isEmpty()
+
     def _paths(self, snapshots: Iterable[Entry]) -> list[str]:
         return [literal_path(self.folder.path(entry.name)) for entry in snapshots]
 
@@ -169,13 +229,9 @@ class SnapshotFolder(SnapshotSource):
 
     def _describe_parts(self, headers: DataFrame, snapshots: Sequence[Entry]) -> DataFrame:
         """From each part's first line: its snapshot, its layout and the bytes of earlier parts."""
-        absolute = F.regexp_replace("part_path", SCHEME_AND_HOST, "")
-        encoded = F.split_part(absolute, F.lit("/"), F.lit(self.folder.depth() + 2))
-        # A plus sign in a path is itself, and not a space as in a web form.
-        file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         bytes_through = F.sum("part_size").over(Window.partitionBy("file_id").orderBy("part_path"))
         return (
-            headers.withColumn("file_name", file_name)
+            headers.withColumn("file_name", self._snapshot_name("part_path"))
             .join(self._listing_of(snapshots), "file_name")
             .select(
                 *FILE_COLUMNS,
@@ -194,7 +250,7 @@ def _write_csv(rows: DataFrame, location: str) -> int:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    """Name the lines of a text scan, batch or streaming, and tag each with where it was read."""
+    """Name the lines of a text scan, and tag each with where it was read."""
     return text.select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("part_path"),

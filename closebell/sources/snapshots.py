@@ -100,10 +100,6 @@ class SnapshotSource(ABC):
         orders the lines of its file.
         """
 
-    @abstractmethod
-    def lines_of(self, arrived: DataFrame) -> DataFrame:
-        """As :meth:`lines`, for one micro-batch of the stream that this source's text comes in."""
-
     def snapshots(self) -> DataFrame:
         """The listing of the files that are snapshots."""
         return self.listing().where(is_snapshot())
@@ -139,10 +135,7 @@ class SnapshotTables(SnapshotSource):
         return self._files.select(FILE_COLUMNS)
 
     def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        lines = self.lines_of(self._lines)
-        return lines if file_ids is None else lines.where(F.col("file_id").isin(list(file_ids)))
-
-    def lines_of(self, arrived: DataFrame) -> DataFrame:
         layout = header_layout(F.col("header_text"))
         files = self._files.select(*FILE_COLUMNS, layout.alias("layout"))
-        return on_all_cores(arrived, "line_id").join(files, "file_id")
+        lines = on_all_cores(self._lines, "line_id").join(files, "file_id")
+        return lines if file_ids is None else lines.where(F.col("file_id").isin(list(file_ids)))

@@ -102,18 +102,21 @@ def merge_bars(table: Table, deliveries: DataFrame, companies: DataFrame) -> Non
 
     def computed(bars: DataFrame) -> DataFrame:
         in_rands = cents_to_rands("close_cents").cast(table.spec.columns["close_rands"])
-        return with_indicators(bars).withColumn("close_rands", in_rands).select(*table.spec.columns)
+        return with_indicators(bars).withColumn("close_rands", in_rands)
 
     sectors = mapped_companies(companies).select("ticker", "sector")
     arrivals = newest_deliveries(deliveries).join(sectors, "ticker")
     if not table.partitions():
         table.append(computed(arrivals))
         return
-    with staged(arrivals) as (arrivals, _):
-        restatement = history_to_restate(table.read(), arrivals)
-        stored = restatement.history.select(*table.spec.columns)
+    with (
+        staged(arrivals) as (arrivals, _),
+        history_to_restate(table.read(), arrivals) as restatement,
+    ):
+        stored = restatement.nearby.select(*table.spec.columns)
         versions = arrivals.unionByName(stored.select(arrivals.columns))
         # One shuffle by ticker serves both the choice of version and the indicators.
-        bars = newest_deliveries(versions.repartition("ticker"))
-        with staged(restatement.affected(computed(bars)).subtract(stored)) as (changed, _):
+        bars = restatement.needed(newest_deliveries(versions.repartition("ticker")))
+        restated = computed(bars).where("is_restated").select(stored.columns)
+        with staged(restated.subtract(stored)) as (changed, _):
             merge_into(table, changed)

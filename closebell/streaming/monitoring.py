@@ -22,6 +22,7 @@ from closebell.operators.skew import over_trailing_rows
 from closebell.schemas import BAR_KEY, TableSpec
 from closebell.sources.tables import Table
 from closebell.streaming.base import StreamJob
+from closebell.streaming.buckets import bucketed_table, update_tickers
 
 MAX_SILENCE_HOURS = 96
 
@@ -181,7 +182,7 @@ class CoverageSpells(LoggedJob):
         partition_by="fetched_at",
         period="week",
     )
-    result = TableSpec(
+    result = bucketed_table(
         name="live.coverage_spells",
         columns={
             "ticker": "string",
@@ -204,16 +205,20 @@ class CoverageSpells(LoggedJob):
             F.max("fetched_at").alias("spell_end"),
             F.count(F.lit(1)).alias("delivery_count"),
         )
-        result.replace(join_spans(result.read().unionByName(daily_spans.drop("day"))), marks=marks)
+        update_tickers(result, daily_spans.drop("day"), join_spans, marks)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("bucket")
 
 
-def join_spans(spans: DataFrame) -> DataFrame:
-    """Merge each ticker's spans that overlap or are at most ``MAX_SILENCE_HOURS`` apart."""
+def join_spans(spells: DataFrame, spans: DataFrame) -> DataFrame:
+    """Merge each ticker's spells and new spans that are at most ``MAX_SILENCE_HOURS`` apart."""
     in_time = Window.partitionBy("ticker").orderBy("spell_start", "spell_end")
     heard_until = F.max("spell_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     allowed = F.make_dt_interval(F.lit(0), F.lit(MAX_SILENCE_HOURS))
     return (
-        spans.withColumn("after_silence", F.col("spell_start") > heard_until + allowed)
+        spells.unionByName(spans)
+        .withColumn("after_silence", F.col("spell_start") > heard_until + allowed)
         .withColumn("spell_no", F.count_if("after_silence").over(so_far(in_time)))
         .groupBy("ticker", "spell_no")
         .agg(

@@ -14,7 +14,7 @@ def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshots into an empty raw table as they arrive; the first write wins."""
     inputs = Inputs(spark, data_dir)
     job = SnapshotLoad(Warehouse.scratch(spark), inputs.snapshots())
-    return job.catch_up(inputs.snapshot_lines_stream())
+    return job.catch_up(inputs.snapshot_arrivals())
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from closebell.schemas import BAR_KEY, TableSpec
 from closebell.sources.scratch import staged
 from closebell.sources.tables import Warehouse
 from closebell.streaming.base import StreamJob
+from closebell.streaming.buckets import bucketed_table, update_tickers
 
 QUOTE = {
     "trade_date": "date",
@@ -34,7 +35,7 @@ class LatestQuotes(StreamJob):
     since a bar for any older day can no longer matter.
     """
 
-    result = TableSpec(
+    result = bucketed_table(
         name="live.latest_quotes",
         columns={
             "ticker": "string",
@@ -50,26 +51,23 @@ class LatestQuotes(StreamJob):
         return usable_deliveries(arrivals).select("ticker", *QUOTE)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(self.result)
-        remembered = table.read().select("ticker", F.inline(F.array(F.struct(*QUOTE), "previous")))
-        bars = newest_deliveries(batch.unionByName(remembered.dropna(subset="trade_date")))
-        newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-        board = (
-            first_per_key(bars, ["ticker"], [F.desc("trade_date")], 2)
-            .withColumns(
-                {
-                    "previous": F.lead(F.struct(*QUOTE)).over(newest_first),
-                    "day_no": F.row_number().over(newest_first),
-                }
-            )
-            .where(F.col("day_no") == 1)
-            .withColumn("previous_close_cents", F.col("previous.close_cents"))
-            .withColumn("change_pct", percent_change("close_cents", "previous_close_cents"))
-        )
-        table.replace(board)
+        update_tickers(self.warehouse.table(self.result), newest_deliveries(batch), _updated_board)
 
     def read(self) -> DataFrame:
-        return super().read().drop("fetched_at", "previous")
+        return super().read().drop("fetched_at", "previous", "bucket")
+
+
+def _updated_board(board: DataFrame, bars: DataFrame) -> DataFrame:
+    remembered = board.select("ticker", F.inline(F.array(F.struct(*QUOTE), "previous")))
+    bars = newest_deliveries(bars.unionByName(remembered.dropna(subset="trade_date")))
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    two_days = first_per_key(bars, ["ticker"], [F.desc("trade_date")], 2)
+    paired = two_days.withColumn("previous", F.lead(F.struct(*QUOTE)).over(newest_first))
+    return (
+        first_per_key(paired, ["ticker"], [F.desc("trade_date")])
+        .withColumn("previous_close_cents", F.col("previous.close_cents"))
+        .withColumn("change_pct", percent_change("close_cents", "previous_close_cents"))
+    )
 
 
 class VolumeAlerts(StreamJob):

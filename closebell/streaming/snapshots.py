@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators.loading import load
 from closebell.schemas import RAW_PRICES
-from closebell.sources.snapshots import ARRIVAL_ORDER, SnapshotSource, parse_lines
+from closebell.sources.snapshots import ARRIVAL_ORDER, SnapshotSource, edition
 from closebell.sources.tables import Warehouse
 from closebell.streaming.base import StreamJob
 
@@ -13,8 +13,9 @@ from closebell.streaming.base import StreamJob
 class SnapshotLoad(StreamJob):
     """Append each arriving snapshot's new ticker-days and quarantine its bad rows.
 
-    The stream carries the text of the snapshots in ``raw``. The first file to supply a
-    ticker-day wins, however old the date.
+    The stream names snapshots of ``raw`` by ``file_name``. Each is loaded whole, together with
+    any that arrived before it, so it doesn't matter in which order or batches their parts are
+    noticed. The first snapshot to supply a ticker-day wins, however old the date.
     """
 
     result = RAW_PRICES.extended(file_id="bigint", line_id="bigint")
@@ -23,12 +24,20 @@ class SnapshotLoad(StreamJob):
         super().__init__(warehouse)
         self.raw = raw
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("file_name")
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # A snapshot's parts can arrive in several batches, each with its own refused rows.
-        source = F.lit(f"stream batch {batch_id}")
         table = self.warehouse.table(self.result)
-        load(self.warehouse, table, parse_lines(self.raw.lines_of(batch)), source, ARRIVAL_ORDER)
-        table.compact()
+        named = {row.file_name for row in batch.distinct().collect()}
+        loaded = table.marks.get("streamed", [])
+        files = self.raw.pending(set(loaded))
+        while files and files[-1].file_name not in named:
+            files.pop()
+        if files:
+            rows, marks = self.raw.rows(files), {"streamed": [*loaded, *map(edition, files)]}
+            load(self.warehouse, table, rows, F.col("file_name"), ARRIVAL_ORDER, marks)
+            table.compact()
 
     def read(self) -> DataFrame:
         return super().read().drop("id", "ingested_at")

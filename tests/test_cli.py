@@ -8,6 +8,7 @@ from closebell.cli import main
 from closebell.plain_sql import statement
 from closebell.schemas import COMPANY_DAILY, SECTOR_DAILY
 from closebell.sources.tables import Warehouse
+from tests.builders import at, company, day, delivery, tuples, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -46,6 +47,23 @@ def test_a_rebuilt_warehouse_gives_the_same_reports_as_raw_history(spark, small_
         assert_same_rows(pq.read_table(tmp_path / name), run_sql(statement(name), small_market))
 
 
+def test_the_next_run_goes_by_the_list_after_the_notices(spark, tmp_path):
+    notice = {"effective_date": day(1), "received_at": at(day(1))}
+    data = write_tables(
+        tmp_path / "data",
+        companies=[company("OLD")],
+        company_notices=[
+            {**notice, "notice_id": 1, "notice_kind": "set", **company("NEW")},
+            {**notice, "notice_id": 2, "notice_kind": "drop", "ticker": "OLD"},
+        ],
+        price_feed=[delivery(ticker, day(1), 100.0) for ticker in ("OLD", "NEW")],
+    )
+    both = ["--data", data, "--warehouse", str(tmp_path / "store")]
+    assert main(["apply-notices", *both]) == main(["run", *both, "--date", str(day(1))]) == 0
+    stored = Warehouse(spark, tmp_path / "store").table(COMPANY_DAILY).read()
+    assert tuples(stored, "ticker") == [("NEW",)]
+
+
 def test_every_query_is_listed_with_what_it_does(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -2,12 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from closebell.analytics import comovement, peers
+from closebell.functions.matrices import as_vectors, unit_rows
+from closebell.operators.vectors import ReturnVectors, similarity_cells
 from closebell.plain_sql import statement
 from closebell.sources.inputs import Inputs
-from tests.builders import company, series, write_tables
+from tests.builders import company, series, tuples, write_tables
 from tests.compare import run_sql
 
 
@@ -70,10 +73,10 @@ def test_loadings_come_from_the_leading_eigenvector(spark, request, data, direct
 @pytest.mark.parametrize(
     ("data", "search", "slack", "share"),
     [
-        ("market", peers.PeerSearch(block_rows=30), 1e-9, 1.0),
+        ("market", peers.PeerSearch(), 1e-9, 1.0),
         ("odd", peers.PeerSearch(peers=50), 1e-9, 1.0),
-        ("market", peers.PeerSearch(exact_up_to=0, block_rows=8), 0.02, 0.8),
-        ("crowded", peers.PeerSearch(exact_up_to=0, block_rows=25), 0.02, 0.8),
+        ("market", peers.PeerSearch(cell_rows=8, orderings=3), 0.02, 0.8),
+        ("crowded", peers.PeerSearch(cell_rows=25, orderings=3), 0.02, 0.8),
     ],
 )
 def test_peers_are_the_best_or_close_to_them(spark, request, data, search, slack, share):
@@ -89,3 +92,29 @@ def test_peers_are_the_best_or_close_to_them(spark, request, data, search, slack
         assert list(own.correlation) == pytest.approx(list(others[own.peer_ticker]), abs=1e-9)
         good += list(own.correlation >= others.nlargest(wanted).min() - slack)
     assert np.mean(good) >= share
+
+
+def vector_rows(spark, matrix, **columns):
+    tickers = [f"T{number}" for number in range(len(matrix))]
+    vectors = as_vectors(unit_rows(np.array(matrix, float)))
+    return spark.createDataFrame(pa.table({"ticker": tickers, "vector": vectors, **columns}))
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_a_ticker_meets_as_many_others_in_any_market_even_in_a_crowd(spark, count):
+    matrix = np.random.default_rng(0).normal(size=(count, 20))
+    matrix[: count // 3] = matrix[0]
+    cells = similarity_cells(ReturnVectors(vector_rows(spark, matrix), count, 20), 50, orderings=3)
+    sizes = [row["count"] for row in cells.groupBy("ordering", "cell").count().collect()]
+    assert sizes == [50] * (3 * count // 50)
+
+
+def test_distant_tiles_never_meet_and_close_ones_only_send_envoys(spark):
+    matrix = [[1, 0], [1, 0.1], [1, 0.1], [1, 0.2], [-1, 1], [-1, -1]]
+    members = vector_rows(spark, matrix, sector=["Alpha"] * 6, cell=[0, 0, 1, 1, 2, 2])
+    assert tuples(comovement.tile_meetings(members, 0.8), "left", "right", "envoys") == [
+        (0, 0, ["T0", "T0"]),
+        (0, 1, ["T0", "T2"]),
+        (1, 1, ["T2", "T2"]),
+        (2, 2, None),
+    ]

@@ -1,12 +1,17 @@
 """Loading a relational database, tried on the embedded one."""
 
+from unittest import mock
+
 import pytest
 
-from closebell.plans.export import load_database
+from closebell.operators.indicators import company_rows
+from closebell.plans.aggregate import rebuild_sector_daily
+from closebell.plans.database import export_warehouse, load_database, refresh_database_sectors
 from closebell.plans.load import PRICE_LOG
-from closebell.schemas import RAW_PRICES, SECTOR_DAILY
+from closebell.reports.stored import REPORT_NAMES, stored_report
+from closebell.schemas import COMPANY_DAILY, RAW_PRICES, SECTOR_DAILY
 from closebell.sources.database import SETTINGS_PREFIX, Database, EmbeddedDatabase, open_database
-from tests.builders import frame, series, settings, tuples
+from tests.builders import company, day, frame, series, settings, stop_at_call, tuples
 
 
 @pytest.fixture
@@ -18,13 +23,53 @@ def database(spark):
 def test_a_rerun_completes_a_partial_load_and_values_survive(spark, database):
     rows = [bar for ticker in ("É", "É ", " É", "é") for bar in series(ticker, ["0.01", -5, 7])]
     prices = frame(spark, "daily_prices", rows).drop("id")
-    assert load_database(prices.where("close_cents < 0"), database, RAW_PRICES) == 4
-    assert [load_database(prices.union(prices), database, RAW_PRICES) for _ in range(2)] == [8, 0]
+    assert load_database(prices.where("close_cents < 0"), database, RAW_PRICES).inserted == 4
+    reruns = [load_database(prices.union(prices), database, RAW_PRICES) for _ in range(2)]
+    assert [counts.inserted for counts in reruns] == [8, 0]
+    assert database.totals(RAW_PRICES, "COUNT(DISTINCT id)") == ["12"]
     assert tuples(database.read(RAW_PRICES)) == tuples(prices)
     with pytest.raises(Exception, match="duplicate key"):
         database.append(RAW_PRICES, prices.limit(1))
 
 
+def test_a_batch_appears_whole_once_however_its_write_fares(spark, database):
+    prices = frame(spark, "daily_prices", series("AAA", [1, 2, 3])).drop("id", "ingested_at")
+    with stop_at_call(Database, "totals", 1):
+        load_database(prices, database, RAW_PRICES)
+    assert database.read(RAW_PRICES).isEmpty()
+
+    fill = Database._fill
+    with mock.patch.object(Database, "_fill", lambda *call: [fill(*call) for _ in range(2)]):
+        load_database(prices, database, RAW_PRICES)
+    assert database.totals(RAW_PRICES, "COUNT(*)", "COUNT(ingested_at)") == ["3", "3"]
+
+
+def test_an_export_offers_only_new_rows_and_reads_only_their_dates(spark, database, warehouse):
+    def export(closes, first_day):
+        rows = frame(spark, "daily_prices", series("AAA", closes, first_day))
+        warehouse.table(RAW_PRICES).append(rows)
+        return export_warehouse(warehouse, database)[RAW_PRICES.name].offered
+
+    assert export([1, 2, 3], first_day=1) == 3
+    with mock.patch.object(database, "read", wraps=database.read) as read:
+        assert export([4], first_day=9) == 1
+    read.assert_called_with(RAW_PRICES, (day(9), day(9)))
+    assert export([], first_day=10) == 0
+    assert tuples(database.read(RAW_PRICES, (day(3), day(9))), "close_cents") == [(3,), (4,)]
+
+
+def test_reports_from_the_database_equal_the_warehouses(spark, database, warehouse):
+    prices = frame(spark, "daily_prices", series("AAA", [100, 110, 99]) + series("AAA ", [5, 6, 7]))
+    companies = frame(spark, "companies", [company("AAA"), company("AAA ", "Alpha ")])
+    warehouse.table(COMPANY_DAILY).replace(company_rows(prices, companies))
+    export_warehouse(warehouse, database)
+    rebuild_sector_daily(warehouse)
+    assert [refresh_database_sectors(database).inserted for _ in range(2)] == [6, 0]
+    for name in REPORT_NAMES:
+        ours, theirs = (stored_report(store, name, "AAA") for store in (warehouse, database))
+        assert ours.collect() == theirs.collect()
+
+
 def test_a_table_without_a_key_takes_plain_inserts(spark, database):
     prices = frame(spark, "daily_prices", series("AAA", [1]))
     for _ in range(2):

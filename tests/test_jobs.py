@@ -3,6 +3,7 @@
 import datetime as dt
 from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from closebell.listings.notices import UNUSABLE_NOTICES, apply_company_notices
 from closebell.operators.constraints import ConstraintViolation
 from closebell.operators.indicators import company_rows
 from closebell.operators.loading import LoadCounts, quarantine_of
+from closebell.operators.recent import history_to_restate
 from closebell.operators.sectors import sector_days
 from closebell.plans import aggregate, export, rebuild
 from closebell.plans.corrections import upsert_price_corrections
@@ -18,7 +20,9 @@ from closebell.plans.daily import STAGES, DailyRun
 from closebell.plans.layers import import_raw_history
 from closebell.reports.stored import REPORT_NAMES
 from closebell.schemas import BAR_KEY, COMPANY_DAILY, CORE_TABLES, RAW_PRICES, SECTOR_DAILY
+from closebell.sources.folders import Folder
 from closebell.sources.inputs import Inputs
+from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.tables import Table
 from tests.builders import at, company, day, delivery, frame, price, series, stop_at_call, tuples
 
@@ -67,6 +71,32 @@ def test_a_stopped_daily_run_resumes_and_a_second_run_changes_nothing(spark, com
     assert warehouse.table(quarantine_of(RAW_PRICES)).read().count() == 1
 
 
+def test_a_stage_run_out_of_turn_makes_the_full_run_skip_nothing(
+    spark, companies, warehouse, add_company_rows
+):
+    add_company_rows(series("AAA", [100]))
+    feed = frame(spark, "price_feed", [delivery("AAA", day(2), 1.0)])
+    run = DailyRun(feed, companies, warehouse, day(2))
+    assert not run.run(["aggregate"])[0].is_empty and run.remaining_stages() == STAGES
+    run.run(["ingest", "aggregate"])
+    assert tuple(record.stage for record in run.run()) == STAGES[1:]
+    assert tuples(warehouse.table(SECTOR_DAILY).read(), "trade_date") == [(day(1),), (day(2),)]
+    run.run(["aggregate"])
+    assert run.remaining_stages() == STAGES
+
+
+def test_odd_tickers_and_huge_volumes_survive_every_stage(spark, warehouse):
+    tickers = ['B"B', "C,C", " D\nD ", "", "\0", "#F"]
+    feed = [delivery(ticker, day(1), 100.0, 10**15, dividends=1e300) for ticker in tickers]
+    companies = frame(spark, "companies", [company(name, company_name=name) for name in tickers])
+    DailyRun(frame(spark, "price_feed", feed), companies, warehouse, day(1)).run(STAGES[:-1])
+    stored = tuples(warehouse.table(COMPANY_DAILY).read(), "ticker", "company_name")
+    assert set(stored) == {(name, name) for name in tickers}
+    assert tuples(warehouse.table(SECTOR_DAILY).read(), "total_volume") == [(6 * 10**15,)]
+    quarantine = warehouse.table(quarantine_of(RAW_PRICES)).read()
+    assert tuples(quarantine, "broken_rule") == [("overflow",)] * 6
+
+
 def test_an_empty_stage_stops_the_later_ones(spark, companies, warehouse):
     run = DailyRun(frame(spark, "price_feed", []), companies, warehouse, day(1))
     assert [(record.stage, record.is_empty) for record in run.run()] == [("ingest", True)]
@@ -148,6 +178,17 @@ def test_restating_ends_equal_to_a_rebuild(spark, companies, warehouse, add_comp
     assert again.isEmpty()
 
 
+def test_one_late_row_adds_only_its_own_neighbours_to_the_work(spark):
+    rows = [bar for ticker in "ABC" for bar in series(ticker, range(1, 301))]
+    new_day = [bar for bar in rows if bar["trade_date"] == day(300)]
+    prices, arrivals = (frame(spark, "daily_prices", own) for own in (rows, [*new_day, rows[99]]))
+    with history_to_restate(prices, arrivals) as restatement:
+        needed = restatement.needed(restatement.nearby)
+        assert tuples(needed.groupBy("ticker").count()) == [("A", 30 + 59), ("B", 30), ("C", 30)]
+        assert needed.where("is_restated").count() == 3 + 30
+        assert restatement.nearby.where("ticker = 'B'").count() == 61
+
+
 def test_corrections_keep_ids_and_an_older_version_never_wins(spark, warehouse):
     history = series("AAA", [1, 2])
     import_raw_history(warehouse, frame(spark, "daily_prices", history))
@@ -185,6 +226,23 @@ def test_replacing_an_archived_month_leaves_the_others_untouched(spark, tmp_path
     assert tuples(archive, "month_start", "volume") == [(march, 100), (april, 7)]
 
 
+@pytest.mark.parametrize("cleans_up", [True, False])
+@pytest.mark.parametrize("rename_no", [1, 2])
+def test_a_stop_while_publishing_leaves_no_gap(spark, tmp_path, rename_no, cleans_up):
+    prices = frame(spark, "daily_prices", series("AAA", [1]))
+    archive, snapshots = str(tmp_path / "archive"), SnapshotFolder(spark, tmp_path / "snapshots")
+    export.archive_months(prices, archive)
+    snapshots.write("a.csv", prices)
+    # A machine that is lost runs no clean-up of its own.
+    with mock.patch.object(Folder, "recover", Folder.recover if cleans_up else lambda own: own):
+        with stop_at_call(Folder, "_rename", rename_no):
+            export.archive_months(prices, archive)
+        with stop_at_call(Folder, "_rename", 1 + rename_no):
+            snapshots.write("a.csv", prices)
+    assert export.read_archive(spark, archive).count() == 1
+    assert tuples(snapshots.read_csv("a.csv", {"ticker": "string"})) == [("AAA",)]
+
+
 def test_applying_notices_twice_equals_applying_them_once(spark, odd, warehouse):
     companies, notices = Inputs(spark, odd).companies(), Inputs(spark, odd).company_notices()
     once = apply_company_notices(companies, notices, warehouse).read()

@@ -45,7 +45,7 @@ def test_direction_forecasts_beat_chance(spark, market, warehouse):
     ups = rows.went_up.sum()
     area = (rows.up_probability.rank()[rows.went_up].mean() - (ups + 1) / 2) / (len(rows) - ups)
     assert area >= 0.53 and rows.up_probability.between(0, 1).all()
-    assert report["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert report["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_variance_forecasts_beat_the_trailing_figure(spark, market, warehouse):
@@ -144,6 +144,21 @@ def test_a_planted_crisis_is_labelled_stressed(spark, warehouse):
     assert stressed[crisis].mean() >= 0.9 and stressed[~crisis].mean() <= 0.1
 
 
+@pytest.mark.parametrize("sessions", [0, 1, 5, 19, 250])
+def test_a_market_of_pure_noise_is_calm(sessions):
+    for seed in range(8):
+        days = np.random.default_rng(seed).normal([0.9, 0], 0.1, (sessions, 2))
+        assert (regimes.fit_regimes(days).stress_probability(days) > 0.5).sum() <= 0.05 * sessions
+
+
+def test_a_crisis_shows_in_a_short_history():
+    days = np.random.default_rng(0).normal([0.9, 0], 0.05, (15, 2))
+    days[10:] += 1
+    model = regimes.fit_regimes(days)
+    assert list(model.stress_probability(days) > 0.5) == [False] * 10 + [True] * 5
+    assert model.converged
+
+
 def test_smoothing_equals_summing_over_every_sequence_of_states():
     days = np.array([[0.1], [1.2], [np.nan], [0.4], [0.9]])
     model = regimes.RegimeModel(np.array([[0], [1]]), np.eye(1), np.array([[0.9, 0.1], [0.3, 0.7]]))
@@ -156,6 +171,7 @@ def test_smoothing_equals_summing_over_every_sequence_of_states():
 def test_planted_bad_bars_score_highest(spark, warehouse):
     closes = 10_000 * np.cumprod(1 + np.random.default_rng(4).normal(0, 0.002, 60))
     history = series("CALM", closes.round(2)) + series("JUMPY", [Decimal(10_000), 14_000] * 30)
+    history += series("YOUNG", [500] * 3, first_day=58) + series("SPLIT", [9000] * 60)
     prices = frame(spark, "daily_prices", history)
     expected = [
         (delivery("CALM", day(61), 10_000.0), None),
@@ -168,12 +184,22 @@ def test_planted_bad_bars_score_highest(spark, warehouse):
         (delivery("JUMPY", day(61), 19_600.0), None),
         (delivery("NEW", day(61), 50.0, 10**9), None),
         (delivery("NEW", day(62), 5_000.0), "move"),
+        (delivery("YOUNG", day(61), 500.0, 10**7), "volume"),
+        (delivery("SPLIT", day(61), 3000.0, stock_splits=3.0), None),
+        (delivery("SPLIT", day(62), 9000.0), "move"),
+        (delivery("SPLIT", day(63), 3000.0), None),
     ]
     feed = frame(spark, "price_feed", [row for row, _ in expected] * 2)
-    assert anomalies.learn_bar_profiles(prices, warehouse) == 2
+    assert anomalies.learn_bar_profiles(prices, warehouse) == len(history)
     scored = anomalies.score_deliveries(feed, prices, warehouse).orderBy("delivery_id").collect()
     flagged = [row.reason if row.is_suspect else None for row in scored]
     assert flagged == [reason for _, reason in expected]
+    assert max(row.score for row in scored if row.reason == "range") > anomalies.FAULT_SCORE
+
+    later = frame(spark, "daily_prices", history + series("CALM", [1, 10**6] * 20, first_day=67))
+    anomalies.learn_bar_profiles(later, warehouse)
+    again = anomalies.score_deliveries(feed, later, warehouse).orderBy("delivery_id").collect()
+    assert [row.score for row in again] == pytest.approx([row.score for row in scored])
 
 
 @pytest.mark.parametrize("data", ["market", "odd"])
@@ -185,4 +211,4 @@ def test_every_day_and_every_delivery_gets_a_score(spark, request, data):
     assert days.stress_probability.between(0, 1).all() and set(days.regime) == {"calm", "stressed"}
     bars = QUERIES["bad_bar_scores"](spark, data_dir).toPandas()
     assert len(bars) == inputs.price_feed().select("delivery_id").distinct().count()
-    assert bars.score.between(0, anomalies.FAULT_SCORE).all()
+    assert np.isfinite(bars.score).all() and (bars.score >= 0).all()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from closebell.operators import recent
 from closebell.operators.indicators import company_rows
 from closebell.operators.recent import latest_company_date
 from closebell.operators.sectors import sector_days
@@ -11,7 +12,7 @@ from closebell.reports import daily
 from closebell.reports.stored import stored_report
 from closebell.schemas import COMPANY_DAILY, SECTOR_DAILY
 from closebell.sources.tables import Warehouse
-from tests.builders import company, day, frame, price, series
+from tests.builders import company, day, frame, price, series, tuples
 
 SESSIONS = (1, 4, 5, 6, 7, 8, 11, 12)
 
@@ -130,6 +131,19 @@ def test_the_latest_date_is_that_of_a_storable_row(spark, last_close, last_day):
     assert latest_company_date(prices, frame(spark, "companies", [company("AAA")])) == day(last_day)
 
 
+@pytest.mark.parametrize(("with_averages", "most_named"), [(False, 200), (True, 200), (True, 0)])
+def test_recent_rows_equal_those_of_all_history(spark, monkeypatch, with_averages, most_named):
+    monkeypatch.setattr(recent, "MAX_NAMED_TICKERS", most_named)
+    rows = series("REGULAR", range(100, 300)) + series("NEW", [5, 6], first_day=199)
+    rows += [*series("HALTED", range(100, 140)), price("HALTED", day(198), 150)]
+    rows += [price("UNLISTED", day(230), 1), price("NEW", day(215), 10**6)]
+    prices = frame(spark, "daily_prices", rows)
+    companies = frame(spark, "companies", list(map(company, ["REGULAR", "NEW", "HALTED"])))
+    found, latest = recent.recent_company_rows(prices, companies, 7, with_averages)
+    expected = company_rows(prices, companies).where(f"trade_date >= '{day(193)}'")
+    assert latest == day(200) and tuples(found) == tuples(expected, *found.columns)
+
+
 def test_lookbacks_include_both_ends_and_start_from_any_companys_latest_date(spark):
     prices = [*series("AAA", [1, 1]), price("OLD", day(1), 1), price("BBB", day(92), 1)]
     rows = company_days(spark, prices)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closebell.catalog import QUERIES
 from closebell.operators import graphs
 from closebell.operators.skew import look_up, number_within, over_trailing_rows
+from closebell.reports.stored import REPORT_NAMES
 from closebell.sources.scratch import scratch_folder
 from tests.builders import settings, tuples
 from tests.compare import assert_matches_sql
@@ -101,19 +102,25 @@ def test_company_rows_take_one_shuffle_and_one_sort(spark, market, capsys):
 
 
 @pytest.mark.parametrize(
-    ("name", "pushed"),
-    [
-        ("sector_performance", "GreaterThanOrEqual(trade_date"),
-        ("top_bottom_movers", "GreaterThanOrEqual(trade_date"),
-        ("volume_leaders", "GreaterThanOrEqual(trade_date"),
-        ("sector_volatility", "GreaterThanOrEqual(trade_date"),
-        ("company_trend", "EqualTo(ticker"),
-    ],
+    "name",
+    [*REPORT_NAMES, "ticker_average_volume", "sector_return_drivers", "trend_summary", "latest_day"],
 )
-def test_reports_filter_and_prune_at_the_scan(spark, market, capsys, name, pushed):
-    plan = plan_of(QUERIES[name](spark, market), capsys)
-    assert pushed in plan
-    assert not re.search("open_cents|Python|Cartesian|NestedLoop", plan)
+def test_every_scan_behind_a_report_is_filtered_and_pruned(spark, market, capsys, name):
+    frame_type, plans = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def recording(rows):
+        plans.append(plan_of(rows, capsys))
+        return collect(rows)
+
+    with mock.patch.object(frame_type, "collect", recording):
+        QUERIES[name](spark, market).collect()
+    latest_date, *others = re.findall(r"daily_prices.parquet.*?ReadSchema: \S+", "".join(plans), re.S)
+    assert latest_date.endswith("struct<trade_date:date>")
+    narrowing = r"GreaterThanOrEqual\(trade_date|(In|EqualTo)\(ticker"
+    assert others and all(re.search(narrowing, scan) for scan in others)
+    assert not re.search("Python|Cartesian|NestedLoop", "".join(plans))
+    assert name == "latest_day" or "open_cents" not in "".join(plans)
 
 
 def test_deliveries_are_reduced_before_they_are_shuffled(spark, market, capsys):

@@ -3,14 +3,15 @@
 import os
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from closebell.operators.loading import quarantine_of
 from closebell.schemas import RAW_PRICES
+from closebell.sources import scratch
 from closebell.sources.inputs import Inputs
 from closebell.sources.snapshot_folder import SnapshotFolder
 from closebell.sources.tables import Table
@@ -102,7 +103,7 @@ def test_snapshots_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, war
     raw = SnapshotFolder(spark, tmp_path / "raw")
 
     def catch_up():
-        return SnapshotLoad(warehouse, raw).catch_up(raw.text_stream(files_per_batch=1))
+        return SnapshotLoad(warehouse, raw).catch_up(raw.arrivals(files_per_batch=1))
 
     write_snapshot(tmp_path / "raw/prices_b.csv", [line("AAA", day(2), 1), "junk"], 1)
     write_snapshot(tmp_path / "raw/prices_c.csv.tmp", [line("AAA", day(9), 9)], 1)
@@ -115,12 +116,46 @@ def test_snapshots_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, war
     assert warehouse.table(quarantine_of(RAW_PRICES)).read().count() == 3
 
 
-def test_snapshots_arriving_one_by_one_end_at_the_batch_answer(spark, tmp_path, warehouse, odd):
-    raw, lines = Inputs(spark, odd).snapshots(), pq.read_table(f"{odd}/snapshot_lines.parquet")
-    (tmp_path / "snapshot_lines.parquet").mkdir()
-    for number, file in enumerate(raw.pending()):
-        path = tmp_path / "snapshot_lines.parquet" / f"{number}.parquet"
-        pq.write_table(lines.filter(pc.field("file_id") == file.file_id), path)
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_order_in_which_parts_were_finished_is_ignored(
+    spark, tmp_path, warehouse, files_per_batch
+):
+    raw = SnapshotFolder(spark, tmp_path / "raw")
+    parts = {"a.csv/part-0": 4, "a.csv/part-1": 2, "b.csv/part-0": 1, "b.csv/part-1": 5}
+    for close, (name, modified) in enumerate(parts.items(), start=1):
+        lines = [line("AAA", day(no), close) for no in range(1, close + 1)]
+        write_snapshot(tmp_path / "raw" / name, lines, modified)
+    stored = SnapshotLoad(warehouse, raw).catch_up(raw.arrivals(files_per_batch))
+    assert tuples(stored, "trade_date", "close_cents") == [(day(no), no) for no in range(1, 5)]
+
+
+def test_snapshots_noticed_in_any_order_end_at_the_batch_answer(spark, tmp_path, warehouse, odd):
+    raw, files = Inputs(spark, odd).snapshots(), pq.read_table(f"{odd}/snapshot_files.parquet")
+    (tmp_path / "snapshot_files.parquet").mkdir()
+    for number, row in enumerate(random.Random(2).sample(range(len(files)), len(files))):
+        path = tmp_path / "snapshot_files.parquet" / f"{number}.parquet"
+        pq.write_table(files.slice(row, 1), path)
         os.utime(path, (1_700_000_000 + number,) * 2)
-    arrivals = Inputs(spark, tmp_path).snapshot_lines_stream(files_per_batch=1)
+    arrivals = Inputs(spark, tmp_path).snapshot_arrivals(files_per_batch=1)
     assert_matches_sql(SnapshotLoad(warehouse, raw).catch_up(arrivals), "stream_snapshot_load", odd)
+
+
+@pytest.mark.parametrize("kind", [LatestQuotes, CoverageSpells])
+def test_a_batch_of_one_ticker_rewrites_one_bucket(spark, warehouse, kind):
+    job = kind(warehouse)
+    for number, tickers in enumerate(["ABCDEFGH", "A"], start=1):
+        rows = [delivery(ticker, day(number), 100.0) for ticker in tickers]
+        version = warehouse.table(job.result).version
+        job.merge(job.prepare(frame(spark, "price_feed", rows)), number)
+    table = warehouse.table(job.result)
+    assert len(table.partitions(after_version=version)) == 1 < len(table.partitions())
+    assert job.read().count() == 8
+
+
+def test_merging_bars_leaves_nothing_in_the_scratch_space(spark, tmp_path, warehouse):
+    job = LiveIndicators(warehouse, frame(spark, "companies", [company("AAA")]))
+    with mock.patch.object(scratch, "_scratch_root", return_value=str(tmp_path / "scratch")):
+        for number in (1, 200):
+            rows = frame(spark, "price_feed", [delivery("AAA", day(number), 100.0)])
+            job.merge(job.prepare(rows), number)
+    assert job.read().count() == 2 and not list((tmp_path / "scratch").glob("*/*"))
