@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_vectors, in_blocks, unit_rows
+from closebell.functions.matrices import as_matrix, as_vectors, in_blocks, unit_rows
 from closebell.operators.returns import MIN_RETURNS, plausible_returns
 from closebell.operators.skew import number_within
 from closebell.sources.scratch import materialize, materialize_counting
