@@ -47,7 +47,7 @@ def comovement_groups(
     def spanning_links(meeting: pa.Table) -> pa.Table:
         left, right = (meeting.filter(meeting[side]) for side in ("is_left", "is_right"))
         linked = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T >= min_correlation
-        both = np.concatenate([left["name"].to_numpy(), right["name"].to_numpy()])
+        both = np.concatenate([left["ticker"].to_numpy(), right["ticker"].to_numpy()])
         names, node = np.unique(both, return_inverse=True)
         root = least_connected(node[: len(left)], node[len(left) :], linked)
         joined = root != np.arange(len(names))
@@ -85,7 +85,7 @@ def tile_meetings(members: DataFrame, min_correlation: float) -> DataFrame:
 
     A tile lies within some angle of its centre. Two tiles that are too far apart for any link are
     left out. If instead every two of their tickers must be linked, one of each, the ``envoys``, is
-    enough to join them.
+    enough to join them. A tile always meets itself in full, which joins its tickers to its envoy.
     """
 
     def extent(tile: pa.Table) -> pa.Table:
@@ -101,7 +101,7 @@ def tile_meetings(members: DataFrame, min_correlation: float) -> DataFrame:
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     apart = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
     radii, limit = (F.col("a.radius"), F.col("b.radius")), math.acos(min_correlation)
-    all_linked = apart + 2 * F.greatest(*radii) <= limit
+    all_linked = (apart + 2 * F.greatest(*radii) <= limit) & (F.col("a.cell") != F.col("b.cell"))
     return (
         tiles.alias("a")
         .join(tiles.alias("b"), "sector")

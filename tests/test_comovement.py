@@ -113,8 +113,8 @@ def test_distant_tiles_never_meet_and_close_ones_only_send_envoys(spark):
     matrix = [[1, 0], [1, 0.1], [1, 0.1], [1, 0.2], [-1, 1], [-1, -1]]
     members = vector_rows(spark, matrix, sector=["Alpha"] * 6, cell=[0, 0, 1, 1, 2, 2])
     assert tuples(comovement.tile_meetings(members, 0.8), "left", "right", "envoys") == [
-        (0, 0, ["T0", "T0"]),
+        (0, 0, None),
         (0, 1, ["T0", "T2"]),
-        (1, 1, ["T2", "T2"]),
+        (1, 1, None),
         (2, 2, None),
     ]
