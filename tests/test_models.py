@@ -202,13 +202,14 @@ def test_planted_bad_bars_score_highest(spark, warehouse):
     assert [row.score for row in again] == pytest.approx([row.score for row in scored])
 
 
-@pytest.mark.parametrize("data", ["market", "odd"])
-def test_every_day_and_every_delivery_gets_a_score(spark, request, data):
+# The odd market draws every day alike, so it has no stressed spell to find.
+@pytest.mark.parametrize(("data", "states"), [("market", {"calm", "stressed"}), ("odd", {"calm"})])
+def test_every_day_and_every_delivery_gets_a_score(spark, request, data, states):
     data_dir = request.getfixturevalue(data)
     inputs = Inputs(spark, data_dir)
     days = QUERIES["market_regimes"](spark, data_dir).toPandas()
     assert len(days) == inputs.daily_prices().select("trade_date").distinct().count()
-    assert days.stress_probability.between(0, 1).all() and set(days.regime) == {"calm", "stressed"}
+    assert days.stress_probability.between(0, 1).all() and set(days.regime) == states
     bars = QUERIES["bad_bar_scores"](spark, data_dir).toPandas()
     assert len(bars) == inputs.price_feed().select("delivery_id").distinct().count()
     assert np.isfinite(bars.score).all() and (bars.score >= 0).all()
