@@ -10,9 +10,12 @@ Spark's part is to let every two similar sets meet in a tile while moving little
    documents are in none, and a group of near copies mostly ends up in one.
 4. A large block is cut into slices, and each two slices make a tile. Tiles return link counts and
    spanning links, so pairs never become rows.
+5. If only the groups are wanted, a linear number of tiles comes first. Sets that it has connected
+   need not meet again, which spares a crowd of near copies the comparison of all its pairs.
 """
 
 import math
+from collections.abc import Callable
 from contextlib import ExitStack
 from fractions import Fraction
 from functools import partial
@@ -25,23 +28,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.matrices import least_connected
+from closebell.llm import tiling
 from closebell.llm.corpus import LAST_ID, ROW_KEY, ROW_KEY_FIELDS, row_key, sparing_disk, text_bytes
 from closebell.llm.prefix_tree import similar_sets
-from closebell.llm.tasks import Columns, map_bodies, map_groups, task_count
+from closebell.llm.tasks import Columns, map_bodies, map_groups
 from closebell.llm.words import Words, ascii_lower, distinct, run_starts, scramble, window_hashes
 from closebell.operators.graphs import connected_components
 from closebell.operators.skew import look_up
 from closebell.sources.scratch import materialize, staged
 
-SLICE_SETS = 512
-# A slice of long documents has fewer sets: one counts once more for each so many n-grams.
-SHINGLES_PER_SET = 1024
+LINKS = f"node {ROW_KEY}, n_links bigint, root {ROW_KEY}"
 # Parts beyond those that may differ let a set pass over its commonest ones, such as boilerplate.
 PARTS_PER_DIFFERENCE = 1.25
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, slice_sets: int = SLICE_SETS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    slice_sets: int = tiling.SLICE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose ``width``-word shingle sets have at least that Jaccard similarity.
 
@@ -51,6 +57,9 @@ def jaccard_groups(
     Gives, for each input row, ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
     lead to), ``n_links`` (other rows linked directly), its ``row_key``, and whether it ``leads`` its
     group. Repeated rows are linked like any copies and lead together. Null ids come last.
+
+    Counting links takes time quadratic in a crowd of different near copies. Without ``count_links``
+    the groups are the same, ``n_links`` is left out, and a crowd is spared its inner pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -62,15 +71,18 @@ def jaccard_groups(
             sets = materialize(described, "shingle-sets")
             members, _ = scratch.enter_context(staged(_block_members(entries, scratch)))
         classes = materialize(_classes(sets), "shingle-sets")
-        tiles = _tiles(_merge_overlapping(members), classes, texts, slice_sets)
-        schema = f"node {ROW_KEY}, n_links bigint, root {ROW_KEY}"
-        links = map_groups(tiles, "tile", partial(_join_tiles, width, least), schema)
-        links = materialize(links, "shingle-links")
-        spanning = links.where("node != root").select(
-            F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high")
-        )
-        roots = connected_components(spanning)
-    return _per_document(sets, classes, links, roots)
+
+        def links_among(seats: DataFrame) -> DataFrame:
+            tiles = _tiles(seats, classes, texts)
+            found = map_groups(tiles, "tile", partial(_join_tiles, width, least), LINKS)
+            return materialize(found, "shingle-links")
+
+        sliced = tiling.sliced(_merge_overlapping(members), slice_sets)
+        if count_links:
+            links = links_among(tiling.all_pairs(sliced))
+            return _per_document(sets, _with_link_counts(_rooted(classes, _roots(links)), links))
+        roots = _roots_sparing_crowds(sliced, classes, links_among, slice_sets)
+        return _per_document(sets, _rooted(classes, roots))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -161,24 +173,49 @@ def _classes(sets: DataFrame) -> DataFrame:
     return equal.agg(F.min("row_key").alias("node"), F.count("size").alias("copies"))
 
 
-def _tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, slice_sets: int) -> DataFrame:
-    """Each member's text in every tile of its blocks, marked as ``stored``, ``probe`` or both."""
-    weight = F.sum(F.greatest(F.lit(1), F.col("size") / SHINGLES_PER_SET))
-    # A block is sliced finer than memory demands while that gives idle tasks a share of its tiles.
-    for_all_tasks = math.isqrt(2 * task_count(members.sparkSession)) + 1
-    finer = F.least(F.ceil(4 * weight / slice_sets), F.lit(for_all_tasks))
-    slices = F.least(F.greatest(F.ceil(weight / slice_sets), finer), F.count("size"))
-    blocks = members.groupBy("block").agg(slices.alias("slices"), F.count("size").alias("sets"))
+def _roots(links: DataFrame) -> DataFrame:
+    """The least node that ``links`` lead to from each ``node``, where that is another one."""
+    edges = links.where("node != root").select(
+        F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high")
+    )
+    return connected_components(edges)
+
+
+def _rooted(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    return classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _roots_sparing_crowds(
+    sliced: DataFrame,
+    classes: DataFrame,
+    links_among: Callable[[DataFrame], DataFrame],
+    slice_sets: int,
+) -> DataFrame:
+    """Connect what one tile for each slice can, and then compare only what is still apart."""
+    with ExitStack() as scratch:
+        members, _ = scratch.enter_context(staged(sliced))
+        roots = _roots(links_among(tiling.tree_of_slices(members)))
+        known = _rooted(classes, roots).select("digest", "root")
+        unfinished = members.where("slices > 1").drop("slices").join(known, "digest")
+        unfinished, _ = scratch.enter_context(staged(unfinished))
+        seats = tiling.between_groups(unfinished, slice_sets)
+        seats, (seat_count,) = scratch.enter_context(staged(seats, F.count("digest")))
+        if not seat_count:
+            return roots
+        return _roots(roots.unionByName(links_among(seats).select("node", "root")))
+
+
+def _tiles(seats: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's text in every tile of its seats, marked as ``stored``, ``probe`` or both."""
     placed = (
-        look_up(members, blocks.where("sets > 1"), ["block"], "inner")
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "slices"))).alias("blocks"))
+        seats.groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "own", "meets"))).alias("blocks"))
         .join(classes, "digest")
         .select("*", "node.*")
         .join(texts.select("row_key.*", "body").dropDuplicates(ROW_KEY_FIELDS), ROW_KEY_FIELDS)
         .select("*", F.posexplode("blocks").alias("place", "at"))
-        .withColumn("own", F.pmod(F.xxhash64("digest"), "at.slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.slices") - 1)))
+        .select("*", "at.own", F.inline("at.meets"))
+        .withColumn("other", F.explode(F.sequence("start", F.col("end") - 1)))
     )
     return placed.select(
         F.xxhash64("at.block", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
@@ -223,25 +260,20 @@ def _tile_links(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: Fractio
     return linked | linked.T
 
 
-def _per_document(
-    sets: DataFrame, classes: DataFrame, links: DataFrame, roots: DataFrame
-) -> DataFrame:
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
     to_other_classes = links.groupBy("node").agg(F.sum("n_links").alias("outside"))
-    per_class = (
-        classes.join(roots, "node", "left")
-        .join(to_other_classes, "node", "left")
-        .select(
-            "digest",
-            F.coalesce("root", "node").alias("root"),
-            (F.col("copies") - 1 + F.zeroifnull("outside")).alias("n_links"),
-        )
-    )
+    counted = classes.join(to_other_classes, "node", "left")
+    return counted.withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("outside"))
+
+
+def _per_document(sets: DataFrame, classes: DataFrame) -> DataFrame:
     root = F.coalesce("root", "row_key")
-    return look_up(sets, per_class, ["digest"], "left").select(
+    link_counts = [F.zeroifnull("n_links").alias("n_links")] if "n_links" in classes.columns else []
+    return look_up(sets, classes, ["digest"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.least("doc_id", F.nullif(root["id"], F.lit(LAST_ID))).alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *link_counts,
         "row_key",
         (root == F.col("row_key")).alias("leads"),
     )

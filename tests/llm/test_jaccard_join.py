@@ -63,6 +63,25 @@ def test_a_chain_of_links_exactly_at_the_threshold_is_one_group(spark):
     assert [row.doc_id for row in groups if row.leads] == [0]
 
 
+def test_groups_without_link_counts_equal_brute_force(spark):
+    rows = tangled_documents()
+    docs = frame(spark, rows, "n_links", "root", "block")
+    groups = jaccard_groups(docs, slice_sets=6, count_links=False)
+    expected = [row[:3] for row in brute_force.jaccard_groups(rows, 5, "0.8")]
+    assert "n_links" not in groups.columns and tuples(groups, *RESULT[:3]) == in_order(expected)
+
+
+def test_crowds_that_only_a_chain_connects_are_one_group_without_link_counts(spark):
+    def text(start, *extra):
+        return " ".join([*(f"w{n}" for n in range(start, start + 38)), *extra])
+
+    # Neighbours in the chain share 36 of 40 words; those further apart fall short.
+    chain = [text(start) for start in range(0, 41, 2)]
+    crowds = [text(start, f"own{start}-{n}") for start in (0, 40, 44) for n in range(80)]
+    groups = jaccard_groups(numbered(spark, chain + crowds), 1, 0.9, 8, count_links=False)
+    assert dict(tuples(groups.groupBy("component_id").count())) == {0: 21 + 160, 181: 80}
+
+
 def test_the_query_equals_brute_force(spark, market):
     expected = brute_force.jaccard_groups(read_rows(market, "documents", "doc_id", "text"), 3, "0.9")
     assert tuples(queries.near_duplicate_groups(spark, market)) == in_order(expected)
