@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows with one id and text, the least stays. Texts without words form no groups.
     """
-    followers = jaccard_groups(docs).where(~F.col("leads")).select("row_key.*")
+    followers = jaccard_groups(docs, count_links=False).where(~F.col("leads")).select("row_key.*")
     keyed = docs.select(row_key().alias("key"), F.struct(*DOCUMENT_COLUMNS).alias("row"))
     different = keyed.select("key.*", "row").groupBy(ROW_KEY_FIELDS).agg(F.min("row").alias("row"))
     return different.join(followers, ROW_KEY_FIELDS, "left_anti").select("row.*")
