@@ -59,7 +59,8 @@ def jaccard_groups(
     group. Repeated rows are linked like any copies and lead together. Null ids come last.
 
     Counting links takes time quadratic in a crowd of different near copies. Without ``count_links``
-    the groups are the same, ``n_links`` is left out, and a crowd is spared its inner pairs.
+    the groups are the same, ``n_links`` is left out, and a crowd is spared its inner pairs. Near
+    misses, which resemble a crowd but have no link to it, are still compared with all of it.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
