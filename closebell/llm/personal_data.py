@@ -5,8 +5,14 @@ name that only ever appears with it, so the corpus is asked what each word discl
 and Batet, "C-sanitized", 2016). An entity ``c`` carries the information ``-log P(c)``, and a term
 ``t`` discloses ``log P(c | t) / P(c)`` of it. A term that discloses too large a share is cut down
 to its stem, or removed if the stem would still disclose too much.
+
+By that measure any one-off word discloses all of a one-off entity beside it. So a tie that rests on
+few texts is also weighed against chance: the number of equally rare terms that would be tied as
+closely if words fell into texts at random. One-off entities are tested alone and pooled by kind,
+which finds a name that comes with another address each time.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -93,15 +99,17 @@ def sanitise(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = 0.9,
-    min_support: int = 3,
+    sure_support: int = 3,
+    max_chance: float = 0.05,
 ) -> DataFrame:
     """Add ``clean_text``, and the ``spans`` replaced in it, sorted by start.
 
-    Every entity is masked. In a document that holds it, so is each term that appears with it in
-    ``min_support`` different texts and discloses at least the share ``max_disclosure`` of its
-    information; such spans have the kind ``term``. Copies of a text with entities count as one
-    piece of evidence and get one result, whatever their ids. Other texts, null ones too, stay as
-    they are.
+    Every entity is masked, however rare. In a document that holds it, so is each term that
+    discloses at least the share ``max_disclosure`` of its information; such spans have the kind
+    ``term``. A tie in ``sure_support`` different texts is taken as it is. One in fewer texts, or to
+    a pool, counts if chance would tie at most ``max_chance`` such terms to it. Copies of a text
+    with entities count as one piece of evidence and get one result, whatever their ids. Other
+    texts, null ones too, stay as they are.
     """
     text = F.make_valid_utf8(text_bytes().cast("string"))
     hinted = any_of(F.col("text").rlike(hint) for hint in sorted({kind.hint for kind in detectors}))
@@ -119,7 +127,8 @@ def sanitise(
     with sparing_disk(docs.sparkSession), staged(found, F.sum(F.col("copies") - 1)) as stored:
         texts, (surplus_copies,) = stored
         evidence = texts.select("text").unionByName(unmarked.select("text"))
-        test = DisclosureTest(docs.count() - (surplus_copies or 0), max_disclosure, min_support)
+        text_count = docs.count() - (surplus_copies or 0)
+        test = DisclosureTest(text_count, max_disclosure, sure_support, max_chance)
         terms = _disclosing_terms(texts, evidence, test)
         results = materialize(_rewritten(texts.join(terms, "key", "left")), "sanitised")
     rewritten = look_up(marked, results, ["_content_key"], "left").drop("_content_key")
@@ -133,7 +142,8 @@ class DisclosureTest:
 
     text_count: int
     max_disclosure: float
-    min_support: int
+    sure_support: int
+    max_chance: float
 
     def fails(self, with_entity: Column, with_term: Column, with_both: Column) -> Column:
         """Whether their pointwise mutual information is too much of the entity's information."""
@@ -141,28 +151,43 @@ class DisclosureTest:
         disclosed = information + F.ln(with_both / with_term)
         return (disclosed > 0) & (disclosed >= self.max_disclosure * information)
 
+    def beats_chance(
+        self, share: Column, with_term: Column, with_both: Column, equally_rare: Column
+    ) -> Column:
+        """Whether hardly any of the ``equally_rare`` terms would meet the entity so often by luck.
+
+        ``share`` is the part of the corpus's terms that lies in the entity's texts.
+        """
+        apart = with_term - with_both
+        ways = _ln_factorial(with_term) - _ln_factorial(with_both) - _ln_factorial(apart)
+        return equally_rare * F.exp(ways + with_both * F.ln(share)) <= self.max_chance
+
+
+def _ln_factorial(n: Column) -> Column:
+    """By Gosper's formula, which is close from 0 on."""
+    return n * F.ln(F.greatest(n, F.lit(1))) - n + F.ln(math.pi * (2 * n + 1 / 3)) / 2
+
 
 def _disclosing_terms(texts: DataFrame, evidence: DataFrame, test: DisclosureTest) -> DataFrame:
     """For each text that has any, the spans of the ``terms`` that disclose one of its entities."""
-    mentions = materialize(_recurring_entities(texts, test.min_support), "sanitised")
-    in_question = texts.select("key", "text").join(mentions, "key", "left_semi")
-    words = in_question.select("key", F.inline(matches(F.col("text"), TERM)))
-    places = words.groupBy("key", F.lower("value").alias("term")).agg(
-        F.collect_list(F.struct("start", "end")).alias("places")
-    )
-    places = materialize(places, "sanitised")
-    together = places.select("key", "term").join(mentions, "key")
-    pairs = (
-        together.groupBy("entity", "with_entity", "term")
-        .agg(F.count("key").alias("with_both"))
-        .where(F.col("with_both") >= test.min_support)
+    mentions = materialize(_mentions(texts), "sanitised")
+    together = texts.select("key", F.explode(_terms()).alias("term")).join(mentions, "key")
+    pairs = together.groupBy("entity", "pooled", "with_entity", "entity_terms", "term").agg(
+        F.count("key").alias("with_both")
     )
-    verdicts = _verdicts(pairs, _term_counts(evidence, test.min_support), test)
+    verdicts = materialize(_verdicts(pairs, _term_counts(evidence), test), "sanitised")
     risky = (
         look_up(together, verdicts, ["entity", "term"], "inner")
         .groupBy("key", "term")
         .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
     )
+    disclosed = look_up(mentions, verdicts.select("entity").distinct(), ["entity"], "left_semi")
+    in_question = texts.select("key", "text").join(disclosed, "key", "left_semi")
+    words = in_question.select("key", F.inline(matches(F.col("text"), TERM)))
+    places = words.groupBy("key", F.lower("value").alias("term")).agg(
+        F.collect_list(F.struct("start", "end")).alias("places")
+    )
+    places = materialize(places, "sanitised")
     shown = F.when(F.col("stem_is_safe"), F.concat(_stem(), F.lit("…"))).otherwise(f"<{TERM_KIND}>")
     return (
         risky.join(places, ["key", "term"])
@@ -173,38 +198,63 @@ def _disclosing_terms(texts: DataFrame, evidence: DataFrame, test: DisclosureTes
     )
 
 
-def _recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
-    """Each text's entities that enough texts hold.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each text's entities and pools, with the number of texts that hold each and of their terms.
 
     Entities held by the very same texts have the same statistics and are numbered as one, so that
     a directory of thousands of addresses doesn't pair each of them with each of its words.
     """
-    mentions = texts.select("key", F.explode(F.array_distinct("entities.value")).alias("value"))
-    recurring = (
-        mentions.groupBy("value")
-        .agg(F.bit_xor(F.xxhash64("key")).alias("entity"), F.count("key").alias("with_entity"))
-        .where(F.col("with_entity") >= min_support)
-    )
-    return look_up(mentions, recurring, ["value"], "inner").drop("value").distinct()
+
+    def counted(held: DataFrame, number: Column, pooled: bool) -> DataFrame:
+        totals = held.groupBy("value").agg(
+            number.alias("entity"),
+            F.count("key").alias("with_entity"),
+            F.sum("text_terms").alias("entity_terms"),
+        )
+        return look_up(held, totals, ["value"], "inner").withColumn("pooled", F.lit(pooled))
+
+    sized = texts.withColumn("text_terms", F.size(_terms()))
+    values = F.explode(F.array_distinct("entities.value")).alias("value")
+    held = materialize(sized.select("key", "text_terms", values), "sanitised")
+    alone = counted(held, F.bit_xor(F.xxhash64("key")), pooled=False)
+    kind = F.substring_index("value", ":", 1).alias("value")
+    one_offs = alone.where(F.col("with_entity") == 1).select("key", "text_terms", kind).distinct()
+    pools = counted(one_offs, F.xxhash64("value"), pooled=True)
+    return alone.unionByName(pools).drop("value", "text_terms").distinct()
+
+
+def _terms() -> Column:
+    words = F.regexp_extract_all("text", F.lit(TERM), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
-def _term_counts(evidence: DataFrame, min_support: int) -> DataFrame:
+def _term_counts(evidence: DataFrame) -> DataFrame:
     """In how many texts of the whole corpus each term appears."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
     counts = evidence.select(F.explode(terms).alias("term")).groupBy("term").count()
-    return materialize(counts.where(F.col("count") >= min_support), "sanitised")
+    return materialize(counts, "sanitised")
 
 
 def _verdicts(pairs: DataFrame, counts: DataFrame, test: DisclosureTest) -> DataFrame:
     """The pairs whose term discloses the entity, and whether its stem may stand in for it."""
-    with_entity, with_both = F.col("with_entity"), F.col("with_both")
-    # A stem is in at least as many texts as its commonest term, so this errs towards removal.
-    stems = counts.groupBy(_stem().alias("stem")).agg(F.max("count").alias("with_stem"))
-    risky = (
+    with_entity, with_term, with_both = map(F.col, ["with_entity", "with_term", "with_both"])
+    by_count = counts.groupBy(F.col("count").alias("with_term"))
+    spectrum = materialize(by_count.agg(F.count(F.lit(1)).alias("equally_rare")), "sanitised")
+    corpus_terms = spectrum.agg(F.sum(with_term * F.col("equally_rare"))).first()[0] or 1
+    share, equally_rare = F.col("entity_terms") / corpus_terms, F.coalesce("equally_rare", F.lit(1))
+    sure = ~F.col("pooled") & (with_both >= test.sure_support)
+    tied = (
         look_up(pairs, counts, ["term"], "left")
-        .where(test.fails(with_entity, F.greatest("count", with_both), with_both))
+        .withColumn("with_term", F.greatest("count", with_both))
+        .where(test.fails(with_entity, with_term, with_both))
+    )
+    risky = (
+        look_up(tied, spectrum, ["with_term"], "left")
+        .where(sure | test.beats_chance(share, with_term, with_both, equally_rare))
         .withColumn("stem", _stem())
     )
+    # A stem is in at least as many texts as its commonest term, so this errs towards removal.
+    stems = counts.groupBy(_stem().alias("stem")).agg(F.max("count").alias("with_stem"))
     stem_is_safe = ~test.fails(with_entity, F.greatest("with_stem", with_entity), with_entity)
     return look_up(risky, stems, ["stem"], "left").select(
         "entity", "term", stem_is_safe.alias("stem_is_safe")

@@ -50,6 +50,26 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [cleaned[n] for n in range(3, 63)] == others
 
 
+def test_a_name_in_two_texts_is_masked_and_chance_words_beside_it_stay(spark):
+    about_ann = [f"{prose(n, 20)} Qwyx ann@mail.example" for n in range(2)]
+    others = [prose(n, 20) for n in range(2, 1000)]
+    cleaned = dict(tuples(sanitise(numbered(spark, about_ann + others)), "doc_id", "clean_text"))
+    assert [cleaned[n] for n in range(2)] == [f"{prose(n, 20)} <term> <email>" for n in range(2)]
+
+
+def test_a_name_in_one_text_is_masked_where_one_off_words_are_unusual(spark):
+    texts = ["call Qwyx on +1 (555) 555-0100"] * 2 + ["call the desk on any day"] * 300
+    cleaned = dict(tuples(sanitise(numbered(spark, texts)), "doc_id", "clean_text"))
+    assert cleaned[0] == cleaned[1] == "call <term> on <phone>"
+
+
+def test_a_name_with_another_address_each_time_is_masked(spark):
+    about_ann = [f"{prose(n, 20)} Qwyx ann{n}@mail.example" for n in range(3)]
+    others = [prose(n, 20) for n in range(3, 1000)]
+    cleaned = dict(tuples(sanitise(numbered(spark, about_ann + others)), "doc_id", "clean_text"))
+    assert [cleaned[n] for n in range(3)] == [f"{prose(n, 20)} <term> <email>" for n in range(3)]
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = ["Qwyx: ann@mail.example"] * 5 + [prose(n, 5) for n in range(30)]
     cleaned = dict(tuples(sanitise(numbered(spark, texts)), "doc_id", "clean_text"))
