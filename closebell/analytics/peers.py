@@ -2,9 +2,11 @@
 
 Tickers are sorted several ways into small cells of similar ones, and compared only within those.
 Since a neighbour's neighbour is often a neighbour, each ticker's best finds are then compared with
-each other. A ticker so meets a fixed number of others, whatever the size of the market.
+each other. One such sweep finds less in a larger market, so some tickers are searched exactly, and
+sweeps with new orderings follow until they find enough of those tickers' true peers.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +17,21 @@ from pyspark.sql import functions as F
 from closebell.functions.matrices import as_matrix, best_per_row
 from closebell.operators.selection import first_per_key
 from closebell.operators.skew import look_up
-from closebell.operators.vectors import ReturnVectors, per_group, return_vectors, similarity_cells
+from closebell.operators.vectors import (
+    ReturnVectors,
+    compare_in_tiles,
+    per_group,
+    return_vectors,
+    similarity_cells,
+)
 from closebell.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+PAIRS = "ticker string, peer_ticker string, correlation double"
+# Correlations that differ by no more than this are tied.
+ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class PeerSearch:
@@ -26,9 +40,11 @@ class PeerSearch:
     Attributes:
         peers: Peers per ticker.
         spares: Further neighbours that each ticker keeps until the end, to lead to better ones.
-        orderings: The number of cells that each ticker is in.
+        orderings: The number of cells that each ticker is in during one sweep.
         cell_rows: The least size of a cell, which is less than twice that.
-        passes: How often the neighbours of each ticker are compared with each other.
+        passes: How often the neighbours of each ticker are compared with each other in a sweep.
+        recall: The share of the true peers that must be found.
+        probes: The number of tickers on which that share is measured.
     """
 
     peers: int = 5
@@ -36,6 +52,8 @@ class PeerSearch:
     orderings: int = 10
     cell_rows: int = 256
     passes: int = 2
+    recall: float = 0.95
+    probes: int = 512
 
 
 def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
@@ -45,11 +63,7 @@ def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> Dat
 
 def nearest_peers(vectors: ReturnVectors, search: PeerSearch = PeerSearch()) -> DataFrame:
     """:func:`similar_tickers` for series that are vectors already."""
-    kept = search.peers + search.spares
-    cells = similarity_cells(vectors, max(search.cell_rows, search.peers + 1), search.orderings)
-    neighbours = _best_within(cells, vectors, kept)
-    for _ in range(search.passes):
-        neighbours = _best_within(_circles(neighbours, kept), vectors, kept)
+    neighbours = _sweep_until_found(vectors, search)
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer_ticker")
     return (
         neighbours.withColumn("peer_rank", F.row_number().over(best_first))
@@ -58,6 +72,55 @@ def nearest_peers(vectors: ReturnVectors, search: PeerSearch = PeerSearch()) ->
     )
 
 
+def _sweep_until_found(vectors: ReturnVectors, search: PeerSearch) -> DataFrame:
+    """Each ticker's best neighbours, from as many sweeps as the wanted recall takes."""
+    kept, cell_rows = search.peers + search.spares, max(search.cell_rows, search.peers + 1)
+    # Salted, so that the probes aren't the tickers between which the cells' planes are drawn.
+    shuffled = vectors.rows.orderBy(F.xxhash64("ticker", F.lit("probe")), "ticker")
+    probes = materialize(shuffled.limit(search.probes), "probes")
+    truth, neighbours = _best_of_all(probes, vectors, search.peers), None
+    for sweep in range(1 + vectors.count // (cell_rows * search.orderings)):
+        cells = similarity_cells(vectors, cell_rows, search.orderings, seed=sweep)
+        neighbours = _best_within(cells, vectors, kept, known=neighbours)
+        for _ in range(search.passes):
+            neighbours = _best_within(_circles(neighbours, kept), vectors, kept)
+        recall = _recall(neighbours, truth)
+        log.info("Sweep %d has found %.1f%% of the probes' peers", sweep + 1, 100 * recall)
+        if recall >= search.recall:
+            return neighbours
+    # The sweeps have by now made as many comparisons as there are pairs, so more wouldn't pay.
+    log.info("Comparing all pairs to find the remaining peers")
+    return _best_of_all(vectors.rows, vectors, search.peers)
+
+
+def _recall(neighbours: DataFrame, truth: DataFrame) -> float:
+    """The share of the true peers for which a neighbour as good as the last of them was found."""
+    bars = truth.groupBy("ticker").agg(
+        F.min("correlation").alias("bar"), F.count(F.lit(1)).alias("wanted")
+    )
+    good = F.count_if(F.col("correlation") >= F.col("bar") - ROUNDING).alias("good")
+    scored = bars.join(neighbours, "ticker", "left").groupBy("ticker", "wanted").agg(good)
+    found, wanted = scored.agg(F.sum(F.least("good", "wanted")), F.sum("wanted")).first()
+    return found / wanted if wanted else 1.0
+
+
+def _best_of_all(seekers: DataFrame, vectors: ReturnVectors, count: int) -> DataFrame:
+    """Each seeker's ``count`` best neighbours in the whole market."""
+
+    def closest(own: pa.Table, others: pa.Table) -> pa.Table:
+        names, other_names = own["name"].to_numpy(), others["name"].to_numpy()
+        correlations = (as_matrix(own["vector"]) @ as_matrix(others["vector"]).T).clip(-1, 1)
+        correlations[np.intersect1d(names, other_names, return_indices=True)[1:]] = -np.inf
+        rows, columns = best_per_row(correlations, count)
+        found = own["name"].take(rows), others["name"].take(columns), correlations[rows, columns]
+        pairs = pa.table(list(found), ["ticker", "peer_ticker", "correlation"])
+        return pairs.filter(names[rows] != other_names[columns])
+
+    columns = F.lit(0).alias("cell"), F.col("ticker").alias("name"), "vector"
+    sides = seekers.select(*columns), vectors.rows.select(*columns)
+    return _keep_best(compare_in_tiles(*sides, closest, PAIRS, vectors.block_rows()), count)
+
+
 def _circles(neighbours: DataFrame, count: int) -> DataFrame:
     """A group around each ticker: itself, its neighbours, and the best of those that chose it."""
     chosen_by = first_per_key(neighbours, ["peer_ticker"], [F.desc("correlation"), "ticker"], count)
@@ -65,8 +128,10 @@ def _circles(neighbours: DataFrame, count: int) -> DataFrame:
     return own.union(chosen_by.select("peer_ticker", "ticker")).toDF("centre", "ticker").distinct()
 
 
-def _best_within(groups: DataFrame, vectors: ReturnVectors, count: int) -> DataFrame:
-    """Each ticker's ``count`` best neighbours among the members of all its groups."""
+def _best_within(
+    groups: DataFrame, vectors: ReturnVectors, count: int, known: DataFrame | None = None
+) -> DataFrame:
+    """Each ticker's ``count`` best neighbours among those ``known`` and its groups' members."""
 
     def closest(group: pa.Table) -> pa.Table:
         group = group.sort_by("ticker")
@@ -80,7 +145,11 @@ def _best_within(groups: DataFrame, vectors: ReturnVectors, count: int) -> DataF
 
     keys = [name for name in groups.columns if name != "ticker"]
     members = look_up(groups, vectors.rows, ["ticker"], "inner")
-    met = per_group(members, keys, closest, "ticker string, peer_ticker string, correlation double")
+    met = per_group(members, keys, closest, PAIRS)
+    return _keep_best(met if known is None else met.unionByName(known), count)
+
+
+def _keep_best(met: DataFrame, count: int) -> DataFrame:
     pairs = met.groupBy("ticker", "peer_ticker").agg(F.max("correlation").alias("correlation"))
     best = first_per_key(pairs, ["ticker"], [F.desc("correlation"), "peer_ticker"], count)
     return materialize(best, "neighbours")

@@ -151,17 +151,22 @@ def per_group(
 
 
 def similarity_cells(
-    vectors: ReturnVectors, cell_rows: int, orderings: int = 1, within: Sequence[str] = ()
+    vectors: ReturnVectors,
+    cell_rows: int,
+    orderings: int = 1,
+    within: Sequence[str] = (),
+    seed: int = 0,
 ) -> DataFrame:
     """Each ``ticker`` with its ``cell`` in each ``ordering``; similar tickers tend to share cells.
 
     An ordering sorts the tickers of each group by the sides on which they lie of some planes, each
     midway between two sampled tickers. It is cut into cells of ``cell_rows`` tickers or up to twice
-    that, so cells stay small however many tickers there are and however alike they are.
+    that, so cells stay small however many tickers there are and however alike they are. Each
+    ``seed`` gives other orderings.
     """
     sample = vectors.rows.orderBy(F.xxhash64("ticker"), "ticker").limit(SAMPLED_TICKERS).toArrow()
     points = as_matrix(sample["vector"]) if len(sample) else np.zeros((1, vectors.width))
-    ends = np.random.default_rng(0).integers(len(points), size=(2, orderings * PLANES))
+    ends = np.random.default_rng(seed).integers(len(points), size=(2, orderings * PLANES))
     planes = points[ends[0]] - points[ends[1]]
 
     @F.arrow_udf("array<bigint>")

@@ -100,6 +100,21 @@ def vector_rows(spark, matrix, **columns):
     return spark.createDataFrame(pa.table({"ticker": tickers, "vector": vectors, **columns}))
 
 
+@pytest.mark.parametrize(
+    "search",
+    [peers.PeerSearch(cell_rows=10, orderings=2), peers.PeerSearch(cell_rows=25, passes=0)],
+)
+def test_the_search_widens_where_a_cell_is_a_small_share_of_the_market(spark, search):
+    width = 20 if search.passes else 200
+    matrix = unit_rows(np.random.default_rng(0).normal(size=(700, width)))
+    vectors = ReturnVectors(vector_rows(spark, matrix), *matrix.shape)
+    fifth_best = np.sort(matrix @ matrix.T)[:, -6]
+    found = peers.nearest_peers(vectors, search).collect()
+    good = [row.correlation >= fifth_best[int(row.ticker[1:])] - 1e-9 for row in found]
+    assert len(found) == 5 * len(matrix) and all(row.ticker != row.peer_ticker for row in found)
+    assert np.mean(good) >= 0.94
+
+
 @pytest.mark.parametrize("count", [500, 2000])
 def test_a_ticker_meets_as_many_others_in_any_market_even_in_a_crowd(spark, count):
     matrix = np.random.default_rng(0).normal(size=(count, 20))
