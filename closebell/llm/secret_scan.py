@@ -2,7 +2,8 @@
 
 A vocabulary learnt from real text spends one token on three or more characters of words and names,
 but on little more than one character of a random key. Digests and identifiers are excluded before
-that test, since they can be as random without being secret.
+that test, since they can be as random without being secret. A key can have the shape of an
+identifier, so that shape counts only if its runs of letters compress like words.
 """
 
 import re
@@ -41,6 +42,7 @@ DIGEST = re.compile(
 IDENTIFIER = re.compile(
     r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|(?<![A-Za-z0-9])[A-Za-z]|[0-9]++|[+/_-])++"
 )
+LETTER_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # What stands right before embedded data or a labelled digest.
 HARMLESS_LABEL = re.compile(r"(?i:base64,|(?:md5|sha-?\d+|checksum|digest|etag)\W{1,4})\Z")
 LABEL_CHARACTERS = 16
@@ -85,13 +87,21 @@ class SecretScanner:
     def _random_strings(self, text: str) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.candidate, text):
             string, before = match[0], text[max(match.start() - LABEL_CHARACTERS, 0) : match.start()]
-            if DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string):
+            if DIGEST.fullmatch(string) or self._is_identifier(string):
                 continue
             if HARMLESS_LABEL.search(before):
                 continue
             if len(string) <= self.max_chars_per_token * self._token_count(string):
                 yield match.span()
 
+    def _is_identifier(self, string: str) -> bool:
+        if not IDENTIFIER.fullmatch(string):
+            return False
+        runs = LETTER_RUN.findall(string)
+        # A vocabulary knows words best as prose has them: in lower case and after a space.
+        tokens = self._token_count("".join(f" {run.lower()}" for run in runs))
+        return not runs or sum(map(len, runs)) > self.max_chars_per_token * tokens
+
     def _token_count(self, string: str) -> int:
         # Merging is quadratic in an unbroken run, so a very long string is encoded in stretches.
         stretches = (string[start : start + 1024] for start in range(0, len(string), 1024))

@@ -28,12 +28,28 @@ def test_nearly_all_random_keys_are_found(scanner):
     assert sum(found) >= 485
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_uppercase + "234567",
+        string.ascii_lowercase + string.digits,
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+    ],
+)
+def test_keys_in_one_case_are_not_taken_for_identifiers(scanner, alphabet):
+    chance = random.Random(0)
+    keys = ["".join(chance.choices(alphabet, k=32)) for _ in range(1000)]
+    assert sum(scanner.spans(key) == [(0, 32, "random", "<random>")] for key in keys) >= 950
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
         "AbstractSingletonProxyFactoryBean",
         "MAX_HTTP2_CONNECTIONS_PER_HOST",
         "src/main/resources/i18n/messages",
+        "2024-01-31/0001-0002-0003",
         "Donaudampfschifffahrtsgesellschaft",
         "123e4567-e89b-12d3-a456-426614174000",
         "9F86D081884C7D659A2FEAA0C55AD015A3BF4F1B",
