@@ -6,6 +6,7 @@ descent on the squared gaps between the expected domain totals and their targets
 pass over a narrow stored table, from which only the domain totals are collected.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
@@ -19,6 +20,8 @@ from closebell.llm.domains import DomainClassifier
 from closebell.operators.skew import look_up
 from closebell.sources.scratch import materialize, staged
 
+log = logging.getLogger(__name__)
+
 MAX_STEPS = 1000
 
 
@@ -61,15 +64,16 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` that share ``total_tokens`` out by ``weights``.
 
-    By default the corpus keeps its size and all domains weigh the same; a domain missing from
-    ``weights`` weighs nothing. Descent ends when the totals are within ``tolerance`` of the targets,
-    as a share of all tokens, or at the least-squares solution if the targets can't be met. A null or
-    blank text adds to no total and gets the rate 0. Repeated rows each count.
+    By default rates have no upper bound, the corpus keeps its size and all domains weigh the same;
+    a domain missing from ``weights`` weighs nothing. Descent ends when the totals are within
+    ``tolerance`` of the targets, as a share of all tokens. If the targets can't be met, it ends at
+    the least-squares solution and logs a warning. A null or blank text adds to no total and gets
+    the rate 0. Repeated rows each count.
     """
     shares = _shares(classifier.domains, weights)
     start = F.when(F.col("n_tokens") > 0, min(1.0, max_rate)).otherwise(0.0)
@@ -91,8 +95,11 @@ def fit_mixture(
         run_up, last_loss, moved = 0, math.inf, math.inf
         for _ in range(MAX_STEPS):
             gaps = [have - want for have, want in zip(expected, target)]
-            if sum(map(abs, gaps)) <= tolerance * budget or moved <= tolerance * budget / 10:
-                by_domain = (dict(zip(classifier.domains, sums)) for sums in (target, expected))
+            met = sum(map(abs, gaps)) <= tolerance * budget
+            if met or moved <= tolerance * budget / 10:
+                by_domain = [dict(zip(classifier.domains, sums)) for sums in (target, expected)]
+                if not met:
+                    log.warning("The target tokens %s are missed; expect %s", *by_domain)
                 return Mixture(materialize(rates, "mixture"), *by_domain)
             # Gaps relative to the natural totals make a whole step safe, whatever the data.
             pulls = [gap / max(total, 1.0) for gap, total in zip(gaps, natural)]

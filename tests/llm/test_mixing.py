@@ -69,6 +69,18 @@ def test_targets_out_of_reach_give_the_least_squares_rates(docs, classifier):
     assert rates == pytest.approx((rates - gradient).clip(0, 2), abs=0.02)
 
 
+def test_a_rare_domain_reaches_its_share(spark, classifier, caplog):
+    rows = [(n, prose(n, 60, "north" if n % 100 else "south")) for n in range(500)]
+    tokens, rates = token_matrix(fit_mixture(frame(spark, rows), classifier))
+    assert rates @ tokens == pytest.approx([15_000, 15_000], rel=1e-3)
+    assert "missed" not in caplog.text
+
+
+def test_missed_targets_are_reported(docs, classifier, caplog):
+    mixture = fit_mixture(docs, classifier, total_tokens=1e7, max_rate=2)
+    assert f"{mixture.target} are missed; expect {mixture.expected}" in caplog.text
+
+
 @pytest.mark.parametrize("weights", [{"news": 1}, {"web": 0}, {"web": 2, "books": -1}, {}])
 def test_impossible_weights_are_refused(docs, classifier, weights):
     with pytest.raises(ValueError):
