@@ -1,29 +1,27 @@
 """Each ticker's closest peers by correlation of returns.
 
-Tickers are sorted several ways into small cells of similar ones, and compared only within those.
-Since a neighbour's neighbour is often a neighbour, each ticker's best finds are then compared with
-each other. One such sweep finds less in a larger market, so some tickers are searched exactly, and
-sweeps with new orderings follow until they find enough of those tickers' true peers.
+Tickers are indexed in cells of similar ones, and each is compared with the members of its nearest
+cells. A fixed number of cells finds less in a larger market, so some tickers are searched exactly,
+and all search as many cells as it takes to find enough of those tickers' true peers. Searching
+more cells costs arithmetic, but a vector is still shuffled at most once for each region.
 """
 
 import logging
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import as_matrix, best_per_row
+from closebell.functions.matrices import as_matrix, best_per_row, in_blocks, places_by_value
 from closebell.operators.selection import first_per_key
-from closebell.operators.skew import look_up
-from closebell.operators.vectors import (
-    ReturnVectors,
-    compare_in_tiles,
-    per_group,
-    return_vectors,
-    similarity_cells,
-)
+from closebell.operators.vector_index import Cells, build_index
+from closebell.operators.vectors import ReturnVectors, return_vectors
 from closebell.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -39,16 +37,14 @@ class PeerSearch:
 
     Attributes:
         peers: Peers per ticker.
-        spares: Further neighbours that each ticker keeps until the end, to lead to better ones.
-        orderings: The number of cells that each ticker is in during one sweep.
-        cell_rows: The least size of a cell, which is less than twice that.
-        passes: How often the neighbours of each ticker are compared with each other in a sweep.
+        orderings: The least number of cells in which each ticker looks for peers.
+        cell_rows: The tickers for each centre of the index; more in a very large market.
+        passes: How often the centres are moved to the middle of the tickers that they draw.
         recall: The share of the true peers that must be found.
         probes: The number of tickers on which that share is measured.
     """
 
     peers: int = 5
-    spares: int = 7
     orderings: int = 10
     cell_rows: int = 256
     passes: int = 2
@@ -63,7 +59,7 @@ def similar_tickers(prices: DataFrame, search: PeerSearch = PeerSearch()) -> Dat
 
 def nearest_peers(vectors: ReturnVectors, search: PeerSearch = PeerSearch()) -> DataFrame:
     """:func:`similar_tickers` for series that are vectors already."""
-    neighbours = _sweep_until_found(vectors, search)
+    neighbours = _search_until_found(vectors, search)
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer_ticker")
     return (
         neighbours.withColumn("peer_rank", F.row_number().over(best_first))
@@ -72,25 +68,62 @@ def nearest_peers(vectors: ReturnVectors, search: PeerSearch = PeerSearch()) ->
     )
 
 
-def _sweep_until_found(vectors: ReturnVectors, search: PeerSearch) -> DataFrame:
-    """Each ticker's best neighbours, from as many sweeps as the wanted recall takes."""
-    kept, cell_rows = search.peers + search.spares, max(search.cell_rows, search.peers + 1)
-    # Salted, so that the probes aren't the tickers between which the cells' planes are drawn.
-    shuffled = vectors.rows.orderBy(F.xxhash64("ticker", F.lit("probe")), "ticker")
-    probes = materialize(shuffled.limit(search.probes), "probes")
-    truth, neighbours = _best_of_all(probes, vectors, search.peers), None
-    for sweep in range(1 + vectors.count // (cell_rows * search.orderings)):
-        cells = similarity_cells(vectors, cell_rows, search.orderings, seed=sweep)
-        neighbours = _best_within(cells, vectors, kept, known=neighbours)
-        for _ in range(search.passes):
-            neighbours = _best_within(_circles(neighbours, kept), vectors, kept)
+def _search_until_found(vectors: ReturnVectors, search: PeerSearch) -> DataFrame:
+    """Each ticker's best neighbours, from as many cells as the wanted recall takes."""
+    if not vectors.count:
+        return vectors.rows.sparkSession.createDataFrame([], PAIRS)
+    members, cells = build_index(vectors, max(search.cell_rows, search.peers + 1), search.passes)
+    block_rows = vectors.block_rows()
+    truth = _true_peers_of_probes(members, cells, search, block_rows)
+    depth = max(search.orderings, _depth_needed(truth, search))
+    full_count = vectors.count * min(search.peers, vectors.count - 1)
+    while True:
+        seekers = _seekers(members, cells, depth, block_rows)
+        neighbours = _best_within(seekers, members, cells, search.peers, block_rows)
         recall = _recall(neighbours, truth)
-        log.info("Sweep %d has found %.1f%% of the probes' peers", sweep + 1, 100 * recall)
-        if recall >= search.recall:
+        log.info("The nearest %d cells hold %.1f%% of the probes' peers", depth, 100 * recall)
+        # A search of all cells is exact.
+        if depth >= len(cells) or (recall >= search.recall and neighbours.count() == full_count):
             return neighbours
-    # The sweeps have by now made as many comparisons as there are pairs, so more wouldn't pay.
-    log.info("Comparing all pairs to find the remaining peers")
-    return _best_of_all(vectors.rows, vectors, search.peers)
+        depth *= 2
+
+
+def _true_peers_of_probes(
+    members: DataFrame, cells: Cells, search: PeerSearch, block_rows: int
+) -> DataFrame:
+    """Some tickers' best neighbours in the whole market, and the ``depth`` that finds each."""
+    # Salted, so that the probes are drawn independently of the tickers that fit the centres.
+    lot = F.xxhash64("ticker", F.lit("probe"))
+    drawn = members.select("ticker").orderBy(lot, "ticker").limit(search.probes)
+    probes = members.join(F.broadcast(drawn), "ticker", "left_semi").toArrow()
+    names, count = probes["ticker"].to_numpy(), search.peers
+    matrix = as_matrix(probes["vector"]) if len(probes) else cells.centres[:0]
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        depth_of = cells.nearest_first(matrix).argsort(axis=1) + 1
+        for block in in_blocks(batches, block_rows):
+            others = block["ticker"].to_numpy(zero_copy_only=False)
+            correlations = (matrix @ as_matrix(block["vector"]).T).clip(-1, 1)
+            correlations[np.intersect1d(names, others, return_indices=True)[1:]] = -np.inf
+            depths = depth_of[:, block["cell"].to_numpy()]
+            # Of tied peers, those that are found soonest will do.
+            merits = correlations - depths * (ROUNDING / len(cells))
+            rows, columns = best = best_per_row(merits, count)
+            pairs = pa.array(names[rows], pa.string()), block["ticker"].take(columns)
+            found = [*pairs, correlations[best], depths[best], merits[best]]
+            yield pa.record_batch(found, ["ticker", "peer_ticker", "correlation", "depth", "merit"])
+
+    met = members.mapInArrow(closest, f"{PAIRS}, depth bigint, merit double")
+    met = met.where(F.col("ticker") != F.col("peer_ticker"))
+    best = first_per_key(met, ["ticker"], [F.desc("merit"), "peer_ticker"], count)
+    return materialize(best, "true-peers")
+
+
+def _depth_needed(truth: DataFrame, search: PeerSearch) -> int:
+    """How many cells hold enough true peers, with two standard errors to spare."""
+    variance = max(search.recall * (1 - search.recall), 0) / max(search.probes, 1)
+    share = min(search.recall + 2 * math.sqrt(variance), 1.0)
+    return math.ceil(truth.agg(F.percentile("depth", share)).first()[0] or 1)
 
 
 def _recall(neighbours: DataFrame, truth: DataFrame) -> float:
@@ -104,52 +137,70 @@ def _recall(neighbours: DataFrame, truth: DataFrame) -> float:
     return found / wanted if wanted else 1.0
 
 
-def _best_of_all(seekers: DataFrame, vectors: ReturnVectors, count: int) -> DataFrame:
-    """Each seeker's ``count`` best neighbours in the whole market."""
-
-    def closest(own: pa.Table, others: pa.Table) -> pa.Table:
-        names, other_names = own["name"].to_numpy(), others["name"].to_numpy()
-        correlations = (as_matrix(own["vector"]) @ as_matrix(others["vector"]).T).clip(-1, 1)
-        correlations[np.intersect1d(names, other_names, return_indices=True)[1:]] = -np.inf
-        rows, columns = best_per_row(correlations, count)
-        found = own["name"].take(rows), others["name"].take(columns), correlations[rows, columns]
-        pairs = pa.table(list(found), ["ticker", "peer_ticker", "correlation"])
-        return pairs.filter(names[rows] != other_names[columns])
-
-    columns = F.lit(0).alias("cell"), F.col("ticker").alias("name"), "vector"
-    sides = seekers.select(*columns), vectors.rows.select(*columns)
-    return _keep_best(compare_in_tiles(*sides, closest, PAIRS, vectors.block_rows()), count)
+def _seekers(members: DataFrame, cells: Cells, depth: int, block_rows: int) -> DataFrame:
+    """Each ticker once for each ``region`` of its ``depth`` nearest cells, with those ``sought``."""
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_rows):
+            nearest = cells.nearest_first(as_matrix(block["vector"]))[:, :depth].astype(np.int32)
+            for region, places in places_by_value(cells.region_of[nearest.ravel()]):
+                rows, starts = np.unique(places // nearest.shape[1], return_index=True)
+                sought = pa.ListArray.from_arrays(np.r_[starts, len(places)], nearest.flat[places])
+                sent = [*block.take(rows).columns, np.full(len(rows), region), sought]
+                yield pa.record_batch(sent, ["ticker", "vector", "region", "sought"])
 
-def _circles(neighbours: DataFrame, count: int) -> DataFrame:
-    """A group around each ticker: itself, its neighbours, and the best of those that chose it."""
-    chosen_by = first_per_key(neighbours, ["peer_ticker"], [F.desc("correlation"), "ticker"], count)
-    own = neighbours.select("ticker", F.explode(F.array("ticker", "peer_ticker")))
-    return own.union(chosen_by.select("peer_ticker", "ticker")).toDF("centre", "ticker").distinct()
+    schema = "ticker string, vector array<double>, region int, sought array<int>"
+    return members.select("ticker", "vector").mapInArrow(route, schema)
 
 
 def _best_within(
-    groups: DataFrame, vectors: ReturnVectors, count: int, known: DataFrame | None = None
+    seekers: DataFrame, members: DataFrame, cells: Cells, count: int, block_rows: int
 ) -> DataFrame:
-    """Each ticker's ``count`` best neighbours among those ``known`` and its groups' members."""
-
-    def closest(group: pa.Table) -> pa.Table:
-        group = group.sort_by("ticker")
-        matrix, names = as_matrix(group["vector"]), group["ticker"].combine_chunks()
-        correlations = (matrix @ matrix.T).clip(-1, 1)
-        np.fill_diagonal(correlations, -np.inf)
-        rows, columns = best_per_row(correlations, count)
-        rows, columns = rows[rows != columns], columns[rows != columns]
-        found = names.take(rows), names.take(columns), correlations[rows, columns]
-        return pa.table(list(found), ["ticker", "peer_ticker", "correlation"])
-
-    keys = [name for name in groups.columns if name != "ticker"]
-    members = look_up(groups, vectors.rows, ["ticker"], "inner")
-    met = per_group(members, keys, closest, PAIRS)
-    return _keep_best(met if known is None else met.unionByName(known), count)
-
-
-def _keep_best(met: DataFrame, count: int) -> DataFrame:
-    pairs = met.groupBy("ticker", "peer_ticker").agg(F.max("correlation").alias("correlation"))
-    best = first_per_key(pairs, ["ticker"], [F.desc("correlation"), "peer_ticker"], count)
+    """Each seeker's ``count`` best neighbours among the members of the cells that it seeks.
+
+    A task gets the members of one region first and keeps them. The seekers then stream past.
+    """
+
+    def closest(batch: pa.RecordBatch, held: dict[int, list]) -> pa.RecordBatch:
+        matrix, names = as_matrix(batch["vector"]), batch["ticker"].to_numpy(zero_copy_only=False)
+        # One place more than is wanted, since a ticker also meets itself.
+        best = np.full((len(batch), count + 1), -np.inf)
+        peers = np.full(best.shape, None, object)
+        seeker_of = np.asarray(pc.list_parent_indices(batch["sought"]))
+        for cell, places in places_by_value(np.asarray(batch["sought"].flatten())):
+            own = seeker_of[places]
+            for other_names, others in held[cell]:
+                correlations = matrix[own] @ others.T
+                gains = correlations.max(axis=1) > best[own].min(axis=1)
+                if gains.any():
+                    rows, correlations = own[gains], correlations[gains]
+                    met, shape = best_per_row(correlations, count + 1), (len(rows), -1)
+                    scores = np.hstack([best[rows], correlations[met].reshape(shape)])
+                    found = np.hstack([peers[rows], other_names[met[1]].reshape(shape)])
+                    top = best_per_row(scores, count + 1)
+                    best[rows], peers[rows] = scores[top].reshape(shape), found[top].reshape(shape)
+        kept = np.nonzero(np.isfinite(best) & (peers != names[:, None]))
+        pairs = batch["ticker"].take(kept[0]), pa.array(peers[kept], pa.string())
+        columns = ["ticker", "peer_ticker", "correlation"]
+        return pa.record_batch([*pairs, best[kept].clip(-1, 1)], columns)
+
+    def search_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(list)
+        for batch in in_blocks(batches, block_rows):
+            if len(arrived := batch.filter(batch["cell"].is_valid())):
+                names = arrived["ticker"].to_numpy(zero_copy_only=False)
+                matrix = as_matrix(arrived["vector"])
+                for cell, rows in places_by_value(arrived["cell"].to_numpy()):
+                    held[cell].append((names[rows], matrix[rows]))
+            if len(seeking := batch.filter(batch["cell"].is_null())):
+                yield closest(seeking, held)
+
+    placed = members.withColumn("region", F.get(F.lit(cells.region_of), "cell"))
+    met = (
+        placed.unionByName(seekers, allowMissingColumns=True)
+        .repartitionById(int(cells.region_of.max()) + 1, F.col("region"))
+        .sortWithinPartitions(F.asc_nulls_last("cell"), "ticker")
+        .mapInArrow(search_region, PAIRS)
+    )
+    best = first_per_key(met, ["ticker"], [F.desc("correlation"), "peer_ticker"], count)
     return materialize(best, "neighbours")

@@ -1,14 +1,19 @@
 """Groups, the market factor and peers, against the full correlation matrix."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from closebell.analytics import comovement, peers
 from closebell.functions.matrices import as_vectors, unit_rows
+from closebell.operators.vector_index import REGIONS, build_index
 from closebell.operators.vectors import ReturnVectors, similarity_cells
 from closebell.plain_sql import statement
+from closebell.sources import scratch
 from closebell.sources.inputs import Inputs
 from tests.builders import company, series, tuples, write_tables
 from tests.compare import run_sql
@@ -115,6 +120,38 @@ def test_the_search_widens_where_a_cell_is_a_small_share_of_the_market(spark, se
     assert np.mean(good) >= 0.94
 
 
+def test_a_wide_search_stores_no_more_than_the_index_and_the_peers(spark, tmp_path):
+    matrix = unit_rows(np.random.default_rng(0).normal(size=(300, 40)))
+    vectors = ReturnVectors(vector_rows(spark, matrix), *matrix.shape)
+    search = peers.PeerSearch(cell_rows=10, orderings=5, recall=1.0)
+    with mock.patch.object(scratch, "_scratch_root", return_value=str(tmp_path)):
+        found = peers.nearest_peers(vectors, search).collect()
+    true_peers = np.argsort(matrix @ matrix.T)[:, -6:-1]
+    assert sorted((row.ticker, row.peer_ticker) for row in found) == sorted(
+        (f"T{own}", f"T{peer}") for own, others in enumerate(true_peers) for peer in others
+    )
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert stored <= (1 + 2 * search.peers) * len(matrix)
+
+
+def test_the_index_spreads_a_crowd_and_sends_a_ticker_to_each_region_once(spark):
+    matrix = np.random.default_rng(0).normal(size=(2000, 20))
+    matrix[:700] = matrix[0]
+    members, cells = build_index(ReturnVectors(vector_rows(spark, matrix), 2000, 20), 20, 2)
+    placed = members.toPandas()
+    assert len(placed) == placed.ticker.nunique() == 2000 and len(cells) > 4 * REGIONS
+    assert np.bincount(cells.region_of[placed.cell]).max() < 1.5 * 2000 / REGIONS
+    assert peers._seekers(members, cells, len(cells), 100).count() == 2000 * REGIONS
+
+
+@pytest.mark.parametrize("count", [1, 2, 90])
+def test_tickers_that_all_move_as_one_get_all_their_peers(spark, count):
+    vectors = ReturnVectors(vector_rows(spark, [[1, 2, 3]] * count), count, 3)
+    found = peers.nearest_peers(vectors, peers.PeerSearch(cell_rows=6, orderings=1)).collect()
+    pairs = {(row.ticker, row.peer_ticker) for row in found if row.ticker != row.peer_ticker}
+    assert len(found) == len(pairs) == count * min(5, count - 1)
+
+
 @pytest.mark.parametrize("count", [500, 2000])
 def test_a_ticker_meets_as_many_others_in_any_market_even_in_a_crowd(spark, count):
     matrix = np.random.default_rng(0).normal(size=(count, 20))
