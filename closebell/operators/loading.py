@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators.constraints import with_broken_rule
 from closebell.operators.selection import first_per_key
+from closebell.operators.sieve import without_keys
 from closebell.schemas import TableSpec
 from closebell.sources.scratch import staged
 from closebell.sources.tables import Table, Warehouse
@@ -153,5 +154,5 @@ def merge_into(table: Table, rows: DataFrame, outdated: DataFrame | None = None)
     if not table.partitions():
         table.append(rows)
     elif partitions := table.partitions_touched_by(outdated):
-        untouched = table.read(partitions).join(outdated, outdated.columns, "left_anti")
+        untouched = without_keys(table.read(partitions), outdated)
         table.replace(untouched.unionByName(rows, allowMissingColumns=True), partitions)

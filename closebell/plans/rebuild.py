@@ -10,6 +10,7 @@ from closebell.operators.cleaning import mapped_companies
 from closebell.operators.indicators import company_candidates, company_rows
 from closebell.operators.loading import LoadCounts, checked_against, merge_into, screened, set_aside
 from closebell.operators.recent import history_to_restate
+from closebell.operators.sieve import with_keys
 from closebell.schemas import BAR_KEY, COMPANY_DAILY, INDICATORS, TableSpec
 from closebell.session import side_by_side
 from closebell.sources.scratch import materialize, staged
@@ -69,7 +70,7 @@ def restate_company_daily(
     ):
         computed = company_candidates(bars, companies, ["is_restated"])
         candidates = computed.where("is_restated").drop("is_restated")
-        stored = table.read(partitions).join(bars.where("is_restated"), BAR_KEY, "left_semi")
+        stored = with_keys(table.read(partitions), bars.where("is_restated").select(BAR_KEY))
         with screened(warehouse, table, candidates, F.lit(source)) as batch:
             found = changes_between(stored, batch.rows, BAR_KEY, values)
             changes = materialize(found.select("old.id", *BAR_KEY, "change_kind", "new.*"), "changes")

@@ -9,11 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from closebell.catalog import QUERIES
-from closebell.operators import graphs
+from closebell.operators import graphs, sieve
+from closebell.operators.indicators import company_rows
 from closebell.operators.skew import look_up, number_within, over_trailing_rows
+from closebell.plans import rebuild
 from closebell.reports.stored import REPORT_NAMES
+from closebell.schemas import COMPANY_DAILY
 from closebell.sources.scratch import scratch_folder
-from tests.builders import settings, tuples
+from closebell.sources.tables import Table
+from tests.builders import company, frame, series, settings, tuples
 from tests.compare import assert_matches_sql
 
 
@@ -75,6 +79,45 @@ def test_a_hot_key_is_split_even_before_grouping_by_it(spark, capsys, how):
     assert found == sorted(rows.join(table, "key", how).groupBy("key").sum("id").collect())
 
 
+@pytest.mark.parametrize("words", [1, sieve.FILTER_WORDS])
+def test_sifting_equals_a_plain_join_even_when_the_filter_is_full(spark, words):
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS key", "string(id % 2) AS tag", "id")
+    keys = spark.range(600).selectExpr("string(id % 3) AS tag", "int(nullif(id % 300, 7)) AS key")
+    with mock.patch.object(sieve, "FILTER_WORDS", words):
+        for sift, how in [(sieve.with_keys, "left_semi"), (sieve.without_keys, "left_anti")]:
+            expected = tuples(rows.join(keys, keys.columns, how), *rows.columns)
+            assert expected and tuples(sift(rows, keys), *rows.columns) == expected
+
+
+def test_restating_joins_only_the_stored_rows_that_may_change(spark, warehouse, capsys):
+    tickers = [f"T{number}" for number in range(40)]
+    bars = [bar for ticker in tickers for bar in series(ticker, range(100, 150))]
+    prices, known, late = (frame(spark, "daily_prices", own) for own in (bars, bars[1:], bars[:1]))
+    companies = frame(spark, "companies", [company(ticker, "Alpha") for ticker in tickers])
+    warehouse.table(COMPANY_DAILY).replace(company_rows(known, companies))
+    shuffled = []
+
+    def recording(write, place):
+        def recorded(*args):
+            args[place].collect()
+            plan = plan_of(args[place], capsys)
+            counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)
+            shuffled.append(max(map(float, counts)))
+            return write(*args)
+
+        return recorded
+
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(rebuild, "materialize", recording(rebuild.materialize, 0)),
+        mock.patch.object(Table, "replace", recording(Table.replace, 1)),
+    ):
+        rebuild.restate_company_daily(prices, late, companies, warehouse, "late rows")
+    assert len(shuffled) == 2 and max(shuffled) <= 50
+    stored = warehouse.table(COMPANY_DAILY).read().drop("id")
+    assert tuples(stored) == tuples(company_rows(prices, companies))
+
+
 def test_a_long_chain_takes_few_passes(spark):
     chain = spark.range(100).selectExpr("id AS node", "id + 1 AS target")
     ring = spark.range(1000, 1008).selectExpr("id", "1000 + (id + 1) % 8")
